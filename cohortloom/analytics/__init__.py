@@ -1 +1 @@
-"""Cohort analytics: comorbidity, markers, treatment and cost, and models fitted to them."""
+"""Cohort analytics: comorbidity, markers, treatment, cost and patient histories."""

@@ -18,21 +18,20 @@ from cohortloom.runtime.scratch import materialize
 from cohortloom.vocabulary.concepts import LOINC
 
 
-def progression(records: Records, cohort: DataFrame, markers: Mapping[str, str]) -> DataFrame:
-    """Every result that a member has for the labelled LOINC codes, with its signed days from diagnosis.
+def marker_results(records: Records, markers: Mapping[str, str]) -> DataFrame:
+    """Anyone's results for the labelled LOINC codes, with the label as ``marker``.
 
     Only the exact tests count, not narrower ones. Results without a number stay; unresolved markers give none.
     """
     tests = records.vocabulary.resolve(markers.values(), LOINC)
     labels = {tests[code]: label for label, code in markers.items() if code in tests}
-    results = with_days_from_index(lookup(records.measurements(tests), cohort, "patient"), "measurement_date")
-    return results.select(
-        "measurement_concept_id",
-        "patient",
-        "measurement_date",
-        "days_from_index",
-        "value_as_number",
-        translate(F.col("measurement_concept_id"), labels).alias("marker"),
+    return records.measurements(tests).withColumn("marker", translate(F.col("measurement_concept_id"), labels))
+
+
+def progression(results: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The members' `marker_results`, each with its signed days from diagnosis."""
+    return with_days_from_index(lookup(results, cohort, "patient"), "measurement_date").select(
+        "measurement_concept_id", "patient", "measurement_date", "days_from_index", "value_as_number", "marker"
     )
 
 

@@ -6,20 +6,13 @@ The four study results are also written as CSV to ``output``, or to scratch spac
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analytics import cohort, comorbidity, history, markers, treatment
-from cohortloom.analytics.records import StagedRecords
-from cohortloom.analytics.workup import Workup
+from cohortloom.analytics.workup import open_study
 from cohortloom.sources.dataset import Dataset
 from cohortloom.sources.store import TableStore
 from cohortloom.study import DEFAULT_STUDY, Study
 from cohortloom.vocabulary.concepts import Vocabulary
 
 
-def open_study(spark: SparkSession, data_dir: str, study: Study, *, strict: bool = False) -> tuple[Dataset, Workup]:
-    """A data folder, and a study applied to its staged records."""
-    data = Dataset(spark, data_dir)
-    return data, Workup(StagedRecords(data, Vocabulary(data)), study, strict=strict)
-
-
 def disease_cohort(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Everyone with the disease or a narrower form of it, and the date of the first such diagnosis."""
     _, workup = open_study(spark, data_dir, study, strict=True)

@@ -2,12 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.analytics import comorbidity, markers, treatment
 from cohortloom.analytics.cohort import find_cohort, require_cohort
-from cohortloom.analytics.records import Records
+from cohortloom.analytics.records import Records, StagedRecords
+from cohortloom.sources.dataset import Dataset
 from cohortloom.study import Study
+from cohortloom.vocabulary.concepts import Vocabulary
 
 
 class Workup:
@@ -25,9 +27,13 @@ class Workup:
     def comorbidity_status(self) -> DataFrame:
         return comorbidity.comorbidity_status(self.records, self.cohort, self.study.comorbidities)
 
+    @cached_property
+    def marker_results(self) -> DataFrame:
+        return markers.marker_results(self.records, self.study.markers)
+
     @cached_property
     def progression(self) -> DataFrame:
-        return markers.progression(self.records, self.cohort, self.study.markers)
+        return markers.progression(self.marker_results, self.cohort)
 
     @cached_property
     def supplies(self) -> DataFrame:
@@ -40,3 +46,9 @@ class Workup:
     @cached_property
     def first_treatments(self) -> DataFrame:
         return treatment.first_treatments(self.exposures)
+
+
+def open_study(spark: SparkSession, data_dir: str, study: Study, *, strict: bool = False) -> tuple[Dataset, Workup]:
+    """A data folder, and a study applied to its staged records."""
+    data = Dataset(spark, data_dir)
+    return data, Workup(StagedRecords(data, Vocabulary(data)), study, strict=strict)

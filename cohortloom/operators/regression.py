@@ -54,11 +54,14 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, penalty:
 
     The fit maximizes the log-likelihood less ``penalty / 2`` times the squared slopes; the intercept is free.
     Each Newton step is one aggregation over ``rows``, and about six reach machine precision, where MLlib's
-    quasi-Newton solver takes dozens of passes and stops short of it. With only one class, that class is certain.
+    quasi-Newton solver takes dozens of passes and stops short of it. With only one class, that class is certain;
+    with no rows, the chance is a half.
     """
     mean_label = rows.agg(F.avg(label)).first()[0]
-    if mean_label in (None, 0, 1):
-        return F.lit(mean_label).cast("double")
+    if mean_label is None:
+        return F.lit(0.5)
+    if mean_label in (0, 1):
+        return F.lit(mean_label)
     terms = ["1", *features]
     ridge = np.array([0.0] + [penalty] * len(features))
     coefficients = np.array([np.log(mean_label / (1 - mean_label))] + [0.0] * len(features))
