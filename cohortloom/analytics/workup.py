@@ -21,6 +21,7 @@ class Workup:
     def __init__(self, records: Records, study: Study, *, strict: bool = False):
         self.records = records
         self.study = study
+        records.vocabulary.look_up([study.disease_code, *study.comorbidities.values(), *study.markers.values()])
         self.cohort = (require_cohort if strict else find_cohort)(records, study.disease_code)
 
     @cached_property

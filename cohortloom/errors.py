@@ -2,4 +2,4 @@
 
 
 class PreconditionError(RuntimeError):
-    """A job cannot go on because an input is missing, empty or too small."""
+    """A job cannot go on because an input or a setting is missing, invalid or too small."""

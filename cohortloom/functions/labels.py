@@ -1,5 +1,6 @@
 """Labelling rows from short lists that are part of a job's settings."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -7,8 +8,7 @@ from pyspark.sql import functions as F
 
 
 def translate(key: Column, labels: Mapping, sql_type: str = "string") -> Column:
-    """The label of ``key``, or null if it has none."""
-    if not labels:
-        return F.lit(None).cast(sql_type)
-    entries = F.create_map(*(F.lit(part) for entry in labels.items() for part in entry))
-    return F.try_element_at(entries, key).cast(sql_type)
+    """The label of a text or integer ``key``, or null if it has none."""
+    # One JSON literal reaches the JVM in a single call, and Catalyst folds it into a constant map.
+    entries = F.from_json(F.lit(json.dumps(dict(labels))), f"map<string,{sql_type}>")
+    return F.try_element_at(entries, key.cast("string"))

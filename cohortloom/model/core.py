@@ -16,6 +16,7 @@ from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import conform
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import number_rows
+from cohortloom.runtime.sizes import use_all_cores
 from cohortloom.schemas import MODEL
 from cohortloom.staging import Staging, distinct_encounters, distinct_patients, measured, textual
 from cohortloom.vocabulary.concepts import (
@@ -179,7 +180,8 @@ def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary) -> Data
         coded["units"] = (UCUM, "unit_concept_id")
     values = {name: F.col(source) for name, source in mapping.copied.items()} | mapping.computed()
     typed = (value.cast(columns[name]).alias(name) for name, value in values.items())
-    events = staged.select("patient", "encounter", *coded, *typed)
+    links = ("patient", "encounter", *coded)
+    events = use_all_cores(staged, *links).select(*links, *typed)
     for code, (vocabulary_id, name) in coded.items():
         events = with_concept(events, code, vocabulary.codes(vocabulary_id), name, skew_like=staged)
     return events.drop("units")

@@ -23,12 +23,15 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, safe against hot keys in ``rows``.
 
-    Tiny inputs are left to Spark. Otherwise ``table`` is measured and broadcast if it fits, so that ``rows``
-    stay where they are. If it does not fit, the hot keys are found from a sample and spread over many tasks.
+    ``table`` is broadcast, so that ``rows`` stay where they are, if its size allows. That is known from the
+    files that it comes from, which it must not outgrow, or else it is measured. If it does not fit, the hot keys
+    are found from a sample and spread over many tasks.
 
     Where ``rows`` are costly to compute, ``skew_like`` names a plainer frame with the same hot keys to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if is_tiny(table):
+        return rows.join(F.broadcast(table), keys, how)
     if is_tiny(rows):
         return rows.join(table, keys, how)
     if fits_broadcast(table):

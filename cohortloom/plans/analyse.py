@@ -47,8 +47,8 @@ def run_analyses(
             draft.replace("disease_progression", in_order, "csv")
 
         def write_treatments() -> None:
-            exposures = draft.replace("treatment_exposures", workup.exposures, "csv")
-            draft.replace("time_to_first_treatment", first_treatments(exposures), "csv")
+            draft.replace("treatment_exposures", workup.exposures, "csv")
+            draft.replace("time_to_first_treatment", first_treatments(draft["treatment_exposures"]), "csv")
 
         run_concurrently(spark, write_treatments, write_progression, write_comorbidity)
     return results

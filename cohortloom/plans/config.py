@@ -4,6 +4,7 @@ import tomllib
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 
+from cohortloom.errors import PreconditionError
 from cohortloom.study import Demographics, Study
 
 KEEP_RULES = ("ever_diagnosed", "still_active")
@@ -13,7 +14,8 @@ KEEP_RULES = ("ever_diagnosed", "still_active")
 class RunConfig:
     """Where a study's data is, whom to draw from it, and where each stage puts its output.
 
-    ``n_patients`` defaults to a fifth of the patients. Stage folders default to subfolders of ``output_dir``.
+    ``n_patients`` defaults to a fifth of the patients. The export in ``reserve_dir`` is added only if too few
+    of them are eligible. Stage folders default to subfolders of ``output_dir``.
     """
 
     source_dir: str
@@ -22,6 +24,7 @@ class RunConfig:
     extract_dir: str | None = None
     model_dir: str | None = None
     results_dir: str | None = None
+    reserve_dir: str | None = None
     n_patients: int | None = None
     keep: str = "ever_diagnosed"
     demographics: Demographics = Demographics()
@@ -29,7 +32,7 @@ class RunConfig:
 
     def __post_init__(self):
         if self.keep not in KEEP_RULES:
-            raise ValueError(f"keep must be one of {KEEP_RULES}, not {self.keep!r}")
+            raise PreconditionError(f"keep must be one of {KEEP_RULES}, not {self.keep!r}")
         for stage in ("extract", "model", "results"):
             if getattr(self, f"{stage}_dir") is None:
                 object.__setattr__(self, f"{stage}_dir", f"{self.output_dir}/{stage}")
@@ -41,7 +44,7 @@ def read_settings(path: str | None, **overrides) -> dict:
     settings |= {name: value for name, value in overrides.items() if value is not None}
     known = {entry.name for kind in (RunConfig, Demographics, Study) for entry in fields(kind)}
     if unknown := settings.keys() - (known - {"demographics", "study"}):
-        raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
+        raise PreconditionError(f"Unknown settings: {', '.join(sorted(unknown))}")
     return settings
 
 
@@ -55,6 +58,6 @@ def study_from(settings: dict) -> Study:
 
 def run_config_from(settings: dict) -> RunConfig:
     if missing := [name for name in ("source_dir", "vocabulary_dir", "output_dir") if name not in settings]:
-        raise ValueError(f"Missing settings: {', '.join(missing)}")
+        raise PreconditionError(f"Missing settings: {', '.join(missing)}")
     demographics = Demographics(**_fields_of(Demographics, settings))
     return RunConfig(**_fields_of(RunConfig, settings), demographics=demographics, study=study_from(settings))

@@ -28,7 +28,8 @@ def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, stor
     require_quota(pool.count(), size)
     with store.transaction() as draft:
         draft.drop(*draft)
-        drawn = draft.append(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
+        draft.append(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
+        drawn = draft[DRAWN_PATIENTS]
 
         def write(table: str) -> None:
             draft.append(table, restrict_to_patients(table, staging[table], drawn), "csv")

@@ -16,13 +16,13 @@ COHORT = "disease_cohort"
 _DEMOGRAPHICS = ("birthdate", "deathdate", "gender", "race", "ethnicity")
 
 
-def start_register(patients: DataFrame, store: TableStore) -> DataFrame:
+def start_register(patients: DataFrame, store: TableStore) -> None:
     """Store one numbered row of demographics per staged patient, with the numbers of the model's person map."""
     people = hash_rank(distinct_patients(patients).select("patient", *_DEMOGRAPHICS), "patient", "person_id")
     with store.transaction() as draft:
         draft.drop(REGISTER)
         rows = people.selectExpr("patient", "person_id", *_DEMOGRAPHICS, "bigint(NULL) AS batch_id")
-        return draft.upsert(REGISTER, rows, "patient")
+        draft.upsert(REGISTER, rows, "patient")
 
 
 def merge_into_register(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -46,7 +46,8 @@ def merge_into_register(lines: DataFrame, store: TableStore) -> DataFrame:
         newcomers.withColumn("person_id", F.col("person_id") + last_id)
     )
     with store.transaction() as draft:
-        after = draft.upsert(REGISTER, changes, "patient")
+        draft.upsert(REGISTER, changes, "patient")
+    after = store[REGISTER]
     values = F.struct(*_DEMOGRAPHICS)
     action = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")
     return after.join(before.select("patient", values.alias("old")), "patient", "left").select(
@@ -69,5 +70,6 @@ def refresh_cohort(new_records: Records, code: str, store: TableStore) -> DataFr
              ELSE 'moved' END""")
     changes = found.join(previous, "patient", "left").filter(change_kind != "same").select(*found.columns)
     with store.transaction() as draft:
-        after = draft.upsert(COHORT, changes, "patient")
+        draft.upsert(COHORT, changes, "patient")
+    after = store[COHORT]
     return after.join(previous, "patient", "left").withColumn("change_kind", change_kind).drop("was_member")

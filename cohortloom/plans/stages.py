@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from cohortloom.plans.analyse import run_analyses
 from cohortloom.plans.config import RunConfig
 from cohortloom.plans.etl import map_staged
-from cohortloom.plans.extract import extract_sample
+from cohortloom.plans.extract import extract_sample, merge_batches
 from cohortloom.plans.inputs import open_staging, open_vocabulary
 from cohortloom.selection import rules
 from cohortloom.selection.quota import default_quota
 from cohortloom.sources.dataset import STAGED_TABLES
+from cohortloom.sources.export_files import staged_tables
+from cohortloom.sources.lines import read_export_folder
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging, patient_ids
 from cohortloom.study import Demographics
@@ -39,6 +41,12 @@ def extract(spark: SparkSession, config: RunConfig) -> None:
     staging = open_staging(spark, config.source_dir)
     size = default_quota(staging["patients"]) if config.n_patients is None else config.n_patients
     pool = eligible_patients(staging, config)
+    if config.reserve_dir and pool.count() < size:
+        log.info("Fewer than %d patients are eligible; adding the reserve.", size)
+        merged = TableStore(spark)
+        merge_batches(staging, read_export_folder(spark, config.reserve_dir), merged)
+        staging = staged_tables(merged)
+        pool = eligible_patients(staging, config)
     extract_sample(staging, pool, size, config.study.seed, TableStore(spark, config.extract_dir))
 
 

@@ -12,6 +12,11 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Options that suit a single JVM which runs many short jobs: a throughput collector and room for generated code.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""

@@ -1,6 +1,6 @@
-"""Size checks that decide how a join is carried out.
+"""Size checks that decide how a join or a scan is carried out.
 
-All limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to -1 turns every broadcast off.
+Broadcast limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to -1 turns every broadcast off.
 """
 
 import re
@@ -13,6 +13,8 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 _COMPRESSION_FACTOR = 8
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_ROW_GROUP_BYTES = 128 * 1024**2
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -35,10 +37,22 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    """Whether every input of ``rows`` is so small that no key in it can overload a task."""
+    """Whether every input of ``rows`` is below the size up to which Spark itself would broadcast it."""
     return not rows.isStreaming and input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal out the rows of a few small files ``by`` some columns before costly work. Large inputs are left alone.
+
+    A Parquet file below the size of a row group cannot be split, and would keep a single core busy.
+    """
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size > _ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > tasks:
+        return rows
+    return rows.repartition(tasks, *by)
+
+
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return F.zeroifnull(F.octet_length(field.name))

@@ -6,13 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.labels import translate
 from cohortloom.operators.frames import with_evaluated
 from cohortloom.operators.joins import lookup
+from cohortloom.runtime.sizes import use_all_cores
 
 HEADER = "header"
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_quoting", "too_many_fields", "bad_value")
 
+# For each file name, the header names whose values are wanted, in the order wanted.
+Layouts = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -28,21 +33,34 @@ class Dialect:
     """For each such type, from text to the value; null if it is invalid."""
 
 
-def _headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Per file with a valid first line: its ``header``, with repeats of a name blanked, and its ``checks``."""
-    names = F.col("names")
-    header = F.transform(names, lambda name, index: F.when(F.array_position(names, name) == index + 1, name))
+def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """The ``header`` names of each file whose first line is a valid record."""
+    first_lines = lines.filter("line_no = 1 AND line_text != ''")
+    split = with_evaluated(first_lines, "header", dialect.split(F.col("line_text")))
+    return split.filter("header IS NOT NULL").select(*dialect.file_key, "header")
+
+
+def _reading_guides(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> DataFrame:
+    """Per file, where its columns are, so that no line has to look up a name. Of a repeated name, the first counts."""
     columns = F.transform(
-        "header",
-        lambda name, index: F.struct(
-            name.alias("name"), index.alias("index"), dialect.checked_type(name).alias("type")
+        F.array_distinct("header"),
+        lambda name: F.struct(
+            name.alias("name"),
+            (F.array_position("header", name).cast("int") - 1).alias("index"),
+            dialect.checked_type(name).alias("type"),
         ),
     )
+    layout = translate(F.col("file_name"), layouts, "array<string>")
     return (
-        with_evaluated(lines.filter("line_no = 1"), "names", dialect.split(F.col("line_text")))
-        .filter("names IS NOT NULL")
-        .select(*dialect.file_key, header.alias("header"))
-        .withColumn("checks", F.filter(columns, lambda column: column["type"].isNotNull()))
+        file_headers(lines, dialect)
+        .withColumns({"columns": columns, "layout": layout})
+        .selectExpr(
+            *dialect.file_key,
+            "size(header) AS width",
+            "columns.index AS counted",
+            "filter(columns, column -> column.type IS NOT NULL) AS checks",
+            "transform(layout, name -> int(array_position(header, name)) - 1) AS wanted",
+        )
     )
 
 
@@ -55,33 +73,41 @@ def _first_bad_column(dialect: Dialect) -> Column:
     return F.get(F.filter("checks", fails), 0)["name"]
 
 
-def judge_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Split every non-empty line into ``fields``, and add its file's ``header`` and a ``verdict``.
+def judge_lines(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> DataFrame:
+    """Give every non-empty line a ``verdict``, and put its text into the `value_column`s of its file's layout.
 
     The verdict is `HEADER` for line 1, else the first of `REJECTIONS` that applies, else `ACCEPTED`. A line
-    that is merely short is accepted. ``bad_column`` names the leftmost invalid value, and only rejected lines
-    keep their ``line_text``. A file without a valid header gives no rows.
+    that ``is_short`` is accepted; values that are empty, cut off or not in the file at all are null, and
+    ``n_values`` counts the others. ``bad_column`` names the leftmost invalid value. Only rejected lines keep
+    their ``line_text``. A file without a valid header gives no rows.
     """
-    lines = lines.filter("line_text != ''")
-    rows = lookup(lines, _headers(lines, dialect), dialect.file_key)
+    body = use_all_cores(lines.filter("line_text != ''"), *dialect.file_key, F.expr("line_no div 2048"))
+    rows = lookup(body, _reading_guides(lines, dialect, layouts), dialect.file_key, skew_like=lines)
     rows = with_evaluated(rows, "fields", dialect.split(F.col("line_text")))
     rows = with_evaluated(rows, "bad_column", _first_bad_column(dialect))
     verdict = f"""CASE WHEN line_no = 1 THEN '{HEADER}'
                        WHEN fields IS NULL THEN 'bad_quoting'
-                       WHEN size(fields) > size(header) THEN 'too_many_fields'
+                       WHEN size(fields) > width THEN 'too_many_fields'
                        WHEN bad_column IS NOT NULL THEN 'bad_value'
                        ELSE '{ACCEPTED}' END"""
-    return rows.withColumn("verdict", F.expr(verdict)).select(
+    positions = range(max(map(len, layouts.values()), default=0))
+    return rows.withColumn("verdict", F.expr(verdict)).selectExpr(
         *dialect.file_key,
         "line_no",
-        "header",
-        "fields",
         "verdict",
-        F.expr("if(verdict = 'bad_value', bad_column, NULL) AS bad_column"),
-        F.when(is_rejected(), F.col("line_text")).alias("line_text"),
+        "size(fields) < width AS is_short",
+        "size(filter(counted, index -> get(fields, index) != '')) AS n_values",
+        "if(verdict = 'bad_value', bad_column, NULL) AS bad_column",
+        f"if(verdict IN {REJECTIONS}, line_text, NULL) AS line_text",
+        *(f"nullif(get(fields, get(wanted, {position})), '') AS {value_column(position)}" for position in positions),
     )
 
 
+def value_column(position: int) -> str:
+    """The column of judged lines that holds the text for a position in the layout."""
+    return f"value_{position}"
+
+
 def is_header() -> Column:
     return F.col("verdict") == HEADER
 
@@ -92,9 +118,3 @@ def is_accepted() -> Column:
 
 def is_rejected() -> Column:
     return F.col("verdict").isin(*REJECTIONS)
-
-
-def field(header_name: str) -> Column:
-    """A judged line's text under a header name. Null if it is empty, cut off, or not in the file at all."""
-    index = F.array_position("header", header_name).cast("int") - 1
-    return F.nullif(F.get("fields", index), F.lit(""))

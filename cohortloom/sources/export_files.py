@@ -5,7 +5,6 @@ padded with nulls. Lines that cannot be read are set aside with the reason, neve
 """
 
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_date, parse_money, parse_timestamp
 from cohortloom.functions.text import split_csv
+from cohortloom.operators.frames import empty_table
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
-from cohortloom.schemas import EXPORT_HEADERS, EXPORT_TYPE_EXCEPTIONS, EXPORT_TYPES, MONEY, export_column
-from cohortloom.sources.delimited import Dialect, field, is_accepted, is_header, is_rejected, judge_lines
+from cohortloom.schemas import EXPORT_HEADERS, EXPORT_TYPE_EXCEPTIONS, EXPORT_TYPES, MONEY, STAGING, export_column
+from cohortloom.sources.delimited import Dialect, file_headers, is_accepted, is_rejected, judge_lines, value_column
 from cohortloom.sources.store import Snapshot, TableStore, Transaction
 
 FILE_KEY = ("batch_id", "file_name")
@@ -49,14 +49,18 @@ def table_of_file() -> Column:
 
 def _typed_rows(judged: DataFrame, table: str, headers: Iterable[str]) -> DataFrame:
     columns = (export_column(table, header) for header in headers)
-    values = (field(column.header).try_cast(column.sql_type).alias(column.name) for column in columns)
-    return judged.filter(is_accepted()).select("batch_id", "line_no", *values)
+    values = (
+        f"try_cast({value_column(position)} AS {column.sql_type}) AS `{column.name}`"
+        for position, column in enumerate(columns)
+    )
+    return judged.filter(is_accepted()).selectExpr("batch_id", "line_no", *values)
 
 
 def read_export_table(lines: DataFrame, table: str) -> DataFrame:
     """The accepted rows of one table over all batches: ``batch_id``, ``line_no`` and the declared columns."""
-    judged = judge_lines(lines.filter(F.col("file_name") == f"{table}.csv"), EXPORT_DIALECT)
-    return _typed_rows(judged, table, EXPORT_HEADERS[table])
+    file_name, headers = f"{table}.csv", EXPORT_HEADERS[table]
+    judged = judge_lines(lines.filter(F.col("file_name") == file_name), EXPORT_DIALECT, {file_name: headers})
+    return _typed_rows(judged, table, headers)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -77,18 +81,24 @@ class ExportFiles:
     """The lines of any number of export batches, split and checked once and then read table by table."""
 
     def __init__(self, lines: DataFrame):
-        self.judged = materialize(judge_lines(lines, EXPORT_DIALECT), "file_name")
-
-    @cached_property
-    def headers(self) -> dict[str, list[str]]:
-        """For each table that has a file, the header names that occur in any of its files."""
-        names = self.judged.filter(is_header()).select(table_of_file().alias("table"), F.explode("header"))
-        return dict(names.groupBy("table").agg(F.sort_array(F.collect_set("col"))).collect())
+        names = file_headers(lines, EXPORT_DIALECT).select("file_name", table_of_file(), F.explode("header"))
+        found = sorted(names.distinct().collect())
+        self._table_of_file = {file_name: table for file_name, table, _ in found}
+        self.headers: dict[str, list[str]] = {}
+        """For each table that has a file: its declared header names, then any others that its files bring."""
+        for _, table, header in found:
+            headers = self.headers.setdefault(table, list(EXPORT_HEADERS.get(table, ())))
+            if header not in headers:
+                headers.append(header)
+        layouts = {file_name: self.headers[table] for file_name, table in self._table_of_file.items()}
+        self.judged = materialize(judge_lines(lines, EXPORT_DIALECT, layouts), "file_name")
 
     def table(self, name: str) -> DataFrame:
-        """A table's accepted rows: its declared columns, then any others that its files bring."""
-        headers = dict.fromkeys([*EXPORT_HEADERS.get(name, ()), *self.headers.get(name, ())])
-        return _typed_rows(self.judged.filter(table_of_file() == name), name, headers)
+        """A table's accepted rows over all batches, with their ``batch_id`` and ``line_no``."""
+        if name not in self.headers:
+            return empty_table(self.judged.sparkSession, {"batch_id": "bigint", "line_no": "bigint"} | STAGING[name])
+        files = [file_name for file_name, table in self._table_of_file.items() if table == name]
+        return _typed_rows(self.judged.filter(F.col("file_name").isin(files)), name, self.headers[name])
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named tables. One without a file is empty, but has its declared columns."""
@@ -96,12 +106,11 @@ class ExportFiles:
 
     def report(self) -> DataFrame:
         """Per file, the lines loaded, padded and rejected, and the non-null values loaded."""
-        n_values = F.expr("size(filter(fields, (text, index) -> text != '' AND get(header, index) IS NOT NULL))")
         return self.judged.groupBy(*FILE_KEY).agg(
             F.count_if(is_accepted()).alias("n_loaded"),
-            F.count_if(is_accepted() & (F.size("fields") < F.size("header"))).alias("n_padded"),
+            F.count_if(is_accepted() & F.col("is_short")).alias("n_padded"),
             F.count_if(is_rejected()).alias("n_rejected"),
-            F.sum(F.when(is_accepted(), n_values).otherwise(0)).alias("n_values"),
+            F.sum(F.when(is_accepted(), F.col("n_values")).otherwise(0)).alias("n_values"),
         )
 
     def rows_per_table(self) -> DataFrame:

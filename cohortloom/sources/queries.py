@@ -28,7 +28,7 @@ def read_duplicate_header_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every export line that a load rejects, with the reason, so that it can be repaired."""
-    judged = judge_lines(Dataset(spark, data_dir)["export_lines"], export_files.EXPORT_DIALECT)
+    judged = judge_lines(Dataset(spark, data_dir)["export_lines"], export_files.EXPORT_DIALECT, layouts={})
     return TableStore(spark, output).save(export_files.QUARANTINE, export_files.rejected_lines(judged))
 
 

@@ -49,9 +49,14 @@ class Snapshot(Mapping[str, DataFrame]):
         self.folder = folder
         self.entries = dict(entries)
         self.marks = dict(marks)
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._read(self.entries[table], self.entries[table].folders)
+        entry = self.entries[table]
+        state = (table, *entry.folders)
+        if state not in self._opened:
+            self._opened[state] = self._read(entry, entry.folders)
+        return self._opened[state]
 
     def __contains__(self, table: object) -> bool:
         return table in self.entries
@@ -87,25 +92,26 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Transaction(Snapshot):
-    """Changes that only their writer sees until the transaction ends. Each write returns the table as stored."""
+    """Changes that only their writer sees until the transaction ends."""
 
     def drop(self, *tables: str) -> None:
         """Take tables out of the manifest. Their files stay."""
         for table in tables:
             self.entries.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self.drop(table)
-        return self.append(table, rows, file_format)
+        self.append(table, rows, file_format)
 
-    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add rows by column name, starting the table in ``file_format`` if need be. New columns widen it."""
         before = self.entries.get(table, StoredTable(file_format, dict(rows.dtypes), [], n_rows=0))
         if rows.dtypes != list(before.columns.items()):
             rows = union_all([self[table].limit(0), rows])
             if before.file_format == "csv" and rows.columns != list(before.columns):
                 # All files of a CSV table share one header.
-                return self.replace(table, union_all([self[table], rows]), "csv")
+                self.replace(table, union_all([self[table], rows]), "csv")
+                return
         folder, counter = self._new_folder(table), Observation()
         counted = rows.observe(counter, F.count("*").alias("n_rows"))
         formats.writer(counted, before.file_format).save(f"{self.folder}/{folder}")
@@ -114,12 +120,11 @@ class Transaction(Snapshot):
         self.entries[table] = StoredTable(
             before.file_format, dict(rows.dtypes), [*before.folders, folder], before.n_rows + n_added
         )
-        return self[table]
 
     def append_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         map_concurrently(self.spark, lambda name: self.append(name, tables[name], file_format), tables)
 
-    def upsert(self, table: str, rows: DataFrame, *key: str) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, *key: str) -> None:
         """Put ``rows`` in place of the stored rows that have the same non-null ``key``.
 
         The table is hashed into as many folders as `BUCKETS_SETTING` says when it is started, and only the
@@ -140,7 +145,6 @@ class Transaction(Snapshot):
         rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
         written = [f"{folder}/{name}" for name in filesystem.list_names(self.spark, path) if "=" in name]
         self.entries[table] = StoredTable("parquet", dict(rows.dtypes), untouched + written, None, n_buckets)
-        return self[table]
 
     @staticmethod
     def _new_folder(table: str) -> str:
@@ -183,4 +187,5 @@ class TableStore(Snapshot):
     def save(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace one table, and return it as stored."""
         with self.transaction() as draft:
-            return draft.replace(table, rows, file_format)
+            draft.replace(table, rows, file_format)
+        return self[table]

@@ -12,7 +12,7 @@ from cohortloom.functions.text import split_tabs
 from cohortloom.operators.frames import conform, summarize_each
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import STRENGTH, VOCABULARY
-from cohortloom.sources.delimited import Dialect, field, is_accepted, is_header, is_rejected, judge_lines
+from cohortloom.sources.delimited import Dialect, is_accepted, is_header, is_rejected, judge_lines, value_column
 from cohortloom.sources.store import Snapshot, TableStore
 
 CONCEPT_FILE = "CONCEPT.csv"
@@ -20,6 +20,7 @@ CONCEPT_FILE = "CONCEPT.csv"
 PROCEDURE_CODE_FILE = "CONCEPT_CPT4.csv"
 LOCAL_MAP_FILE = "SOURCE_TO_CONCEPT_MAP.csv"
 TABLE_OF_FILE = {f"{table.upper()}.csv": table for table in VOCABULARY} | {PROCEDURE_CODE_FILE: "concept"}
+_LAYOUTS = {file_name: list(VOCABULARY[table]) for file_name, table in TABLE_OF_FILE.items()}
 
 
 def _checked_type(header_name: Column) -> Column:
@@ -53,7 +54,8 @@ def conform_vocabulary_table(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _is_nameless() -> Column:
-    return is_accepted() & (F.col("file_name") == PROCEDURE_CODE_FILE) & field("concept_name").isNull()
+    name = value_column(_LAYOUTS[PROCEDURE_CODE_FILE].index("concept_name"))
+    return is_accepted() & F.expr(f"file_name = '{PROCEDURE_CODE_FILE}' AND {name} IS NULL")
 
 
 def _of_table(lines: DataFrame, table: str) -> DataFrame:
@@ -61,23 +63,24 @@ def _of_table(lines: DataFrame, table: str) -> DataFrame:
 
 
 def _typed_rows(judged: DataFrame, table: str, *leading: str) -> DataFrame:
-    values = (_typed(field(name), kind).alias(name) for name, kind in VOCABULARY[table].items())
+    columns = enumerate(VOCABULARY[table].items())
+    values = (_typed(F.col(value_column(position)), kind).alias(name) for position, (name, kind) in columns)
     return judged.filter(is_accepted() & ~_is_nameless()).select(*leading, *values)
 
 
 def read_vocabulary_table(lines: DataFrame, table: str) -> DataFrame:
     """One typed table of a release, with each row's ``file_name`` and ``line_no``."""
-    judged = judge_lines(_of_table(lines, table), VOCABULARY_DIALECT)
+    judged = judge_lines(_of_table(lines, table), VOCABULARY_DIALECT, _LAYOUTS)
     return _typed_rows(judged, table, "file_name", "line_no")
 
 
 def read_local_mappings(lines: DataFrame) -> DataFrame:
     """The lines of the sites' own code mappings, as text, with whether each is ``too_long`` for its header."""
-    judged = judge_lines(lines.filter(F.col("file_name") == LOCAL_MAP_FILE), VOCABULARY_DIALECT)
     names = ("source_vocabulary_id", "source_code", "target_concept_id", "invalid_reason")
-    return judged.filter(~is_header()).select(
-        "line_no", *(field(name).alias(name) for name in names), F.expr("verdict = 'too_many_fields' too_long")
-    )
+    own_lines = lines.filter(F.col("file_name") == LOCAL_MAP_FILE)
+    judged = judge_lines(own_lines, VOCABULARY_DIALECT, {LOCAL_MAP_FILE: names})
+    values = (f"{value_column(position)} AS {name}" for position, name in enumerate(names))
+    return judged.filter(~is_header()).selectExpr("line_no", *values, "verdict = 'too_many_fields' AS too_long")
 
 
 class VocabularyFiles:
@@ -85,7 +88,7 @@ class VocabularyFiles:
 
     def __init__(self, lines: DataFrame):
         known = lines.filter(F.col("file_name").isin(*TABLE_OF_FILE))
-        self.judged = materialize(judge_lines(known, VOCABULARY_DIALECT), "file_name")
+        self.judged = materialize(judge_lines(known, VOCABULARY_DIALECT, _LAYOUTS), "file_name")
         if self.judged.filter(F.col("file_name") == CONCEPT_FILE).isEmpty():
             raise PreconditionError(f"The vocabulary release has no {CONCEPT_FILE}.")
 

@@ -1,6 +1,6 @@
 """Finding concepts by code, by name and through the hierarchy."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ class Vocabulary:
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self.tables = tables
+        self._resolved: dict[str, dict[str, int]] = {}
 
     @property
     def concepts(self) -> DataFrame:
@@ -64,13 +65,23 @@ class Vocabulary:
         valid = edges if withdrawn_too else edges.filter("invalid_reason IS NULL")
         return valid.selectExpr("concept_id_1 AS source", "concept_id_2 AS target")
 
-    def resolve(self, codes: Iterable[str], vocabulary_id: str) -> dict[str, int]:
+    def look_up(self, codes: Iterable[str]) -> None:
+        """Fetch what `resolve` needs for a few codes of any vocabularies, in one job for all that are new."""
+        if new := {code: {} for code in codes if code not in self._resolved}:
+            matches = self.standard().filter(F.col("concept_code").isin(list(new)) & F.isnotnull("concept_id"))
+            least = matches.groupBy("concept_code", "vocabulary_id").agg(F.min("concept_id"))
+            for code, vocabulary_id, concept_id in least.collect():
+                new[code][vocabulary_id] = concept_id
+            self._resolved.update(new)
+
+    def resolve(self, codes: Collection[str], vocabulary_id: str) -> dict[str, int]:
         """The least standard concept of each of a few codes. Unresolved codes are left out.
 
         The ids are fetched, so that later filters on them reach the Parquet scans.
         """
-        matches = self.unique_codes(vocabulary_id).filter(F.col("code").isin(list(codes)))
-        return {code: concept_id for code, concept_id in matches.collect() if concept_id is not None}
+        self.look_up(codes)
+        known = {code: self._resolved[code] for code in codes}
+        return {code: concepts[vocabulary_id] for code, concepts in known.items() if vocabulary_id in concepts}
 
     def descendants(self, roots: Mapping[str, int], label: str) -> DataFrame:
         """Each ``concept_id`` at or under one of the labelled roots, with the root's label."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortloom.runtime.session import build_session
+from cohortloom.runtime.session import LOCAL_JVM_OPTIONS, build_session
 from tests.support import spark_settings
 
 
@@ -14,8 +14,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

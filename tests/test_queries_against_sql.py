@@ -1,9 +1,12 @@
 """Every ready-made query that SQL can state gives exactly what its statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortloom.catalog import ready_made_queries
-from tests.support import assert_matches_sql
+from tests.clinic import ODD
+from tests.support import assert_matches_sql, spark_settings, write_dataset
 
 QUERIES = ready_made_queries()
 
@@ -32,13 +35,35 @@ ROW_NUMBERS = {
     )
 }
 
-each_query = pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_EXACT])
+EXACT = [name for name in QUERIES if name not in NOT_EXACT]
+
+# Joins take the route that they take on large data, and nothing may depend on the time zone or on ANSI mode.
+UNFRIENDLY_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.ansi.enabled": "false",
+}
+
+
+@pytest.fixture(scope="module", params=["sample_data", "odd_rows_without_broadcasts"])
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The comparison of each selected query, all run side by side because each is mostly waiting."""
+    if request.param == "sample_data":
+        data_dir, settings = str(data_root / "sf0.01"), {}
+    else:
+        data_dir, settings = write_dataset(tmp_path_factory.mktemp("odd"), **ODD), UNFRIENDLY_SESSION
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name, ROW_NUMBERS.get(name))
 
-def check(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, name, ROW_NUMBERS.get(name))
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with spark_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_sample_data(spark, data_root, name):
-    check(spark, data_root / "sf0.01", name)
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
