@@ -8,19 +8,21 @@ that they started on, whatever they took later. What the record does not show ca
 
 from collections.abc import Mapping
 from functools import cached_property
+from operator import mul
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.comorbidity import comorbidity_status
 from cohortloom.analytics.workup import Workup
 from cohortloom.functions.dates import DAYS_PER_YEAR, record_end
+from cohortloom.functions.numbers import logistic
 from cohortloom.learning.features import level_columns, standardized, with_demographics, with_marker_levels
 from cohortloom.learning.prescribing import class_start_dates
+from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.survival import kaplan_meier
 from cohortloom.runtime.scratch import materialize
@@ -99,27 +101,35 @@ class TreatmentComparison:
         )
         return standardized(rows, list(self.measures), like=rows)
 
+    def _with_propensity(self, rows: DataFrame, n_users: int) -> DataFrame:
+        measures = [F.col(name) * _MEASURE_SCALE for name in self.measures]
+        encoder = CountVectorizer(inputCol="codes", outputCol="has_code").fit(rows)
+        inputs = VectorAssembler(inputCols=["measures", "has_code"], outputCol="features").transform(
+            encoder.transform(rows).withColumn("measures", array_to_vector(F.array(*measures)))
+        )
+        ridge = 1 / (n_users * _PRIOR_DEVIATION**2)
+        fit = LogisticRegression(labelCol="biologic_first", regParam=ridge, standardization=False).fit(inputs)
+
+        # Scored from the coefficients: Spark 4.1 cannot ship the fitted model from a session that has observed
+        # a metric, as every table store does.
+        slopes = fit.coefficients.toArray().tolist()
+        code_slopes = zip(encoder.vocabulary, slopes[len(measures) :])
+        slope_table = small_table(rows.sparkSession, code_slopes, "covariate string, slope double")
+        from_codes = lookup(self.earlier_codes, slope_table, "covariate").groupBy("patient").agg(F.sum("slope"))
+        log_odds = sum(map(mul, measures, slopes), F.zeroifnull("code_score") + fit.intercept)
+        scored = rows.join(from_codes.toDF("patient", "code_score"), "patient", "left")
+        return scored.select(*rows.columns, logistic(log_odds).alias("propensity"))
+
     @cached_property
     def weighted(self) -> DataFrame:
         """The new users with their covariates, ``propensity`` for a biologic, and overlap ``weight``."""
         n_users, n_biologic = self.new_users.selectExpr("count(*)", "count_if(biologic_first = 1)").first()
         rows = self._covariates(n_users)
-        scored, propensity = rows, F.col("biologic_first").cast("double")
         if 0 < n_biologic < n_users:
-            model = Pipeline(
-                stages=[
-                    CountVectorizer(inputCol="codes", outputCol="has_code"),
-                    VectorAssembler(inputCols=["measures", "has_code"], outputCol="features"),
-                    LogisticRegression(
-                        labelCol="biologic_first", regParam=1 / (n_users * _PRIOR_DEVIATION**2), standardization=False
-                    ),
-                ]
-            )
-            measures = array_to_vector(F.array(*(F.col(name) * _MEASURE_SCALE for name in self.measures)))
-            inputs = rows.withColumn("measures", measures)
-            scored, propensity = model.fit(inputs).transform(inputs), vector_to_array("probability")[1]
-        weight = F.expr("if(biologic_first = 1, 1 - propensity, propensity)")
-        return materialize(scored.select(*rows.columns, propensity.alias("propensity")).withColumn("weight", weight))
+            scored = self._with_propensity(rows, n_users)
+        else:
+            scored = rows.withColumn("propensity", F.col("biologic_first").cast("double"))
+        return materialize(scored.withColumn("weight", F.expr("if(biologic_first = 1, 1 - propensity, propensity)")))
 
     def effects(self, horizon_days: int = 1095) -> DataFrame:
         """Per resolved comorbidity, among the members who are free of it at the start: both arms' outcomes.

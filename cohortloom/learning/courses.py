@@ -1,6 +1,7 @@
 """Typical courses of a marker around diagnosis."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def cluster_courses(results: DataFrame, marker: str, seed: int, n_clusters: int
     )
     if levels.isEmpty():
         return levels.withColumn("cluster_id", F.lit(0))
-    points = levels.withColumn("features", F.array(*PHASES))
+    points = levels.withColumn("features", array_to_vector(F.array(*PHASES)))
     starts = (KMeans(k=n_clusters, seed=seed + start, maxIter=100, tol=1e-3) for start in range(_STARTS))
     fits = map_concurrently(levels.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from cohortloom.runtime.session import LOCAL_JVM_OPTIONS, build_session
-from tests.support import spark_settings
+from tests.clinic import ODD, PLAIN
+from tests.support import spark_settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,13 @@ def without_broadcasts(spark):
     """Makes every input count as large and no table fit a broadcast, as on a cluster with real data."""
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def plain_clinic(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("plain"), **PLAIN)
+
+
+@pytest.fixture(scope="session")
+def odd_clinic(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), **ODD)

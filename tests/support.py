@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.dataset import DATASET_COLUMNS, stored_name
+from cohortloom.sources.store import TableStore
 from cohortloom.specifications import specification
 
 _ARROW_TYPES = {
@@ -112,3 +115,30 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def csv_texts(store: TableStore, table: str) -> list[str]:
+    """The content of each file of a stored CSV table."""
+    return [path.read_text() for folder in store.paths(table) for path in Path(folder).glob("*.csv")]
+
+
+def write_files(folder: Path, lines: Iterable[Mapping], line_end: str = "\n") -> str:
+    """Write export or vocabulary lines as real files, with a subfolder for each batch."""
+    files = defaultdict(list)
+    for line in sorted(lines, key=lambda line: line["line_no"]):
+        batch = f"batch_{line['batch_id']}" if "batch_id" in line else ""
+        files[folder / batch / line["file_name"]].append(line["line_text"] + line_end)
+    for path, texts in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(texts).encode())
+    return str(folder)
+
+
+def read_table(data_dir: str | Path, table: str) -> pa.Table:
+    return pq.read_table(Path(data_dir) / f"{stored_name(table)}.parquet")

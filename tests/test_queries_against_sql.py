@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cohortloom.catalog import ready_made_queries
-from tests.clinic import ODD
-from tests.support import assert_matches_sql, spark_settings, write_dataset
+from tests.support import assert_matches_sql, spark_settings
 
 QUERIES = ready_made_queries()
 
@@ -47,12 +46,12 @@ UNFRIENDLY_SESSION = {
 
 
 @pytest.fixture(scope="module", params=["sample_data", "odd_rows_without_broadcasts"])
-def comparisons(request, spark, data_root, tmp_path_factory):
+def comparisons(request, spark, data_root, odd_clinic):
     """The comparison of each selected query, all run side by side because each is mostly waiting."""
     if request.param == "sample_data":
         data_dir, settings = str(data_root / "sf0.01"), {}
     else:
-        data_dir, settings = write_dataset(tmp_path_factory.mktemp("odd"), **ODD), UNFRIENDLY_SESSION
+        data_dir, settings = odd_clinic, UNFRIENDLY_SESSION
 
     def compare(name):
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name, ROW_NUMBERS.get(name))
