@@ -25,7 +25,8 @@ def find_cohort(records: Records, code: str) -> DataFrame:
     A member whose diagnoses are all undated has a null index date. An unresolved code gives no members.
     """
     diagnosed = diagnoses_under(records, code).groupBy("patient").agg(F.min("start_date").alias("index_date"))
-    return diagnosed.join(records.patients(), "patient", "left_semi")
+    # Not a semi join: Catalyst would move that below the aggregation, and shuffle every diagnosis by patient.
+    return diagnosed.join(records.patients(), "patient")
 
 
 def require_cohort(records: Records, code: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What else the members of a cohort are diagnosed with."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from fractions import Fraction
 
@@ -12,6 +12,7 @@ from cohortloom.analytics.records import Records
 from cohortloom.functions.dates import DAYS_PER_YEAR, record_end
 from cohortloom.functions.labels import translate
 from cohortloom.functions.numbers import rounded_ratio
+from cohortloom.operators.frames import small_table
 from cohortloom.operators.itemsets import frequent_pairs_and_triples
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
@@ -19,24 +20,29 @@ from cohortloom.staging import Staging, distinct_patients, patient_ids
 from cohortloom.vocabulary.concepts import SNOMED, Vocabulary
 
 
+def comorbidity_concepts(vocabulary: Vocabulary, comorbidities: Mapping[str, str]) -> dict[str, int]:
+    """The concept of each label whose SNOMED code resolves."""
+    resolved = vocabulary.resolve(comorbidities.values(), SNOMED)
+    return {label: resolved[code] for label, code in comorbidities.items() if code in resolved}
+
+
 def comorbidity_status(records: Records, cohort: DataFrame, comorbidities: Mapping[str, str]) -> DataFrame:
     """One row per member and labelled SNOMED code, from a single scan of the diagnoses.
 
     Adds ``comorbidity``, ``snomed_code``, ``concept_id`` (null if unresolved), whether the member ever
     ``has_it`` or anything narrower, and the earliest dated diagnosis as ``onset_date``.
     """
-    resolved = records.vocabulary.resolve(comorbidities.values(), SNOMED)
-    roots = {label: resolved[code] for label, code in comorbidities.items() if code in resolved}
-    # A struct is null only if there is no diagnosis at all; the flag puts undated ones last.
-    diagnosis = F.struct(F.isnull("start_date").alias("undated"), "start_date")
-    firsts = (F.min(F.when(F.col("comorbidity") == label, diagnosis)) for label in comorbidities)
+    roots = comorbidity_concepts(records.vocabulary, comorbidities)
+    chosen = [F.col("comorbidity") == label for label in comorbidities]
     history = (
         records.conditions(records.vocabulary.descendants(roots, "comorbidity"))
         .groupBy("patient")
-        .agg(F.array(*firsts).cast("array<struct<undated:boolean,start_date:date>>").alias("firsts"))
+        .agg(
+            F.array(*map(F.bool_or, chosen)).cast("array<boolean>").alias("diagnosed"),
+            F.array(*(F.min(F.when(it, F.col("start_date"))) for it in chosen)).cast("array<date>").alias("onsets"),
+        )
     )
     labels = F.lit(list(comorbidities)).cast("array<string>")
-    first = F.get("firsts", F.col("position"))
     return (
         cohort.join(history, "patient", "left")
         .select("*", F.posexplode(labels).alias("position", "comorbidity"))
@@ -45,8 +51,8 @@ def comorbidity_status(records: Records, cohort: DataFrame, comorbidities: Mappi
             "comorbidity",
             translate(F.col("comorbidity"), comorbidities).alias("snomed_code"),
             translate(F.col("comorbidity"), roots, "bigint").alias("concept_id"),
-            first.isNotNull().alias("has_it"),
-            first["start_date"].alias("onset_date"),
+            F.expr("coalesce(get(diagnosed, position), false) AS has_it"),
+            F.expr("get(onsets, position) AS onset_date"),
         )
     )
 
@@ -78,12 +84,12 @@ def prevalence_by_age_and_gender(status: DataFrame, patients: DataFrame) -> Data
     )
 
 
-def incidence(status: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
-    """Per resolved comorbidity, the cases present at diagnosis and the rate of new ones until the record's end."""
-    return (
+def incidence(status: DataFrame, resolved: Iterable[str], patients: DataFrame, as_of: date) -> DataFrame:
+    """Per ``resolved`` comorbidity, the cases present at diagnosis and the rate of new ones until the record's end."""
+    counts = (
         status.join(distinct_patients(patients), "patient")
         .withColumn("record_end", record_end("deathdate", as_of))
-        .filter("concept_id IS NOT NULL AND index_date <= record_end")
+        .filter("index_date <= record_end")
         .withColumn("at_risk", F.expr("onset_date IS NULL OR onset_date > index_date"))
         .groupBy("comorbidity")
         .agg(
@@ -92,8 +98,10 @@ def incidence(status: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
             F.expr("count_if(at_risk AND onset_date <= record_end) AS n_incident"),
             F.expr("sum(if(at_risk, datediff(least(onset_date, record_end), index_date), 0)) AS person_days"),
         )
-        .withColumn("rate_per_1000_years", F.try_divide(F.col("n_incident") * (1000 * DAYS_PER_YEAR), "person_days"))
     )
+    labels = small_table(status.sparkSession, zip(resolved), "comorbidity string")
+    rate = F.try_divide(F.col("n_incident") * (1000 * DAYS_PER_YEAR), "person_days")
+    return labels.join(counts, "comorbidity", "left").fillna(0).withColumn("rate_per_1000_years", rate)
 
 
 def scan_condition_groups(staging: Staging, vocabulary: Vocabulary, cohort: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def frequent_sets(
     staging: Staging, vocabulary: Vocabulary, cohort: DataFrame, disease_code: str, min_support: float = 0.005
 ) -> DataFrame:
     """The pairs and triples of other diagnoses that at least ``min_support`` of the members, and two, share."""
-    members = materialize(cohort.select("patient"))
+    members = cohort.select("patient")
     n_members = members.count()
     min_members = max(2, math.ceil(Fraction(str(min_support)) * n_members))
     disease = vocabulary.descendants(vocabulary.resolve([disease_code], SNOMED), "disease")

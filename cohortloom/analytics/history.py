@@ -7,7 +7,6 @@ from cohortloom.model.costs import CHARGED_TABLES, COST_DOMAINS, charged_events
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import earlier, repeat_rows
-from cohortloom.runtime.scratch import materialize
 from cohortloom.staging import Staging, coded_events, record_owners
 
 
@@ -45,7 +44,7 @@ def timeline(staging: Staging, cohort: DataFrame) -> DataFrame:
 
 def charges_around_index(staging: Staging, cohort: DataFrame, days: int = 365) -> DataFrame:
     """Each dated member's events and charges per cost domain, in the ``days`` before and from the index date."""
-    members = materialize(cohort.filter("index_date IS NOT NULL"))
+    members = cohort.filter("index_date IS NOT NULL")
     charges = charged_events(staging).select("patient", "cost_domain_id", "event_date", "total_charge")
     nearby = (
         lookup(charges, members, "patient", skew_like=record_owners(staging, *CHARGED_TABLES))

@@ -79,13 +79,14 @@ def comorbidity_by_age_and_gender(spark: SparkSession, data_dir: str, study: Stu
 def comorbidity_incidence(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Comorbidities present at diagnosis, and the rate of new ones per person-time."""
     data, workup = open_study(spark, data_dir, study)
-    return comorbidity.incidence(workup.comorbidity_status, data["patients"], study.as_of)
+    resolved = comorbidity.comorbidity_concepts(workup.records.vocabulary, study.comorbidities)
+    return comorbidity.incidence(workup.comorbidity_status, resolved, data["patients"], study.as_of)
 
 
 def frequent_comorbidity_sets(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The pairs and triples of other conditions that at least 0.5% of the members have together."""
     data, workup = open_study(spark, data_dir, study)
-    return comorbidity.frequent_sets(data, Vocabulary(data), workup.cohort, study.disease_code)
+    return comorbidity.frequent_sets(data, workup.records.vocabulary, workup.cohort, study.disease_code)
 
 
 def patient_timeline(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

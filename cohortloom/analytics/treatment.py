@@ -76,7 +76,7 @@ def adherence(supplies: DataFrame, cohort: DataFrame, period_days: int = 365) ->
         .groupBy(*course, "first_exposure_date")
         .agg(F.sum(F.greatest(F.datediff(last_day, "start_date") + 1, F.lit(0))).cast("int").alias("days_covered"))
         .withColumn("proportion_covered", F.col("days_covered") / period_days)
-        .join(cohort, "patient", "left_semi")
+        .join(cohort.select("patient"), "patient")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.analytics import comorbidity, markers, treatment
 from cohortloom.analytics.cohort import find_cohort, require_cohort
 from cohortloom.analytics.records import Records, StagedRecords
+from cohortloom.runtime.scratch import reusable
 from cohortloom.sources.dataset import Dataset
 from cohortloom.study import Study
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -15,14 +16,17 @@ from cohortloom.vocabulary.concepts import Vocabulary
 class Workup:
     """The tables that most analyses start from, each planned on first use.
 
-    With ``strict``, the cohort is computed once and must have members; otherwise all tables stay lazy.
+    With ``strict``, the disease code must resolve and the cohort must have members.
     """
 
     def __init__(self, records: Records, study: Study, *, strict: bool = False):
         self.records = records
         self.study = study
         records.vocabulary.look_up([study.disease_code, *study.comorbidities.values(), *study.markers.values()])
-        self.cohort = (require_cohort if strict else find_cohort)(records, study.disease_code)
+        if strict:
+            self.cohort = require_cohort(records, study.disease_code)
+        else:
+            self.cohort = reusable(find_cohort(records, study.disease_code))
 
     @cached_property
     def comorbidity_status(self) -> DataFrame:

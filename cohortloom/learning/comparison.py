@@ -155,7 +155,9 @@ class TreatmentComparison:
         weight, case, years = F.col("weight"), F.col("is_case").cast("int"), F.col("days") / DAYS_PER_YEAR
         rate = F.try_divide(F.sum(weight * case), F.sum(weight * years))
         squared_residuals = (
-            F.sum(weight**2 * case) - 2 * rate * F.sum(weight**2 * case * years) + rate**2 * F.sum((weight * years) ** 2)
+            F.sum(weight**2 * case)
+            - 2 * rate * F.sum(weight**2 * case * years)
+            + rate**2 * F.sum((weight * years) ** 2)
         )
         arms = followed.groupBy(*arm).agg(
             F.count("*").alias("n"),

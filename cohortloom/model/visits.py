@@ -13,6 +13,7 @@ from cohortloom.operators.intervals import label_start_days, merge_spans
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import number_rows
 from cohortloom.operators.runs import run_pieces
+from cohortloom.runtime.scratch import reusable
 from cohortloom.schemas import MODEL
 from cohortloom.staging import Staging, distinct_encounters, of_known_patients
 
@@ -54,7 +55,7 @@ def visit_detail(spans: DataFrame, key_maps: Mapping[str, DataFrame], gap_days:
     day_key = F.struct(*_VISIT_KEY, "start_date")
     lead = F.min("lead").over(Window.partitionBy(*_VISIT_KEY, "period_no"))["encounter"]
     days = label_start_days(_with_lead(spans), _VISIT_KEY, gap_days, least=["lead"])
-    keyed_days = (
+    keyed_days = reusable(
         days.select(day_key.alias("day"), "patient", lead.alias("encounter"))
         .join(key_maps[PERSONS.table], "patient")
         .join(key_maps[VISITS.table], "encounter")
@@ -76,16 +77,8 @@ def payer_plan_period(spans: DataFrame) -> DataFrame:
     Encounters without a payer do not break a run. Going back to an earlier payer opens a new one.
     """
     start, end = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
-    pieces = run_pieces(
-        spans.filter("payer IS NOT NULL"),
-        "patient",
-        F.trunc("start_date", "week"),
-        ["start_time", "encounter"],
-        "payer",
-        start,
-        end,
-        F.count("*").alias("n_encounters"),
-    )
+    paid, count = spans.filter("payer IS NOT NULL"), F.count("*").alias("n_encounters")
+    pieces = run_pieces(paid, "patient", ["start_time", "encounter"], "payer", start, end, count)
     return conform(
         pieces.groupBy("patient", "run_no", "payer").agg(start, end, F.sum("n_encounters").alias("n_encounters")),
         MODEL["payer_plan_period"],

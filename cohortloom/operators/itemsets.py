@@ -45,7 +45,7 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
 
 def _count_triples(baskets: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     """Count the triples whose three pairs are all frequent, by narrowing each basket item by item."""
-    partners = frequent_pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    partners = frequent_pairs.groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("partners"))
     narrowed = baskets.filter("size(items) >= 3")
     for position in ("a", "b"):
         chosen = narrowed.withColumn(position, F.explode("items"))

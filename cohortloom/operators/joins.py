@@ -11,6 +11,8 @@ _SAMPLED_BYTES = 64 * 1024**2
 # A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
 _TRACKED_KEYS = 1000
 _MIN_SALTS = 64
+# A stream cannot be sampled for hot keys, so its tables are broadcast up to this size whatever the threshold.
+_STREAM_BROADCAST_BYTES = 32 * 1024**2
 
 
 def lookup(
@@ -27,14 +29,15 @@ def lookup(
     files that it comes from, which it must not outgrow, or else it is measured. If it does not fit, the hot keys
     are found from a sample and spread over many tasks.
 
-    Where ``rows`` are costly to compute, ``skew_like`` names a plainer frame with the same hot keys to sample.
+    Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for
+    costly ``rows``, ``skew_like`` should name a plainer frame with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_tiny(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_tiny(rows):
         return rows.join(table, keys, how)
-    if fits_broadcast(table):
+    if fits_broadcast(table, at_least=_STREAM_BROADCAST_BYTES if rows.isStreaming else 0):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, hot_keys(rows if skew_like is None else skew_like, keys))
 
@@ -51,9 +54,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in heaviest or () if count > fair_share / 2]
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Join with the rows of each ``hot`` key spread over many salts, and its ``table`` rows copied to each.
 
     The result is that of a plain join, whichever keys are called hot.
@@ -62,9 +63,14 @@ def salted_join(
         return rows.join(table, list(keys), how)
     salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     is_hot = F.xxhash64(*keys).isin(*hot)
-    # The partition number separates identical rows. Unlike a random salt, it is the same when a task reruns.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
+    # Only a row's position tells identical rows apart. Sorting first makes it the same when a task reruns, which
+    # a random salt would not be: rows could then be lost or doubled along with an executor.
+    in_fixed_order = rows.sortWithinPartitions(
+        F.when(is_hot, F.xxhash64(*rows.columns)), F.when(is_hot, F.struct(*rows.columns))
+    )
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
+    spread = in_fixed_order.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    # Equal values hash alike only if they have the same type.
+    matches_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(matches_hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -9,18 +9,17 @@ from cohortloom.operators.ranking import so_far
 from cohortloom.runtime.scratch import materialize
 
 
-def run_pieces(
-    rows: DataFrame, key: str, block: Column, order: Sequence[str], value: str, *aggregates: Column
-) -> DataFrame:
-    """Aggregate each key's runs of one non-null ``value``, and number them from 1 in ``run_no``.
+def run_pieces(rows: DataFrame, key: str, order: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """Aggregate each key's runs of one non-null ``value`` along a unique ``order``, numbered from 1 in ``run_no``.
 
-    ``block`` cuts a key's rows into stretches and must never decrease along ``order``. Runs are found within
-    blocks and then stitched from one summary row per block, so no task sorts a whole key. A run comes back as
-    one row for each block that it touches; group by ``key`` and ``run_no`` to finish it.
+    The rows are cut into blocks of equal size by range, so a large key spans many. Runs are found within blocks
+    and stitched from one summary row per key and block. A run comes back as one row for each block that it
+    touches; group by ``key`` and ``run_no`` to finish it.
     """
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
     pieces = materialize(
-        rows.withColumn("_block", block)
+        rows.repartitionByRange(key, *order)
+        .withColumn("_block", F.spark_partition_id())
         .withColumn("_changed", ~F.col(value).eqNullSafe(F.lag(value).over(in_block)))
         .withColumn("_piece", F.count_if("_changed").over(so_far(in_block)))
         .groupBy(key, "_block", "_piece", value)

@@ -33,9 +33,10 @@ def merge_into_register(lines: DataFrame, store: TableStore) -> DataFrame:
     """
     store.require(REGISTER)
     before = store[REGISTER]
-    delivered = latest_delivered(read_export_table(lines, "patients").select("id", "batch_id", "line_no", *_DEMOGRAPHICS))
+    delivered = read_export_table(lines, "patients").select("id", "batch_id", "line_no", *_DEMOGRAPHICS)
     winners = materialize(
-        delivered.withColumnRenamed("id", "patient")
+        latest_delivered(delivered)
+        .withColumnRenamed("id", "patient")
         .join(before.selectExpr("patient", "person_id", "batch_id AS stored_batch"), "patient", "left")
         .filter("stored_batch IS NULL OR batch_id > stored_batch")
         .select(*before.columns)

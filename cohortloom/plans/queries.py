@@ -90,10 +90,10 @@ def top_up_to_quota(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """For quotas given as shares of the staged patients, add the export batches if too few have the disease."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), TableStore(spark, output)
     n_patients = patient_ids(data["patients"]).count()
     quotas = {percent: n_patients * percent // 100 for percent in percentages}
-    decisions = extract.top_up(data.staging, data["export_lines"], study.disease_code, quotas, TableStore(spark, output))
+    decisions = extract.top_up(data.staging, data["export_lines"], study.disease_code, quotas, store)
     return decisions.withColumnRenamed("label", "quota_pct")
 
 

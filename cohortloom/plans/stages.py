@@ -34,7 +34,7 @@ def eligible_patients(staging: Staging, config: RunConfig) -> DataFrame:
     kept = rules.within_demographics(staging["patients"], config.demographics, as_of)
     if config.keep == "still_active":
         kept = rules.still_active(kept, staging["conditions"], code, as_of=as_of)
-    return pool.join(patient_ids(kept), "patient", "left_semi")
+    return pool.join(patient_ids(kept), "patient")
 
 
 def extract(spark: SparkSession, config: RunConfig) -> None:

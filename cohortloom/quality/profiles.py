@@ -7,6 +7,7 @@ from cohortloom.functions.dates import day_of
 from cohortloom.functions.parsing import parse_number
 from cohortloom.operators.frames import small_table, stack, union_all
 from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import reusable
 from cohortloom.schemas import PROVENANCE
 from cohortloom.sources.dataset import stored_name
 from cohortloom.staging import EVENT_SOURCES, EventSource, Staging, distinct_patients, measured, of_known_patients
@@ -17,7 +18,7 @@ LATE_AFTER_DAYS = 31
 _FAULTS = {
     "n_unknown_patient": "known_patient IS NULL",
     "n_unlinked": "known_encounter IS NULL",
-    "n_other_patient": "patient IS NOT NULL AND known_encounter AND own_encounter IS NULL",
+    "n_other_patient": "known_encounter AND patient IS NOT NULL AND NOT (patient <=> attendee OR also_named IS TRUE)",
     "n_undated": "day IS NULL",
     "n_reversed": "is_reversed",
     "n_outside_life": "day < birthdate OR day > deathdate",
@@ -57,11 +58,16 @@ def event_faults(staging: Staging) -> DataFrame:
     )
     links = union_all(staging[table].select("patient", "encounter") for table in EVENT_SOURCES)
     lives = distinct_patients(staging["patients"]).select("patient", "birthdate", "deathdate")
-    visits = staging["encounters"].selectExpr("id AS encounter", "patient")
+    # Few encounters name more than one patient, so only the lookup of the first has to move the events.
+    named = staging["encounters"].selectExpr("id AS encounter", "patient")
+    attendees = reusable(
+        named.groupBy("encounter").agg(F.min("patient").alias("attendee"), F.max("patient").alias("last"))
+    )
+    disputed = lookup(named, attendees.filter("attendee != last").select("encounter"), "encounter").distinct()
     for known, key, flag in (
         (lives, ["patient"], "known_patient"),
-        (visits.select("encounter").distinct(), ["encounter"], "known_encounter"),
-        (visits.distinct(), ["encounter", "patient"], "own_encounter"),
+        (attendees.drop("last"), ["encounter"], "known_encounter"),
+        (reusable(disputed), ["encounter", "patient"], "also_named"),
     ):
         events = lookup(events, known.withColumn(flag, F.lit(True)), key, "left", skew_like=links)
     empty_tables = small_table(links.sparkSession, ([stored_name(t)] for t in EVENT_SOURCES), "table_name string")

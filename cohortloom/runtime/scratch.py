@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import PreconditionError
 from cohortloom.runtime.filesystem import make_temporary_folder
+from cohortloom.runtime.sizes import is_tiny
+
+_scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,15 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(application_id: str, parent: str) -> str:
-    return make_temporary_folder(SparkSession.active(), parent, f"cohortloom-{application_id}")
-
-
 def scratch_path(spark: SparkSession) -> str:
     """A new, unused path on shared storage. What is written there lasts until the application exits."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{folder}/{uuid.uuid4().hex}"
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _scratch_folders:
+        _scratch_folders[application, parent] = make_temporary_folder(spark, parent, f"cohortloom-{application}")
+    return f"{_scratch_folders[application, parent]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -41,3 +40,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Make deterministic ``rows`` cheap to read more than once. From tiny inputs they already are."""
+    return rows if is_tiny(rows) else materialize(rows)

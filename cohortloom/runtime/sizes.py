@@ -1,6 +1,6 @@
 """Size checks that decide how a join or a scan is carried out.
 
-Broadcast limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to -1 turns every broadcast off.
+Broadcast limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to -1 turns broadcasts off.
 """
 
 import re
@@ -61,9 +61,9 @@ def _variable_bytes(field: StructField) -> Column:
     return F.zeroifnull(F.octet_length(F.to_json(field.name)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether every executor can hold a copy of it."""
-    limit = broadcast_threshold(table.sparkSession) * _COMPRESSION_FACTOR
+def fits_broadcast(table: DataFrame, at_least: int = 0) -> bool:
+    """Measure ``table`` and tell whether every executor can hold it, given room for ``at_least`` that many bytes."""
+    limit = max(broadcast_threshold(table.sparkSession) * _COMPRESSION_FACTOR, at_least)
     if limit <= 0:
         return False
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import completed_years, record_end
 from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import reusable
 from cohortloom.staging import distinct_patients
 from cohortloom.study import Demographics
 
@@ -53,7 +54,7 @@ def _is_active() -> Column:
 def still_active(patients: DataFrame, conditions: DataFrame, *codes: str, as_of: date) -> DataFrame:
     """The patients for whom one of the codes has begun and not stopped by their ``record_end``, which is added."""
     ended = patients.withColumn("record_end", record_end("deathdate", as_of))
-    active = (
+    active = reusable(
         ended.selectExpr("id AS patient", "record_end")
         .distinct()
         .join(_episodes(conditions, *codes), "patient")

@@ -71,8 +71,11 @@ def latest_delivered(rows: DataFrame) -> DataFrame:
 
 
 def of_known_patients(rows: DataFrame, patients: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
-    """The rows whose ``patient`` is in the patients table."""
-    return lookup(rows, patient_ids(patients), "patient", "left_semi", skew_like=skew_like)
+    """The rows whose ``patient`` is in the patients table.
+
+    This is an inner join to the distinct ids, because Catalyst moves a semi join below any aggregation in ``rows``.
+    """
+    return lookup(rows, patient_ids(patients), "patient", skew_like=skew_like)
 
 
 def record_owners(staging: Staging, *tables: str) -> DataFrame:

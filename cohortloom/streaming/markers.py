@@ -34,7 +34,12 @@ def _not_seen_before(results: DataFrame, stored: Snapshot) -> DataFrame:
 
 def _added_to(totals: DataFrame, results: DataFrame) -> DataFrame:
     singles = results.withColumn("value", parse_number(F.col("obs_value"))).selectExpr(
-        "code", "month_start", "1L n_results", "bigint(value IS NOT NULL) n_values", "value sum_value", "value max_value"
+        "code",
+        "month_start",
+        "1L AS n_results",
+        "bigint(value IS NOT NULL) AS n_values",
+        "value AS sum_value",
+        "value AS max_value",
     )
     sums = (F.sum(name).alias(name) for name in ("n_results", "n_values", "sum_value"))
     by_month = totals.unionByName(singles).groupBy("code", "month_start")

@@ -19,7 +19,8 @@ def concepts(*rows: tuple) -> list[dict]:
 
 
 def edges(relationship: str, *pairs: tuple) -> list[dict]:
-    return [row | {"relationship_id": relationship} for row in table("concept_id_1 concept_id_2 invalid_reason", *pairs)]
+    listed = table("concept_id_1 concept_id_2 invalid_reason", *pairs)
+    return [row | {"relationship_id": relationship} for row in listed]
 
 
 def hierarchy(concept_rows: list[dict], *pairs: tuple[int, int]) -> list[dict]:
@@ -248,7 +249,9 @@ _ODD_ADDITIONS = {
             "x5,,,n1,OP,1e3",
             "x6,,,n1,OP,99999999999999999",
         ),
-        *export_file(1, "conditions.csv", "CODE,PATIENT,START,ENCOUNTER", f"{RA},n1,2024-01-31,x1", "HTN,p1,,e1", "HTN,,"),
+        *export_file(
+            1, "conditions.csv", "CODE,PATIENT,START,ENCOUNTER", f"{RA},n1,2024-01-31,x1", "HTN,p1,,e1", "HTN,,"
+        ),
         *export_file(
             1,
             "observations.csv",
@@ -257,7 +260,9 @@ _ODD_ADDITIONS = {
             '2024-02-01T00:00:00Z,n1,,NOTE,"' + 'said ""fine"", ' * 3000 + '",,text',
         ),
         *export_file(1, "medications.csv", "START,PATIENT,CODE"),
-        *export_file(1, "devices.csv", "START,PATIENT,ENCOUNTER,CODE", "2024-02-01T23:59:59Z,p1,e1,HTN", ",n1,,", ",p2"),
+        *export_file(
+            1, "devices.csv", "START,PATIENT,ENCOUNTER,CODE", "2024-02-01T23:59:59Z,p1,e1,HTN", ",n1,,", ",p2"
+        ),
         *export_file(1, "organizations.csv", "Id,NAME", 'o1,"North, East"', "o2,Old", "o2,New", ",Nameless"),
         *export_file(2, "organizations.csv", "NAME,Id", ",o1"),
         *export_file(1, "providers.csv", "Id,ORGANIZATION,NAME,GENDER", "d1,o1,One,M", "d1,o2,,F", "d2,o9,Two,f", "d3"),
@@ -285,7 +290,9 @@ _ODD_ADDITIONS = {
             "18|Too long|Any|SNOMED|Term|S|LOC-1|19700101|20991231||",
         ),
         *release_file("CONCEPT_CPT4.csv", "concept_name|concept_id|valid_end_date", "|60|never", " |61|20991231", "|x"),
-        *release_file("CONCEPT_RELATIONSHIP.csv", "concept_id_1|concept_id_2|relationship_id", "5|17|Maps to", "5|9|Maps to"),
+        *release_file(
+            "CONCEPT_RELATIONSHIP.csv", "concept_id_1|concept_id_2|relationship_id", "5|17|Maps to", "5|9|Maps to"
+        ),
         *release_file("DRUG_STRENGTH.csv", "drug_concept_id|amount_value", "42|1e40", "42|2,5", "42| 5 ", "4.2|5"),
         *release_file("DOMAIN.csv", "domain_id|domain_name", "Any|Anything")[1:],
         *release_file("README.csv", "title", "ignored"),

@@ -26,7 +26,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, data_root
 
 
 def test_files_outside_batch_folders_are_batch_zero(spark, tmp_path):
-    (tmp_path / "patients.csv").write_text("﻿Id\np1", encoding="utf-8")
+    (tmp_path / "patients.csv").write_text("\ufeffId\np1", encoding="utf-8")
     (tmp_path / "notes.txt").write_text("not a table")
     write_files(tmp_path, export_file(12, "payers.csv", "Id"))
     wanted = [(0, "patients.csv", 1, "Id"), (0, "patients.csv", 2, "p1"), (12, "payers.csv", 1, "Id")]
@@ -63,9 +63,9 @@ def test_a_staging_load_stores_typed_tables_and_a_rerun_replaces_them(spark, odd
 
 
 def test_an_invalid_date_in_a_kept_concept_fails_the_load(spark, tmp_path):
-    data_dir = write_dataset(tmp_path, vocab_lines=release_file("CONCEPT.csv", "concept_id|valid_end_date", "1|20210229"))
+    lines = release_file("CONCEPT.csv", "concept_id|valid_end_date", "1|20210229")
     with pytest.raises(Exception, match="Not a valid yyyyMMdd date"):
-        queries.load_concepts(spark, data_dir)
+        queries.load_concepts(spark, write_dataset(tmp_path, vocab_lines=lines))
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partiti
 def events(spark):
     """A third are copies of one row, a sixth have no key, and some keys are unknown."""
     key = "CASE WHEN id % 3 = 0 THEN 'k1' WHEN id % 6 = 1 THEN NULL ELSE concat('k', id % 5003) END AS key"
-    return materialize(spark.range(N_ROWS, numPartitions=32).selectExpr(key, "if(id % 3 = 0, 0, id) AS payload"))
+    return materialize(spark.range(N_ROWS, numPartitions=1).selectExpr(key, "if(id % 3 = 0, 0, id) AS payload"))
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,20 @@ def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, events, labe
         assert "Broadcast" not in physical_plan(lookup(events, labels, "key"))
 
 
+def test_keys_of_different_integer_types_still_match(spark, without_broadcasts):
+    narrow_keys = materialize(spark.range(1000).selectExpr("int(id % 2) AS id"))
+    assert lookup(narrow_keys, spark.range(2), "id").count() == 1000
+
+
+def test_a_rerun_task_gives_its_rows_the_same_salts_in_any_order(spark, events, labels, without_broadcasts):
+    def placement(seed):
+        shuffled = materialize(events.repartition(1).sortWithinPartitions(F.rand(seed)))
+        return rows_of(lookup(shuffled, labels, "key", "left").withColumn("task", F.spark_partition_id()))
+
+    with spark_settings(spark, UNCOALESCED):
+        assert placement(1) == placement(2)
+
+
 def test_empty_sides(events, labels, without_broadcasts):
     assert lookup(events.filter("payload < 0"), labels, "key").isEmpty()
     assert lookup(events, labels.filter("label = ''"), "key", "left").count() == N_ROWS

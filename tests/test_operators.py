@@ -47,7 +47,8 @@ def test_hash_rank_is_the_md5_order_however_the_work_is_split(spark, rng, partit
         ranks[group] += 1
         wanted.append((group, key, ranks[group]))
     with spark_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        assert_rows(hash_rank(small_table(spark, rows, "g string, key string"), "key", "n", seed=5, group=["g"]), wanted)
+        table = small_table(spark, rows, "stratum string, key string")
+        assert_rows(hash_rank(table, "key", "rank", seed=5, group=["stratum"]), wanted)
 
 
 def test_number_rows_is_dense_over_copies_and_stable_on_rereading(spark):
@@ -93,7 +94,9 @@ def test_runs_are_stitched_across_blocks(spark, rng):
         for number, (value, run) in enumerate(groupby(own, lambda row: row[2]), 1)
     ]
     table = small_table(spark, rng.sample(rows, len(rows)), "key string, tick int, value string")
-    pieces = run_pieces(table, "key", F.expr("tick div 4"), ["tick"], "value", F.count("*").alias("n"))
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "60"}):
+        pieces = run_pieces(table, "key", ["tick"], "value", F.count("*").alias("n"))
+    assert pieces.count() > len(wanted) + 20
     assert_rows(pieces.groupBy("key", "run_no", "value").agg(F.sum("n")), wanted)
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from cohortloom.analytics import history, markers, treatment
+from cohortloom.analytics.cohort import find_cohort
 from cohortloom.analytics.workup import open_study
 from cohortloom.model import eras
 from cohortloom.study import DEFAULT_STUDY
@@ -46,6 +47,12 @@ def test_marker_codes_and_hierarchy_roots_reach_the_scans(study):
     assert "In(ancestor_concept_id" in scans_of(workup.comorbidity_status, "concept_ancestor")[0]
 
 
+def test_diagnoses_are_reduced_to_members_before_they_meet_the_patients(study):
+    _, workup = study
+    tree = physical_plan(find_cohort(workup.records, DEFAULT_STUDY.disease_code)).partition("Scan")[0]
+    assert re.findall("Join|Aggregate", tree) == ["Join", "Aggregate", "Aggregate", "Join"]
+
+
 def test_time_logic_needs_no_pairing_of_rows_and_no_python(study):
     data, workup = study
     for rows in (

@@ -59,7 +59,7 @@ def test_appending_matches_columns_by_name_and_widens_the_table(spark, store, fi
 
 def test_csv_round_trip_is_exact(spark, store):
     # Made-up texts that a careless CSV writer or reader would alter.
-    texts = ["a\r\nb", "\r", "\n", " a ", '"', '""', 'a"b,', "\\", 'a\\"', "#x", "﻿a", "", None, "é😀" * 20_000]
+    texts = ["a\r\nb", "\r", "\n", " a ", '"', '""', 'a"b,', "\\", 'a\\"', "#x", "\ufeffa", "", None, "é😀" * 20_000]
     times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 1, 1, 0, 0, 0, 120), None]
     rows = [(text, time, date(1904, 1, 1), Decimal("-0.10"), 0.1 + 0.2) for text in texts for time in times]
     table = small_table(spark, rows, "text string, time timestamp_ntz, day date, cost decimal(18,2), share double")

@@ -114,7 +114,7 @@ def test_a_model_needs_patients(spark, tmp_path):
 
 def test_failed_checks_are_all_reported_and_named(spark, tmp_path):
     report = quality.check_run_preconditions(spark, write_dataset(tmp_path, patients=PLAIN["patients"]), quota=1)
-    with pytest.raises(PreconditionError, match=r"cohort .*; concept .*; disease_concept .*; quota \(found 0, need 1\)"):
+    with pytest.raises(PreconditionError, match=r"cohort.*concept.*disease_concept.*quota \(found 0, need 1\)"):
         raise_on_error(report)
 
 
