@@ -12,7 +12,7 @@ from cohortloom.model import core, costs, directory, eras, visits
 from cohortloom.model.core import EVENT_MAPPINGS, Sources
 from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap
 from cohortloom.model.summary import records_per_concept
-from cohortloom.runtime.scratch import materialize
+from cohortloom.runtime.scratch import materialize, scratch_step
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.sources.store import TableStore, Transaction
 from cohortloom.staging import Staging, record_owners
@@ -81,7 +81,8 @@ def add_records(
 
     def add(table: str) -> None:
         if table in EVENT_MAPPINGS:
-            draft.append(table, core.clinical_events(table, sources, after=draft.row_count(table)))
+            with scratch_step(draft.spark):
+                draft.append(table, core.clinical_events(table, sources, after=draft.row_count(table)))
         else:
             draft.append(table, _KEYED_TABLES[table](sources))
 
@@ -146,7 +147,7 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
         "source_to_source_vocab_map": lambda: maps.source_to_source(vocabulary),
     }
 
-    with store.transaction() as draft:
+    with scratch_step(store.spark), store.transaction() as draft:
 
         def build(table: str) -> None:
             rows = builders[table]()

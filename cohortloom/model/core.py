@@ -180,8 +180,7 @@ def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary) -> Data
         coded["units"] = (UCUM, "unit_concept_id")
     values = {name: F.col(source) for name, source in mapping.copied.items()} | mapping.computed()
     typed = (value.cast(columns[name]).alias(name) for name, value in values.items())
-    links = ("patient", "encounter", *coded)
-    events = use_all_cores(staged, *links).select(*links, *typed)
+    events = use_all_cores(staged).select("patient", "encounter", *coded, *typed)
     for code, (vocabulary_id, name) in coded.items():
         events = with_concept(events, code, vocabulary.codes(vocabulary_id), name, skew_like=staged)
     return events.drop("units")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.sizes import fits_broadcast, input_bytes, is_tiny, shuffle_partitions
 
 _SAMPLED_BYTES = 64 * 1024**2
@@ -33,6 +34,9 @@ def lookup(
     costly ``rows``, ``skew_like`` should name a plainer frame with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if rows.isStreaming:
+        # Otherwise every micro-batch would compute the table again.
+        table = materialize(table)
     if is_tiny(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_tiny(rows):

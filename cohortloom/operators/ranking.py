@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.sizes import shuffle_partitions
@@ -69,13 +71,13 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number rows that have no key ``after + 1``, ``after + 2`` and so on, without shuffling them.
 
     The rows are first written to scratch files. A row's place in its file cannot change when a task reruns,
-    and the files' footers give the offsets.
+    and the offsets come from one count per file, which Parquet keeps in the footer.
     """
     placed = materialize(rows).selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _index")
-    before = F.sum("count").over(earlier(Window.orderBy("_file")))
-    offsets = placed.groupBy("_file").count().select("_file", before.alias("_before"))
-    number = f"coalesce(_before, 0) + _index + {after + 1} AS {name}"
-    return lookup(placed, offsets, "_file", "left").select(F.expr(number), *rows.columns)
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
+    offsets = small_table(rows.sparkSession, firsts, "_file string, _first bigint")
+    return lookup(placed, offsets, "_file").selectExpr(f"_first + _index AS {name}", *rows.columns)
 
 
 def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Listing folders and handling small text files on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,10 +47,25 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when this application exits."""
+def _make_new_folder(spark: SparkSession, parent: str, label: str):
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
+    return folder, filesystem, location
+
+
+def folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that is removed when this application exits."""
+    folder, filesystem, location = _make_new_folder(spark, parent, label)
     filesystem.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent`` that is removed when the ``with`` block ends."""
+    folder, filesystem, location = _make_new_folder(spark, parent, "step")
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)

@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import PreconditionError
-from cohortloom.runtime.filesystem import make_temporary_folder
+from cohortloom.runtime.filesystem import folder_until_exit, temporary_folder
 from cohortloom.runtime.sizes import is_tiny
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,12 +27,27 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new, unused path on shared storage. What is written there lasts until the application exits."""
+def _application_folder(spark: SparkSession) -> str:
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
-    if (application, parent) not in _scratch_folders:
-        _scratch_folders[application, parent] = make_temporary_folder(spark, parent, f"cohortloom-{application}")
-    return f"{_scratch_folders[application, parent]}/{uuid.uuid4().hex}"
+    if (application, parent) not in _application_folders:
+        _application_folders[application, parent] = folder_until_exit(spark, parent, f"cohortloom-{application}")
+    return _application_folders[application, parent]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new, unused path on shared storage. It lasts to the end of the `scratch_step`, or else of the application."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the ``with`` block uses as soon as it ends. Its results must be stored by then."""
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

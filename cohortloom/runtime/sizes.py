@@ -42,7 +42,7 @@ def is_tiny(rows: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal out the rows of a few small files ``by`` some columns before costly work. Large inputs are left alone.
+    """Deal out the rows of a few small files, evenly or ``by`` some columns. Large inputs are left alone.
 
     A Parquet file below the size of a row group cannot be split, and would keep a single core busy.
     """

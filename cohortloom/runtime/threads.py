@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,10 @@ _CONCURRENT_JOBS = 10
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` on every item under the caller's job group, and raise the first failure."""
+    """Run ``action`` on every item under the caller's job group and context, and raise the first failure."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inherit(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

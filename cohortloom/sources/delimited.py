@@ -57,7 +57,7 @@ def _reading_guides(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> Dat
         .selectExpr(
             *dialect.file_key,
             "size(header) AS width",
-            "columns.index AS counted",
+            "array_except(sequence(0, size(header) - 1), columns.index) AS repeats",
             "filter(columns, column -> column.type IS NOT NULL) AS checks",
             "transform(layout, name -> int(array_position(header, name)) - 1) AS wanted",
         )
@@ -96,7 +96,7 @@ def judge_lines(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> DataFra
         "line_no",
         "verdict",
         "size(fields) < width AS is_short",
-        "size(filter(counted, index -> get(fields, index) != '')) AS n_values",
+        "size(array_remove(fields, '')) - size(filter(repeats, index -> get(fields, index) != '')) AS n_values",
         "if(verdict = 'bad_value', bad_column, NULL) AS bad_column",
         f"if(verdict IN {REJECTIONS}, line_text, NULL) AS line_text",
         *(f"nullif(get(fields, get(wanted, {position})), '') AS {value_column(position)}" for position in positions),

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortloom.runtime.scratch import scratch_step
 from cohortloom.sources.store import TableStore, Transaction
 
 
@@ -22,7 +23,7 @@ def into_store(
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction() as draft:
+        with scratch_step(store.spark), store.transaction() as draft:
             apply(batch, draft)
             draft.marks[name] = batch_no
 

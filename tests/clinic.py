@@ -310,7 +310,9 @@ _ODD_ADDITIONS = {
         ),
     ],
     "concept": _ODD_CONCEPTS,
-    "concept_ancestor": hierarchy(_ODD_CONCEPTS, (24, 21), (24, _BIG_ID), (40, 44), (45, 42)),
+    "concept_ancestor": hierarchy(
+        _ODD_CONCEPTS, (24, 21), (24, _BIG_ID), (40, 44), (45, 42), *((40, unlisted) for unlisted in range(900, 930))
+    ),
     "concept_relationship": [
         *edges("Maps to", (5, 3), (5, 7, "D"), (13, 12), (13, 11, "D"), (999, 10)),
         *edges("Concept replaced by", (13, 12), (12, 11), (12, 10), (14, 15), (15, 14), (7, 3, "D")),

@@ -9,7 +9,9 @@ from pyspark.errors import ParseException
 
 from cohortloom import PreconditionError, TableStore
 from cohortloom.operators.frames import small_table
-from cohortloom.runtime.scratch import materialize, shared_folder
+from cohortloom.runtime.filesystem import exists
+from cohortloom.runtime.scratch import materialize, scratch_step, shared_folder
+from cohortloom.runtime.threads import map_concurrently
 from cohortloom.sources.adhoc import run_sql
 from tests.support import assert_rows, csv_texts, rows_of
 
@@ -111,6 +113,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_frees_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_step(spark):
+        (inside,) = map_concurrently(spark, materialize, [outside])
+        assert inside.count() == 3
+    assert not any(exists(spark, path) for path in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PreconditionError, match="spark.checkpoint.dir"):
