@@ -14,7 +14,7 @@ from cohortloom.operators.frames import union_all
 from cohortloom.operators.intervals import merge_spans
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.quantiles import exact_quantiles
-from cohortloom.runtime.scratch import materialize
+from cohortloom.runtime.scratch import materialize, reusable
 from cohortloom.vocabulary.concepts import LOINC
 
 
@@ -81,12 +81,13 @@ def response_to_treatment(
 ) -> DataFrame:
     """Each treated member's last daily mean before the first treatment, and the one nearest ``target_day`` after."""
     day, value = F.col("day"), F.col("value")
+    treated = reusable(first_treatments.select("patient", "first_agent", "first_treatment_date"))
     daily = (
-        results.dropna(subset=["value_as_number", "measurement_date"])
-        .groupBy("patient", "marker", "measurement_date")
-        .agg(F.avg("value_as_number").alias("value"))
-        .join(first_treatments, "patient")
+        lookup(results.select("patient", "marker", "measurement_date", "value_as_number").dropna(), treated, "patient")
         .withColumn("day", F.datediff("measurement_date", "first_treatment_date"))
+        .filter(day.between(*baseline_days) | day.between(*followup_days))
+        .groupBy("patient", "marker", "first_agent", "day")
+        .agg(F.avg("value_as_number").alias("value"))
     )
     chosen = daily.groupBy("patient", "marker", "first_agent").agg(
         F.max(F.when(day.between(*baseline_days), F.struct(day, value))).alias("baseline"),

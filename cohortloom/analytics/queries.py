@@ -116,7 +116,7 @@ def marker_trend_by_person(spark: SparkSession, data_dir: str, study: Study = DE
 def marker_response_to_treatment(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each treated member's markers just before the first treatment and about half a year later."""
     _, workup = open_study(spark, data_dir, study)
-    return markers.response_to_treatment(workup.progression, workup.first_treatments)
+    return markers.response_to_treatment(workup.marker_results, workup.first_treatments)
 
 
 def markers_on_treatment(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -137,6 +137,12 @@ def treatment_adherence(spark: SparkSession, data_dir: str, study: Study = DEFAU
     return treatment.adherence(workup.supplies, workup.cohort)
 
 
+def treatment_persistence(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How long members stay on each ingredient before a break of over 90 days, allowing for unfinished records."""
+    data, workup = open_study(spark, data_dir, study)
+    return treatment.persistence(workup.supplies, workup.cohort, data["patients"], study.as_of)
+
+
 def time_to_treatment_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The share of the cohort still untreated after diagnosis, allowing for death and the end of the data."""
     data, workup = open_study(spark, data_dir, study)

@@ -80,6 +80,30 @@ def adherence(supplies: DataFrame, cohort: DataFrame, period_days: int = 365) ->
     )
 
 
+def persistence(
+    supplies: DataFrame, cohort: DataFrame, patients: DataFrame, as_of: date, gap_days: int = 90
+) -> DataFrame:
+    """Per ingredient, the Kaplan-Meier share of members who are still on it, by days from their first supply.
+
+    A member stops at the end of the last supply before the first gap of more than ``gap_days``. One whose record
+    ends before such a gap could show is censored on the last day that is both covered and on record.
+    """
+    course = ["patient", "ingredient", "drug_class"]
+    periods = merge_spans(supplies.filter("start_date IS NOT NULL"), course, gap_days)
+    subjects = (
+        periods.groupBy(*course)
+        .agg(F.min("start_date").alias("start_date"), F.min("end_date").alias("end_date"))
+        .join(cohort.join(distinct_patients(patients), "patient"), "patient")
+        .withColumn("record_end", record_end("deathdate", as_of))
+        .filter("start_date <= record_end")
+        .withColumn("days_on_drug", F.datediff(F.least("end_date", "record_end"), "start_date"))
+        .withColumn("stopped", F.datediff("record_end", "end_date") > gap_days)
+    )
+    return kaplan_meier(subjects, "days_on_drug", "stopped", group=course[1:]).selectExpr(
+        *course[1:], "days_on_drug", "n_at_risk", "n_events AS n_stopped", "n_censored", "survival AS persistent_share"
+    )
+
+
 def untreated_curve(cohort: DataFrame, supplies: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
     """The Kaplan-Meier share of members still untreated after diagnosis, censored at the end of each record.
 

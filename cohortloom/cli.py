@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.catalog import ready_made_queries
 from cohortloom.errors import PreconditionError
-from cohortloom.model.build import DERIVED_TABLES, build_derived
+from cohortloom.model.build import CORE_TABLES, DERIVED_TABLES, build_derived
 from cohortloom.model.summary import rows_and_persons
 from cohortloom.plans import analyse, etl, extract, stages
 from cohortloom.plans.config import KEEP_RULES, read_settings, run_config_from, study_from
 from cohortloom.plans.inputs import open_staging, open_vocabulary
+from cohortloom.quality.integrity import integrity_report
 from cohortloom.quality.preconditions import check_study, raise_on_error
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.session import build_session
@@ -96,6 +97,13 @@ def _derive(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return rows_and_persons(model, DERIVED_TABLES)
 
 
+def _verify(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Count the events in a stored model that break each of its rules."""
+    model = TableStore(spark, arguments.model)
+    model.require(*CORE_TABLES, "concept")
+    return integrity_report(model, Vocabulary(model))
+
+
 def _analyse(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Write the four study results from a stored model."""
     study = study_from(_settings(arguments))
@@ -151,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_etl, "export", "vocabulary", "model", options=["as_of"])
     command(_append, "export", "model", options=["as_of"])
     command(_derive, "vocabulary", "model")
+    command(_verify, "model")
     analysis = command(_analyse, "model", "results", options=["config", "disease_code"])
     analysis.add_argument("--sorted", action="store_true", help="order the marker results by patient and date")
     command(_merge, "existing", "export", "output")

@@ -14,6 +14,7 @@ from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap
 from cohortloom.model.summary import records_per_concept
 from cohortloom.runtime.scratch import materialize, scratch_step
 from cohortloom.runtime.threads import map_concurrently
+from cohortloom.sources.staging_store import clear_staging, staged_names
 from cohortloom.sources.store import TableStore, Transaction
 from cohortloom.staging import Staging, record_owners
 from cohortloom.vocabulary import maps
@@ -49,6 +50,7 @@ DERIVED_TABLES = (
     "source_to_source_vocab_map",
     "source_to_concept_map",
 )
+VISIT_ROLLUP = "visit_rollup"
 
 
 def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[KeyMap] = KEY_MAPS) -> Staging:
@@ -62,45 +64,51 @@ def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[Key
     return ChainMap(dict(map_concurrently(draft.spark, extend, key_maps)), staging)
 
 
-def add_records(
-    draft: Transaction,
-    staging: Staging,
-    vocabulary: Vocabulary,
-    as_of: date | None = None,
-    tables: Sequence[str] = CORE_TABLES,
+def _append_mapped(
+    draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None, tables: Iterable[str]
 ) -> None:
-    """Map staged records and append them to the model, which may be empty. ``as_of`` defaults to today.
+    key_maps = {key_map.table: draft[key_map.table] for key_map in KEY_MAPS if key_map.table in draft}
+    sources = Sources(staging, vocabulary, key_maps, as_of or date.today())
 
-    Stored rows and keys never change, and every numbering goes on without a gap. Patients and encounters that
-    the model already has are ignored; events are linked to old and new ones alike.
-    """
-    needed = [PERSONS] if set(tables) <= _PERSON_TABLES.keys() else KEY_MAPS
-    fresh = extend_key_maps(draft, staging, needed)
-    key_maps = {key_map.table: draft[key_map.table] for key_map in needed}
-    sources = Sources(fresh, vocabulary, key_maps, as_of or date.today())
-
-    def add(table: str) -> None:
+    def append(table: str) -> None:
         if table in EVENT_MAPPINGS:
             with scratch_step(draft.spark):
                 draft.append(table, core.clinical_events(table, sources, after=draft.row_count(table)))
         else:
             draft.append(table, _KEYED_TABLES[table](sources))
 
-    map_concurrently(draft.spark, add, tables)
+    map_concurrently(draft.spark, append, tables)
+
+
+def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
+    """Map further records and append them to the core tables. ``as_of`` defaults to today.
+
+    Stored rows and keys never change, and every numbering goes on without a gap. Patients and encounters that
+    the model already has are ignored; events are linked to old and new ones alike.
+    """
+    _append_mapped(draft, extend_key_maps(draft, staging), vocabulary, as_of, CORE_TABLES)
 
 
-def replace_records(
-    draft: Transaction,
-    staging: Staging,
-    vocabulary: Vocabulary,
-    as_of: date | None = None,
-    tables: Sequence[str] = CORE_TABLES,
+def replace_tables(
+    draft: Transaction, tables: Sequence[str], staging: Staging, vocabulary: Vocabulary, as_of: date | None = None
 ) -> None:
-    """Start the model afresh from staged records. Tables that hold the old keys are dropped with them."""
-    draft.drop(*(key_map.table for key_map in KEY_MAPS), *CORE_TABLES, *DERIVED_TABLES, "visit_rollup")
-    add_records(draft, staging, vocabulary, as_of, tables)
+    """Map all staged records into some core tables afresh. ``as_of`` defaults to today.
+
+    Stored keys are kept and extended, so the tables fit any others that are already in the model.
+    """
+    extend_key_maps(draft, staging, [PERSONS] if set(tables) <= _PERSON_TABLES.keys() else KEY_MAPS)
     if not draft.row_count(PERSONS.table):
         log.warning("The model has no persons: no staged patient has an id.")
+    draft.drop(*tables)
+    _append_mapped(draft, staging, vocabulary, as_of, tables)
+
+
+def clear_model(draft: Transaction) -> None:
+    """Drop the key maps and every table that was made with them."""
+    draft.drop(*(key_map.table for key_map in KEY_MAPS), *CORE_TABLES, *DERIVED_TABLES, VISIT_ROLLUP)
+    if not staged_names(draft):
+        # The files that were appended to the old model go with it, and may be appended again.
+        clear_staging(draft)
 
 
 def require_patients(staging: Staging) -> None:
@@ -109,11 +117,17 @@ def require_patients(staging: Staging) -> None:
 
 
 def build_core(store: TableStore, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
-    """Make the store a model of both key maps and the nine core tables, published together."""
+    """Replace the store's model with both key maps and the nine core tables, published together."""
     require_patients(staging)
     with store.transaction() as draft:
-        draft.drop(*draft)
-        replace_records(draft, staging, vocabulary, as_of)
+        clear_model(draft)
+        replace_tables(draft, CORE_TABLES, staging, vocabulary, as_of)
+
+
+def ensure_core(store: TableStore, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
+    """`build_core`, unless the store already holds the core tables."""
+    if not all(table in store for table in CORE_TABLES):
+        build_core(store, staging, vocabulary, as_of)
 
 
 def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, local_mappings: DataFrame) -> None:
@@ -136,7 +150,7 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
         "concept_counts": lambda: records_per_concept(staging, vocabulary),
         "device_exposure": lambda: core.clinical_events("device_exposure", Sources(staging, vocabulary, key_maps)),
         "provider": lambda: directory.provider(staging["providers"], care_sites, vocabulary),
-        "visit_rollup": lambda: visits.merged_visits(spans),
+        VISIT_ROLLUP: lambda: visits.merged_visits(spans),
         "drug_era": lambda: eras.drug_era(staging, vocabulary),
         "dose_era": lambda: eras.dose_era(staging, vocabulary),
         "condition_era": lambda: eras.condition_era(staging, vocabulary),

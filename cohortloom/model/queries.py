@@ -1,7 +1,7 @@
 """Ready-made mappings of the records in a data folder to the common data model.
 
 A job that stores tables puts them in ``output``, or in scratch space if that is not given, and returns what
-it stored.
+it stored. Jobs with the same ``output`` share their key maps.
 """
 
 from collections import ChainMap
@@ -47,10 +47,12 @@ def _with_exported(data: Dataset, *tables: str) -> Staging:
     return ChainMap({table: read_export_table(data["export_lines"], table) for table in tables}, data)
 
 
-def _stored(spark: SparkSession, data: Staging, output: str | None, *tables: str, as_of: date = RUN_DATE) -> TableStore:
+def _stored(
+    spark: SparkSession, data: Staging, output: str | None, *tables: str, as_of: date | None = RUN_DATE
+) -> TableStore:
     store = TableStore(spark, output)
     with store.transaction() as draft:
-        build.replace_records(draft, data, Vocabulary(data), as_of, tables)
+        build.replace_tables(draft, tables, data, Vocabulary(data), as_of)
     return store
 
 
@@ -200,8 +202,7 @@ def build_derived_tables(spark: SparkSession, data_dir: str, output: str | None
     The core is built first unless ``output`` already holds it.
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
-    if "person" not in store:
-        build.build_core(store, data, Vocabulary(data), RUN_DATE)
+    build.ensure_core(store, data, Vocabulary(data), RUN_DATE)
     staging = _with_exported(data, "devices", "organizations", "providers")
     build.build_derived(store, staging, Vocabulary(data), read_local_mappings(data["vocab_lines"]))
     return summary.rows_and_persons(store, build.DERIVED_TABLES)

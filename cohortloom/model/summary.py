@@ -14,7 +14,7 @@ from cohortloom.vocabulary.concepts import UNMAPPED, Vocabulary, or_unmapped
 from cohortloom.vocabulary.coverage import CODE_KEY, standard_event_codes, usage
 
 # For each core table, the column of its main concept and the column that dates a row.
-_CONCEPT_AND_DATE = {
+CONCEPT_AND_DATE = {
     "person": ("gender_concept_id", "birth_datetime"),
     "observation_period": (None, "observation_period_start_date"),
     "visit_occurrence": ("visit_concept_id", "visit_start_date"),
@@ -43,7 +43,7 @@ def core_summary(model: Mapping[str, DataFrame]) -> DataFrame:
             "visit_occurrence_id IS NOT NULL AS linked" if "visit_occurrence_id" in MODEL[table] else "false linked",
             f"CAST({dated} AS date) AS day",
         )
-        for table, (concept, dated) in _CONCEPT_AND_DATE.items()
+        for table, (concept, dated) in CONCEPT_AND_DATE.items()
     }
     return summarize_each(
         narrow,

@@ -41,11 +41,19 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
 
 
+def summarize_groups(rows: DataFrame, label: str, names: Iterable[str], *aggregates: Column) -> DataFrame:
+    """The ``n_rows`` and any further aggregates per ``label``, with a row for each of ``names``, used or not.
+
+    Every group is padded with one row of nulls, which the aggregates must not count.
+    """
+    placeholders = small_table(rows.sparkSession, zip(names), f"{label} string")
+    padded = union_all([rows.withColumn("_real", F.lit(True)), placeholders])
+    return padded.groupBy(label).agg(F.count("_real").alias("n_rows"), *aggregates)
+
+
 def summarize_each(frames: Mapping[str, DataFrame], label: str, *aggregates: Column) -> DataFrame:
-    """One row per named frame, empty ones too, with its ``n_rows`` and any further null-ignoring aggregates."""
-    rows = stack(frames, label).withColumn("_real", F.lit(True))
-    placeholders = small_table(rows.sparkSession, ([name] for name in frames), f"{label} string")
-    return union_all([rows, placeholders]).groupBy(label).agg(F.count("_real").alias("n_rows"), *aggregates)
+    """`summarize_groups` with one group per named frame, empty ones too."""
+    return summarize_groups(stack(frames, label), label, frames, *aggregates)
 
 
 def merge_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From export files and a vocabulary release to a stored model, and adding later batches to it."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,14 @@ from cohortloom.model import build
 from cohortloom.model.keys import KEY_MAPS
 from cohortloom.model.summary import core_summary
 from cohortloom.plans.inputs import require_patient_file
+from cohortloom.runtime.scratch import scratch_step
 from cohortloom.runtime.threads import run_concurrently
-from cohortloom.schemas import EXPORT_HEADERS, VOCABULARY
+from cohortloom.schemas import VOCABULARY
 from cohortloom.sources.dataset import STAGED_TABLES
-from cohortloom.sources.export_files import ExportFiles, add_export_files, not_yet_loaded
+from cohortloom.sources.export_files import ExportFiles
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
-from cohortloom.sources.store import Snapshot, TableStore
+from cohortloom.sources.staging_store import accounts_of, add_export_files, clear_staging, not_yet_loaded, staged_names
+from cohortloom.sources.store import Snapshot, TableStore, Transaction
 from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.staging import Staging
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -32,27 +34,30 @@ def _log_counts(step: str, stored: Snapshot, tables: Iterable[str]) -> None:
     log.info("%s: %s", step, ", ".join(f"{table} {stored.row_count(table)}" for table in tables))
 
 
+def _load_files(draft: Transaction, export_lines: DataFrame, vocabulary_lines: DataFrame) -> None:
+    spark = draft.spark
+    with scratch_step(spark):
+        export, release = run_concurrently(
+            spark, lambda: ExportFiles(export_lines), lambda: VocabularyFiles(vocabulary_lines)
+        )
+        require_patient_file(export)
+        run_concurrently(spark, lambda: add_export_files(draft, export), lambda: draft.append_all(release.tables()))
+    _log_counts("Staging loaded", draft, staged_names(draft))
+    _log_counts("Vocabulary loaded", draft, VOCABULARY)
+
+
 def load_model(export_lines: DataFrame, vocabulary_lines: DataFrame, store: TableStore, as_of: date | None) -> None:
-    """Make the store the typed staging tables, the vocabulary, and the core model that is mapped from them.
+    """Store typed staging tables, the vocabulary and the core model made from them, in place of earlier ones.
 
     Fails, leaving the store as it was, if the patients or concept file is missing or no patient is staged.
     """
-    export, release = run_concurrently(
-        store.spark, lambda: ExportFiles(export_lines), lambda: VocabularyFiles(vocabulary_lines)
-    )
-    require_patient_file(export)
-    model_tables = {*VOCABULARY, *build.CORE_TABLES, *(key_map.table for key_map in KEY_MAPS)}
-    if clashing := model_tables.intersection(export.headers):
-        raise ValueError(f"Export files must not be named like model tables: {sorted(clashing)}")
     with store.transaction() as draft:
-        draft.drop(*draft)
-        run_concurrently(
-            store.spark, lambda: add_export_files(draft, export), lambda: draft.append_all(release.tables())
-        )
-        _log_counts("Staging loaded", draft, EXPORT_HEADERS | export.headers)
-        _log_counts("Vocabulary loaded", draft, VOCABULARY)
+        clear_staging(draft)
+        build.clear_model(draft)
+        draft.drop(*VOCABULARY)
+        _load_files(draft, export_lines, vocabulary_lines)
         build.require_patients(draft)
-        build.replace_records(draft, draft, Vocabulary(draft), as_of)
+        build.replace_tables(draft, build.CORE_TABLES, draft, Vocabulary(draft), as_of)
         _log_counts("Model mapped", draft, build.CORE_TABLES)
 
 
@@ -70,15 +75,16 @@ def map_staged(
     vocabulary: Vocabulary,
     store: TableStore,
     as_of: date | None,
-    tables: Iterable[str] = build.CORE_TABLES,
+    tables: Sequence[str] = build.CORE_TABLES,
 ) -> None:
-    """Make the store a model of already typed tables, with the vocabulary tables that analyses need."""
+    """Replace the store's model with one of already typed tables, plus the vocabulary tables that analyses need."""
     build.require_patients(staging)
     with store.transaction() as draft:
-        draft.drop(*draft)
+        build.clear_model(draft)
+        draft.drop(*ANALYSIS_VOCABULARY)
         run_concurrently(
             store.spark,
-            lambda: build.replace_records(draft, staging, vocabulary, as_of, tuple(tables)),
+            lambda: build.replace_tables(draft, tables, staging, vocabulary, as_of),
             lambda: draft.append_all({table: vocabulary.tables[table] for table in ANALYSIS_VOCABULARY}),
         )
 
@@ -94,11 +100,15 @@ def append_batches(lines: DataFrame, vocabulary: Vocabulary, store: TableStore,
     files = ExportFiles(not_yet_loaded(lines, store))
     if files.headers:
         with store.transaction() as draft:
-            run_concurrently(
-                store.spark,
-                lambda: build.add_records(draft, files.tables(STAGED_TABLES), vocabulary, as_of),
-                lambda: add_export_files(draft, files) if "patients" in store else draft.append_all(files.accounts()),
-            )
+
+            def record_files() -> None:
+                if staged_names(draft):
+                    add_export_files(draft, files)
+                else:
+                    draft.append_all(accounts_of(files))
+
+            records = files.tables(STAGED_TABLES)
+            run_concurrently(store.spark, lambda: build.add_records(draft, records, vocabulary, as_of), record_files)
     return core_summary(store).select(
         "table_name",
         n_before.alias("n_before"),

@@ -7,28 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import small_table, stack, summarize_each, union_all
-from cohortloom.runtime.threads import map_concurrently
+from cohortloom.runtime.scratch import reusable
+from cohortloom.runtime.sizes import use_all_cores
+from cohortloom.runtime.threads import map_concurrently, run_concurrently
 from cohortloom.schemas import patient_column
 from cohortloom.selection.quota import require_quota
 from cohortloom.selection.rules import qualifying_patients
 from cohortloom.selection.sampling import draw_exactly, restrict_to_patients
-from cohortloom.sources.export_files import DRAWN_PATIENTS, ExportFiles, not_yet_loaded, staged_tables
+from cohortloom.sources.export_files import ExportFiles
+from cohortloom.sources.staging_store import accounts_of, clear_staging, declare_staged, not_yet_loaded, staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging
 
 log = logging.getLogger(__name__)
 
+DRAWN_PATIENTS = "drawn_patients"
+
 
 def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, store: TableStore) -> None:
-    """Draw exactly ``size`` patients from ``pool``, and make the store their part of every table, as CSV.
+    """Draw exactly ``size`` patients from ``pool``, and store their part of every table as CSV.
 
     Nothing is written if the pool is too small. Tables that are not about patients are copied whole, and the
     draw itself is kept as ``drawn_patients``.
     """
+    pool = reusable(pool)
     require_quota(pool.count(), size)
     with store.transaction() as draft:
-        draft.drop(*draft)
-        draft.append(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
+        clear_staging(draft)
+        draft.replace(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
+        declare_staged(draft, staging)
         drawn = draft[DRAWN_PATIENTS]
 
         def write(table: str) -> None:
@@ -49,18 +56,21 @@ def rows_per_drawn_patient(store: TableStore) -> DataFrame:
 
 
 def merge_batches(existing: Staging, lines: DataFrame, store: TableStore) -> DataFrame:
-    """Make the store the ``existing`` tables plus the accepted export lines, as CSV, and count the change.
+    """Store the ``existing`` tables plus the accepted export lines as CSV, and count the change.
 
     Nothing is de-duplicated. A store that an earlier call filled already has the existing rows and the files
     merged then, so only new files are added, and a restart adds nothing twice.
     """
     files = ExportFiles(not_yet_loaded(lines, store))
     with store.transaction() as draft:
-        additions = {table: [existing[table]] for table in existing if table not in draft}
+        additions = {table: [use_all_cores(existing[table])] for table in existing if table not in draft}
         for table in files.headers:
             additions.setdefault(table, []).append(files.table(table))
-        draft.append_all({table: union_all(parts) for table, parts in additions.items()}, "csv")
-        draft.append_all(files.accounts())
+        merged = {table: union_all(parts) for table, parts in additions.items()}
+        declare_staged(draft, merged)
+        run_concurrently(
+            store.spark, lambda: draft.append_all(merged, "csv"), lambda: draft.append_all(accounts_of(files))
+        )
     owners = {
         table: rows.selectExpr(f"{patient_column(table, rows.columns) or 'string(NULL)'} AS patient")
         for table, rows in staged_tables(store).items()

@@ -9,8 +9,9 @@ from cohortloom.errors import PreconditionError
 from cohortloom.runtime.filesystem import exists
 from cohortloom.schemas import EXPORT_HEADERS
 from cohortloom.sources.dataset import VOCABULARY_TABLES, Dataset
-from cohortloom.sources.export_files import ExportFiles, rejected_lines, staged_tables
+from cohortloom.sources.export_files import ExportFiles, rejected_lines
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
+from cohortloom.sources.staging_store import staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.staging import Staging

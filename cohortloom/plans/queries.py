@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.records import StagedRecords
-from cohortloom.model.build import build_core
+from cohortloom.model.build import ensure_core
 from cohortloom.model.summary import core_summary
 from cohortloom.plans import analyse, etl, extract, incremental, stages
 from cohortloom.plans.config import RunConfig
@@ -105,8 +105,7 @@ def append_batches_to_cdm(
     The model is first built from the staged tables, unless ``output`` already holds it.
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
-    if "person" not in store:
-        build_core(store, data, Vocabulary(data), as_of)
+    ensure_core(store, data, Vocabulary(data), as_of)
     return etl.append_batches(data["export_lines"], Vocabulary(data), store, as_of)
 
 

@@ -16,8 +16,8 @@ from cohortloom.plans.inputs import open_staging, open_vocabulary
 from cohortloom.selection import rules
 from cohortloom.selection.quota import default_quota
 from cohortloom.sources.dataset import STAGED_TABLES
-from cohortloom.sources.export_files import staged_tables
 from cohortloom.sources.lines import read_export_folder
+from cohortloom.sources.staging_store import staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging, patient_ids
 from cohortloom.study import Demographics

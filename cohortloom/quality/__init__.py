@@ -1 +1 @@
-"""Checks and profiles of staged data, to be read before trusting any result."""
+"""Checks and profiles of staged data and stored models, to be read before trusting any result."""

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.quality import preconditions, profiles
+from cohortloom.model.build import ensure_core
+from cohortloom.quality import integrity, preconditions, profiles
 from cohortloom.selection.quota import DEFAULT_QUOTA_PERCENT
 from cohortloom.sources.dataset import Dataset
+from cohortloom.sources.store import TableStore
 from cohortloom.staging import patient_ids
 from cohortloom.study import DEFAULT_STUDY, Study
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -27,6 +29,16 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.event_faults(Dataset(spark, data_dir))
 
 
+def model_integrity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How many stored events break each rule of the model: numbering, links, observation periods and domains.
+
+    The model is first built from the staged tables, unless ``output`` already holds it.
+    """
+    data, store = Dataset(spark, data_dir), TableStore(spark, output)
+    ensure_core(store, data, Vocabulary(data), DEFAULT_STUDY.as_of)
+    return integrity.integrity_report(store, Vocabulary(data))
+
+
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value range of every test and unit, to spot implausible results."""
     return profiles.value_ranges(Dataset(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import translate
 from cohortloom.operators.frames import with_evaluated
 from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import reusable
 from cohortloom.runtime.sizes import use_all_cores
 
 HEADER = "header"
@@ -82,7 +83,7 @@ def judge_lines(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> DataFra
     their ``line_text``. A file without a valid header gives no rows.
     """
     body = use_all_cores(lines.filter("line_text != ''"), *dialect.file_key, F.expr("line_no div 2048"))
-    rows = lookup(body, _reading_guides(lines, dialect, layouts), dialect.file_key, skew_like=lines)
+    rows = lookup(body, reusable(_reading_guides(lines, dialect, layouts)), dialect.file_key, skew_like=lines)
     rows = with_evaluated(rows, "fields", dialect.split(F.col("line_text")))
     rows = with_evaluated(rows, "bad_column", _first_bad_column(dialect))
     verdict = f"""CASE WHEN line_no = 1 THEN '{HEADER}'

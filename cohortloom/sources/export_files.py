@@ -1,4 +1,4 @@
-"""Loading the comma-separated files of a clinical export into typed staging tables.
+"""Reading the comma-separated files of a clinical export into typed staging tables.
 
 Columns are matched by header name, so batches may order, quote and extend them as they like. Short lines are
 padded with nulls. Lines that cannot be read are set aside with the reason, never dropped silently.
@@ -13,20 +13,12 @@ from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_date, parse_money, parse_timestamp
 from cohortloom.functions.text import split_csv
 from cohortloom.operators.frames import empty_table
-from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import EXPORT_HEADERS, EXPORT_TYPE_EXCEPTIONS, EXPORT_TYPES, MONEY, STAGING, export_column
 from cohortloom.sources.delimited import Dialect, file_headers, is_accepted, is_rejected, judge_lines, value_column
-from cohortloom.sources.store import Snapshot, TableStore, Transaction
 
 FILE_KEY = ("batch_id", "file_name")
 
-# Tables that a store of staging data keeps about itself, next to the records.
-LOADED_FILES = "loaded_files"
-QUARANTINE = "quarantine"
-DRAWN_PATIENTS = "drawn_patients"
-_BOOKKEEPING = {LOADED_FILES, QUARANTINE, DRAWN_PATIENTS}
-
 
 def _checked_type(header_name: Column) -> Column:
     exceptions = {f"{table}.csv/{name}": kind for (table, name), kind in EXPORT_TYPE_EXCEPTIONS.items()}
@@ -70,13 +62,6 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_loaded(lines: DataFrame, stored: Snapshot) -> DataFrame:
-    """The lines of the files that a store's ``loaded_files`` table does not list."""
-    if LOADED_FILES not in stored:
-        return lines
-    return lookup(lines, stored[LOADED_FILES].select(*FILE_KEY), FILE_KEY, "left_anti")
-
-
 class ExportFiles:
     """The lines of any number of export batches, split and checked once and then read table by table."""
 
@@ -117,29 +102,3 @@ class ExportFiles:
         """The ``n_loaded`` lines of each ``table_name`` that has a file."""
         by_table = self.judged.groupBy(table_of_file().alias("table_name"))
         return by_table.agg(F.count_if(is_accepted()).alias("n_loaded"))
-
-    def accounts(self) -> dict[str, DataFrame]:
-        """The rows that a load of these files adds to a store's ``loaded_files`` and ``quarantine``."""
-        if clashing := _BOOKKEEPING.intersection(self.headers):
-            raise ValueError(f"These table names are reserved and cannot be loaded: {sorted(clashing)}")
-        return {LOADED_FILES: self.report(), QUARANTINE: rejected_lines(self.judged)}
-
-
-def staged_tables(stored: Snapshot) -> dict[str, DataFrame]:
-    """The tables of records in a store of staging data, declared ones first."""
-    names = dict.fromkeys([*EXPORT_HEADERS, *stored])
-    return {name: stored[name] for name in names if name in stored and name not in _BOOKKEEPING}
-
-
-def add_export_files(draft: Transaction, files: ExportFiles) -> None:
-    """Append the files to the staging tables and to their accounts. Tables that have no file start empty."""
-    not_started = (name for name in EXPORT_HEADERS if name not in draft)
-    draft.append_all(files.accounts() | files.tables(dict.fromkeys([*files.headers, *not_started])))
-
-
-def load_staging(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Replace the store's content with one typed table per export file name, and return the per-file report."""
-    with store.transaction() as draft:
-        draft.drop(*draft)
-        add_export_files(draft, ExportFiles(lines))
-    return store[LOADED_FILES]

@@ -5,7 +5,7 @@ A job that stores tables puts them in ``output``, or in scratch space if that is
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.sources import export_files, vocabulary_files
+from cohortloom.sources import export_files, staging_store, vocabulary_files
 from cohortloom.sources.dataset import Dataset
 from cohortloom.sources.delimited import judge_lines
 from cohortloom.sources.store import TableStore
@@ -13,7 +13,7 @@ from cohortloom.sources.store import TableStore
 
 def load_staging_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every export file as typed staging rows, and count per file what was loaded, padded and rejected."""
-    return export_files.load_staging(Dataset(spark, data_dir)["export_lines"], TableStore(spark, output))
+    return staging_store.load_staging(Dataset(spark, data_dir)["export_lines"], TableStore(spark, output))
 
 
 def read_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_duplicate_header_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every export line that a load rejects, with the reason, so that it can be repaired."""
     judged = judge_lines(Dataset(spark, data_dir)["export_lines"], export_files.EXPORT_DIALECT, layouts={})
-    return TableStore(spark, output).save(export_files.QUARANTINE, export_files.rejected_lines(judged))
+    return TableStore(spark, output).save(staging_store.QUARANTINE, export_files.rejected_lines(judged))
 
 
 def load_vocabulary_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,14 +8,15 @@ from cohortloom.functions.labels import translate
 from cohortloom.model.core import mapped_events
 from cohortloom.operators.frames import conform
 from cohortloom.schemas import MODEL, columns_of
-from cohortloom.sources import export_files
-from cohortloom.sources.export_files import LOADED_FILES, ExportFiles
+from cohortloom.sources.export_files import ExportFiles, table_of_file
+from cohortloom.sources.staging_store import LOADED_FILES, add_export_files, not_yet_loaded
 from cohortloom.sources.store import TableStore, Transaction
 from cohortloom.staging import of_known_patients
 from cohortloom.streaming.sink import into_store
 from cohortloom.vocabulary.concepts import Vocabulary
 
-MEASUREMENTS = "measurement"
+# Not the model's own measurement table: these rows carry text ids but no integer keys.
+MEASUREMENTS = "streamed_measurement"
 MEASUREMENT_COLUMNS = {
     name: MODEL["measurement"][name]
     for name in (
@@ -37,7 +38,7 @@ def load_export_files(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame, draft: Transaction) -> None:
-        export_files.add_export_files(draft, ExportFiles(export_files.not_yet_loaded(batch, draft)))
+        add_export_files(draft, ExportFiles(not_yet_loaded(batch, draft)))
 
     return into_store(lines, store, "export_files", load)
 
@@ -45,7 +46,7 @@ def load_export_files(lines: DataFrame, store: TableStore) -> DataStreamWriter:
 def loaded_tables(store: TableStore) -> DataFrame:
     """Per staging table that got a file: its files, its latest batch, its stored rows and its rejected lines."""
     files = store.get_or_empty(LOADED_FILES, columns_of("batch_id bigint, file_name string, n_rejected bigint"))
-    loads = files.groupBy(export_files.table_of_file().alias("table_name")).agg(
+    loads = files.groupBy(table_of_file().alias("table_name")).agg(
         F.count("*").alias("n_files"),
         F.max("batch_id").alias("last_batch_id"),
         F.sum("n_rejected").alias("n_rejected"),

@@ -45,6 +45,7 @@ def test_files_to_model_to_results(spark, command, data_root, tmp_path, capsys):
     for table in ("cost", "drug_era", "payer_plan_period", "visit_detail", "visit_rollup"):
         assert set() < set(rows_of(model[table], "patient", "person_id")) <= keys
 
+    assert command("verify", model_dir) == 0
     assert command("analyse", model_dir, tmp_path / "results") == 0
     capsys.readouterr()
     assert command("sql", model_dir, "SELECT city || '!' FROM location WHERE city = ?", "Newtown") == 0

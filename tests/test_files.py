@@ -74,10 +74,11 @@ def test_an_invalid_date_in_a_kept_concept_fails_the_load(spark, tmp_path):
         (export_file(1, "payers.csv", "Id", "a"), CONCEPTS, "no patients.csv"),
         (export_file(1, "patients.csv", "Id", "p1"), release_file("DOMAIN.csv", "domain_id"), "no CONCEPT.csv"),
         (export_file(1, "patients.csv", "Id,BIRTHDATE", "p1,never"), CONCEPTS, "patients table is empty"),
+        (export_file(1, "patients.csv", "Id", "p1") + export_file(1, "person.csv", "Id"), CONCEPTS, "names are taken"),
     ],
-    ids=["patient_file", "concept_file", "staged_patient"],
+    ids=["patient_file", "concept_file", "staged_patient", "reserved_name"],
 )
-def test_etl_stores_nothing_without_its_essentials(spark, tmp_path, export, release, complaint):
+def test_etl_stores_nothing_from_unusable_input(spark, tmp_path, export, release, complaint):
     folders = write_files(tmp_path / "export", export), write_files(tmp_path / "release", release)
     with pytest.raises(PreconditionError, match=complaint):
         run_etl(spark, *folders, tmp_path / "model")

@@ -6,6 +6,7 @@ from cohortloom import Dataset, TableStore
 from cohortloom.model import queries as model
 from cohortloom.model.build import CORE_TABLES
 from cohortloom.plans import incremental, queries
+from cohortloom.sources import queries as sources
 from tests.clinic import PLAIN, RA, export_file, table
 from tests.support import assert_dense, assert_rows, csv_texts, deliver, rows_of, write_dataset
 
@@ -33,6 +34,15 @@ def test_appending_to_a_model_keeps_old_rows_and_continues_every_numbering(spark
     assert_rows(rebuilt, [(name, before.row_count(name)) for name in CORE_TABLES])
 
 
+def test_jobs_that_share_a_folder_keep_each_others_tables_and_keys(spark, plain_clinic, odd_clinic, tmp_path):
+    deaths = rows_of(model.cdm_death(spark, plain_clinic, tmp_path), "patient", "person_id")
+    persons = rows_of(model.cdm_person(spark, odd_clinic, tmp_path), "patient", "person_id")
+    sources.load_staging_files(spark, plain_clinic, tmp_path)
+    assert set(deaths) < set(persons)
+    assert_dense(person_id for _, person_id in persons)
+    assert {"death", "person", "patients"} < set(TableStore(spark, tmp_path))
+
+
 def test_merging_again_adds_only_files_that_are_new(spark, tmp_path):
     data_dir = write_dataset(tmp_path / "data", **PLAIN, export_lines=export_file(1, "patients.csv", "Id", "n1"))
     queries.merge_export_batches(spark, data_dir, tmp_path / "out")

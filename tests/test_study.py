@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortloom import Dataset, PreconditionError, TableStore, Vocabulary
 from cohortloom.analytics import queries as analytics
@@ -14,6 +15,7 @@ from cohortloom.plans.config import RunConfig
 from cohortloom.plans.etl import map_staged
 from cohortloom.plans.extract import extract_sample
 from cohortloom.quality import queries as quality
+from cohortloom.quality.integrity import integrity_report
 from cohortloom.quality.preconditions import raise_on_error
 from cohortloom.selection import queries as selection
 from cohortloom.selection.rules import KeepRule
@@ -76,6 +78,14 @@ def test_model_rows(stored_model):
     assert 0 <= (date.today() - open_period.observation_period_end_date).days <= 1
 
 
+def test_damage_to_a_model_is_found(stored_model):
+    results = stored_model["measurement"].withColumn("measurement_id", F.expr("array(1, 2, 2, 5)[measurement_id - 1]"))
+    periods = stored_model["observation_period"].filter("patient != 'p4'")
+    damaged = {**stored_model, "measurement": results, "observation_period": periods}
+    report = integrity_report(damaged, Vocabulary(damaged)).filter("table_name = 'measurement'")
+    assert_rows(report.select("n_rows", "n_misnumbered", "n_unknown_person"), [(4, 2, 1)])
+
+
 def test_results_from_the_model_replace_earlier_ones(spark, stored_model, tmp_path):
     nothing_known = replace(DEFAULT_STUDY, comorbidities={}, markers={"Unknown": "0-0"}, drug_classes={})
     empty = run_analyses(spark, stored_model.folder, tmp_path, nothing_known)
