@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from cohortloom.model.costs import CHARGED_TABLES, COST_DOMAINS, charged_events
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import lookup, split_off_hot
 from cohortloom.operators.ranking import earlier, repeat_rows
 from cohortloom.staging import Staging, coded_events, record_owners
 
 
-def timeline(staging: Staging, cohort: DataFrame) -> DataFrame:
-    """Every dated event of a member, numbered by date, kind and code, with the days since the one before.
+def _number_per_patient(events: DataFrame) -> DataFrame:
+    """Add ``event_no`` and ``previous_date`` with one shuffle, which puts each patient into one task."""
+    history = Window.partitionBy("patient").orderBy("event_date", "event_kind", F.asc_nulls_last("code"))
+    return events.withColumns(
+        {"event_no": F.row_number().over(history).cast("bigint"), "previous_date": F.lag("event_date").over(history)}
+    )
 
-    No task sorts a whole patient: equal events are counted, each day is ordered on its own, and only the
-    days' totals are summed per patient.
-    """
+
+def _number_per_day(events: DataFrame) -> DataFrame:
+    """The same for patients of any size: equal events are counted, days are ordered apart, and their totals summed."""
     day = ["patient", "event_date"]
-    events = coded_events(staging).filter("event_date IS NOT NULL").select(*day, "event_kind", "code")
-    distinct = lookup(events, cohort, "patient").groupBy(*events.columns, "index_date").count()
+    distinct = events.groupBy(*events.columns).count()
     by_date = Window.partitionBy("patient").orderBy("event_date")
     days = (
         distinct.groupBy(*day)
@@ -26,19 +29,36 @@ def timeline(staging: Staging, cohort: DataFrame) -> DataFrame:
         .select(
             *day,
             F.sum("count").over(earlier(by_date)).alias("n_earlier_days"),
-            F.lag("event_date").over(by_date).alias("previous_date"),
+            F.lag("event_date").over(by_date).alias("previous_day"),
         )
     )
     in_day = Window.partitionBy(*day).orderBy("event_kind", F.asc_nulls_last("code"))
     placed = distinct.withColumn("n_earlier_today", F.sum("count").over(earlier(in_day))).join(days, day)
     return repeat_rows(placed, "count", "copy_no").selectExpr(
-        "patient",
+        *events.columns,
         "coalesce(n_earlier_days, 0) + coalesce(n_earlier_today, 0) + copy_no AS event_no",
+        "if(n_earlier_today IS NULL AND copy_no = 1, previous_day, event_date) AS previous_date",
+    )
+
+
+def timeline(staging: Staging, cohort: DataFrame) -> DataFrame:
+    """Every dated event of a member, numbered by date, kind and code, with the days since the one before.
+
+    Only the few patients who would overload a task pay for the extra shuffles of being split by day.
+    """
+    dated = coded_events(staging).filter("event_date IS NOT NULL AND patient IS NOT NULL")
+    usual, busy = split_off_hot(dated.select("patient", "event_date", "event_kind", "code"), ["patient"])
+    numbered = _number_per_patient(lookup(usual, cohort, "patient"))
+    if busy is not None:
+        numbered = numbered.unionByName(_number_per_day(lookup(busy, cohort, "patient")))
+    return numbered.selectExpr(
+        "patient",
+        "event_no",
         "event_date",
         "event_kind",
         "code",
         "datediff(event_date, index_date) AS days_from_index",
-        "if(n_earlier_today IS NULL AND copy_no = 1, datediff(event_date, previous_date), 0) days_since_previous",
+        "datediff(event_date, previous_date) AS days_since_previous",
     )
 
 

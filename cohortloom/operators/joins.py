@@ -58,6 +58,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in heaviest or () if count > fair_share / 2]
 
 
+def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the `hot_keys` if there are any."""
+    if not (hot := hot_keys(rows, keys)):
+        return rows, None
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    return rows.filter(~is_hot), rows.filter(is_hot)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Join with the rows of each ``hot`` key spread over many salts, and its ``table`` rows copied to each.
 

@@ -13,6 +13,8 @@ from cohortloom.plans.config import RunConfig
 from cohortloom.plans.etl import map_staged
 from cohortloom.plans.extract import extract_sample, merge_batches
 from cohortloom.plans.inputs import open_staging, open_vocabulary
+from cohortloom.runtime.scratch import reusable, scratch_step
+from cohortloom.runtime.threads import map_concurrently
 from cohortloom.selection import rules
 from cohortloom.selection.quota import default_quota
 from cohortloom.sources.dataset import STAGED_TABLES
@@ -54,7 +56,11 @@ def map_to_model(spark: SparkSession, config: RunConfig) -> None:
     extracted = TableStore(spark, config.extract_dir)
     extracted.require(*STAGED_TABLES)
     vocabulary = open_vocabulary(spark, config.vocabulary_dir)
-    map_staged(extracted, vocabulary, TableStore(spark, config.model_dir), config.study.as_of)
+    with scratch_step(spark):
+        # The mapping reads each table several times, and CSV has to be parsed whole every time.
+        parsed = map_concurrently(spark, lambda table: reusable(extracted[table]), STAGED_TABLES)
+        staging = dict(zip(STAGED_TABLES, parsed))
+        map_staged(staging, vocabulary, TableStore(spark, config.model_dir), config.study.as_of)
 
 
 def analyse(spark: SparkSession, config: RunConfig) -> None:

@@ -3,6 +3,7 @@
 Broadcast limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to -1 turns broadcasts off.
 """
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 _COMPRESSION_FACTOR = 8
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
-_ROW_GROUP_BYTES = 128 * 1024**2
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _BYTES_WORTH_A_TASK = 256 * 1024
 
 
@@ -44,11 +45,11 @@ def is_tiny(rows: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out the rows of a few small files, evenly or ``by`` some columns. Large inputs are left alone.
 
-    A Parquet file below the size of a row group cannot be split, and would keep a single core busy.
+    Spark reads a file of a few megabytes in one task, which leaves costly work on its rows to a single core.
     """
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > _ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > tasks:
+    if 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) >= tasks or 2 * len(rows.inputFiles()) > tasks:
         return rows
     return rows.repartition(tasks, *by)
 
