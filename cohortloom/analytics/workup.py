@@ -22,7 +22,7 @@ class Workup:
     def __init__(self, records: Records, study: Study, *, strict: bool = False):
         self.records = records
         self.study = study
-        records.vocabulary.look_up([study.disease_code, *study.comorbidities.values(), *study.markers.values()])
+        records.vocabulary.prefetch([study.disease_code, *study.comorbidities.values(), *study.markers.values()])
         if strict:
             self.cohort = require_cohort(records, study.disease_code)
         else:

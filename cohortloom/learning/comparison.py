@@ -73,9 +73,10 @@ class TreatmentComparison:
     @cached_property
     def earlier_codes(self) -> DataFrame:
         """Each ``patient`` with every distinct diagnosis, drug, procedure, test and visit class before the start."""
-        events = coded_events(self.staging).selectExpr("patient", "event_date", "event_kind || ' ' || code covariate")
+        events = coded_events(self.staging).selectExpr("patient", "event_date", "event_kind || ' ' || code")
         visits = self.staging["encounters"].selectExpr("patient", "date(start_time)", "'visit ' || encounterclass")
-        dated = lookup(events.union(visits).dropna(), self.new_users.select("patient", "start_date"), "patient")
+        record = events.union(visits).toDF("patient", "event_date", "covariate").dropna()
+        dated = lookup(record, self.new_users.select("patient", "start_date"), "patient")
         return materialize(dated.filter("event_date < start_date").select("patient", "covariate").distinct())
 
     @property
@@ -96,7 +97,7 @@ class TreatmentComparison:
         users = with_marker_levels(self.new_users, "start_date", self.workup.marker_results, self.workup.study.markers)
         rows = materialize(
             users.join(records, "patient", "left").selectExpr(
-                *users.columns, "coalesce(codes, array()) AS codes", "log1p(coalesce(length, 0)) log_record_length"
+                *users.columns, "coalesce(codes, array()) AS codes", "log1p(coalesce(length, 0)) AS log_record_length"
             )
         )
         return standardized(rows, list(self.measures), like=rows)

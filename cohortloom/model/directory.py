@@ -7,7 +7,7 @@ from cohortloom.operators.frames import conform
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import hash_rank
 from cohortloom.runtime.scratch import reusable
-from cohortloom.schemas import MODEL
+from cohortloom.schemas import MODEL, STAGING
 from cohortloom.staging import latest_delivered
 from cohortloom.vocabulary.concepts import Vocabulary, with_concept
 
@@ -21,15 +21,19 @@ def location(patients: DataFrame) -> DataFrame:
     return conform(hash_rank(places, F.to_json(F.struct(*_ADDRESS)), "location_id"), MODEL["location"])
 
 
+def _latest(delivered: DataFrame, table: str) -> DataFrame:
+    return reusable(latest_delivered(delivered.select("batch_id", "line_no", *STAGING[table])))
+
+
 def care_site(organizations: DataFrame) -> DataFrame:
     """One care site per organization, under the name that it was last delivered with."""
-    sites = hash_rank(reusable(latest_delivered(organizations)), "id", "care_site_id")
+    sites = hash_rank(_latest(organizations, "organizations"), "id", "care_site_id")
     return conform(sites, MODEL["care_site"], care_site_source_value="id", care_site_name="name")
 
 
 def provider(providers: DataFrame, care_sites: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per clinician as last delivered, with a gender concept and the care site, if that is known."""
-    clinicians = hash_rank(reusable(latest_delivered(providers)), "id", "provider_id")
+    clinicians = hash_rank(_latest(providers, "providers"), "id", "provider_id")
     genders = vocabulary.unique_codes("Gender")
     clinicians = with_concept(clinicians, "gender", genders, "gender_concept_id", skew_like=providers)
     sites = care_sites.withColumnRenamed("care_site_source_value", "organization")

@@ -38,9 +38,8 @@ def core_summary(model: Mapping[str, DataFrame]) -> DataFrame:
     """Per core table: its rows, persons, unmapped rows, rows with a visit, and first and last date."""
     narrow = {
         table: model[table].selectExpr(
-            "person_id",
+            *(key for key in ("person_id", "visit_occurrence_id") if key in MODEL[table]),
             f"{concept} = {UNMAPPED} AS unmapped" if concept else "false AS unmapped",
-            "visit_occurrence_id IS NOT NULL AS linked" if "visit_occurrence_id" in MODEL[table] else "false linked",
             f"CAST({dated} AS date) AS day",
         )
         for table, (concept, dated) in CONCEPT_AND_DATE.items()
@@ -50,7 +49,7 @@ def core_summary(model: Mapping[str, DataFrame]) -> DataFrame:
         "table_name",
         F.count_distinct("person_id").alias("n_persons"),
         F.count_if("unmapped").alias("n_unmapped"),
-        F.count_if("linked").alias("n_with_visit"),
+        F.count("visit_occurrence_id").alias("n_with_visit"),
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
     )

@@ -18,7 +18,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
-    return small_table(spark, [], ddl(columns))
+    return spark.createDataFrame(pa.table({name: [] for name in columns}), ddl(columns))
 
 
 def conform(rows: DataFrame, columns: Columns, **computed: Column | str) -> DataFrame:

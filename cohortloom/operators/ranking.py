@@ -73,7 +73,7 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     The rows are first written to scratch files. A row's place in its file cannot change when a task reruns,
     and the offsets come from one count per file, which Parquet keeps in the footer.
     """
-    placed = materialize(rows).selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _index")
+    placed = materialize(rows).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
     offsets = small_table(rows.sparkSession, firsts, "_file string, _first bigint")

@@ -92,8 +92,9 @@ def map_staged(
 def append_batches(lines: DataFrame, vocabulary: Vocabulary, store: TableStore, as_of: date | None) -> DataFrame:
     """Add export batches to a stored model in one step, and count the change in each core table.
 
-    The files that were added are recorded in the same step, so a second run adds none of them again. A store
-    that holds its staging tables gets the new rows there too. Derived tables have to be rebuilt afterwards.
+    The files that were added are recorded in the same step, so a second run adds none of them again. If
+    the store holds staging tables, their files count as already mapped, and they get the new rows too. Derived
+    tables have to be rebuilt afterwards.
     """
     store.require(*build.CORE_TABLES, *(key_map.table for key_map in KEY_MAPS))
     n_before = translate(F.col("table_name"), {name: store.row_count(name) for name in build.CORE_TABLES}, "bigint")

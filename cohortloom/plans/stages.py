@@ -40,6 +40,7 @@ def eligible_patients(staging: Staging, config: RunConfig) -> DataFrame:
 
 
 def extract(spark: SparkSession, config: RunConfig) -> None:
+    """Draw the configured number of eligible patients, from the reserve too if need be, and store their records."""
     staging = open_staging(spark, config.source_dir)
     size = default_quota(staging["patients"]) if config.n_patients is None else config.n_patients
     pool = eligible_patients(staging, config)
@@ -53,6 +54,7 @@ def extract(spark: SparkSession, config: RunConfig) -> None:
 
 
 def map_to_model(spark: SparkSession, config: RunConfig) -> None:
+    """Build the model from the extracted files."""
     extracted = TableStore(spark, config.extract_dir)
     extracted.require(*STAGED_TABLES)
     vocabulary = open_vocabulary(spark, config.vocabulary_dir)
@@ -64,6 +66,7 @@ def map_to_model(spark: SparkSession, config: RunConfig) -> None:
 
 
 def analyse(spark: SparkSession, config: RunConfig) -> None:
+    """Write the four results from the stored model."""
     run_analyses(spark, config.model_dir, config.results_dir, config.study)
 
 

@@ -32,7 +32,8 @@ _QUANTILE_ACCURACY = 2000
 def _distinct_events(events: DataFrame, source: EventSource) -> DataFrame:
     """One row per distinct event, with how many ``copies`` were delivered and how many of them ``late``."""
     content = [name for name in events.columns if name not in PROVENANCE]
-    is_late = F.datediff("exported_on", day_of(source.start)) > LATE_AFTER_DAYS
+    exported_on = F.col("exported_on") if "exported_on" in events.columns else F.lit(None)
+    is_late = F.datediff(exported_on, day_of(source.start)) > LATE_AFTER_DAYS
     return (
         events.groupBy(*content)
         .agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 # Spark applies its threshold to compressed file sizes. Measured, uncompressed rows may be this much larger.
 _COMPRESSION_FACTOR = 8
@@ -55,7 +55,7 @@ def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
 
 
 def _variable_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, AtomicType):
         return F.lit(0)

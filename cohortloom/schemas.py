@@ -17,8 +17,8 @@ def columns_of(text: str) -> dict[str, str]:
 
 
 def ddl(columns: Columns) -> str:
-    """The inverse of `columns_of`, as Spark's readers take it."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+    """The columns as a schema for Spark's readers."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
 # The header names that each export file is expected to have. Files may order them freely and add others.

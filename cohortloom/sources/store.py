@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 # The Spark setting for the number of buckets of a new upserted table. Aim at a gigabyte or so per bucket.
 BUCKETS_SETTING = "spark.cohortloom.upsertBuckets"
+_DEFAULT_BUCKETS = "8"
 
 
 @dataclass(frozen=True)
@@ -117,9 +118,8 @@ class Transaction(Snapshot):
         formats.writer(counted, before.file_format).save(f"{self.folder}/{folder}")
         n_added = counter.get["n_rows"]
         log.info("%s: %d rows written", table, n_added)
-        self.entries[table] = StoredTable(
-            before.file_format, dict(rows.dtypes), [*before.folders, folder], before.n_rows + n_added
-        )
+        folders = [*before.folders, folder] if n_added or not before.folders else before.folders
+        self.entries[table] = StoredTable(before.file_format, dict(rows.dtypes), folders, before.n_rows + n_added)
 
     def append_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         map_concurrently(self.spark, lambda name: self.append(name, tables[name], file_format), tables)
@@ -131,7 +131,7 @@ class Transaction(Snapshot):
         buckets that ``rows`` fall into are rewritten.
         """
         before = self.entries.get(table)
-        n_buckets = before.n_buckets if before else int(self.spark.conf.get(BUCKETS_SETTING, "8"))
+        n_buckets = before.n_buckets if before else int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
         bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
         untouched = []
         if before:

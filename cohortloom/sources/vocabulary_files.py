@@ -99,7 +99,7 @@ class VocabularyFiles:
     def report(self, stored: Snapshot) -> DataFrame:
         """Per table, the files found, the lines left out, and the rows and non-null values in ``stored``."""
         filled = {
-            table: stored[table].selectExpr(" + ".join(f"int({name} IS NOT NULL)" for name in columns) + " n")
+            table: stored[table].selectExpr(" + ".join(f"int({name} IS NOT NULL)" for name in columns) + " AS n")
             for table, columns in VOCABULARY.items()
         }
         kept = summarize_each(filled, "table_name", F.sum("n").alias("n_values"))

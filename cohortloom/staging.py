@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import day_of
 from cohortloom.operators.frames import first_per_key, merge_repeats, union_all
 from cohortloom.operators.joins import lookup
-from cohortloom.schemas import PROVENANCE
+from cohortloom.schemas import STAGING
 from cohortloom.sources.dataset import stored_name
 from cohortloom.vocabulary.concepts import LOINC, RXNORM, SNOMED
 
@@ -54,15 +54,20 @@ def patient_ids(patients: DataFrame) -> DataFrame:
     return patients.selectExpr("id AS patient").filter("patient IS NOT NULL").distinct()
 
 
+def _merged(rows: DataFrame, table: str, key: str) -> DataFrame:
+    # A site's own columns are left behind, so that their names cannot clash with those of the model.
+    declared = [name for name in rows.columns if name in STAGING[table]]
+    return merge_repeats(rows.select(*declared).withColumnRenamed("id", key), key)
+
+
 def distinct_patients(patients: DataFrame) -> DataFrame:
     """One row per ``patient``. Where exports repeat an id, each column takes its least non-null value."""
-    return merge_repeats(patients.drop(*PROVENANCE, "patient").withColumnRenamed("id", "patient"), "patient")
+    return _merged(patients, "patients", "patient")
 
 
 def distinct_encounters(encounters: DataFrame) -> DataFrame:
     """One row per ``encounter``, merged as in `distinct_patients`."""
-    renamed = encounters.drop(*PROVENANCE, "encounter").withColumnRenamed("id", "encounter")
-    return merge_repeats(renamed, "encounter")
+    return _merged(encounters, "encounters", "encounter")
 
 
 def latest_delivered(rows: DataFrame) -> DataFrame:

@@ -73,5 +73,5 @@ def maintain_monthly_totals(
 def monthly_levels(stored: Snapshot) -> DataFrame:
     """Per code and month, the distinct results, those with a number, and their mean and maximum."""
     return stored.get_or_empty(MONTHLY_TOTALS, _TOTALS_COLUMNS).selectExpr(
-        "code", "month_start", "n_results", "n_values", "try_divide(sum_value, n_values) mean_value", "max_value"
+        "code", "month_start", "n_results", "n_values", "try_divide(sum_value, n_values) AS mean_value", "max_value"
     )

@@ -17,18 +17,24 @@ from cohortloom.streaming.sink import catch_up
 from cohortloom.study import DEFAULT_STUDY, Study
 from cohortloom.vocabulary.concepts import Vocabulary
 
+# Bounds a micro-batch, and so the work that a stop can undo, when a stream starts on a large backlog.
+FILES_PER_BATCH = 1000
+
 
 def stream_export_batches(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Load export files into typed staging tables as they arrive, each exactly once, and count them per table."""
+    """Load export files into typed staging tables as they arrive, each exactly once, and count them per table.
+
+    Set ``files_per_batch`` only if no export file's lines are spread over several Parquet files.
+    """
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
     catch_up(loading.load_export_files(data.stream("export_lines", files_per_batch), store))
     return loading.loaded_tables(store)
 
 
 def stream_measurements(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Map arriving observations to measurements and append them to a stored table."""
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
@@ -38,7 +44,7 @@ def stream_measurements(
 
 
 def stream_drug_eras(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep drug eras current as medication records arrive, joining eras that a late refill bridges."""
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
@@ -51,7 +57,7 @@ def stream_first_treatment(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Keep each member's diagnosis date and first treatment current from streams of diagnoses and medications."""
@@ -66,7 +72,7 @@ def stream_monthly_markers(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     """Monitor monthly marker volumes and levels on a stream with late and re-sent results."""

@@ -65,7 +65,7 @@ class Vocabulary:
         valid = edges if withdrawn_too else edges.filter("invalid_reason IS NULL")
         return valid.selectExpr("concept_id_1 AS source", "concept_id_2 AS target")
 
-    def look_up(self, codes: Iterable[str]) -> None:
+    def prefetch(self, codes: Iterable[str]) -> None:
         """Fetch what `resolve` needs for a few codes of any vocabularies, in one job for all that are new."""
         if new := {code: {} for code in codes if code not in self._resolved}:
             matches = self.standard().filter(F.col("concept_code").isin(list(new)) & F.isnotnull("concept_id"))
@@ -79,7 +79,7 @@ class Vocabulary:
 
         The ids are fetched, so that later filters on them reach the Parquet scans.
         """
-        self.look_up(codes)
+        self.prefetch(codes)
         known = {code: self._resolved[code] for code in codes}
         return {code: concepts[vocabulary_id] for code, concepts in known.items() if vocabulary_id in concepts}
 

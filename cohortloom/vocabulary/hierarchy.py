@@ -29,7 +29,7 @@ def audit_hierarchy(vocabulary: Vocabulary) -> DataFrame:
     pair = ["ancestor_concept_id", "descendant_concept_id"]
     nodes = vocabulary.concepts.filter("standard_concept IN ('S', 'C')")
     derived = _ancestor_table(nodes, vocabulary.edges(*BROADENING)).toDF(*pair, "derived_levels")
-    supplied = vocabulary.tables["concept_ancestor"].selectExpr(*pair, "min_levels_of_separation supplied_levels")
+    supplied = vocabulary.tables["concept_ancestor"].selectExpr(*pair, "min_levels_of_separation AS supplied_levels")
     finding = """CASE WHEN supplied_levels IS NULL THEN 'missing'
                       WHEN derived_levels IS NULL THEN 'unsupported' ELSE 'wrong_level' END"""
     return (

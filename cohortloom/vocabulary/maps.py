@@ -66,4 +66,4 @@ def combined_map(checked_mappings: DataFrame, standard_map: DataFrame) -> DataFr
     key = ("source_vocabulary_id", "source_code", "target_concept_id", "target_domain_id")
     origins = {"vocabulary": standard_map, "local": checked_mappings.filter("problem IS NULL")}
     rows = stack({origin: mapped.select(*key) for origin, mapped in origins.items()}, "origin")
-    return rows.groupBy(*key).agg(F.expr("if(bool_or(origin = 'vocabulary'), 'vocabulary', 'local') origin"))
+    return rows.groupBy(*key).agg(F.expr("if(bool_or(origin = 'vocabulary'), 'vocabulary', 'local') AS origin"))

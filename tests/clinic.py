@@ -234,6 +234,7 @@ _ODD_ADDITIONS = {
         ),
         *export_file(2, "patients.csv", '"GENDER","id","Id","SITE NOTE","DEATHDATE"', '"","x","n1"," ","2024-02-29"'),
         *export_file(3, "patients.csv", "n8,1970-01-01", first_line_no=2),
+        *export_file(5, "patients.csv", "PERSON_ID,PATIENT,SELECT,Id", "7,p1,x,n10"),
         *export_file(4, "patients.csv", '"Id,BIRTHDATE', "n9,1970-01-01"),
         *export_file(
             1,

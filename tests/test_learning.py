@@ -69,6 +69,54 @@ def test_biologic_start_is_predicted_for_later_diagnoses(spark, data_dir):
         assert abs(score.mean() - label.mean()) <= 0.1
 
 
+def members_with_results(courses: dict[str, tuple[date, dict[int, float]]]) -> dict:
+    """Made-up members from their diagnosis date and log CRP by day, each with repeated and unusable rows too."""
+    tables = {"patients": [], "conditions": [], "observations": []}
+    for patient, (diagnosed, levels) in courses.items():
+        tables["patients"] += [{"id": patient}] * 2
+        tables["conditions"] += [{"patient": patient, "code": RA, "start_date": day} for day in (str(diagnosed), None)]
+        tables["observations"] += [
+            {"patient": patient, "code": CRP, "obs_time": f"{diagnosed + timedelta(day)}T23:59:59", "obs_value": text}
+            for day, level in levels.items()
+            for text in (str(math.exp(level)), "0", "-3", "<5", None)
+        ]
+    return tables
+
+
+def test_clear_courses_are_recovered(spark, tmp_path):
+    rng, shapes = random.Random(1), [(1, 1, 1), (4, 2, 1), (4, 4, 4)]
+    truth = {f"m{number}": rng.choices(range(3), weights=[8, 3, 1])[0] for number in range(120)}
+    courses = {
+        patient: (date(2020, 1, 1), {day: rng.gauss(level, 0.1) for day, level in zip((0, 180, 730), shapes[shape])})
+        for patient, shape in truth.items()
+    }
+    courses["just outside"] = (date(2020, 1, 1), {-181: 1, 1: 1, 181: 1})
+    clusters = queries.cluster_marker_courses(spark, write_dataset(tmp_path, **PLAIN | members_with_results(courses)))
+    assert_rows(clusters.select("patient", "cluster_id"), truth.items())
+
+
+def test_scores_use_nothing_from_after_the_diagnosis(spark, tmp_path):
+    rng = random.Random(2)
+    members = {f"m{number}": (date(2015 + number % 8, 6, 1), rng.gauss(2, 1)) for number in range(400)}
+
+    def predictions(folder, starts_biologic):
+        """A start always shows in the result of the day after diagnosis, which the model must not see."""
+        starters = {patient for patient, member in members.items() if starts_biologic(*member)}
+        courses = {name: (day, {0: level, 1: 9 * (name in starters)}) for name, (day, level) in members.items()}
+        supplies = [
+            {"patient": patient, "code": "I-ADA", "start_time": f"{members[patient][0] + timedelta(730)}T00:00:00"}
+            for patient in starters
+        ]
+        data_dir = write_dataset(folder, **PLAIN | members_with_results(courses) | {"medications": supplies})
+        rows = rows_of(queries.predict_biologic_start(spark, data_dir))
+        return np.array([row[2:] for row in rows]).T
+
+    label, score = predictions(tmp_path / "steady", lambda day, level: level > 2.5)
+    assert score[label == 1].min() > score[label == 0].max()
+    flipped, same_score = predictions(tmp_path / "changed", lambda day, level: (level > 2.5) == (day.year < 2020))
+    assert (flipped == 1 - label).all() and same_score == pytest.approx(score)
+
+
 def confounded_clinic(size: int) -> dict:
     """Made-up members of whom the frail and the inflamed get both more biologics and more comorbidities.
 
@@ -98,7 +146,8 @@ def confounded_clinic(size: int) -> dict:
 
 
 def test_weighting_recovers_the_true_effect(spark, tmp_path):
-    data, workup = open_study(spark, write_dataset(tmp_path, **PLAIN | confounded_clinic(20_000)), DEFAULT_STUDY)
+    clinic = confounded_clinic(20_000)
+    data, workup = open_study(spark, write_dataset(tmp_path, **PLAIN | clinic), DEFAULT_STUDY)
     comparison = TreatmentComparison(workup, data)
     effects = {row.comorbidity: row for row in comparison.effects().collect()}
     for comorbidity, truth in (("Cardiovascular disease", 1.0), ("Diabetes mellitus", 0.5)):
@@ -110,6 +159,21 @@ def test_weighting_recovers_the_true_effect(spark, tmp_path):
     assert abs(effects["Cardiovascular disease"].risk_difference) < 0.02
     assert effects["Osteoporosis"].rate_ratio is None and "Depressive disorder" not in effects
 
+    onsets = {row["patient"]: row["start_date"] for row in clinic["conditions"] if row["code"] == "73211009"}
+    weighted, rates, variance = rows_of(comparison.weighted, "patient", "biologic_first", "weight"), [], 0
+    for arm in (0, 1):
+        weights = {patient: weight for patient, biologic, weight in weighted if biologic == arm}
+        weight = np.array(list(weights.values()))
+        onset = np.array([onsets.get(patient, "2099-01-01") for patient in weights], "datetime64[D]")
+        case = onset <= np.datetime64("2025-01-01")
+        days = (np.minimum(onset, np.datetime64("2025-01-01")) - np.datetime64("2018-01-01")).astype(float)
+        rates.append(weight @ case / (weight @ days))
+        variance += ((weight * (case - rates[-1] * days)) ** 2).sum() / (weight @ case) ** 2
+        risk = effects["Diabetes mellitus"]["risk_biologic" if arm else "risk_dmard"]
+        assert risk == pytest.approx(np.average(days <= 1095, weights=weight))
+    upper = rates[1] / rates[0] * math.exp(1.959964 * math.sqrt(variance))
+    assert effects["Diabetes mellitus"].rate_ratio_high == pytest.approx(upper)
+
     balance = {row.covariate: row for row in comparison.balance().collect()}
     assert "procedure INFUSION" not in balance
     for confounder in ("procedure FRAILTY", "log C-reactive protein"):
