@@ -1,4 +1,4 @@
-"""Joining many, possibly skewed, rows to a table that has few rows per key."""
+"""Joining possibly skewed rows to a table that has few rows per key."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,8 @@ _SAMPLED_BYTES = 64 * 1024**2
 # A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
 _TRACKED_KEYS = 1000
 _MIN_SALTS = 64
+# A table counts as dwarfing the rows when its files are this many times as large as theirs.
+_LOPSIDED = 10
 # A stream cannot be sampled for hot keys, so its tables are broadcast up to this size whatever the threshold.
 _STREAM_BROADCAST_BYTES = 32 * 1024**2
 
@@ -28,22 +30,33 @@ def lookup(
 
     ``table`` is broadcast, so that ``rows`` stay where they are, if its size allows. That is known from the
     files that it comes from, which it must not outgrow, or else it is measured. If it does not fit, the hot keys
-    are found from a sample and spread over many tasks.
+    are found from a sample and spread over many tasks. A table that dwarfs ``rows``, as stored keys do a new batch,
+    is first cut down to the keys in use, so that it is scanned but not shuffled.
 
     Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for
-    costly ``rows``, ``skew_like`` should name a plainer frame with the same hot keys.
+    costly ``rows``, ``skew_like`` should name the plainer frame that they and their hot keys come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    origin = rows if skew_like is None else skew_like
     if rows.isStreaming:
         # Otherwise every micro-batch would compute the table again.
         table = materialize(table)
+    elif not is_tiny(table) and input_bytes(table) > _LOPSIDED * input_bytes(origin):
+        table = _narrowed(table, rows, keys)
     if is_tiny(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_tiny(rows):
         return rows.join(table, keys, how)
     if fits_broadcast(table, at_least=_STREAM_BROADCAST_BYTES if rows.isStreaming else 0):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, hot_keys(rows if skew_like is None else skew_like, keys))
+    return salted_join(rows, table, keys, how, hot_keys(origin, keys))
+
+
+def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    in_use = rows.select(*keys).distinct()
+    if not fits_broadcast(in_use):
+        return table
+    return materialize(table.join(F.broadcast(in_use), keys, "left_semi"))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -84,4 +84,6 @@ def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Emit each row ``count`` times, numbered from 1 in ``name``. Large counts are shared among tasks."""
     chunks = rows.withColumn("_from", F.expr(f"explode(sequence(1L, {count}, {_COPIES_PER_CHUNK}))"))
     copies = F.expr(f"explode(sequence(_from, least(_from + {_COPIES_PER_CHUNK - 1}, {count})))")
-    return chunks.repartition(*chunks.columns).withColumn(name, copies).drop("_from")
+    # The partitions are fixed because Spark would otherwise merge them: chunks are tiny until they are expanded.
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    return spread.withColumn(name, copies).drop("_from")

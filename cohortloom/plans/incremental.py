@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.analytics.cohort import find_cohort
 from cohortloom.analytics.records import Records
+from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import hash_rank
-from cohortloom.runtime.scratch import materialize
+from cohortloom.runtime.scratch import materialize, reusable
 from cohortloom.sources.export_files import read_export_table
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import distinct_patients, latest_delivered
@@ -34,10 +35,9 @@ def merge_into_register(lines: DataFrame, store: TableStore) -> DataFrame:
     store.require(REGISTER)
     before = store[REGISTER]
     delivered = read_export_table(lines, "patients").select("id", "batch_id", "line_no", *_DEMOGRAPHICS)
+    latest = reusable(latest_delivered(delivered).withColumnRenamed("id", "patient"))
     winners = materialize(
-        latest_delivered(delivered)
-        .withColumnRenamed("id", "patient")
-        .join(before.selectExpr("patient", "person_id", "batch_id AS stored_batch"), "patient", "left")
+        lookup(latest, before.selectExpr("patient", "person_id", "batch_id AS stored_batch"), "patient", "left")
         .filter("stored_batch IS NULL OR batch_id > stored_batch")
         .select(*before.columns)
     )
@@ -62,14 +62,14 @@ def refresh_cohort(new_records: Records, code: str, store: TableStore) -> DataFr
     Earlier diagnoses are not read again, only rows that change are upserted, and a delivery that comes twice
     changes nothing. Returns the cohort with each member's ``previous_index_date`` and ``change_kind``.
     """
-    found = find_cohort(new_records, code)
+    found = reusable(find_cohort(new_records, code))
     before = store[COHORT] if COHORT in store else found.limit(0)
     previous = before.selectExpr("patient", "index_date AS previous_index_date", "true AS was_member")
     change_kind = F.expr("""
         CASE WHEN was_member IS NULL THEN 'new'
              WHEN least(index_date, previous_index_date) <=> previous_index_date THEN 'same'
              ELSE 'moved' END""")
-    changes = found.join(previous, "patient", "left").filter(change_kind != "same").select(*found.columns)
+    changes = lookup(found, previous, "patient", "left").filter(change_kind != "same").select(*found.columns)
     with store.transaction() as draft:
         draft.upsert(COHORT, changes, "patient")
     after = store[COHORT]

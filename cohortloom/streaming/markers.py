@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.functions.dates import day_of
 from cohortloom.functions.parsing import parse_number
+from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.threads import run_concurrently
 from cohortloom.schemas import columns_of
@@ -29,7 +30,8 @@ def _not_seen_before(results: DataFrame, stored: Snapshot) -> DataFrame:
     seen = stored[SEEN_RESULTS].filter(F.col("month_start").isin(months))
     # Compared as structs, so that a null value equals a null value.
     identity = F.struct(*_RESULT).alias("result")
-    return materialize(results.select("*", identity).join(seen.select(identity), "result", "left_anti").drop("result"))
+    new = lookup(results.select("*", identity), seen.select(identity), "result", "left_anti")
+    return materialize(new.drop("result"))
 
 
 def _added_to(totals: DataFrame, results: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import hot_keys, lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.sizes import fits_broadcast, input_bytes
@@ -52,6 +53,15 @@ def test_a_table_is_broadcast_only_if_its_measured_size_fits(spark, events, labe
         assert "Broadcast" not in physical_plan(lookup(events, labels, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, labels, how):
+    batch = small_table(spark, [("k1",), ("k1",), ("k3999",), ("unknown",), (None,)], "key string")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        joined = lookup(batch, labels, "key", how)
+        assert "hashpartitioning" not in physical_plan(joined)
+        assert rows_of(joined) == rows_of(batch.join(labels, "key", how))
+
+
 def test_keys_of_different_integer_types_still_match(spark, without_broadcasts):
     narrow_keys = materialize(spark.range(1000).selectExpr("int(id % 2) AS id"))
     assert lookup(narrow_keys, spark.range(2), "id").count() == 1000

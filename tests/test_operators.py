@@ -65,6 +65,11 @@ def test_repeat_rows(spark):
     assert_rows(repeated, [(name, n, copy + 1) for name, n in counts.items() for copy in range(n)])
 
 
+def test_one_huge_count_is_expanded_by_many_tasks(spark):
+    repeated = repeat_rows(small_table(spark, [(2_000_000,)], "n bigint"), "n", "copy")
+    assert repeated.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500_000
+
+
 @pytest.mark.parametrize("gap_days", [0, 30])
 def test_merge_spans(spark, rng, gap_days):
     starts = [date(2020, 1, 1) + timedelta(rng.randrange(3000)) for _ in range(250)]
