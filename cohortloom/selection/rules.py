@@ -11,10 +11,11 @@ from itertools import accumulate
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import completed_years, record_end
+from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import reusable
 from cohortloom.staging import distinct_patients
@@ -47,20 +48,19 @@ def _episodes(conditions: DataFrame, *codes: str) -> DataFrame:
     return diagnoses_of(conditions, *codes).groupBy("patient", "start_date").agg(latest_stop)
 
 
-def _is_active() -> Column:
-    return F.expr("start_date <= record_end AND (stop_date IS NULL OR stop_date > record_end)")
-
-
 def still_active(patients: DataFrame, conditions: DataFrame, *codes: str, as_of: date) -> DataFrame:
     """The patients for whom one of the codes has begun and not stopped by their ``record_end``, which is added."""
     ended = patients.withColumn("record_end", record_end("deathdate", as_of))
+    ends = ended.selectExpr("id AS patient", "record_end", "record_end AS day").distinct()
+    starts = _episodes(conditions, *codes).selectExpr("patient", "start_date AS day", "stop_date").dropna(subset="day")
+    # One sweep in date order, rather than pairing each of a patient's record ends with each episode.
+    so_far = Window.partitionBy("patient").orderBy("day")
+    open_ended = F.bool_or(F.isnull("stop_date") & F.isnull("record_end")).over(so_far)
     active = reusable(
-        ended.selectExpr("id AS patient", "record_end")
-        .distinct()
-        .join(_episodes(conditions, *codes), "patient")
-        .filter(_is_active())
+        union_all([starts, ends])
+        .withColumn("is_active", open_ended | (F.max("stop_date").over(so_far) > F.col("day")))
+        .filter("is_active AND record_end IS NOT NULL")
         .selectExpr("patient AS id", "record_end")
-        .distinct()
     )
     return lookup(ended, active, ["id", "record_end"], "left_semi").select(*ended.columns)
 
@@ -112,10 +112,11 @@ def attrition(patients: DataFrame, conditions: DataFrame, code: str, limits: Dem
         _of_age(limits, completed_years("birthdate", as_of)).alias("age"),
         record_end("deathdate", as_of).alias("record_end"),
     )
+    is_active = F.expr("start_date <= record_end AND (stop_date IS NULL OR stop_date > record_end)")
     outcomes = (
         people.join(_episodes(conditions, code).withColumn("diagnosed", F.lit(True)), "patient", "left")
         .groupBy("patient", "state", "age")
-        .agg(F.bool_or("diagnosed").alias("ever_diagnosed"), F.bool_or(_is_active()).alias("still_active"))
+        .agg(F.bool_or("diagnosed").alias("ever_diagnosed"), F.bool_or(is_active).alias("still_active"))
         .withColumn("all", F.lit(True))
     )
     steps = ("all", "state", "age", "ever_diagnosed", "still_active")
