@@ -1,4 +1,4 @@
-"""Listing folders and handling small text files on any file system that Spark can read."""
+"""Listing folders and handling small files on any file system that Spark can read."""
 
 import uuid
 from collections.abc import Iterator
@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, for readers that do not know the default file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)
@@ -34,13 +40,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     filesystem, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if filesystem.exists(location) or not filesystem.rename(draft, location):

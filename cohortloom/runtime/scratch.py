@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """A folder of this application alone on shared storage, which is removed when the application exits."""
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, parent) not in _application_folders:
         _application_folders[application, parent] = folder_until_exit(spark, parent, f"cohortloom-{application}")
@@ -36,13 +37,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """A new, unused path on shared storage. It lasts to the end of the `scratch_step`, or else of the application."""
-    return f"{_step_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_step(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that the ``with`` block uses as soon as it ends. Its results must be stored by then."""
-    with temporary_folder(spark, _application_folder(spark)) as folder:
+    with temporary_folder(spark, application_folder(spark)) as folder:
         token = _step_folder.set(folder)
         try:
             yield

@@ -175,7 +175,7 @@ class TableStore(Snapshot):
         yield draft
         tables = {name: asdict(draft.entries[name]) for name in draft}
         manifest = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        filesystem.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        filesystem.publish_bytes(self.spark, self._manifest_path(self.version + 1), manifest.encode())
         self.version, self.entries, self.marks = self.version + 1, draft.entries, draft.marks
 
     def save_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
