@@ -7,6 +7,7 @@ from cohortloom.model.costs import CHARGED_TABLES, COST_DOMAINS, charged_events
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup, split_off_hot
 from cohortloom.operators.ranking import earlier, repeat_rows
+from cohortloom.runtime.scratch import reusable
 from cohortloom.staging import Staging, coded_events, record_owners
 
 
@@ -18,16 +19,18 @@ def _number_per_patient(events: DataFrame) -> DataFrame:
     )
 
 
-def _number_per_day(events: DataFrame) -> DataFrame:
-    """The same for patients of any size: equal events are counted, days are ordered apart, and their totals summed."""
+def _number_per_day(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The same for members of any size: equal events are counted, days are ordered apart, and their totals summed."""
     day = ["patient", "event_date"]
-    distinct = events.groupBy(*events.columns).count()
+    distinct = reusable(events.groupBy(*events.columns).count())
     by_date = Window.partitionBy("patient").orderBy("event_date")
     days = (
         distinct.groupBy(*day)
         .agg(F.sum("count").alias("count"))
+        .join(cohort, "patient")
         .select(
             *day,
+            "index_date",
             F.sum("count").over(earlier(by_date)).alias("n_earlier_days"),
             F.lag("event_date").over(by_date).alias("previous_day"),
         )
@@ -36,6 +39,7 @@ def _number_per_day(events: DataFrame) -> DataFrame:
     placed = distinct.withColumn("n_earlier_today", F.sum("count").over(earlier(in_day))).join(days, day)
     return repeat_rows(placed, "count", "copy_no").selectExpr(
         *events.columns,
+        "index_date",
         "coalesce(n_earlier_days, 0) + coalesce(n_earlier_today, 0) + copy_no AS event_no",
         "if(n_earlier_today IS NULL AND copy_no = 1, previous_day, event_date) AS previous_date",
     )
@@ -48,9 +52,9 @@ def timeline(staging: Staging, cohort: DataFrame) -> DataFrame:
     """
     dated = coded_events(staging).filter("event_date IS NOT NULL AND patient IS NOT NULL")
     usual, busy = split_off_hot(dated.select("patient", "event_date", "event_kind", "code"), ["patient"])
-    numbered = _number_per_patient(lookup(usual, cohort, "patient"))
+    numbered = _number_per_patient(lookup(usual, cohort, "patient", even=True))
     if busy is not None:
-        numbered = numbered.unionByName(_number_per_day(lookup(busy, cohort, "patient")))
+        numbered = numbered.unionByName(_number_per_day(busy, cohort))
     return numbered.selectExpr(
         "patient",
         "event_no",

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.parsing import parse_number
 from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import conform
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.operators.ranking import number_rows
+from cohortloom.runtime.scratch import reusable
 from cohortloom.runtime.sizes import use_all_cores
 from cohortloom.schemas import MODEL
 from cohortloom.staging import Staging, distinct_encounters, distinct_patients, measured, textual
@@ -43,6 +44,16 @@ class Sources:
     vocabulary: Vocabulary
     key_maps: Mapping[str, DataFrame]
     as_of: date = field(default_factory=date.today)
+    _skews: dict[str, Skew] = field(default_factory=dict, init=False)
+
+    def event_skew(self, table: str) -> Skew:
+        """The hot keys of a staged event table, which all its joins and all its model tables share."""
+        return self._skews.setdefault(table, event_skew(self.staging[table]))
+
+
+def event_skew(staged: DataFrame) -> Skew:
+    links = ("patient", "encounter", "code")
+    return Skew(staged, *links, *{"units"}.intersection(staged.columns), told_apart_by=links)
 
 
 def _keyed_patients(sources: Sources) -> DataFrame:
@@ -51,12 +62,12 @@ def _keyed_patients(sources: Sources) -> DataFrame:
 
 def person(sources: Sources) -> DataFrame:
     """One row per patient, with the parts of the birth date and the demographic concepts."""
-    people = _keyed_patients(sources)
-    for attribute in ("gender", "race", "ethnicity"):
+    people, attributes = _keyed_patients(sources), ("gender", "race", "ethnicity")
+    skew = Skew(sources.staging["patients"], *attributes)
+    for attribute in attributes:
         codes = sources.vocabulary.unique_codes(attribute.capitalize())
-        people = with_concept(
-            people, attribute, codes, f"{attribute}_concept_id", skew_like=sources.staging["patients"]
-        ).withColumnRenamed(attribute, f"{attribute}_source_value")
+        people = with_concept(people, attribute, codes, f"{attribute}_concept_id", skew_like=skew)
+        people = people.withColumnRenamed(attribute, f"{attribute}_source_value")
     return conform(
         people,
         MODEL["person"],
@@ -104,9 +115,10 @@ def visit_occurrence(sources: Sources) -> DataFrame:
     """One row per encounter and visit concept. Different encounters are never merged here."""
     staged = sources.staging["encounters"].select("id", "patient", "code", "start_time", "stop_time")
     visits = distinct_encounters(staged).join(sources.key_maps[VISITS.table], "encounter")
-    visits = lookup(visits, _visit_concepts(sources.vocabulary), "code", "left", skew_like=staged)
+    skew = Skew(staged.withColumnRenamed("id", "encounter"), "code", "patient", told_apart_by=["encounter"])
+    visits = lookup(visits, reusable(_visit_concepts(sources.vocabulary)), "code", "left", skew_like=skew)
     return conform(
-        PERSONS.attach(visits, sources.key_maps, skew_like=staged),
+        PERSONS.attach(visits, sources.key_maps, skew_like=skew),
         MODEL["visit_occurrence"],
         visit_concept_id=or_unmapped("standard_target"),
         visit_start_date="start_time",
@@ -170,7 +182,7 @@ EVENT_MAPPINGS = {
 }
 
 
-def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary, skew: Skew) -> DataFrame:
     """The staged rows that belong in an `EVENT_MAPPINGS` table, with its values and concepts but no keys yet."""
     mapping, columns = EVENT_MAPPINGS[table], MODEL[table]
     if mapping.chosen_rows:
@@ -182,16 +194,16 @@ def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary) -> Data
     typed = (value.cast(columns[name]).alias(name) for name, value in values.items())
     events = use_all_cores(staged).select("patient", "encounter", *coded, *typed)
     for code, (vocabulary_id, name) in coded.items():
-        events = with_concept(events, code, vocabulary.codes(vocabulary_id), name, skew_like=staged)
+        events = with_concept(events, code, vocabulary.codes(vocabulary_id), name, skew_like=skew)
     return events.drop("units")
 
 
 def clinical_events(table: str, sources: Sources, after: int = 0) -> DataFrame:
     """One of the `EVENT_MAPPINGS` tables, with its rows numbered from ``after + 1``. Repeated rows stay."""
     mapping = EVENT_MAPPINGS[table]
-    staged = sources.staging[mapping.source_table]
-    events = PERSONS.attach(mapped_events(table, staged, sources.vocabulary), sources.key_maps, skew_like=staged)
-    events = VISITS.attach(events, sources.key_maps, "left", skew_like=staged)
+    staged, skew = sources.staging[mapping.source_table], sources.event_skew(mapping.source_table)
+    events = PERSONS.attach(mapped_events(table, staged, sources.vocabulary, skew), sources.key_maps, skew_like=skew)
+    events = VISITS.attach(events, sources.key_maps, "left", skew_like=skew)
     # Constant and repeated columns are added last, so that they are neither shuffled nor written twice.
     repeated = {
         f"{mapping.prefix}_type_concept_id": F.lit(EHR_RECORD),

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.operators.ranking import hash_rank
 
 
@@ -34,7 +34,7 @@ class KeyMap(NamedTuple):
         rows: DataFrame,
         maps: Mapping[str, DataFrame],
         how: str = "inner",
-        skew_like: DataFrame | None = None,
+        skew_like: DataFrame | Skew | None = None,
     ) -> DataFrame:
         """Add the key to ``rows``. An unknown id drops the row, or with ``how="left"`` gives a null key."""
         return lookup(rows, maps[self.table], self.text_id, how, skew_like=skew_like)

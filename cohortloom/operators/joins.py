@@ -1,55 +1,99 @@
 """Joining possibly skewed rows to a table that has few rows per key."""
 
 from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.runtime.scratch import materialize
-from cohortloom.runtime.sizes import fits_broadcast, input_bytes, is_tiny, shuffle_partitions
+from cohortloom.runtime.sizes import fits_broadcast, input_bytes, is_scan, is_tiny, shuffle_partitions
+
+Keys = str | Sequence[str]
 
 _SAMPLED_BYTES = 64 * 1024**2
-# A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without salt.
-_TRACKED_KEYS = 1000
+_MIN_TRACKED_KEYS = 10_000
+_MAX_TRACKED_KEYS = 1_000_000
 _MIN_SALTS = 64
 # A table counts as dwarfing the rows when its files are this many times as large as theirs.
 _LOPSIDED = 10
-# A stream cannot be sampled for hot keys, so its tables are broadcast up to this size whatever the threshold.
-_STREAM_BROADCAST_BYTES = 32 * 1024**2
+
+
+def _as_tuple(keys: Keys) -> tuple[str, ...]:
+    return (keys,) if isinstance(keys, str) else tuple(keys)
+
+
+class Skew:
+    """The hot values of several ``keys`` of ``rows``, all from one sample that is taken when a join first needs it.
+
+    ``told_apart_by`` names columns that are expected to differ between most rows, and that the joined rows keep.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: Keys, told_apart_by: Sequence[str] = ()):
+        self.rows = rows
+        self._identity = tuple(told_apart_by)
+        self._keys = [key for key in (*map(_as_tuple, keys), self._identity) if key]
+        self._hot: dict[tuple[str, ...], list[int]] = {}
+        self._lock = Lock()
+
+    def _sample(self) -> dict[tuple[str, ...], list[int]]:
+        partitions = shuffle_partitions(self.rows.sparkSession)
+        # At most twice as many keys as partitions can be hot. The sketch needs spare room to count them well.
+        tracked = min(max(16 * partitions, _MIN_TRACKED_KEYS), _MAX_TRACKED_KEYS)
+        # An input of unknown size looks huge; the floor keeps its sample from being empty.
+        fraction = max(min(1.0, _SAMPLED_BYTES / max(input_bytes(self.rows), 1)), 1e-5)
+        sample = self.rows.select(*{name for key in self._keys for name in key}).sample(fraction, seed=0)
+        hashes = sample.select(*(F.xxhash64(*key).alias(f"key_{number}") for number, key in enumerate(self._keys)))
+        sketches = (f"approx_top_k({name}, {min(2 * partitions, tracked)}, {tracked})" for name in hashes.columns)
+        total, *heaviest = hashes.selectExpr("count(*)", *sketches).first()
+        return {
+            key: [value for value, count in counted or () if count > total / partitions / 2]
+            for key, counted in zip(self._keys, heaviest)
+        }
+
+    def hot(self, keys: Keys) -> list[int]:
+        """Hashes of the values of ``keys``, null included, that would fill over half of a shuffle partition."""
+        with self._lock:
+            self._hot = self._hot or self._sample()
+        return self._hot[_as_tuple(keys)]
+
+    def row_hash(self) -> Column | None:
+        """A hash that spreads the rows evenly, unless too many of them are copies."""
+        return F.xxhash64(*self._identity) if self._identity and not self.hot(self._identity) else None
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Keys,
     how: str = "inner",
     *,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | Skew | None = None,
+    even: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, safe against hot keys in ``rows``.
 
-    ``table`` is broadcast, so that ``rows`` stay where they are, if its size allows. That is known from the
-    files that it comes from, which it must not outgrow, or else it is measured. If it does not fit, the hot keys
-    are found from a sample and spread over many tasks. A table that dwarfs ``rows``, as stored keys do a new batch,
-    is first cut down to the keys in use, so that it is scanned but not shuffled.
+    ``table`` is broadcast, so that ``rows`` stay where they are, if `fits_broadcast` allows. If it does not fit, the
+    hot keys are found from a sample and spread over many tasks; ``even`` says that there can be none. A table that
+    dwarfs ``rows``, as stored keys do a new batch, is first cut down to the keys in use, so that it is not shuffled.
 
-    Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for
-    costly ``rows``, ``skew_like`` should name the plainer frame that they and their hot keys come from.
+    Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for costly
+    ``rows``, ``skew_like`` should name the plainer frame that they come from, or a `Skew` that several joins share.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    origin = rows if skew_like is None else skew_like
+    keys = list(_as_tuple(on))
     if rows.isStreaming:
         # Otherwise every micro-batch would compute the table again.
-        table = materialize(table)
-    elif not is_tiny(table) and input_bytes(table) > _LOPSIDED * input_bytes(origin):
+        return _stream_lookup(rows, materialize(table), keys, how)
+    skew = skew_like if isinstance(skew_like, Skew) else Skew(rows if skew_like is None else skew_like, keys)
+    if not is_tiny(table) and input_bytes(table) > _LOPSIDED * input_bytes(skew.rows):
         table = _narrowed(table, rows, keys)
-    if is_tiny(table):
-        return rows.join(F.broadcast(table), keys, how)
     if is_tiny(rows):
         return rows.join(table, keys, how)
-    if fits_broadcast(table, at_least=_STREAM_BROADCAST_BYTES if rows.isStreaming else 0):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, hot_keys(origin, keys))
+    if even or not skew.hot(keys):
+        return rows.join(table, keys, how)
+    return _salted_join(rows, table, keys, how, skew)
 
 
 def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,43 +103,43 @@ def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(table.join(F.broadcast(in_use), keys, "left_semi"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would fill over half of a shuffle partition on their own."""
-    if rows.isStreaming:
-        return []
-    fraction = min(1.0, _SAMPLED_BYTES / max(input_bytes(rows), 1))
-    # An input of unknown size looks huge; the floor keeps its sample from being empty.
-    sample = rows.select(*keys).sample(max(fraction, 1e-5), seed=0).select(F.xxhash64(*keys).alias("key"))
-    total, heaviest = sample.selectExpr("count(*)", f"approx_top_k(key, {_TRACKED_KEYS})").first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in heaviest or () if count > fair_share / 2]
-
-
 def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of the `hot_keys` if there are any."""
-    if not (hot := hot_keys(rows, keys)):
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    if not (hot := Skew(rows, keys).hot(keys)):
         return rows, None
     is_hot = F.xxhash64(*keys).isin(*hot)
     return rows.filter(~is_hot), rows.filter(is_hot)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """Join with the rows of each ``hot`` key spread over many salts, and its ``table`` rows copied to each.
+def _join_on_salts(rows: DataFrame, salt: Column, table: DataFrame, n_salts: Column, keys: list[str], how: str):
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn("_salt", salt.cast("int")).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _stream_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A stream cannot be sampled, so where it has to be shuffled, every key is spread."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    n_salts = F.lit(min(shuffle_partitions(rows.sparkSession), _MIN_SALTS))
+    return _join_on_salts(rows, F.pmod(F.xxhash64(*rows.columns), n_salts), table, n_salts, keys, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
+    """Join with the rows of each hot key spread over many salts, and its ``table`` rows copied to each.
 
-    The result is that of a plain join, whichever keys are called hot.
+    A row must get the same salt when its task reruns, or rows could be lost or doubled along with an executor. So the
+    salt is never random, but comes from the row's content or, where that is not enough, from its position.
     """
-    if not hot:
-        return rows.join(table, list(keys), how)
-    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
+    hot, n_salts = skew.hot(keys), F.lit(max(shuffle_partitions(rows.sparkSession), _MIN_SALTS))
     is_hot = F.xxhash64(*keys).isin(*hot)
-    # Only a row's position tells identical rows apart. Sorting first makes it the same when a task reruns, which
-    # a random salt would not be: rows could then be lost or doubled along with an executor.
-    in_fixed_order = rows.sortWithinPartitions(
-        F.when(is_hot, F.xxhash64(*rows.columns)), F.when(is_hot, F.struct(*rows.columns))
-    )
-    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
-    spread = in_fixed_order.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    draw = skew.row_hash()
+    if draw is None:
+        draw = F.hash(F.monotonically_increasing_id())
+        if not is_scan(rows, "Generate"):
+            # Files are always read in the same order, but the output of a shuffle is not.
+            whole_row = (F.xxhash64(*rows.columns), F.struct(*rows.columns))
+            rows = rows.sortWithinPartitions(*(F.when(is_hot, order) for order in whole_row))
     # Equal values hash alike only if they have the same type.
-    matches_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(*hot)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(matches_hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    matches_hot = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys)).isin(*hot)
+    salt = F.when(is_hot, F.pmod(draw, n_salts)).otherwise(0)
+    return _join_on_salts(rows, salt, table, F.when(matches_hot, n_salts).otherwise(1), keys, how)

@@ -2,14 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import lookup
-from cohortloom.runtime.scratch import materialize
+from cohortloom.runtime.scratch import materialize, reusable
 from cohortloom.runtime.sizes import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 8
@@ -70,13 +68,16 @@ def hash_rank(
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number rows that have no key ``after + 1``, ``after + 2`` and so on, without shuffling them.
 
-    The rows are first written to scratch files. A row's place in its file cannot change when a task reruns,
-    and the offsets come from one count per file, which Parquet keeps in the footer.
+    The rows are first written to scratch files, since a row's place in a file cannot change when a task reruns.
     """
-    placed = materialize(rows).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
-    firsts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
-    offsets = small_table(rows.sparkSession, firsts, "_file string, _first bigint")
+    return number_stored_rows(materialize(rows), name, after)
+
+
+def number_stored_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """`number_rows` for a scan of whole Parquet files. The offsets are a running total of the counts in the footers."""
+    placed = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+    before = F.zeroifnull(F.sum("count").over(earlier(Window.orderBy("_file"))))
+    offsets = reusable(placed.groupBy("_file").count().select("_file", (before + after + 1).alias("_first")))
     return lookup(placed, offsets, "_file").selectExpr(f"_first + _index AS {name}", *rows.columns)
 
 

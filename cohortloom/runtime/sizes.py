@@ -5,6 +5,8 @@ Broadcast limits follow ``spark.sql.autoBroadcastJoinThreshold``; setting it to
 
 import math
 import re
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _BYTES_WORTH_A_TASK = 256 * 1024
+_ROW_BY_ROW_STEPS = ("Project", "Filter", "SubqueryAlias")
+
+# A frame's list of files is fixed when it is made, so its size can be remembered for as long as it lives.
+_measuring: WeakKeyDictionary[DataFrame, Lock] = WeakKeyDictionary()
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,6 +49,14 @@ def is_tiny(rows: DataFrame) -> bool:
     return not rows.isStreaming and input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def is_scan(rows: DataFrame, *further_steps: str) -> bool:
+    """Whether ``rows`` are a selection from a single input, with no other plan nodes than the ``further_steps``."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW_STEPS + further_steps:
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out the rows of a few small files, evenly or ``by`` some columns. Large inputs are left alone.
 
@@ -62,11 +77,15 @@ def _variable_bytes(field: StructField) -> Column:
     return F.zeroifnull(F.octet_length(F.to_json(field.name)))
 
 
-def fits_broadcast(table: DataFrame, at_least: int = 0) -> bool:
-    """Measure ``table`` and tell whether every executor can hold it, given room for ``at_least`` that many bytes."""
-    limit = max(broadcast_threshold(table.sparkSession) * _COMPRESSION_FACTOR, at_least)
-    if limit <= 0:
-        return False
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
-    size = table.agg(F.sum(sum(map(_variable_bytes, table.schema), fixed))).first()[0]
-    return (size or 0) <= limit
+def _measured_bytes(table: DataFrame) -> int:
+    with _measuring.setdefault(table, Lock()):
+        if table not in _measured:
+            fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns))
+            _measured[table] = table.agg(F.sum(sum(map(_variable_bytes, table.schema), fixed))).first()[0] or 0
+        return _measured[table]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether every executor can hold ``table``. Anything but a scan of tiny files is measured, once."""
+    limit = broadcast_threshold(table.sparkSession) * _COMPRESSION_FACTOR
+    return limit > 0 and (is_scan(table) and is_tiny(table) or _measured_bytes(table) <= limit)

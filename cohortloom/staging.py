@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_of
 from cohortloom.operators.frames import first_per_key, merge_repeats, union_all
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.schemas import STAGING
 from cohortloom.sources.dataset import stored_name
 from cohortloom.vocabulary.concepts import LOINC, RXNORM, SNOMED
@@ -75,7 +75,7 @@ def latest_delivered(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.filter("id IS NOT NULL"), ["id"], [-F.col("batch_id"), -F.col("line_no")])
 
 
-def of_known_patients(rows: DataFrame, patients: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
+def of_known_patients(rows: DataFrame, patients: DataFrame, skew_like: DataFrame | Skew | None = None) -> DataFrame:
     """The rows whose ``patient`` is in the patients table.
 
     This is an inner join to the distinct ids, because Catalyst moves a semi join below any aggregation in ``rows``.

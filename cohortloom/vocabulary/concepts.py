@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import translate
 from cohortloom.operators.frames import small_table
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 
 SNOMED = "SNOMED"
 RXNORM = "RxNorm"
@@ -111,7 +111,7 @@ class Vocabulary:
 
 
 def with_concept(
-    rows: DataFrame, code: str, codes: DataFrame, name: str, *, skew_like: DataFrame | None = None
+    rows: DataFrame, code: str, codes: DataFrame, name: str, *, skew_like: DataFrame | Skew | None = None
 ) -> DataFrame:
     """Add, as ``name``, the concept that ``codes`` gives the column ``code``: 0 if none, one row each if several."""
     matched = lookup(rows, codes.toDF(code, name), code, "left", skew_like=skew_like)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import small_table
-from cohortloom.operators.joins import hot_keys, lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.sizes import fits_broadcast, input_bytes
 from tests.support import physical_plan, rows_of, spark_settings
@@ -38,7 +38,7 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, events, labels, without_
         return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
     with spark_settings(spark, UNCOALESCED):
-        assert len(hot_keys(events, ["key"])) == 2
+        assert len(Skew(events, "key").hot("key")) == 2
         assert fullest_task(events.join(labels, "key", "left")) >= 2 * N_ROWS / 3
         assert fullest_task(lookup(events, labels, "key", "left")) < N_ROWS / 3
 
@@ -69,7 +69,7 @@ def test_keys_of_different_integer_types_still_match(spark, without_broadcasts):
 
 def test_a_rerun_task_gives_its_rows_the_same_salts_in_any_order(spark, events, labels, without_broadcasts):
     def placement(seed):
-        shuffled = materialize(events.repartition(1).sortWithinPartitions(F.rand(seed)))
+        shuffled = events.repartition(1).sortWithinPartitions(F.xxhash64(F.lit(seed), "key", "payload"))
         return rows_of(lookup(shuffled, labels, "key", "left").withColumn("task", F.spark_partition_id()))
 
     with spark_settings(spark, UNCOALESCED):
@@ -79,3 +79,36 @@ def test_a_rerun_task_gives_its_rows_the_same_salts_in_any_order(spark, events,
 def test_empty_sides(events, labels, without_broadcasts):
     assert lookup(events.filter("payload < 0"), labels, "key").isEmpty()
     assert lookup(events, labels.filter("label = ''"), "key", "left").count() == N_ROWS
+
+
+def test_a_join_of_tiny_inputs_is_measured_before_it_is_broadcast(spark, labels):
+    multiplied = labels.select("key", F.explode(F.sequence(F.lit(1), F.lit(100))))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(labels))}):
+        assert fits_broadcast(labels) and not fits_broadcast(multiplied)
+
+
+def test_later_joins_reuse_the_sample_and_the_size(spark, events, labels):
+    context, skew = spark.sparkContext, Skew(events, "key", "payload")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        lookup(events, labels, "key", skew_like=skew)
+        context.setJobGroup("second lookup", "")
+        assert "_salt" in physical_plan(lookup(events, labels, "key", "left", skew_like=skew))
+        assert len(skew.hot("payload")) == 1
+        assert not context.statusTracker().getJobIdsForGroup("second lookup")
+
+
+def test_rows_that_differ_are_salted_without_a_sort(spark, events, labels, without_broadcasts):
+    def planned(rows):
+        skew = Skew(rows, "key", told_apart_by=["payload"])
+        joined = lookup(rows.repartition(3), labels, "key", "left", skew_like=skew)
+        assert rows_of(joined) == rows_of(rows.join(labels, "key", "left"))
+        return physical_plan(joined)
+
+    assert "monotonically_increasing_id" in planned(events)
+    plan = planned(events.filter("payload > 0"))
+    assert "_salt" in plan and "monotonically_increasing_id" not in plan
+
+
+def test_more_partitions_make_more_keys_hot(spark, events):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert len(Skew(events, "key").hot("key")) == events.select("key").distinct().count()
