@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +33,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's subfolders, but for those that Spark treats as hidden."""
+    filesystem, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in filesystem.listStatus(location) if status.isDirectory())
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of ``source``, if any, into the folder ``target``, which is made. None is replaced."""
+    (filesystem, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if filesystem.exists(origin) and not filesystem.exists(destination):
+        filesystem.mkdirs(destination.getParent())
+        moves = [(origin, destination)]
+    else:
+        if not filesystem.exists(destination):
+            filesystem.mkdirs(destination)
+        names = (name for name in list_names(spark, source) if not name.startswith(_HIDDEN))
+        moves = [(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")) for name in names]
+    for old, new in moves:
+        if filesystem.exists(new) or not filesystem.rename(old, new):
+            raise OSError(f"{old} could not be moved to {new}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)

@@ -3,43 +3,56 @@
 Spark writes every result to a new subfolder. A job then publishes one small JSON manifest that says which
 subfolders make up each table. So a job that stops half way leaves the earlier tables whole, a job may read the
 table that it replaces, and nothing is ever overwritten or deleted. A folder has one writing job at a time.
+
+CSV is for readers that know nothing of manifests. So once the manifest is out, a CSV table's files move to the fixed
+folder ``<table>/``, and those that they replace to ``_superseded/``. Opening a store finishes moves that were cut short.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import PreconditionError
 from cohortloom.operators.frames import empty_table, union_all
 from cohortloom.runtime import filesystem
-from cohortloom.runtime.scratch import materialize, scratch_path
+from cohortloom.runtime.scratch import scratch_path
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import Columns, ddl
 from cohortloom.sources import formats
 
 log = logging.getLogger(__name__)
 
-# The Spark setting for the number of buckets of a new upserted table. Aim at a gigabyte or so per bucket.
-BUCKETS_SETTING = "spark.cohortloom.upsertBuckets"
-_DEFAULT_BUCKETS = "8"
+_DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
+# Upserted rows are kept apart until they outnumber the others. Up to then, so many folders of them become one.
+_MAX_CHANGE_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the manifest. A table kept by `Transaction.upsert` has buckets instead of a count."""
+    """A table's entry in the manifest. Rows in the folders of ``changes`` stand for earlier ones of their ``key``."""
 
     file_format: str
     columns: dict[str, str]
-    folders: list[str]
-    n_rows: int | None = None
-    n_buckets: int | None = None
+    folders: list[str] = field(default_factory=list)
+    n_rows: int = 0
+    key: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    n_changed_rows: int = 0
+
+
+def _home(table: str) -> str:
+    """A table's subfolder. Its name may come from a delivered file, and is never trusted as a path."""
+    if re.fullmatch("[a-z][a-z0-9_]*", table):
+        return table
+    return f"{re.sub('[^a-z0-9]', '-', table.lower())}-{zlib.crc32(table.encode()):08x}"
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -50,14 +63,18 @@ class Snapshot(Mapping[str, DataFrame]):
         self.folder = folder
         self.entries = dict(entries)
         self.marks = dict(marks)
-        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._opened: dict[str, tuple[StoredTable, DataFrame]] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         entry = self.entries[table]
-        state = (table, *entry.folders)
-        if state not in self._opened:
-            self._opened[state] = self._read(entry, entry.folders)
-        return self._opened[state]
+        if table not in self._opened or self._opened[table][0] is not entry:
+            rows = self._read(entry, entry.folders)
+            if entry.changes:
+                changed = self._read(entry, entry.changes).select(*entry.key)
+                kept = rows.join(changed, entry.key, "left_anti").select(*rows.columns)
+                rows = kept.unionByName(self._latest_changes(entry))
+            self._opened[table] = entry, rows
+        return self._opened[table][1]
 
     def __contains__(self, table: object) -> bool:
         return table in self.entries
@@ -68,24 +85,34 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.entries)
 
-    def _read(self, entry: StoredTable, folders: Iterable[str]) -> DataFrame:
+    def _read(self, entry: StoredTable, folders: Iterable[str], **further_columns: str) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
-        return formats.read_files(self.spark, paths, entry.file_format, ddl(entry.columns))
+        return formats.read_files(self.spark, paths, entry.file_format, ddl(entry.columns | further_columns))
+
+    def _latest_changes(self, entry: StoredTable) -> DataFrame:
+        changes = self._read(entry, entry.changes, _change_no="int")
+        is_latest = F.col("_change_no") == F.max("_change_no").over(Window.partitionBy(*entry.key))
+        return changes.withColumn("_is_latest", is_latest).filter("_is_latest").drop("_change_no", "_is_latest")
 
     def get_or_empty(self, table: str, columns: Columns) -> DataFrame:
         """The table, or if nothing was ever written to it, an empty one with the given columns."""
         return self[table] if table in self else empty_table(self.spark, columns)
 
+    def partitions(self, table: str, values: Iterable) -> DataFrame:
+        """The rows that were appended under some dates or numbers of ``partition_by``. No other folder is opened."""
+        entry, endings = self.entries[table], tuple(f"/part={value}" for value in values)
+        return self._read(entry, (folder for folder in entry.folders if folder.endswith(endings)))
+
     def paths(self, table: str) -> list[str]:
-        """The folders that hold the table's files, for other tools to read."""
-        return [f"{self.folder}/{folder}" for folder in self.entries[table].folders]
+        """The folders that hold the table's files. Other tools can read them, unless it has `upsert` changes."""
+        entry = self.entries[table]
+        return [f"{self.folder}/{folder}" for folder in entry.folders + entry.changes]
 
     def row_count(self, table: str) -> int:
         """The number of rows stored, 0 for a table that is not there."""
         if table not in self:
             return 0
-        counted = self.entries[table].n_rows
-        return self[table].count() if counted is None else counted
+        return self[table].count() if self.entries[table].changes else self.entries[table].n_rows
 
     def require(self, *tables: str) -> None:
         if missing := [table for table in tables if table not in self]:
@@ -100,25 +127,37 @@ class Transaction(Snapshot):
         for table in tables:
             self.entries.pop(table, None)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self.drop(table)
-        self.append(table, rows, file_format)
-
-    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> None:
+    def replace(self, table: str, rows: DataFrame, file_format: str | None = None) -> None:
+        """Store ``rows`` as the whole table, by default in the format that it has, or else as Parquet."""
+        before = self.entries.pop(table, None)
+        self.append(table, rows, file_format or (before.file_format if before else "parquet"))
+
+    def _write(self, table: str, rows: DataFrame, file_format: str, partition_by: str | None = None):
+        """Write to a new folder, and return the folders that hold the rows, and their number."""
+        folder, counter = f"{_DRAFTS if file_format == 'csv' else _home(table)}/{uuid.uuid4().hex}", Observation()
+        path, counted = f"{self.folder}/{folder}", rows.observe(counter, F.count("*").alias("n_rows"))
+        if partition_by:
+            formats.writer(counted.withColumn("part", F.col(partition_by)), file_format).save(path, partitionBy="part")
+            written = [f"{folder}/{name}" for name in filesystem.list_folders(self.spark, path)]
+        else:
+            formats.writer(counted, file_format).save(path)
+            written = [folder]
+        log.info("%s: %d rows written", table, counter.get["n_rows"])
+        return written, counter.get["n_rows"]
+
+    def append(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None
+    ) -> None:
         """Add rows by column name, starting the table in ``file_format`` if need be. New columns widen it."""
-        before = self.entries.get(table, StoredTable(file_format, dict(rows.dtypes), [], n_rows=0))
+        before = self.entries.get(table, StoredTable(file_format, dict(rows.dtypes)))
         if rows.dtypes != list(before.columns.items()):
             rows = union_all([self[table].limit(0), rows])
-            if before.file_format == "csv" and rows.columns != list(before.columns):
-                # All files of a CSV table share one header.
-                self.replace(table, union_all([self[table], rows]), "csv")
-                return
-        folder, counter = self._new_folder(table), Observation()
-        counted = rows.observe(counter, F.count("*").alias("n_rows"))
-        formats.writer(counted, before.file_format).save(f"{self.folder}/{folder}")
-        n_added = counter.get["n_rows"]
-        log.info("%s: %d rows written", table, n_added)
-        folders = [*before.folders, folder] if n_added or not before.folders else before.folders
+        # All files of a CSV table share one header, and changes would hide rows that are appended after them.
+        if before.changes or before.file_format == "csv" and rows.columns != list(before.columns):
+            self.replace(table, union_all([self[table], rows]))
+            return
+        written, n_added = self._write(table, rows, before.file_format, partition_by)
+        folders = before.folders + written if n_added or not before.folders else before.folders
         self.entries[table] = StoredTable(before.file_format, dict(rows.dtypes), folders, before.n_rows + n_added)
 
     def append_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
@@ -127,29 +166,28 @@ class Transaction(Snapshot):
     def upsert(self, table: str, rows: DataFrame, *key: str) -> None:
         """Put ``rows`` in place of the stored rows that have the same non-null ``key``.
 
-        The table is hashed into as many folders as `BUCKETS_SETTING` says when it is started, and only the
-        buckets that ``rows`` fall into are rewritten.
+        Only ``rows`` are written; readers take each key from its latest change. The table is rewritten once it has
+        gathered more changes than it has rows, so that over time an upsert costs what its own rows cost.
         """
-        before = self.entries.get(table)
-        n_buckets = before.n_buckets if before else int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
-        bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
-        untouched = []
-        if before:
-            rows = materialize(rows)
-            suffixes = tuple(f"/bucket={row[0]}" for row in rows.select(bucket).distinct().collect())
-            untouched = [folder for folder in before.folders if not folder.endswith(suffixes)]
-            touched = self._read(before, (folder for folder in before.folders if folder.endswith(suffixes)))
-            rows = rows.unionByName(touched.join(rows.select(*key), list(key), "left_anti"))
-        folder = self._new_folder(table)
-        path = f"{self.folder}/{folder}"
-        rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.parquet(path, partitionBy="bucket")
-        written = [f"{folder}/{name}" for name in filesystem.list_names(self.spark, path) if "=" in name]
-        self.entries[table] = StoredTable("parquet", dict(rows.dtypes), untouched + written, None, n_buckets)
-
-    @staticmethod
-    def _new_folder(table: str) -> str:
-        # Table names may come from the names of delivered files, so they are never trusted as paths.
-        return f"{re.sub('[^A-Za-z0-9_]', '-', table) or '-'}/{uuid.uuid4().hex}"
+        if table not in self:
+            self.append(table, rows)
+            return
+        before = self.entries[table]
+        if before.file_format != "parquet" or before.key not in ([], list(key)):
+            raise PreconditionError(f"{table} must be a Parquet table that is always upserted by the same key.")
+        after = self.entries[table] = self._with_change(table, before, rows, key)
+        if after.n_changed_rows > after.n_rows:
+            self.replace(table, self[table])
+        elif len(after.changes) > _MAX_CHANGE_FOLDERS:
+            emptied = replace(after, changes=[], n_changed_rows=0)
+            self.entries[table] = self._with_change(table, emptied, self._latest_changes(after), key)
+
+    def _with_change(self, table: str, entry: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
+        typed = (F.col(f"`{name}`").cast(sql_type) for name, sql_type in entry.columns.items())
+        written, n = self._write(table, rows.select(*typed, F.lit(len(entry.changes)).alias("_change_no")), "parquet")
+        if not n:
+            return entry
+        return replace(entry, key=list(key), changes=entry.changes + written, n_changed_rows=entry.n_changed_rows + n)
 
 
 class TableStore(Snapshot):
@@ -164,19 +202,40 @@ class TableStore(Snapshot):
             manifest = json.loads(filesystem.read_text(spark, self._manifest_path(self.version)))
             self.entries = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
             self.marks = manifest["marks"]
+            self._move_csv_files(manifest)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:08d}.json"
 
+    def _move_csv_files(self, manifest: Mapping) -> None:
+        """Carry out those of a manifest's moves that have not happened yet."""
+        for home, resting_place in manifest["retired"].items():
+            if not filesystem.exists(self.spark, f"{self.folder}/{resting_place}"):
+                filesystem.move_into(self.spark, f"{self.folder}/{home}", f"{self.folder}/{resting_place}")
+        for draft, home in manifest["drafts"].items():
+            filesystem.move_into(self.spark, f"{self.folder}/{draft}", f"{self.folder}/{home}")
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes and marks of the ``with`` block at once, or none of them if it fails."""
         draft = Transaction(self.spark, self.folder, self.entries, self.marks)
         yield draft
-        tables = {name: asdict(draft.entries[name]) for name in draft}
-        manifest = json.dumps({"tables": tables, "marks": draft.marks}, indent=1)
-        filesystem.publish_bytes(self.spark, self._manifest_path(self.version + 1), manifest.encode())
-        self.version, self.entries, self.marks = self.version + 1, draft.entries, draft.marks
+        old, new = (
+            {table: entry.folders for table, entry in each.entries.items() if entry.file_format == "csv"}
+            for each in (self, draft)
+        )
+        outdated = (_home(table) for table in old if _home(table) not in new.get(table, ()))
+        entries = draft.entries | {table: replace(draft.entries[table], folders=[_home(table)]) for table in new}
+        manifest = {
+            "tables": {table: asdict(entries[table]) for table in draft},
+            "marks": draft.marks,
+            "retired": {home: f"{_SUPERSEDED}/{home}-{self.version}" for home in outdated},
+            "drafts": {folder: _home(table) for table in new for folder in new[table] if folder != _home(table)},
+        }
+        content = json.dumps(manifest, indent=1).encode()
+        filesystem.publish_bytes(self.spark, self._manifest_path(self.version + 1), content)
+        self.version, self.entries, self.marks = self.version + 1, entries, draft.marks
+        self._move_csv_files(manifest)
 
     def save_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several tables together."""
@@ -184,8 +243,18 @@ class TableStore(Snapshot):
             draft.drop(*tables)
             draft.append_all(tables, file_format)
 
-    def save(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace one table, and return it as stored."""
+    def save(self, table: str, rows: DataFrame, file_format: str | None = None) -> DataFrame:
+        """Replace one table, and return it as stored. Saving a table over itself compacts it."""
         with self.transaction() as draft:
             draft.replace(table, rows, file_format)
         return self[table]
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that earlier manifests list and the current one does not, for a retention job to remove."""
+        listed = set()
+        for version in range(1, self.version + 1):
+            manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+            entries = (entry for entry in manifest["tables"].values() if entry["file_format"] != "csv")
+            listed.update(manifest["retired"].values(), *(entry["folders"] + entry["changes"] for entry in entries))
+        paths = {f"{self.folder}/{folder}" for folder in listed}.difference(*map(self.paths, self))
+        return sorted(path for path in paths if filesystem.exists(self.spark, path))

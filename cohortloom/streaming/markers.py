@@ -27,7 +27,7 @@ def _not_seen_before(results: DataFrame, stored: Snapshot) -> DataFrame:
     if SEEN_RESULTS not in stored:
         return results
     months = [row.month_start for row in results.select("month_start").distinct().collect()]
-    seen = stored[SEEN_RESULTS].filter(F.col("month_start").isin(months))
+    seen = stored.partitions(SEEN_RESULTS, months)
     # Compared as structs, so that a null value equals a null value.
     identity = F.struct(*_RESULT).alias("result")
     new = lookup(results.select("*", identity), seen.select(identity), "result", "left_anti")
@@ -54,7 +54,7 @@ def maintain_monthly_totals(
     """Keep running totals per test code and month, counting a result once however often it is sent.
 
     No result is too late, so none can ever be forgotten. The results seen are therefore kept in a table rather
-    than in executors' state. It is sorted by month, so a batch reads back only the months that it touches.
+    than in executors' state. It has folders by month, so a batch opens only the months that it touches.
     """
     arrivals = measured(observations).filter(F.col("code").isin(list(codes))).filter("obs_time IS NOT NULL")
 
@@ -65,7 +65,7 @@ def maintain_monthly_totals(
         totals = _added_to(draft.get_or_empty(MONTHLY_TOTALS, _TOTALS_COLUMNS), new)
         run_concurrently(
             draft.spark,
-            lambda: draft.append(SEEN_RESULTS, new.sortWithinPartitions("month_start")),
+            lambda: draft.append(SEEN_RESULTS, new.hint("rebalance", "month_start"), partition_by="month_start"),
             lambda: draft.replace(MONTHLY_TOTALS, totals),
         )
 

@@ -12,6 +12,7 @@ from cohortloom.analytics.records import StagedRecords
 from cohortloom.analytics.treatment import drug_supplies
 from cohortloom.model.eras import drug_era, merge_drug_eras
 from cohortloom.operators.frames import conform, union_all
+from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import columns_of
 from cohortloom.sources.store import TableStore, Transaction
@@ -19,7 +20,8 @@ from cohortloom.streaming.sink import into_store
 from cohortloom.study import Study
 from cohortloom.vocabulary.concepts import Vocabulary
 
-DRUG_ERAS = "drug_era"
+# Not the model's own era table, which may lie in the same store.
+DRUG_ERAS = "streamed_drug_era"
 FIRST_TREATMENTS = "first_treatment"
 FIRST_TREATMENT_COLUMNS = columns_of("""
     patient string, index_date date, first_treatment_date date, first_agent string, first_agent_class string,
@@ -40,7 +42,7 @@ def maintain_drug_eras(
         eras = drug_era({"medications": batch, "patients": patients}, vocabulary)
         if DRUG_ERAS in draft:
             eras = materialize(eras)
-            affected = draft[DRUG_ERAS].join(eras, course, "left_semi")
+            affected = lookup(draft[DRUG_ERAS], eras.select(*course), course, "left_semi", even=True)
             eras = merge_drug_eras(eras.unionByName(affected))
         draft.upsert(DRUG_ERAS, eras, *course)
 

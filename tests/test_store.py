@@ -2,14 +2,17 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
 from cohortloom import PreconditionError, TableStore
 from cohortloom.operators.frames import small_table
-from cohortloom.runtime.filesystem import exists
+from cohortloom.runtime import filesystem
 from cohortloom.runtime.scratch import materialize, scratch_step, shared_folder
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.sources.adhoc import run_sql
@@ -73,18 +76,77 @@ def test_an_empty_csv_table_keeps_its_header(spark, store):
     assert csv_texts(store, "nothing") == ["id,name\n"]
 
 
-def test_upsert_rewrites_only_the_buckets_that_change(spark, store):
-    def upsert(rows):
-        with store.transaction() as draft:
-            draft.upsert("values", rows, "id")
-        return set(store.paths("values"))
+def upsert(store, first: int, stop: int, value: str) -> None:
+    with store.transaction() as draft:
+        draft.upsert("values", store.spark.range(first, stop, numPartitions=1).withColumn("value", F.lit(value)), "id")
+
+
+def rows_on_disk(store) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(store.folder).rglob("*.parquet"))
+
+
+def test_an_upsert_writes_only_its_own_rows(store):
+    upsert(store, 0, 100_000, "old")
+    upsert(store, 10, 60, "new")
+    assert rows_on_disk(store) == 100_050
+    upsert(store, 50, 70, "newer")
+    paths = store.paths("values")
+    upsert(store, 0, 0, "none")
+    assert store.paths("values") == paths
+    wanted = [("old", 99_940), ("new", 40), ("newer", 20)]
+    assert_rows(reopened(store)["values"].groupBy("value").count(), wanted)
+
+    store.save("values", store["values"])
+    upsert(store, 10, 50, "old")
+    assert_rows(reopened(store)["values"].groupBy("value").count(), [("old", 99_980), ("newer", 20)])
+    assert store.superseded_paths() == sorted(paths)
+
+
+def test_changes_are_merged_when_they_grow_many_or_large(store, monkeypatch):
+    monkeypatch.setattr("cohortloom.sources.store._MAX_CHANGE_FOLDERS", 2)
+    values, n_folders = {}, []
+    for number, (first, stop) in enumerate([(0, 20), (1, 3), (2, 4), (3, 5), (2, 4), (10, 40), (0, 1)]):
+        upsert(store, first, stop, str(number))
+        values |= dict.fromkeys(range(first, stop), str(number))
+        assert_rows(store["values"], values.items())
+        n_folders.append(len(store.paths("values")))
+    assert n_folders == [1, 2, 3, 2, 3, 1, 2]
+
 
-    assert upsert(spark.range(0).selectExpr("id", "'none' AS value")) == set()
-    first = upsert(spark.range(200).selectExpr("id", "'old' AS value"))
-    second = upsert(spark.range(5, 6).selectExpr("id", "'new' AS value"))
-    assert len(first) == len(second) == 8 and len(first - second) == 1
-    assert upsert(spark.range(0).selectExpr("id", "'none' AS value")) == second
-    assert_rows(reopened(store)["values"], [(key, "new" if key == 5 else "old") for key in range(200)])
+def plainly_read(store, table: str) -> list[str]:
+    """What a reader finds that takes every CSV file under a table's folder."""
+    return sorted(line for path in Path(store.folder, table).rglob("*.csv") for line in path.read_text().split()[1:])
+
+
+def test_csv_tables_lie_at_fixed_paths_with_only_their_current_rows(spark, store):
+    store.save_all({"numbers": spark.range(3), "dropped": spark.range(1)}, "csv")
+    store.save("numbers", store["numbers"].filter("id > 0"))
+    with store.transaction() as draft:
+        draft.append("numbers", spark.range(7, 8))
+        draft.drop("dropped")
+    assert (plainly_read(store, "numbers"), plainly_read(store, "dropped")) == (["1", "2", "7"], [])
+    assert_rows(reopened(store)["numbers"], [(1,), (2,), (7,)])
+    assert [Path(path).name for path in store.superseded_paths()] == ["dropped-2", "numbers-1"]
+
+
+@pytest.mark.parametrize("moves_done", [0, 1])
+def test_moves_that_a_stop_cut_short_are_finished_by_the_next_job(spark, store, monkeypatch, moves_done):
+    store.save("numbers", spark.range(3), "csv")
+    moves = [filesystem.move_into] * moves_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(filesystem, "move_into", lambda *arguments: moves.pop()(*arguments))
+        store.save("numbers", spark.range(5, 6))
+    assert_rows(reopened(store)["numbers"], [(5,)])
+    assert plainly_read(store, "numbers") == ["5"]
+
+
+def test_only_the_wanted_partitions_are_opened(spark, store):
+    with store.transaction() as draft:
+        for _ in range(2):
+            draft.append("days", spark.range(4).selectExpr("date_from_unix_date(id) AS day"), partition_by="day")
+    chosen = store.partitions("days", [date(1970, 1, 2)])
+    assert_rows(chosen, [(date(1970, 1, 2),)] * 2)
+    assert len(chosen.inputFiles()) == 2 and store["days"].count() == 8
 
 
 def test_a_table_name_cannot_lead_out_of_the_store(spark, store, tmp_path):
@@ -118,7 +180,7 @@ def test_a_step_frees_its_own_scratch_tables_only(spark):
     with scratch_step(spark):
         (inside,) = map_concurrently(spark, materialize, [outside])
         assert inside.count() == 3
-    assert not any(exists(spark, path) for path in inside.inputFiles())
+    assert not any(filesystem.exists(spark, path) for path in inside.inputFiles())
     assert outside.count() == 3
 
 
