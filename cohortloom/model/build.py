@@ -12,10 +12,13 @@ from cohortloom.model import core, costs, directory, eras, visits
 from cohortloom.model.core import EVENT_MAPPINGS, Sources
 from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap
 from cohortloom.model.summary import records_per_concept
+from cohortloom.operators.frames import union_all
+from cohortloom.operators.joins import Skew
 from cohortloom.runtime.scratch import materialize, scratch_step
 from cohortloom.runtime.threads import map_concurrently
-from cohortloom.sources.staging_store import clear_staging, staged_names
-from cohortloom.sources.store import TableStore, Transaction
+from cohortloom.sources.dataset import STAGED_TABLES
+from cohortloom.sources.staging_store import MODEL_FOLLOWS_STAGING, staged_tables
+from cohortloom.sources.store import Snapshot, TableStore, Transaction
 from cohortloom.staging import Staging, record_owners
 from cohortloom.vocabulary import maps
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -52,6 +55,14 @@ DERIVED_TABLES = (
 )
 VISIT_ROLLUP = "visit_rollup"
 
+# The receipts of the export files whose records are in the model.
+MAPPED_FILES = "mapped_files"
+# Marks a model that was started from export files rather than from typed tables.
+MADE_FROM_FILES = "made_from_files"
+# Where a model of typed tables keeps the records that were appended to it, and the lines that could not be read.
+APPENDED_RECORDS = {table: f"appended_{table}" for table in STAGED_TABLES}
+UNMAPPED_LINES = "appended_quarantine"
+
 
 def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[KeyMap] = KEY_MAPS) -> Staging:
     """Give new ids the next keys. Returns ``staging`` without the patients and encounters that had a key."""
@@ -86,7 +97,20 @@ def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as
     Stored rows and keys never change, and every numbering goes on without a gap. Patients and encounters that
     the model already has are ignored; events are linked to old and new ones alike.
     """
-    _append_mapped(draft, extend_key_maps(draft, staging), vocabulary, as_of, CORE_TABLES)
+    new = extend_key_maps(draft, staging)
+    _append_mapped(draft, new, vocabulary, as_of, CORE_TABLES)
+    if not draft.marks.get(MADE_FROM_FILES):
+        draft.append_all({kept_as: new[table] for table, kept_as in APPENDED_RECORDS.items()})
+
+
+def source_records(model: Snapshot, started_from: Staging | None = None) -> Staging:
+    """All staged records that a model was mapped from. One of typed tables needs those, as ``started_from``."""
+    if model.marks.get(MODEL_FOLLOWS_STAGING):
+        return staged_tables(model)
+    if started_from is None or model.marks.get(MADE_FROM_FILES):
+        raise PreconditionError(f"{model.folder} does not hold the staged records that its model was made from.")
+    appended = {table: model[kept_as] for table, kept_as in APPENDED_RECORDS.items() if kept_as in model}
+    return ChainMap({table: union_all([started_from[table], rows]) for table, rows in appended.items()}, started_from)
 
 
 def replace_tables(
@@ -94,8 +118,11 @@ def replace_tables(
 ) -> None:
     """Map all staged records into some core tables afresh. ``as_of`` defaults to today.
 
-    Stored keys are kept and extended, so the tables fit any others that are already in the model.
+    Stored keys are kept and extended, so the tables fit any others that are already in the model. Fails for a model
+    that holds the records of export files, since its other tables would keep rows that these lose.
     """
+    if MAPPED_FILES in draft and set(tables) & set(CORE_TABLES):
+        raise PreconditionError(f"The model in {draft.folder} has export batches; rebuild all of it, or none.")
     extend_key_maps(draft, staging, [PERSONS] if set(tables) <= _PERSON_TABLES.keys() else KEY_MAPS)
     if not draft.row_count(PERSONS.table):
         log.warning("The model has no persons: no staged patient has an id.")
@@ -106,9 +133,10 @@ def replace_tables(
 def clear_model(draft: Transaction) -> None:
     """Drop the key maps and every table that was made with them."""
     draft.drop(*(key_map.table for key_map in KEY_MAPS), *CORE_TABLES, *DERIVED_TABLES, VISIT_ROLLUP)
-    if not staged_names(draft):
-        # The files that were appended to the old model go with it, and may be appended again.
-        clear_staging(draft)
+    # The files that were appended to the old model go with it, and may be appended again.
+    draft.drop(MAPPED_FILES, UNMAPPED_LINES, *APPENDED_RECORDS.values())
+    for mark in (MADE_FROM_FILES, MODEL_FOLLOWS_STAGING):
+        draft.marks.pop(mark, None)
 
 
 def require_patients(staging: Staging) -> None:
@@ -124,16 +152,26 @@ def build_core(store: TableStore, staging: Staging, vocabulary: Vocabulary, as_o
         replace_tables(draft, CORE_TABLES, staging, vocabulary, as_of)
 
 
+def ensure_tables(
+    store: TableStore, tables: Sequence[str], staging: Staging, vocabulary: Vocabulary, as_of: date | None = None
+) -> None:
+    """Add those of some core tables that the store lacks. A store that has them all is not touched."""
+    if missing := [table for table in tables if table not in store]:
+        with store.transaction() as draft:
+            replace_tables(draft, missing, staging, vocabulary, as_of)
+
+
 def ensure_core(store: TableStore, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
-    """`build_core`, unless the store already holds the core tables."""
+    """`ensure_tables` for all nine."""
     if not all(table in store for table in CORE_TABLES):
-        build_core(store, staging, vocabulary, as_of)
+        require_patients(staging)
+        ensure_tables(store, CORE_TABLES, staging, vocabulary, as_of)
 
 
 def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, local_mappings: DataFrame) -> None:
     """Add or replace the `DERIVED_TABLES` and the merged visits, leaving the core tables as they are.
 
-    ``staging`` holds the records that the core was built from, plus devices, organizations and providers.
+    ``staging`` holds the model's `source_records`, plus devices, organizations and providers.
     Rows about a patient get that patient's ``person_id``.
     """
     store.require(*(key_map.table for key_map in KEY_MAPS))
@@ -142,7 +180,7 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
     care_sites = directory.care_site(staging["organizations"])
     standard_map = maps.source_to_standard(vocabulary)
     checked_mappings = maps.check_local_mappings(local_mappings, vocabulary)
-    owners = record_owners(staging, "encounters", "conditions", "medications", "procedures")
+    owners = Skew(record_owners(staging, "encounters", "conditions", "medications", "procedures"), "patient")
     builders: dict[str, Callable[[], DataFrame]] = {
         "visit_detail": lambda: visits.visit_detail(spans, key_maps),
         "cost": lambda: costs.cost(staging),

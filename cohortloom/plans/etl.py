@@ -1,24 +1,33 @@
 """From export files and a vocabulary release to a stored model, and adding later batches to it."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.analytics.records import ModelRecords
 from cohortloom.functions.labels import translate
 from cohortloom.model import build
 from cohortloom.model.keys import KEY_MAPS
 from cohortloom.model.summary import core_summary
 from cohortloom.plans.inputs import require_patient_file
-from cohortloom.runtime.scratch import scratch_step
+from cohortloom.runtime.scratch import reusable, scratch_step
 from cohortloom.runtime.threads import run_concurrently
 from cohortloom.schemas import VOCABULARY
 from cohortloom.sources.dataset import STAGED_TABLES
-from cohortloom.sources.export_files import ExportFiles
+from cohortloom.sources.deliveries import new_deliveries, receipts_for
+from cohortloom.sources.export_files import ExportFiles, rejected_lines
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
-from cohortloom.sources.staging_store import accounts_of, add_export_files, clear_staging, not_yet_loaded, staged_names
+from cohortloom.sources.staging_store import (
+    LOADED_FILES,
+    MODEL_FOLLOWS_STAGING,
+    add_export_files,
+    clear_staging,
+    staged_names,
+    stored_as,
+)
 from cohortloom.sources.store import Snapshot, TableStore, Transaction
 from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.staging import Staging
@@ -26,87 +35,91 @@ from cohortloom.vocabulary.concepts import Vocabulary
 
 log = logging.getLogger(__name__)
 
-# The part of the vocabulary that analyses need, and that is therefore stored with a model.
-ANALYSIS_VOCABULARY = ("concept", "concept_ancestor")
-
 
 def _log_counts(step: str, stored: Snapshot, tables: Iterable[str]) -> None:
     log.info("%s: %s", step, ", ".join(f"{table} {stored.row_count(table)}" for table in tables))
 
 
-def _load_files(draft: Transaction, export_lines: DataFrame, vocabulary_lines: DataFrame) -> None:
+def _load_files(draft: Transaction, export_lines: DataFrame, vocabulary_lines: DataFrame, delimiter: str) -> None:
     spark = draft.spark
     with scratch_step(spark):
         export, release = run_concurrently(
-            spark, lambda: ExportFiles(export_lines), lambda: VocabularyFiles(vocabulary_lines)
+            spark, lambda: ExportFiles(export_lines), lambda: VocabularyFiles(vocabulary_lines, delimiter)
         )
         require_patient_file(export)
         run_concurrently(spark, lambda: add_export_files(draft, export), lambda: draft.append_all(release.tables()))
-    _log_counts("Staging loaded", draft, staged_names(draft))
+    _log_counts("Staging loaded", draft, map(stored_as, staged_names(draft)))
     _log_counts("Vocabulary loaded", draft, VOCABULARY)
 
 
-def load_model(export_lines: DataFrame, vocabulary_lines: DataFrame, store: TableStore, as_of: date | None) -> None:
+def load_model(
+    export_lines: DataFrame, vocabulary_lines: DataFrame, store: TableStore, as_of: date | None, delimiter: str = "\t"
+) -> None:
     """Store typed staging tables, the vocabulary and the core model made from them, in place of earlier ones.
 
-    Fails, leaving the store as it was, if the patients or concept file is missing or no patient is staged.
+    ``delimiter`` is that of the vocabulary files. Fails, leaving the store as it was, if the patients or concept file
+    is missing or no patient is staged.
     """
     with store.transaction() as draft:
         clear_staging(draft)
         build.clear_model(draft)
         draft.drop(*VOCABULARY)
-        _load_files(draft, export_lines, vocabulary_lines)
+        _load_files(draft, export_lines, vocabulary_lines, delimiter)
         build.require_patients(draft)
         build.replace_tables(draft, build.CORE_TABLES, draft, Vocabulary(draft), as_of)
+        draft.append(build.MAPPED_FILES, draft[LOADED_FILES])
+        draft.marks |= {build.MADE_FROM_FILES: True, MODEL_FOLLOWS_STAGING: True}
         _log_counts("Model mapped", draft, build.CORE_TABLES)
 
 
 def run_etl(
-    spark: SparkSession, export_dir: str, vocabulary_dir: str, model_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    export_dir: str,
+    vocabulary_dir: str,
+    model_dir: str,
+    as_of: date | None = None,
+    delimiter: str = "\t",
 ) -> DataFrame:
     """`load_model` from a folder of export files and a folder of vocabulary files. Returns the model's summary."""
-    store = TableStore(spark, model_dir)
-    load_model(read_export_folder(spark, export_dir), read_vocabulary_folder(spark, vocabulary_dir), store, as_of)
+    store, export = TableStore(spark, model_dir), read_export_folder(spark, export_dir)
+    load_model(export, read_vocabulary_folder(spark, vocabulary_dir), store, as_of, delimiter)
     return core_summary(store)
 
 
-def map_staged(
-    staging: Staging,
-    vocabulary: Vocabulary,
-    store: TableStore,
-    as_of: date | None,
-    tables: Sequence[str] = build.CORE_TABLES,
-) -> None:
+def map_staged(staging: Staging, vocabulary: Vocabulary, store: TableStore, as_of: date | None) -> None:
     """Replace the store's model with one of already typed tables, plus the vocabulary tables that analyses need."""
     build.require_patients(staging)
     with store.transaction() as draft:
         build.clear_model(draft)
-        draft.drop(*ANALYSIS_VOCABULARY)
+        draft.drop(*ModelRecords.VOCABULARY_TABLES)
         run_concurrently(
             store.spark,
-            lambda: build.replace_tables(draft, tables, staging, vocabulary, as_of),
-            lambda: draft.append_all({table: vocabulary.tables[table] for table in ANALYSIS_VOCABULARY}),
+            lambda: build.replace_tables(draft, build.CORE_TABLES, staging, vocabulary, as_of),
+            lambda: draft.append_all({table: vocabulary.tables[table] for table in ModelRecords.VOCABULARY_TABLES}),
         )
 
 
 def append_batches(lines: DataFrame, vocabulary: Vocabulary, store: TableStore, as_of: date | None) -> DataFrame:
     """Add export batches to a stored model in one step, and count the change in each core table.
 
-    The files that were added are recorded in the same step, so a second run adds none of them again. If
-    the store holds staging tables, their files count as already mapped, and they get the new rows too. Derived
-    tables have to be rebuilt afterwards.
+    The files that were added are recorded in the same step, so a second run adds none of them again, and their
+    unreadable lines are kept. A model that was made from files gets the new rows in its staging tables too.
+    Derived tables have to be rebuilt afterwards.
     """
     store.require(*build.CORE_TABLES, *(key_map.table for key_map in KEY_MAPS))
     n_before = translate(F.col("table_name"), {name: store.row_count(name) for name in build.CORE_TABLES}, "bigint")
-    files = ExportFiles(not_yet_loaded(lines, store))
+    files = ExportFiles(new_deliveries(lines, store.get(build.MAPPED_FILES)))
     if files.headers:
+        receipts = reusable(receipts_for(files.lines))
         with store.transaction() as draft:
 
             def record_files() -> None:
-                if staged_names(draft):
-                    add_export_files(draft, files)
+                draft.append(build.MAPPED_FILES, receipts)
+                if draft.marks.get(MODEL_FOLLOWS_STAGING):
+                    add_export_files(draft, files, receipts)
+                    draft.marks[MODEL_FOLLOWS_STAGING] = True
                 else:
-                    draft.append_all(accounts_of(files))
+                    draft.append(build.UNMAPPED_LINES, rejected_lines(files.judged))
 
             records = files.tables(STAGED_TABLES)
             run_concurrently(store.spark, lambda: build.add_records(draft, records, vocabulary, as_of), record_files)

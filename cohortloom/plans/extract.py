@@ -7,20 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import small_table, stack, summarize_each, union_all
-from cohortloom.runtime.scratch import reusable
+from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import reusable, scratch_step
 from cohortloom.runtime.threads import map_concurrently, run_concurrently
 from cohortloom.schemas import patient_column
 from cohortloom.selection.quota import require_quota
 from cohortloom.selection.rules import qualifying_patients
 from cohortloom.selection.sampling import draw_exactly, restrict_to_patients
-from cohortloom.sources.export_files import ExportFiles
-from cohortloom.sources.staging_store import accounts_of, clear_staging, declare_staged, not_yet_loaded, staged_tables
+from cohortloom.sources import staging_store
+from cohortloom.sources.deliveries import first_arrivals, new_deliveries
+from cohortloom.sources.export_files import FILE_KEY, ExportFiles
+from cohortloom.sources.staging_store import LOADED_FILES, stage, staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging
 
 log = logging.getLogger(__name__)
 
 DRAWN_PATIENTS = "drawn_patients"
+DELIVERIES = "deliveries"
 
 
 def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, store: TableStore) -> None:
@@ -32,15 +36,11 @@ def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, stor
     pool = reusable(pool)
     require_quota(pool.count(), size)
     with store.transaction() as draft:
-        clear_staging(draft)
+        staging_store.clear_staging(draft)
         draft.replace(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
-        declare_staged(draft, staging)
         drawn = draft[DRAWN_PATIENTS]
-
-        def write(table: str) -> None:
-            draft.append(table, restrict_to_patients(table, staging[table], drawn), "csv")
-
-        map_concurrently(store.spark, write, staging)
+        parts = map_concurrently(store.spark, lambda table: restrict_to_patients(table, staging[table], drawn), staging)
+        stage(draft, dict(zip(staging, parts)), "csv")
 
 
 def rows_per_drawn_patient(store: TableStore) -> DataFrame:
@@ -54,27 +54,34 @@ def rows_per_drawn_patient(store: TableStore) -> DataFrame:
     return rows.groupBy("patient").agg(*counts)
 
 
+def _owners(store: TableStore) -> dict[str, DataFrame]:
+    """The ``patient`` of every staged row, null in tables that are not about patients."""
+    return {
+        table: rows.selectExpr(f"{patient_column(table, rows.columns) or 'string(NULL)'} AS patient")
+        for table, rows in staged_tables(store).items()
+    }
+
+
+def rows_per_table_and_patient(store: TableStore) -> DataFrame:
+    """The ``n_rows`` that each ``patient`` has in each written table; null stands for a table that is left whole."""
+    return stack(_owners(store), "table_name").groupBy("table_name", "patient").agg(F.count("*").alias("n_rows"))
+
+
 def merge_batches(existing: Staging, lines: DataFrame, store: TableStore) -> DataFrame:
     """Store the ``existing`` tables plus the accepted export lines as CSV, and count the change.
 
     Nothing is de-duplicated. A store that an earlier call filled already has the existing rows and the files
-    merged then, so only new files are added, and a restart adds nothing twice.
+    merged then, so only files that differ from those are added, and a restart adds nothing twice.
     """
-    files = ExportFiles(not_yet_loaded(lines, store))
+    files = ExportFiles(new_deliveries(lines, store.get(LOADED_FILES)))
     with store.transaction() as draft:
-        additions = {table: [existing[table]] for table in existing if table not in draft}
+        additions = {table: [existing[table]] for table in existing if table not in staging_store.staged_names(draft)}
         for table in files.headers:
             additions.setdefault(table, []).append(files.table(table))
         merged = {table: union_all(parts) for table, parts in additions.items()}
-        declare_staged(draft, merged)
-        run_concurrently(
-            store.spark, lambda: draft.append_all(merged, "csv"), lambda: draft.append_all(accounts_of(files))
-        )
-    owners = {
-        table: rows.selectExpr(f"{patient_column(table, rows.columns) or 'string(NULL)'} AS patient")
-        for table, rows in staged_tables(store).items()
-    }
-    after = summarize_each(owners, "table_name", F.count_distinct("patient").alias("n_patients"))
+        accounts = staging_store.accounts_of(files)
+        run_concurrently(store.spark, lambda: stage(draft, merged, "csv"), lambda: draft.append_all(accounts))
+    after = summarize_each(_owners(store), "table_name", F.count_distinct("patient").alias("n_patients"))
     return after.join(files.rows_per_table(), "table_name", "left").selectExpr(
         "table_name",
         "n_rows - coalesce(n_loaded, 0) AS n_before",
@@ -84,6 +91,26 @@ def merge_batches(existing: Staging, lines: DataFrame, store: TableStore) -> Dat
     )
 
 
+def append_exports(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Stage exports that arrived in the order of their ``batch_id``, after all that the store has had before.
+
+    A file that equals any earlier one in name and lines adds nothing. Returns, and stores as ``deliveries``, each
+    file of this call with its ``status``: ``appended`` or ``already delivered``.
+    """
+    with scratch_step(store.spark), store.transaction() as draft:
+        first, last = lines.selectExpr("coalesce(min(batch_id), 0)", "coalesce(max(batch_id), 0)").first()
+        shift = draft.marks.get(DELIVERIES, 0) + 1 - first
+        draft.marks[DELIVERIES] = last + shift
+        lines = lines.withColumns({"delivered_batch": F.col("batch_id"), "batch_id": F.col("batch_id") + shift})
+        arrived = first_arrivals(lines, draft.get(LOADED_FILES))
+        new = arrived.filter("is_new").drop("is_new")
+        files = ExportFiles(lookup(lines, new.select(*FILE_KEY), FILE_KEY, "left_semi"))
+        staging_store.add_export_files(draft, files, new)
+        status = "if(is_new, 'appended', 'already delivered') AS status"
+        draft.replace(DELIVERIES, arrived.selectExpr("delivered_batch AS batch_id", "file_name", "n_lines", status))
+    return store[DELIVERIES]
+
+
 def top_up(
     first: Staging, reserve_lines: DataFrame, code: str, quotas: Mapping[int, int], store: TableStore
 ) -> DataFrame:

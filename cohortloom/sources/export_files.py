@@ -66,6 +66,7 @@ class ExportFiles:
     """The lines of any number of export batches, split and checked once and then read table by table."""
 
     def __init__(self, lines: DataFrame):
+        self.lines = lines
         names = file_headers(lines, EXPORT_DIALECT).select("file_name", table_of_file(), F.explode("header"))
         found = sorted(names.distinct().collect())
         self._table_of_file = {file_name: table for file_name, table, _ in found}

@@ -1,6 +1,7 @@
 """Reading folders of text files as numbered lines, the form that the loaders take."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cohortloom.errors import PreconditionError
 from cohortloom.operators.frames import conform, empty_table, union_all
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import so_far
-from cohortloom.runtime.filesystem import exists, list_names
+from cohortloom.runtime.filesystem import exists, list_folders, list_names
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import EXPORT_LINES, VOCABULARY_LINES
 
@@ -45,15 +46,18 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of an export folder.
 
     Every subfolder whose name ends in a positive number, like ``batch_12``, is the batch of that number.
-    Files that lie in the folder itself are batch 0.
+    Files that lie in the folder itself are batch 0. Any other subfolder is an error, since its files would be lost.
     """
     _require_folder(spark, folder)
-    names = list_names(spark, folder)
-    batches = {name: int(match[0]) for name in names if (match := re.search(r"[0-9]+$", name))}
+    subfolders = list_folders(spark, folder)
+    batches = {name: int(match[0]) for name in subfolders if (match := re.search(r"[0-9]+$", name))}
+    nested = [f"{name}/{inner}" for name in batches for inner in list_folders(spark, f"{folder}/{name}")]
+    if stray := [name for name in subfolders if name not in batches] + nested:
+        raise PreconditionError(f"These folders in {folder} are no numbered batches: {', '.join(stray)}")
     if len({0, *batches.values()}) <= len(batches):
         raise PreconditionError(f"The batch folders in {folder} need distinct positive numbers.")
     parts = [empty_table(spark, EXPORT_LINES)]
-    if any(name.endswith(".csv") for name in names):
+    if any(name.endswith(".csv") for name in list_names(spark, folder)):
         parts.append(conform(read_numbered_lines(spark, [f"{folder}/*.csv"]), EXPORT_LINES, batch_id=F.lit(0)))
     if batches:
         lines = read_numbered_lines(spark, [f"{folder}/{name}" for name in batches])
@@ -61,6 +65,17 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
+def read_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The lines of successive export folders of any names. Their batches are numbered from 1 in that order."""
+    parts, n_earlier = [empty_table(spark, EXPORT_LINES)], 0
+    for folder in folders:
+        lines = read_export_folder(spark, folder)
+        first, last = lines.selectExpr("coalesce(min(batch_id), 0)", "coalesce(max(batch_id), 0)").first()
+        parts.append(lines.withColumn("batch_id", F.col("batch_id") - first + n_earlier + 1))
+        n_earlier += last - first + 1
+    return union_all(parts)
+
+
 def read_vocabulary_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files of one vocabulary release."""
     _require_folder(spark, folder)

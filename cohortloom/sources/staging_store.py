@@ -3,21 +3,31 @@
 A store may hold a vocabulary and a model as well, so it remembers which of its tables are staged records.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cohortloom.errors import PreconditionError
-from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import scratch_step
-from cohortloom.schemas import EXPORT_HEADERS, MODEL, VOCABULARY
+from cohortloom.runtime.threads import run_concurrently
+from cohortloom.schemas import EXPORT_HEADERS
+from cohortloom.sources.deliveries import receipts_for
 from cohortloom.sources.export_files import FILE_KEY, ExportFiles, rejected_lines
 from cohortloom.sources.store import Snapshot, TableStore, Transaction
 
 LOADED_FILES = "loaded_files"
 QUARANTINE = "quarantine"
+# What a stream of export lines remembers between micro-batches.
+RECEIVED_LINES = "received_lines"
+HELD_LINES = "held_lines"
+# Marks a store whose staging tables are exactly the records that its model was mapped from.
+MODEL_FOLLOWS_STAGING = "model_follows_staging"
+
 _STAGED = "staged_tables"
-_RESERVED_NAMES = {LOADED_FILES, QUARANTINE, *VOCABULARY, *MODEL}
+
+
+def stored_as(name: str) -> str:
+    """What a staging table is called in a store. An undeclared one is prefixed, so that any file name is safe."""
+    return name if name in EXPORT_HEADERS else f"staged_{name}"
 
 
 def staged_names(stored: Snapshot) -> list[str]:
@@ -25,40 +35,33 @@ def staged_names(stored: Snapshot) -> list[str]:
 
 
 def staged_tables(stored: Snapshot) -> dict[str, DataFrame]:
-    return {name: stored[name] for name in staged_names(stored)}
+    return {name: stored[stored_as(name)] for name in staged_names(stored)}
 
 
-def declare_staged(draft: Transaction, names: Iterable[str]) -> None:
-    """Record that the named tables are about to get staged records. They must not be tables of another kind."""
-    new = [name for name in names if name not in staged_names(draft)]
-    if clashing := [name for name in new if name in draft or name in _RESERVED_NAMES]:
-        raise PreconditionError(f"These names are taken and cannot be staged: {', '.join(clashing)}")
-    draft.marks[_STAGED] = [*staged_names(draft), *new]
+def stage(draft: Transaction, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
+    """Append records to staging tables, starting those that are not there."""
+    draft.marks.pop(MODEL_FOLLOWS_STAGING, None)
+    draft.marks[_STAGED] = list(dict.fromkeys([*staged_names(draft), *tables]))
+    draft.append_all({stored_as(name): rows for name, rows in tables.items()}, file_format)
 
 
 def clear_staging(draft: Transaction) -> None:
     """Drop the staging tables and their accounts."""
-    draft.drop(*draft.marks.pop(_STAGED, []), LOADED_FILES, QUARANTINE)
-
-
-def not_yet_loaded(lines: DataFrame, stored: Snapshot) -> DataFrame:
-    """The lines of the files that the store has no account of."""
-    if LOADED_FILES not in stored:
-        return lines
-    return lookup(lines, stored[LOADED_FILES].select(*FILE_KEY), FILE_KEY, "left_anti")
+    draft.marks.pop(MODEL_FOLLOWS_STAGING, None)
+    draft.drop(*map(stored_as, draft.marks.pop(_STAGED, [])), LOADED_FILES, QUARANTINE, RECEIVED_LINES, HELD_LINES)
 
 
-def accounts_of(files: ExportFiles) -> Mapping[str, DataFrame]:
-    """What a load of the files appends to a store's ``loaded_files`` and ``quarantine``."""
-    return {LOADED_FILES: files.report(), QUARANTINE: rejected_lines(files.judged)}
+def accounts_of(files: ExportFiles, receipts: DataFrame | None = None) -> Mapping[str, DataFrame]:
+    """What a load of the files appends to ``loaded_files``, with their ``receipts``, and to ``quarantine``."""
+    receipts = receipts_for(files.lines) if receipts is None else receipts
+    return {LOADED_FILES: files.report().join(receipts, list(FILE_KEY)), QUARANTINE: rejected_lines(files.judged)}
 
 
-def add_export_files(draft: Transaction, files: ExportFiles) -> None:
+def add_export_files(draft: Transaction, files: ExportFiles, receipts: DataFrame | None = None) -> None:
     """Append the files to the staging tables and to their accounts. Tables that have no file start empty."""
     not_started = (name for name in EXPORT_HEADERS if name not in draft)
     tables = files.tables(dict.fromkeys([*files.headers, *not_started]))
-    declare_staged(draft, tables)
-    draft.append_all({**accounts_of(files), **tables})
+    run_concurrently(draft.spark, lambda: stage(draft, tables), lambda: draft.append_all(accounts_of(files, receipts)))
 
 
 def load_staging(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -66,4 +69,4 @@ def load_staging(lines: DataFrame, store: TableStore) -> DataFrame:
     with scratch_step(store.spark), store.transaction() as draft:
         clear_staging(draft)
         add_export_files(draft, ExportFiles(lines))
-    return store[LOADED_FILES]
+    return store[LOADED_FILES].select(*FILE_KEY, "n_loaded", "n_padded", "n_rejected", "n_values")

@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.functions.labels import translate
-from cohortloom.model.core import mapped_events
+from cohortloom.model.core import event_skew, mapped_events
 from cohortloom.operators.frames import conform
-from cohortloom.schemas import MODEL, columns_of
-from cohortloom.sources.export_files import ExportFiles, table_of_file
-from cohortloom.sources.staging_store import LOADED_FILES, add_export_files, not_yet_loaded
+from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import materialize
+from cohortloom.schemas import EXPORT_LINES, MODEL, columns_of
+from cohortloom.sources.deliveries import receipts_for, without_received
+from cohortloom.sources.export_files import FILE_KEY, ExportFiles, table_of_file
+from cohortloom.sources.staging_store import (
+    HELD_LINES,
+    LOADED_FILES,
+    RECEIVED_LINES,
+    add_export_files,
+    staged_names,
+    stored_as,
+)
 from cohortloom.sources.store import TableStore, Transaction
 from cohortloom.staging import of_known_patients
 from cohortloom.streaming.sink import into_store
@@ -31,14 +41,44 @@ MEASUREMENT_COLUMNS = {
 }
 
 
+def _fresh_lines(batch: DataFrame, draft: Transaction) -> DataFrame:
+    """Each line of a batch that the stream has not had before, once. It remembers a line as one bit."""
+    word = [*FILE_KEY, "word"]
+    lines = batch.withColumns({"word": F.shiftright("line_no", 6), "bit": F.expr("shiftleft(1L, int(line_no & 63))")})
+    if RECEIVED_LINES in draft:
+        earlier = lookup(draft[RECEIVED_LINES], batch.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+        received = materialize(earlier.groupBy(*word).agg(F.bit_or("bits").alias("bits")))
+        lines = lookup(lines, received, word, "left", even=True).filter("coalesce(bits & bit, 0) = 0")
+    words = materialize(lines.groupBy(*word).agg(F.bit_or("bit").alias("bits"), F.count("*").alias("n_lines")))
+    draft.append(RECEIVED_LINES, words.drop("n_lines"))
+    has_copies = not words.filter("n_lines > bit_count(bits)").isEmpty()
+    return (lines.dropDuplicates([*FILE_KEY, "line_no"]) if has_copies else lines).select(*EXPORT_LINES)
+
+
+def _readable_lines(fresh: DataFrame, draft: Transaction) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be read now, and the headers that they need from earlier batches.
+
+    Headers are held for the rest of their files, and lines that come before their header are held until it does.
+    """
+    files = materialize(fresh.groupBy(*FILE_KEY).agg(F.bool_or(F.col("line_no") == 1).alias("header_is_fresh")))
+    held = materialize(lookup(draft.get_or_empty(HELD_LINES, EXPORT_LINES), files, FILE_KEY))
+    old_headers = held.filter("line_no = 1").select(*EXPORT_LINES)
+    headless = materialize(files.filter("NOT header_is_fresh").join(old_headers, list(FILE_KEY), "left_anti"))
+    early = lookup(fresh, headless, FILE_KEY, "left_semi")
+    draft.append(HELD_LINES, fresh.filter("line_no = 1").unionByName(early))
+    return fresh.unionByName(held.filter("header_is_fresh").select(*EXPORT_LINES)), old_headers
+
+
 def load_export_files(lines: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Append a stream of export lines, in which each file arrives whole, to the store's staging tables.
+    """Append a stream of export lines to the store's staging tables.
 
-    A file that is delivered again in a later micro-batch is not loaded again.
+    The lines of a file may come in any order, over any micro-batches and any number of times; each is loaded once.
     """
 
     def load(batch: DataFrame, draft: Transaction) -> None:
-        add_export_files(draft, ExportFiles(not_yet_loaded(batch, draft)))
+        fresh = _fresh_lines(without_received(materialize(batch), draft.get(LOADED_FILES)), draft)
+        readable, old_headers = _readable_lines(fresh, draft)
+        add_export_files(draft, ExportFiles(readable.unionByName(old_headers)), receipts_for(readable))
 
     return into_store(lines, store, "export_files", load)
 
@@ -47,11 +87,12 @@ def loaded_tables(store: TableStore) -> DataFrame:
     """Per staging table that got a file: its files, its latest batch, its stored rows and its rejected lines."""
     files = store.get_or_empty(LOADED_FILES, columns_of("batch_id bigint, file_name string, n_rejected bigint"))
     loads = files.groupBy(table_of_file().alias("table_name")).agg(
-        F.count("*").alias("n_files"),
+        F.count_distinct("batch_id").alias("n_files"),
         F.max("batch_id").alias("last_batch_id"),
         F.sum("n_rejected").alias("n_rejected"),
     )
-    stored = translate(F.col("table_name"), {table: store.row_count(table) for table in store}, "bigint")
+    counts = {table: store.row_count(stored_as(table)) for table in staged_names(store)}
+    stored = translate(F.col("table_name"), counts, "bigint")
     return loads.select("table_name", "n_files", "last_batch_id", stored.alias("n_rows"), "n_rejected")
 
 
@@ -61,7 +102,8 @@ def append_measurements(
     """Map a stream of observations by the model's rules and append the known patients' measurements."""
 
     def append(batch: DataFrame, draft: Transaction) -> None:
-        mapped = of_known_patients(mapped_events("measurement", batch, vocabulary), patients, skew_like=batch)
+        skew = event_skew(batch)
+        mapped = of_known_patients(mapped_events("measurement", batch, vocabulary, skew), patients, skew_like=skew)
         draft.append(MEASUREMENTS, conform(mapped, MEASUREMENT_COLUMNS, measurement_source_value="code"))
 
     return into_store(observations, store, MEASUREMENTS, append)

@@ -22,12 +22,9 @@ FILES_PER_BATCH = 1000
 
 
 def stream_export_batches(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Load export files into typed staging tables as they arrive, each exactly once, and count them per table.
-
-    Set ``files_per_batch`` only if no export file's lines are spread over several Parquet files.
-    """
+    """Load export files into typed staging tables as they arrive, each line exactly once, and count them per table."""
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
     catch_up(loading.load_export_files(data.stream("export_lines", files_per_batch), store))
     return loading.loaded_tables(store)

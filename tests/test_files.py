@@ -11,6 +11,8 @@ from cohortloom.plans.etl import run_etl
 from cohortloom.schemas import EXPORT_HEADERS, MODEL, STAGING, VOCABULARY, export_column
 from cohortloom.sources import queries
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
+from cohortloom.sources.staging_store import staged_tables
+from cohortloom.sources.vocabulary_files import VocabularyFiles
 from tests.clinic import CONCEPT_HEADER, export_file, release_file
 from tests.support import assert_rows, read_table, rows_of, spark_settings, write_dataset, write_files
 
@@ -59,7 +61,7 @@ def test_a_staging_load_stores_typed_tables_and_a_rerun_replaces_them(spark, odd
         store["patients"].filter("id = 'n1'").select("batch_id", "deathdate", "address", "zip", site_note),
         [(1, None, '1 "Rear", Żółw St', "00100", None), (2, date(2024, 2, 29), None, None, " ")],
     )
-    assert_rows(store["lab panels"].select("patientid", "amount"), [("p1", Decimal(2))])
+    assert_rows(staged_tables(store)["lab panels"].select("patientid", "amount"), [("p1", Decimal(2))])
 
 
 def test_an_invalid_date_in_a_kept_concept_fails_the_load(spark, tmp_path):
@@ -74,9 +76,8 @@ def test_an_invalid_date_in_a_kept_concept_fails_the_load(spark, tmp_path):
         (export_file(1, "payers.csv", "Id", "a"), CONCEPTS, "no patients.csv"),
         (export_file(1, "patients.csv", "Id", "p1"), release_file("DOMAIN.csv", "domain_id"), "no CONCEPT.csv"),
         (export_file(1, "patients.csv", "Id,BIRTHDATE", "p1,never"), CONCEPTS, "patients table is empty"),
-        (export_file(1, "patients.csv", "Id", "p1") + export_file(1, "person.csv", "Id"), CONCEPTS, "names are taken"),
     ],
-    ids=["patient_file", "concept_file", "staged_patient", "reserved_name"],
+    ids=["patient_file", "concept_file", "staged_patient"],
 )
 def test_etl_stores_nothing_from_unusable_input(spark, tmp_path, export, release, complaint):
     folders = write_files(tmp_path / "export", export), write_files(tmp_path / "release", release)
@@ -94,3 +95,28 @@ def test_etl_of_patients_without_ids_warns_and_stores_empty_typed_tables(spark,
     model = TableStore(spark, tmp_path / "model")
     for table, columns in (VOCABULARY | {row.table_name: MODEL[row.table_name] for row in summary}).items():
         assert model[table].dtypes == list(columns.items())
+
+
+@pytest.mark.parametrize("stray", ["batch_2_fix", "batch_2/late"])
+def test_a_subfolder_that_is_no_batch_is_named_and_not_skipped(spark, tmp_path, stray):
+    (tmp_path / stray).mkdir(parents=True)
+    with pytest.raises(PreconditionError, match=stray):
+        read_export_folder(spark, str(tmp_path))
+
+
+def test_files_may_be_named_like_tables_of_the_model(spark, tmp_path):
+    names = ("patients", "person", "location", "concept", "quarantine", "staged_person")
+    export = write_files(tmp_path / "export", [line for n in names for line in export_file(1, f"{n}.csv", "Id", n)])
+    run_etl(spark, export, write_files(tmp_path / "release", CONCEPTS), tmp_path / "model")
+    model = TableStore(spark, tmp_path / "model")
+    assert all(rows_of(staged_tables(model)[name], "id") == [(name,)] for name in names)
+    assert_rows(model["person"].select("person_id", "patient"), [(1, "patients")])
+
+
+def test_a_release_keeps_numerator_and_denominator_strengths_with_any_delimiter(spark, tmp_path):
+    (tmp_path / "CONCEPT.csv").write_text("concept_id|concept_name\n1|a\tb\n")
+    columns = ("numerator_value", "numerator_unit_concept_id", "denominator_value", "denominator_unit_concept_id")
+    (tmp_path / "DRUG_STRENGTH.csv").write_text("|".join([*columns, "box_size"]) + "\n2.5e1|7|0.5|8|10\n")
+    tables = VocabularyFiles(read_vocabulary_folder(spark, str(tmp_path)), delimiter="|").tables()
+    assert_rows(tables["concept"].select("concept_id", "concept_name"), [(1, "a\tb")])
+    assert_rows(tables["drug_strength"].select(*columns, "box_size"), [(Decimal(25), 7, Decimal("0.5"), 8, 10)])

@@ -2,11 +2,15 @@
 
 from datetime import date
 
-from cohortloom import Dataset, TableStore
+import pytest
+
+from cohortloom import Dataset, PreconditionError, TableStore, Vocabulary
 from cohortloom.model import queries as model
 from cohortloom.model.build import CORE_TABLES
-from cohortloom.plans import incremental, queries
+from cohortloom.plans import etl, extract, incremental, queries
 from cohortloom.sources import queries as sources
+from cohortloom.sources.lines import read_export_folder
+from cohortloom.streaming import queries as streaming
 from tests.clinic import PLAIN, RA, export_file, table
 from tests.support import assert_dense, assert_rows, csv_texts, deliver, rows_of, write_dataset
 
@@ -91,3 +95,43 @@ def test_a_cohort_is_refreshed_without_its_earlier_diagnoses(spark, plain_clinic
         refreshed = queries.refresh_cohort_incrementally(spark, only_late, tmp_path / "out")
         wanted = [(patient, day, changed.get(patient, "same")) for patient, day in index_dates.items()]
         assert_rows(refreshed.drop("previous_index_date"), wanted)
+
+
+def test_jobs_on_a_model_with_appended_batches_lose_none_of_them(spark, tmp_path):
+    lines = [
+        *export_file(1, "patients.csv", "Id,CITY", "n1,Newtown", "p1,Ignored"),
+        *export_file(1, "encounters.csv", "Id,START,PATIENT", "e7,2024-01-01T00:00:00Z,n1"),
+    ]
+    data_dir, output = write_dataset(tmp_path / "data", **PLAIN, export_lines=lines), tmp_path / "model"
+    sources.load_staging_files(spark, data_dir, output)
+    added = dict(rows_of(queries.append_batches_to_cdm(spark, data_dir, output), "table_name", "n_added"))
+    assert (added["person"], added["visit_occurrence"]) == (1, 1)
+
+    appended = TableStore(spark, output)
+    assert model.query_stored_cdm(spark, data_dir, output, "SELECT count(*) FROM person", ()).first()[0] == 5
+    queries.run_cohort_analyses(spark, data_dir, tmp_path)
+    queries.characterize_stored_cohort(spark, data_dir, output)
+    model.map_events_by_domain(spark, data_dir, output)
+    with pytest.raises(PreconditionError, match="has export batches"):
+        model.cdm_person(spark, data_dir, output)
+    assert TableStore(spark, output).version == appended.version
+    assert rows_of(TableStore(spark, output / "by_domain")["person_map"]) == rows_of(appended["person_map"])
+
+    model.build_derived_tables(spark, data_dir, output)
+    derived = TableStore(spark, output)
+    assert_rows(derived["visit_detail"].select("patient"), [("p1",), ("p2",), ("n1",)])
+    assert streaming.stream_drug_eras(spark, data_dir, output).count() == derived.row_count("drug_era")
+
+
+def test_a_second_export_with_the_same_file_names_is_a_new_batch(spark, plain_clinic, tmp_path):
+    data, merged = Dataset(spark, plain_clinic), TableStore(spark)
+    model.build_cdm(spark, plain_clinic, tmp_path / "model")
+    mapped = TableStore(spark, tmp_path / "model")
+    for number, (patient, n_patients) in enumerate([("n1", 5), ("n2", 6), ("n2", 6)]):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "patients.csv").write_text(f"Id\n{patient}\n")
+        lines = read_export_folder(spark, str(tmp_path / str(number)))
+        extract.merge_batches({"patients": data["patients"]}, lines, merged)
+        etl.append_batches(lines, Vocabulary(data), mapped, None)
+        assert merged.row_count("patients") == mapped.row_count("person") == n_patients
+    assert_rows(merged["patients"].select("id", "batch_id").dropna(), [("n1", 0), ("n2", 1)])

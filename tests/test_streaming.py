@@ -23,12 +23,8 @@ STREAMED_TABLES = {
 
 
 def three_deliveries(rows):
-    """The rows dealt out at random, so that many arrive years late. The lines of one file stay together."""
-    if "file_name" in rows.column_names:
-        lots = [f"{row['batch_id']}/{row['file_name']}" for row in rows.to_pylist()]
-    else:
-        lots = range(len(rows))
-    turns = [random.Random(lot).randrange(3) for lot in lots]
+    """The rows dealt out at random, so that many arrive years late, and the lines of a file before its header."""
+    turns = [random.Random(number).randrange(3) for number in range(len(rows))]
     return [rows.filter([turn == delivery for turn in turns]) for delivery in range(3)]
 
 
@@ -88,3 +84,13 @@ def test_a_file_that_is_delivered_again_is_loaded_once(spark, tmp_path):
     write_dataset(tmp_path, export_lines=lines)
     deliver(tmp_path, "export_lines", lines)
     assert_rows(queries.stream_export_batches(spark, str(tmp_path), files_per_batch=1), [("payers", 1, 1, 1, 1)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_file_that_comes_in_overlapping_parts_is_loaded_whole_and_once(spark, tmp_path, files_per_batch):
+    lines = export_file(1, "location.csv", "Id", "a", "b", "c,too long", "d", "e")
+    write_dataset(tmp_path, export_lines=lines[3:5])
+    for part in (lines[:4], lines[2:]):
+        deliver(tmp_path, "export_lines", part)
+    loaded = queries.stream_export_batches(spark, str(tmp_path), files_per_batch=files_per_batch)
+    assert_rows(loaded, [("location", 1, 1, 4, 1)])
