@@ -1,5 +1,7 @@
 """Splitting lines of delimited text into fields."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,6 @@ def split_csv(line: Column) -> Column:
     )
 
 
-def split_tabs(line: Column) -> Column:
-    """The fields of a tab-separated line. Quotes are ordinary characters."""
-    return F.split(line, "\t")
+def split_plain(line: Column, delimiter: str = "\t") -> Column:
+    """The fields of a line without quoting, in which quotes are ordinary characters."""
+    return F.split(line, re.escape(delimiter))

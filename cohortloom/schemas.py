@@ -135,7 +135,8 @@ VOCABULARY = {
         concept_id bigint, concept_synonym_name string, language_concept_id bigint"""),
     "drug_strength": columns_of(f"""
         drug_concept_id bigint, ingredient_concept_id bigint, amount_value {STRENGTH},
-        amount_unit_concept_id bigint, {_VALIDITY}"""),
+        amount_unit_concept_id bigint, numerator_value {STRENGTH}, numerator_unit_concept_id bigint,
+        denominator_value {STRENGTH}, denominator_unit_concept_id bigint, box_size int, {_VALIDITY}"""),
     "concept_relationship": columns_of(f"""
         concept_id_1 bigint, concept_id_2 bigint, relationship_id string, {_VALIDITY}"""),
     "concept_ancestor": columns_of("""

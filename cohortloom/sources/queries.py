@@ -45,4 +45,6 @@ def load_concepts(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def conform_drug_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug strengths with real dates and decimal amounts. Junk and overflowing amounts become null."""
-    return vocabulary_files.conform_vocabulary_table(Dataset(spark, data_dir)["drug_strength"], "drug_strength")
+    strengths = vocabulary_files.conform_vocabulary_table(Dataset(spark, data_dir)["drug_strength"], "drug_strength")
+    amounts = ("drug_concept_id", "ingredient_concept_id", "amount_value", "amount_unit_concept_id")
+    return strengths.select(*amounts, "valid_start_date", "valid_end_date", "invalid_reason")

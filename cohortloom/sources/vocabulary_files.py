@@ -1,5 +1,6 @@
 """Loading a vocabulary release: tab-separated files without quoting, despite their ``.csv`` ending."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import PreconditionError
 from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_decimal, parse_integer, require_compact_date
-from cohortloom.functions.text import split_tabs
+from cohortloom.functions.text import split_plain
 from cohortloom.operators.frames import conform, summarize_each
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import STRENGTH, VOCABULARY
@@ -29,12 +30,16 @@ def _checked_type(header_name: Column) -> Column:
 
 VOCABULARY_DIALECT = Dialect(
     file_key=("file_name",),
-    split=split_tabs,
+    split=split_plain,
     checked_type=_checked_type,
     parsers={sql_type: partial(parse_integer, sql_type=sql_type) for sql_type in ("bigint", "int")},
 )
 
 
+def _dialect(delimiter: str) -> Dialect:
+    return replace(VOCABULARY_DIALECT, split=partial(split_plain, delimiter=delimiter))
+
+
 def _typed(value: Column, sql_type: str) -> Column:
     if sql_type == "date":
         return require_compact_date(value)
@@ -74,11 +79,11 @@ def read_vocabulary_table(lines: DataFrame, table: str) -> DataFrame:
     return _typed_rows(judged, table, "file_name", "line_no")
 
 
-def read_local_mappings(lines: DataFrame) -> DataFrame:
+def read_local_mappings(lines: DataFrame, delimiter: str = "\t") -> DataFrame:
     """The lines of the sites' own code mappings, as text, with whether each is ``too_long`` for its header."""
     names = ("source_vocabulary_id", "source_code", "target_concept_id", "invalid_reason")
     own_lines = lines.filter(F.col("file_name") == LOCAL_MAP_FILE)
-    judged = judge_lines(own_lines, VOCABULARY_DIALECT, {LOCAL_MAP_FILE: names})
+    judged = judge_lines(own_lines, _dialect(delimiter), {LOCAL_MAP_FILE: names})
     values = (f"{value_column(position)} AS {name}" for position, name in enumerate(names))
     return judged.filter(~is_header()).selectExpr("line_no", *values, "verdict = 'too_many_fields' AS too_long")
 
@@ -86,9 +91,9 @@ def read_local_mappings(lines: DataFrame) -> DataFrame:
 class VocabularyFiles:
     """The lines of a release, split and checked once. Only the concept file has to be among them."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, delimiter: str = "\t"):
         known = lines.filter(F.col("file_name").isin(*TABLE_OF_FILE))
-        self.judged = materialize(judge_lines(known, VOCABULARY_DIALECT, _LAYOUTS), "file_name")
+        self.judged = materialize(judge_lines(known, _dialect(delimiter), _LAYOUTS), "file_name")
         if self.judged.filter(F.col("file_name") == CONCEPT_FILE).isEmpty():
             raise PreconditionError(f"The vocabulary release has no {CONCEPT_FILE}.")
 
