@@ -8,11 +8,8 @@ that they started on, whatever they took later. What the record does not show ca
 
 from collections.abc import Mapping
 from functools import cached_property
-from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +17,18 @@ from cohortloom.analytics.comorbidity import comorbidity_status
 from cohortloom.analytics.workup import Workup
 from cohortloom.functions.dates import DAYS_PER_YEAR, record_end
 from cohortloom.functions.numbers import logistic
-from cohortloom.learning.features import level_columns, standardized, with_demographics, with_marker_levels
+from cohortloom.functions.parsing import parse_number
+from cohortloom.learning.features import level_columns, sparse_vectors, with_demographics, with_marker_levels
 from cohortloom.learning.prescribing import class_start_dates
-from cohortloom.operators.frames import small_table
+from cohortloom.operators.frames import small_table, union_all
 from cohortloom.operators.joins import lookup
+from cohortloom.operators.ranking import hash_rank
 from cohortloom.operators.survival import kaplan_meier
 from cohortloom.runtime.scratch import materialize
-from cohortloom.staging import Staging, coded_events
+from cohortloom.staging import Staging, coded_events, measured
 
-# A code that fewer of the members have than this cannot confound much. The rule also bounds the number of
-# covariates, whatever the cohort's size, by a thousand times the mean length of a record.
-MIN_COVARIATE_SHARE = 0.001
+# Arms that differ in a covariate by more than this many standard deviations count as unbalanced in it.
+BALANCE_LIMIT = 0.1
 # The ridge penalty is a normal prior with this deviation on each code's log odds ratio. Measures such as age
 # and marker levels are scaled up, which all but frees them from it.
 _PRIOR_DEVIATION = 0.1
@@ -70,66 +68,90 @@ class TreatmentComparison:
             )
         )
 
-    @cached_property
-    def earlier_codes(self) -> DataFrame:
-        """Each ``patient`` with every distinct diagnosis, drug, procedure, test and visit class before the start."""
-        events = coded_events(self.staging).selectExpr("patient", "event_date", "event_kind || ' ' || code")
-        visits = self.staging["encounters"].selectExpr("patient", "date(start_time)", "'visit ' || encounterclass")
-        record = events.union(visits).toDF("patient", "event_date", "covariate").dropna()
+    def _earlier_record(self) -> DataFrame:
+        """Each ``patient``'s distinct codes before the start as a ``covariate``, and for tests their mean ``level``.
+
+        The level is on a scale that is logarithmic for large values, but also takes zero and negative ones.
+        """
+        coded = ("patient", "event_date", "event_kind || ' ' || code AS covariate")
+        events = coded_events(self.staging).selectExpr(*coded)
+        visits = self.staging["encounters"].selectExpr(
+            "patient",
+            "date(start_time) AS event_date",
+            "explode(array('visit ' || encounterclass, 'encounter ' || code)) AS covariate",
+        )
+        results = measured(self.staging["observations"]).select(
+            "patient",
+            F.expr("date(obs_time) AS event_date"),
+            F.expr("'value of ' || code AS covariate"),
+            F.asinh(parse_number(F.col("obs_value"))).alias("level"),
+        )
+        record = union_all([events, visits, results.dropna(subset="level")]).dropna(subset="covariate")
         dated = lookup(record, self.new_users.select("patient", "start_date"), "patient")
-        return materialize(dated.filter("event_date < start_date").select("patient", "covariate").distinct())
+        earlier = dated.filter("event_date < start_date").groupBy("patient", "covariate")
+        return materialize(earlier.agg(F.avg("level").alias("level")))
 
     @property
     def measures(self) -> Mapping[str, str]:
-        """The numeric covariates: each column with what to call it."""
+        """The numeric covariates that the study names: each column with what to call it."""
         plain = ("age_decades", "female", "start_year", "log_days_untreated", "log_record_length")
         levels = {name: f"log {marker}" for marker, name in level_columns(self.workup.study.markers).items()}
         return {name: name for name in plain} | levels
 
-    def _covariates(self, n_users: int) -> DataFrame:
-        counts = self.earlier_codes.groupBy("covariate").count()
-        common = counts.filter(F.col("count") >= MIN_COVARIATE_SHARE * n_users)
-        records = (
-            lookup(self.earlier_codes, common, "covariate", "left")
-            .groupBy("patient")
-            .agg(F.expr("collect_list(covariate) FILTER (WHERE count > 0) AS codes"), F.count("*").alias("length"))
-        )
+    @cached_property
+    def covariates(self) -> DataFrame:
+        """Every ``covariate`` that a ``patient`` has, however rare, with its ``value``; all others are 0.
+
+        A code has the value 1. Levels and `measures` are standardized, so that a missing one stands at the mean, and
+        each that some member lacks comes with a flag, ``has ...``, for those who have it.
+        """
+        record = self._earlier_record()
+        lengths = record.filter("level IS NULL").groupBy("patient").agg(F.count("*").alias("length"))
         users = with_marker_levels(self.new_users, "start_date", self.workup.marker_results, self.workup.study.markers)
-        rows = materialize(
-            users.join(records, "patient", "left").selectExpr(
-                *users.columns, "coalesce(codes, array()) AS codes", "log1p(coalesce(length, 0)) AS log_record_length"
-            )
+        users = users.join(lengths, "patient", "left").withColumn("log_record_length", F.log1p(F.zeroifnull("length")))
+        named = (F.col(name).cast("double").alias(label) for name, label in self.measures.items())
+        levels = users.unpivot("patient", list(named), "covariate", "level").unionByName(record).dropna(subset="level")
+        levels = materialize(levels)
+        moments = levels.groupBy("covariate").agg(
+            F.avg("level").alias("mean"),
+            F.stddev_pop("level").alias("deviation"),
+            (F.count("*") < self.new_users.count()).alias("some_lack_it"),
         )
-        return standardized(rows, list(self.measures), like=rows)
-
-    def _with_propensity(self, rows: DataFrame, n_users: int) -> DataFrame:
-        measures = [F.col(name) * _MEASURE_SCALE for name in self.measures]
-        encoder = CountVectorizer(inputCol="codes", outputCol="has_code").fit(rows)
-        inputs = VectorAssembler(inputCols=["measures", "has_code"], outputCol="features").transform(
-            encoder.transform(rows).withColumn("measures", array_to_vector(F.array(*measures)))
+        scaled = lookup(levels, materialize(moments), "covariate")
+        parts = (
+            record.filter("level IS NULL").selectExpr("patient", "covariate", "1D AS value"),
+            scaled.filter("some_lack_it").selectExpr("patient", "'has ' || covariate AS covariate", "1D AS value"),
+            scaled.selectExpr("patient", "covariate", "if(deviation > 1e-9, (level - mean) / deviation, 0) AS value"),
+        )
+        return materialize(union_all(parts))
+
+    def _propensities(self, n_users: int) -> DataFrame:
+        numbers = materialize(hash_rank(self.covariates.select("covariate").distinct(), "covariate", "number"))
+        scale = F.when(F.col("covariate").isin(*self.measures.values()), _MEASURE_SCALE).otherwise(1.0)
+        entries = materialize(
+            lookup(self.covariates, numbers, "covariate").select(
+                "patient", F.expr("int(number - 1) AS position"), (F.col("value") * scale).alias("value")
+            )
         )
+        inputs = sparse_vectors(entries, self.new_users.select("patient", "biologic_first"), numbers.count())
         ridge = 1 / (n_users * _PRIOR_DEVIATION**2)
         fit = LogisticRegression(labelCol="biologic_first", regParam=ridge, standardization=False).fit(inputs)
 
         # Scored from the coefficients: Spark 4.1 cannot ship the fitted model from a session that has observed
         # a metric, as every table store does.
-        slopes = fit.coefficients.toArray().tolist()
-        code_slopes = zip(encoder.vocabulary, slopes[len(measures) :])
-        slope_table = small_table(rows.sparkSession, code_slopes, "covariate string, slope double")
-        from_codes = lookup(self.earlier_codes, slope_table, "covariate").groupBy("patient").agg(F.sum("slope"))
-        log_odds = sum(map(mul, measures, slopes), F.zeroifnull("code_score") + fit.intercept)
-        scored = rows.join(from_codes.toDF("patient", "code_score"), "patient", "left")
-        return scored.select(*rows.columns, logistic(log_odds).alias("propensity"))
+        slopes = enumerate(fit.coefficients.toArray().tolist())
+        terms = lookup(entries, small_table(entries.sparkSession, slopes, "position int, slope double"), "position")
+        log_odds = F.sum(F.col("value") * F.col("slope")) + fit.intercept
+        return terms.groupBy("patient").agg(logistic(log_odds).alias("propensity"))
 
     @cached_property
     def weighted(self) -> DataFrame:
-        """The new users with their covariates, ``propensity`` for a biologic, and overlap ``weight``."""
+        """The new users with their ``propensity`` for a biologic, and overlap ``weight``."""
         n_users, n_biologic = self.new_users.selectExpr("count(*)", "count_if(biologic_first = 1)").first()
-        rows = self._covariates(n_users)
         if 0 < n_biologic < n_users:
-            scored = self._with_propensity(rows, n_users)
+            scored = self.new_users.join(self._propensities(n_users), "patient")
         else:
-            scored = rows.withColumn("propensity", F.col("biologic_first").cast("double"))
+            scored = self.new_users.withColumn("propensity", F.col("biologic_first").cast("double"))
         return materialize(scored.withColumn("weight", F.expr("if(biologic_first = 1, 1 - propensity, propensity)")))
 
     def effects(self, horizon_days: int = 1095) -> DataFrame:
@@ -137,8 +159,11 @@ class TreatmentComparison:
 
         ``risk_biologic`` and ``risk_dmard`` are weighted Kaplan-Meier risks within ``horizon_days``. The rate
         ratios compare new cases per person-year over all follow-up, crude and weighted; below 1 favours the
-        biologic. The 95% interval uses a sandwich variance that treats the weights as fixed.
+        biologic. The 95% interval uses a sandwich variance that treats the weights as fixed. ``n_unbalanced`` counts
+        those of the ``n_covariates`` in which the weighted arms still differ; see `balance`.
         """
+        unbalanced = F.count_if(F.abs("difference_after") > BALANCE_LIMIT)
+        n_covariates, n_unbalanced = self.balance().agg(F.count("*"), unbalanced).first()
         arm = ["comorbidity", "biologic_first"]
         users = self.weighted.select("patient", "biologic_first", "weight", "start_date", "record_end")
         followed = materialize(
@@ -184,20 +209,20 @@ class TreatmentComparison:
                 ratio.alias("rate_ratio"),
                 (ratio / margin).alias("rate_ratio_low"),
                 (ratio * margin).alias("rate_ratio_high"),
+                F.lit(n_covariates).cast("bigint").alias("n_covariates"),
+                F.lit(n_unbalanced).cast("bigint").alias("n_unbalanced"),
             )
         )
 
     def balance(self) -> DataFrame:
         """Per covariate, the standardized mean difference between the arms before and after weighting.
 
-        Differences beyond 0.1 after weighting warn that the `effects` are still confounded.
+        ``n_members`` have it. Differences beyond `BALANCE_LIMIT` after weighting warn of confounded `effects`.
         """
         totals = self.weighted.groupBy("biologic_first").agg(F.count("*"), F.sum("weight")).collect()
         sizes = {("before", arm): n for arm, n, _ in totals} | {("after", arm): mass for arm, _, mass in totals}
-        measured = F.array(*(F.struct(F.lit(label), F.col(name) * 1.0) for name, label in self.measures.items()))
-        present = F.transform("codes", lambda code: F.struct(code, F.lit(1.0)))
-        entry = "array<struct<covariate:string,value:double>>"
-        values = self.weighted.select("*", F.inline(F.concat(measured.cast(entry), present.cast(entry))))
+        users = self.weighted.select("patient", "biologic_first", "weight")
+        values = lookup(self.covariates, users, "patient", even=True)
 
         def mean(stage: str, arm: int, power: int = 1) -> Column:
             weight = F.col("weight") if stage == "after" else F.lit(1.0)

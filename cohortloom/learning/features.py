@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortloom.operators.joins import lookup
+from cohortloom.runtime.scratch import scratch_path
 from cohortloom.staging import distinct_patients
 
 LOOKBACK_DAYS = 180
@@ -49,3 +52,17 @@ def standardized(rows: DataFrame, features: Sequence[str], like: DataFrame) -> D
             for name, (mean, deviation) in zip(features, moments)
         }
     )
+
+
+def sparse_vectors(entries: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Add to ``members`` their ``entries``, each a ``patient``, ``position`` and ``value``, as a ``features`` vector.
+
+    SQL cannot make a sparse vector. But it can write the struct that one is stored as, which is then read as a vector.
+    """
+    cells = F.sort_array(F.collect_list(F.struct("position", "value")))
+    parts = (F.lit(0).cast("tinyint"), F.lit(size), cells.position, cells.value)
+    stored = F.struct(*(part.alias(name) for part, name in zip(parts, VectorUDT.sqlType().names)))
+    path = scratch_path(members.sparkSession)
+    members.join(entries.groupBy("patient").agg(stored.alias("features")), "patient").write.parquet(path)
+    schema = StructType([*members.schema, StructField("features", VectorUDT())])
+    return members.sparkSession.read.schema(schema).parquet(path)

@@ -182,4 +182,25 @@ def test_weighting_recovers_the_true_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("data_dir", ["odd_rows", "no_rows"], indirect=True)
 def test_without_two_arms_there_is_no_estimate(spark, data_dir):
-    assert all(row.rate_ratio is None for row in queries.compare_treatment_outcomes(spark, data_dir).collect())
+    effects = queries.compare_treatment_outcomes(spark, data_dir).collect()
+    assert all(row.rate_ratio is None for row in effects)
+
+
+def test_no_covariate_is_too_rare_and_missing_levels_are_flagged(spark, tmp_path):
+    clinic = confounded_clinic(1500)
+    del clinic["observations"][:200]
+    earlier = {"patient": "m0", "start_time": "2001-01-01T00:00:00"}
+    clinic["procedures"].append(earlier | {"code": "RARE"})
+    clinic["encounters"] = [earlier | {"id": "e0", "code": "185347001"}]
+    clinic["observations"] += [
+        {"patient": f"m{number}", "code": "OLD", "obs_time": "2001-01-01T00:00:00", "obs_value": str(number - 1)}
+        for number in range(3)
+    ]
+    data_dir = write_dataset(tmp_path, **PLAIN | clinic)
+    balance = {row.covariate: row for row in queries.treatment_covariate_balance(spark, data_dir).collect()}
+    members = {"procedure RARE": 1, "encounter 185347001": 1, "value of OLD": 3, "has value of OLD": 3}
+    members |= {"log C-reactive protein": 1300, "has log C-reactive protein": 1300, "female": 1500}
+    assert {name: balance[name].n_members for name in members} == members and "has female" not in balance
+    n_unbalanced = sum(abs(row.difference_after or 0) > 0.1 for row in balance.values())
+    effects = queries.compare_treatment_outcomes(spark, data_dir).filter("rate_ratio > 0")
+    assert_rows(effects.select("n_covariates", "n_unbalanced"), [(len(balance), n_unbalanced)] * 2)
