@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.model.summary import CONCEPT_AND_DATE
 from cohortloom.operators.frames import stack, summarize_groups
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.runtime.scratch import reusable
 from cohortloom.vocabulary.concepts import UNMAPPED, Vocabulary
 
@@ -18,10 +18,13 @@ EVENT_DOMAINS = {
     "measurement": "Measurement",
     "procedure_occurrence": "Procedure",
     "observation": "Observation",
+    "device_exposure": "Device",
 }
+_CONCEPT_AND_DATE = CONCEPT_AND_DATE | {"device_exposure": ("device_concept_id", "device_exposure_start_date")}
 
 _FAULTS = {
-    "n_unknown_person": "own_domain IS NOT NULL AND period_end IS NULL",
+    "n_unknown_person": "own_domain IS NOT NULL AND is_person IS NULL",
+    "n_missing_period": "own_domain IS NOT NULL AND period_end IS NULL",
     "n_outside_period": "day < period_start OR day > period_end",
     "n_missing_visit": "visit_occurrence_id IS NOT NULL AND visitor IS NULL",
     "n_foreign_visit": "visitor != person_id",
@@ -30,36 +33,38 @@ _FAULTS = {
 
 
 def integrity_report(model: Mapping[str, DataFrame], vocabulary: Vocabulary) -> DataFrame:
-    """Per event table, the rows that break each rule of the model.
+    """Per stored event table, the rows that break each rule of the model.
 
-    ``n_misnumbered`` (ids that are repeated or not from 1 to N) and ``n_unknown_person`` mean that the model is
-    damaged. The other faults come from the source and matter to whoever joins on visits or filters by domain:
-    dates outside the person's observation period, visits that are missing or someone else's, and concepts that
+    ``n_misnumbered`` (ids that are repeated or not from 1 to N), ``n_unknown_person`` and ``n_missing_period`` mean
+    that the model is damaged. The other faults come from the source and matter to whoever joins on visits or filters by
+    domain: dates outside the person's observation period, visits that are missing or someone else's, and concepts that
     belong in another table.
     """
+    domains = {table: domain for table, domain in EVENT_DOMAINS.items() if table in model}
     events = stack(
         {
             table: model[table].selectExpr(
                 f"{table}_id AS row_id",
                 "person_id",
                 "visit_occurrence_id",
-                f"{CONCEPT_AND_DATE[table][0]} AS concept_id",
-                f"{CONCEPT_AND_DATE[table][1]} AS day",
+                f"{_CONCEPT_AND_DATE[table][0]} AS concept_id",
+                f"{_CONCEPT_AND_DATE[table][1]} AS day",
                 f"'{domain}' AS own_domain",
             )
-            for table, domain in EVENT_DOMAINS.items()
+            for table, domain in domains.items()
         },
         "table_name",
     )
     periods = model["observation_period"].selectExpr(
         "person_id", "observation_period_start_date AS period_start", "observation_period_end_date AS period_end"
     )
+    people = reusable(model["person"].selectExpr("person_id", "true AS is_person").join(periods, "person_id", "full"))
     visits = reusable(model["visit_occurrence"].selectExpr("visit_occurrence_id", "person_id AS visitor").distinct())
-    linked = events.drop("row_id")
-    for known in (vocabulary.standard().select("concept_id", "domain_id"), periods, visits):
-        linked = lookup(linked, known, known.columns[0], "left", skew_like=events)
+    linked, skew = events, Skew(events, "concept_id", "person_id", "visit_occurrence_id", told_apart_by=["row_id"])
+    for known in (vocabulary.standard().select("concept_id", "domain_id"), people, visits):
+        linked = lookup(linked, known, known.columns[0], "left", skew_like=skew)
     counts = (F.expr(f"count_if({fault})").alias(name) for name, fault in _FAULTS.items())
-    faults = summarize_groups(linked, "table_name", EVENT_DOMAINS, *counts)
+    faults = summarize_groups(linked, "table_name", domains, *counts)
 
     sizes = events.groupBy("table_name").count()
     in_range = lookup(events.select("table_name", "row_id"), sizes, "table_name").filter("row_id BETWEEN 1 AND count")

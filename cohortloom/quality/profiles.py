@@ -1,12 +1,12 @@
 """Profiles of the faults and value ranges in staged events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_of
 from cohortloom.functions.parsing import parse_number
 from cohortloom.operators.frames import small_table, stack, union_all
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.runtime.scratch import reusable
 from cohortloom.schemas import PROVENANCE
 from cohortloom.sources.dataset import stored_name
@@ -15,14 +15,17 @@ from cohortloom.staging import EVENT_SOURCES, EventSource, Staging, distinct_pat
 # Exports are monthly, so a row that comes later than this missed its own export.
 LATE_AFTER_DAYS = 31
 
-_FAULTS = {
-    "n_unknown_patient": "known_patient IS NULL",
-    "n_unlinked": "known_encounter IS NULL",
-    "n_other_patient": "known_encounter AND patient IS NOT NULL AND NOT (patient <=> attendee OR also_named IS TRUE)",
-    "n_undated": "day IS NULL",
-    "n_reversed": "is_reversed",
-    "n_outside_life": "day < birthdate OR day > deathdate",
-}
+_COUNTS = (
+    "n_rows",
+    "n_unknown_patient",
+    "n_unlinked",
+    "n_other_patient",
+    "n_undated",
+    "n_reversed",
+    "n_outside_life",
+    "n_late",
+    "n_repeats",
+)
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most the number of values divided by this.
@@ -30,34 +33,41 @@ _QUANTILE_ACCURACY = 2000
 
 
 def _distinct_events(events: DataFrame, source: EventSource) -> DataFrame:
-    """One row per distinct event, with how many ``copies`` were delivered and how many of them ``late``."""
-    content = [name for name in events.columns if name not in PROVENANCE]
+    """One row per distinct event, with the ``n_rows`` that were delivered and the ``n_late`` ones among them.
+
+    Copies are found by a digest of the row, so that long notes are not shuffled.
+    """
+    # As text, times keep all their digits.
+    content = F.array(*(F.col(name).cast("string") for name in events.columns if name not in PROVENANCE))
     exported_on = F.col("exported_on") if "exported_on" in events.columns else F.lit(None)
     is_late = F.datediff(exported_on, day_of(source.start)) > LATE_AFTER_DAYS
-    return (
-        events.groupBy(*content)
-        .agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
-        .select(
-            "patient",
-            "encounter",
-            day_of(source.start).alias("day"),
-            (F.col(source.stop) < F.col(source.start) if source.stop else F.lit(False)).alias("is_reversed"),
-            "copies",
-            "late",
-        )
-    )
+    return events.groupBy(
+        "patient",
+        "encounter",
+        day_of(source.start).alias("day"),
+        (F.col(source.stop) < F.col(source.start) if source.stop else F.lit(False)).alias("is_reversed"),
+        F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
+    ).agg(F.count("*").alias("n_rows"), F.count_if(is_late).alias("n_late"))
+
+
+def _rows_where(**faults: str) -> list[Column]:
+    return [F.expr(f"sum(n_rows) FILTER (WHERE {fault})").alias(name) for name, fault in faults.items()]
 
 
 def event_faults(staging: Staging) -> DataFrame:
     """Per event table, the rows that a mapping would drop, leave unlinked or carry over with impossible dates.
 
-    Each fault is counted on its own, as are late deliveries and rows that repeat an earlier one.
+    Each fault is counted on its own, as are late deliveries and rows that repeat an earlier one. Events are reduced
+    to counts per patient, encounter and day before their links are checked.
     """
-    events = stack(
-        {stored_name(table): _distinct_events(staging[table], source) for table, source in EVENT_SOURCES.items()},
-        "table_name",
+    distinct = {stored_name(table): _distinct_events(staging[table], source) for table, source in EVENT_SOURCES.items()}
+    events = stack(distinct, "table_name").groupBy("table_name", "patient", "encounter", "day").agg(
+        *_rows_where(n_rows="true", n_reversed="is_reversed"),
+        F.sum("n_late").alias("n_late"),
+        F.expr("sum(n_rows - 1) AS n_repeats"),
     )
     links = union_all(staging[table].select("patient", "encounter") for table in EVENT_SOURCES)
+    skew = Skew(links, "patient", "encounter", ["encounter", "patient"])
     lives = distinct_patients(staging["patients"]).select("patient", "birthdate", "deathdate")
     # Few encounters name more than one patient, so only the lookup of the first has to move the events.
     named = staging["encounters"].selectExpr("id AS encounter", "patient")
@@ -70,19 +80,18 @@ def event_faults(staging: Staging) -> DataFrame:
         (attendees.drop("last"), ["encounter"], "known_encounter"),
         (reusable(disputed), ["encounter", "patient"], "also_named"),
     ):
-        events = lookup(events, known.withColumn(flag, F.lit(True)), key, "left", skew_like=links)
+        events = lookup(events, known.withColumn(flag, F.lit(True)), key, "left", skew_like=skew)
     empty_tables = small_table(links.sparkSession, ([stored_name(t)] for t in EVENT_SOURCES), "table_name string")
-    return (
-        union_all([events, empty_tables])
-        .groupBy("table_name")
-        .agg(
-            F.sum("copies").alias("n_rows"),
-            *(F.expr(f"sum(copies) FILTER (WHERE {fault})").alias(name) for name, fault in _FAULTS.items()),
-            F.sum("late").alias("n_late"),
-            F.expr("sum(copies - 1) AS n_repeats"),
-        )
-        .fillna(0)
+    faults = _rows_where(
+        n_unknown_patient="known_patient IS NULL",
+        n_unlinked="known_encounter IS NULL",
+        n_other_patient="known_encounter AND patient IS NOT NULL AND NOT (patient <=> attendee OR also_named IS TRUE)",
+        n_undated="day IS NULL",
+        n_outside_life="day < birthdate OR day > deathdate",
     )
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_reversed", "n_late", "n_repeats"))
+    report = union_all([events, empty_tables]).groupBy("table_name").agg(*faults, *sums)
+    return report.select("table_name", *_COUNTS).fillna(0)
 
 
 def value_ranges(staging: Staging) -> DataFrame:

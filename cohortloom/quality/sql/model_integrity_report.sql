@@ -17,6 +17,7 @@ WITH events(domain_name, patient, encounter, visit, concept_id, dated) AS (
            ('procedure_occurrence', 'Procedure'), ('observation', 'Observation')
 )
 SELECT table_name, count(events.patient) AS n_rows, 0::BIGINT AS n_misnumbered, 0::BIGINT AS n_unknown_person,
+       0::BIGINT AS n_missing_period,
        count(*) FILTER (WHERE dated < observation_period_start_date
                            OR dated > observation_period_end_date) AS n_outside_period,
        count(visit) FILTER (WHERE visits.patient IS NULL) AS n_missing_visit,
