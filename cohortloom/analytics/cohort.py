@@ -7,8 +7,9 @@ from cohortloom.analytics.records import Records
 from cohortloom.errors import PreconditionError
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import hash_rank
+from cohortloom.operators.rollup import with_roots
 from cohortloom.runtime.scratch import materialize
-from cohortloom.staging import Staging, distinct_patients, of_known_patients
+from cohortloom.staging import Staging, distinct_patients, patient_ids
 from cohortloom.vocabulary.concepts import SNOMED, Vocabulary
 
 
@@ -44,16 +45,22 @@ def with_days_from_index(rows: DataFrame, day: str) -> DataFrame:
     return rows.withColumn("days_from_index", F.datediff(day, "index_date")).drop("index_date")
 
 
+def onsets_of_every_disease(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
+    """Each known ``patient``'s ``index_date`` for every standard SNOMED ``root_concept_id`` above a diagnosis."""
+    staged = staging["conditions"].select("patient", "code", "start_date")
+    firsts = staged.groupBy("patient", "code").agg(F.min("start_date").alias("start_date"))
+    known = lookup(firsts, patient_ids(staging["patients"]), "patient", even=True)
+    roots = vocabulary.roots_of_codes(SNOMED, vocabulary.codes(SNOMED).toDF("concept_code", "root_concept_id"))
+    by_root = with_roots(known, roots, "code", "patient", skew_like=staged).groupBy("patient", "root_concept_id")
+    return by_root.agg(F.min("start_date").alias("index_date"))
+
+
 def new_members_of_every_cohort(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
     """For every standard SNOMED concept as the disease, its new members per year and its cohort's size."""
     roots = vocabulary.codes(SNOMED).toDF("concept_code", "root_concept_id")
-    staged = staging["conditions"].select("patient", "code", "start_date")
-    diagnoses = of_known_patients(staged, staging["patients"])
     yearly = (
-        lookup(diagnoses, vocabulary.roots_of_codes(SNOMED), "code", skew_like=staged)
-        .groupBy("root_concept_id", "patient")
-        .agg(F.year(F.min("start_date")).alias("index_year"))
-        .groupBy("root_concept_id", "index_year")
+        onsets_of_every_disease(staging, vocabulary)
+        .groupBy("root_concept_id", F.year("index_date").alias("index_year"))
         .agg(F.count("*").alias("n_new"))
         .withColumn("n_cohort", F.sum("n_new").over(Window.partitionBy("root_concept_id")))
     )

@@ -15,6 +15,7 @@ from cohortloom.functions.numbers import rounded_ratio
 from cohortloom.operators.frames import small_table
 from cohortloom.operators.itemsets import frequent_pairs_and_triples
 from cohortloom.operators.joins import lookup
+from cohortloom.operators.rollup import with_roots
 from cohortloom.runtime.scratch import materialize
 from cohortloom.staging import Staging, distinct_patients, patient_ids
 from cohortloom.vocabulary.concepts import SNOMED, Vocabulary
@@ -113,8 +114,9 @@ def scan_condition_groups(staging: Staging, vocabulary: Vocabulary, cohort: Data
     )
     n_members, n_others = people.selectExpr("count_if(is_member)", "count_if(NOT is_member)").first()
     staged = staging["conditions"].select("patient", "code")
+    held = lookup(staged.distinct(), people, "patient", even=True)
     return (
-        lookup(lookup(staged, people, "patient"), vocabulary.roots_of_codes(SNOMED), "code", skew_like=staged)
+        with_roots(held, vocabulary.roots_of_codes(SNOMED), "code", "patient", skew_like=staged)
         .selectExpr("root_concept_id AS concept_id", "patient", "is_member")
         .distinct()
         .groupBy("concept_id")

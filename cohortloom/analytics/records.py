@@ -11,7 +11,7 @@ from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_number
 from cohortloom.operators.joins import lookup
 from cohortloom.staging import measured, patient_ids
-from cohortloom.vocabulary.concepts import RXNORM, SNOMED, UCUM, Vocabulary
+from cohortloom.vocabulary.concepts import RXNORM, SNOMED, Vocabulary
 
 
 class Records(Protocol):
@@ -30,10 +30,10 @@ class Records(Protocol):
         """The ``patient`` and ``start_date`` of diagnoses."""
 
     def drugs(self, concepts: DataFrame) -> DataFrame:
-        """The ``patient``, ``start_date`` and ``end_date`` of drug supplies."""
+        """The ``patient``, ``start_date`` and ``end_date`` of drug supplies, and whether each ``has_stop``."""
 
     def measurements(self, tests: Mapping[str, int]) -> DataFrame:
-        """Each result of the tests, given as code and concept, once.
+        """The results of the tests, given as code and concept. A model has each once per concept of its unit.
 
         Columns: ``measurement_concept_id``, ``patient``, ``measurement_date`` and ``value_as_number``.
         """
@@ -61,6 +61,7 @@ class StagedRecords:
             "patient",
             day_of("start_time").alias("start_date"),
             span_end("start_time", "stop_time").alias("end_date"),
+            F.isnotnull("stop_time").alias("has_stop"),
             "code",
         )
         return self._matching(supplies, concepts, RXNORM)
@@ -78,7 +79,8 @@ class StagedRecords:
 class ModelRecords:
     """`Records` from a stored model that includes its vocabulary."""
 
-    TABLES = ("person_map", "condition_occurrence", "drug_exposure", "measurement", "concept", "concept_ancestor")
+    TABLES = ("person_map", "condition_occurrence", "drug_exposure", "measurement")
+    VOCABULARY_TABLES = ("concept", "concept_ancestor")
 
     def __init__(self, model: Mapping[str, DataFrame]):
         self.model = model
@@ -98,6 +100,7 @@ class ModelRecords:
             "patient",
             F.col("drug_exposure_start_date").alias("start_date"),
             span_end("drug_exposure_start_date", "drug_exposure_end_date").alias("end_date"),
+            F.isnotnull("drug_exposure_end_date").alias("has_stop"),
             F.col("drug_concept_id").alias("concept_id"),
         )
         return lookup(supplies, concepts, "concept_id").drop("concept_id")
@@ -105,11 +108,4 @@ class ModelRecords:
     def measurements(self, tests: Mapping[str, int]) -> DataFrame:
         columns = ("measurement_concept_id", "patient", "measurement_date", "value_as_number")
         results = self.model["measurement"].filter(F.col("measurement_concept_id").isin(list(tests.values())))
-        # A result whose unit has several concepts is stored once for each. The least one stands for it.
-        spare_units = self.vocabulary.codes(UCUM).subtract(self.vocabulary.unique_codes(UCUM))
-        return lookup(
-            results.select(*columns, "unit_concept_id"),
-            spare_units.selectExpr("concept_id AS unit_concept_id"),
-            "unit_concept_id",
-            "left_anti",
-        ).select(*columns)
+        return results.select(*columns)

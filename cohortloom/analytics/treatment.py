@@ -21,7 +21,7 @@ _INGREDIENT = ("ingredient_concept_id", "ingredient", "drug_class")
 def drug_supplies(records: Records, drug_classes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Anyone's supplies of the named ingredients, from a single scan. A combination counts for each.
 
-    Columns: ``patient``, ``start_date``, ``end_date``, ``ingredient_concept_id``, ``ingredient``, ``drug_class``.
+    The columns are those of `Records.drugs`, and ``ingredient_concept_id``, ``ingredient`` and ``drug_class``.
     """
     products = records.vocabulary.expand(records.vocabulary.classed_ingredients(drug_classes))
     return records.drugs(products.withColumnRenamed("root_concept_id", "ingredient_concept_id"))
@@ -86,18 +86,20 @@ def persistence(
     """Per ingredient, the Kaplan-Meier share of members who are still on it, by days from their first supply.
 
     A member stops at the end of the last supply before the first gap of more than ``gap_days``. One whose record
-    ends before such a gap could show is censored on the last day that is both covered and on record.
+    ends before such a gap could show is censored on the last day that is both covered and on record. So is one whose
+    last supply before the gap has no stop date: it is probably still being taken, but for how long is not known.
     """
     course = ["patient", "ingredient", "drug_class"]
-    periods = merge_spans(supplies.filter("start_date IS NOT NULL"), course, gap_days)
+    # The least of these structs belongs to the supply that starts last, and of several to one without a stop.
+    last_supply = F.expr("struct(-unix_date(start_date) AS recency, has_stop)")
+    dated = supplies.filter("start_date IS NOT NULL").withColumn("last_supply", last_supply)
     subjects = (
-        periods.groupBy(*course)
-        .agg(F.min("start_date").alias("start_date"), F.min("end_date").alias("end_date"))
+        first_per_key(merge_spans(dated, course, gap_days, least=["last_supply"]), course, ["start_date"])
         .join(cohort.join(distinct_patients(patients), "patient"), "patient")
         .withColumn("record_end", record_end("deathdate", as_of))
         .filter("start_date <= record_end")
         .withColumn("days_on_drug", F.datediff(F.least("end_date", "record_end"), "start_date"))
-        .withColumn("stopped", F.datediff("record_end", "end_date") > gap_days)
+        .withColumn("stopped", (F.datediff("record_end", "end_date") > gap_days) & F.col("last_supply.has_stop"))
     )
     return kaplan_meier(subjects, "days_on_drug", "stopped", group=course[1:]).selectExpr(
         *course[1:], "days_on_drug", "n_at_risk", "n_events AS n_stopped", "n_censored", "survival AS persistent_share"

@@ -5,10 +5,11 @@ from dataclasses import replace
 
 import pytest
 
-from cohortloom.analytics import history, markers, treatment
-from cohortloom.analytics.cohort import find_cohort
+from cohortloom.analytics import comorbidity, history, markers, treatment
+from cohortloom.analytics.cohort import find_cohort, onsets_of_every_disease
 from cohortloom.analytics.workup import open_study
 from cohortloom.model import eras
+from cohortloom.quality.profiles import event_faults
 from cohortloom.study import DEFAULT_STUDY
 from tests.support import physical_plan
 
@@ -62,3 +63,22 @@ def test_time_logic_needs_no_pairing_of_rows_and_no_python(study):
         treatment.adherence(workup.supplies, workup.cohort),
     ):
         assert not re.search("CartesianProduct|NestedLoopJoin|Python|SinglePartition", physical_plan(rows))
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", physical_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_diagnoses_are_not_shuffled_once_the_hierarchy_has_multiplied_them(study):
+    data, workup = study
+    vocabulary = workup.records.vocabulary
+    scanned = comorbidity.scan_condition_groups(data, vocabulary, workup.cohort)
+    for rows in (onsets_of_every_disease(data, vocabulary), scanned):
+        personal = [columns for columns in shuffled_columns(rows) if "patient" in columns]
+        assert personal and not any({"root_concept_id", "concept_id"} & columns for columns in personal)
+
+
+def test_the_quality_report_shuffles_no_notes(study):
+    shuffled = shuffled_columns(event_faults(study[0]))
+    assert shuffled and not any({"obs_value", "description"} & columns for columns in shuffled)
