@@ -5,7 +5,7 @@ The four study results are also written as CSV to ``output``, or to scratch spac
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.analytics import cohort, comorbidity, history, markers, treatment
+from cohortloom.analytics import cohort, comorbidity, history, markers, screening, treatment
 from cohortloom.analytics.workup import open_study
 from cohortloom.sources.dataset import Dataset
 from cohortloom.sources.store import TableStore
@@ -58,6 +58,12 @@ def all_disease_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.new_members_of_every_cohort(data, Vocabulary(data))
 
 
+def drug_outcome_screen(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """For every ingredient and condition group, the first diagnoses in the year before and after the drug's start."""
+    data = Dataset(spark, data_dir)
+    return screening.sequence_symmetry(data, Vocabulary(data), study.as_of)
+
+
 def matched_controls(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each member one patient without the disease, of the same gender and birth year, using nobody twice."""
     data, workup = open_study(spark, data_dir, study)

@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.catalog import ready_made_queries
 from cohortloom.errors import PreconditionError
-from cohortloom.model.build import CORE_TABLES, DERIVED_TABLES, build_derived
+from cohortloom.model.build import CORE_TABLES, DERIVED_TABLES, build_derived, source_records
 from cohortloom.model.summary import rows_and_persons
-from cohortloom.plans import analyse, etl, extract, stages
+from cohortloom.plans import analyse, etl, extract, stages, upgrade
 from cohortloom.plans.config import KEEP_RULES, read_settings, run_config_from, study_from
 from cohortloom.plans.inputs import open_staging, open_vocabulary
 from cohortloom.quality.integrity import integrity_report
 from cohortloom.quality.preconditions import check_study, raise_on_error
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.session import build_session
-from cohortloom.selection.quota import default_quota
 from cohortloom.sources.adhoc import run_sql
-from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
+from cohortloom.sources.lines import read_export_folder, read_exports, read_vocabulary_folder
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import read_local_mappings
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -37,6 +36,7 @@ _OVERRIDES = {
     "output_dir": str,
     "reserve_dir": str,
     "n_patients": int,
+    "pool_percent": int,
     "seed": int,
     "disease_code": str,
     "as_of": date.fromisoformat,
@@ -71,7 +71,7 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
     """Count the inputs of a study, and fail if it could not be run."""
     config = run_config_from({"output_dir": ""} | _settings(arguments))
     staging, vocabulary = open_staging(spark, config.source_dir), open_vocabulary(spark, config.vocabulary_dir)
-    quota = default_quota(staging["patients"]) if config.n_patients is None else config.n_patients
+    quota = stages.sample_size(staging, config, stages.eligible_patients(staging, config))
     report = materialize(check_study(staging, vocabulary, config.study.disease_code, quota))
     report.orderBy("check_name").show(truncate=False)
     raise_on_error(report)
@@ -79,7 +79,18 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
 
 def _etl(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load export and vocabulary files, and store the model made from them."""
-    return etl.run_etl(spark, arguments.export, arguments.vocabulary, arguments.model, arguments.as_of)
+    folders = arguments.export, arguments.vocabulary, arguments.model
+    return etl.run_etl(spark, *folders, arguments.as_of, arguments.delimiter)
+
+
+def _receive(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Append export folders of any names to a staging store, leaving out files that it has had before."""
+    return extract.append_exports(read_exports(spark, arguments.exports), TableStore(spark, arguments.staging))
+
+
+def _upgrade(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Copy a model with its events moved to the concepts of another vocabulary release."""
+    return upgrade.run_upgrade(spark, arguments.model, arguments.vocabulary, arguments.output, arguments.delimiter)
 
 
 def _append(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -91,9 +102,9 @@ def _append(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _derive(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Complete a model made by 'etl' with eras, costs, providers, mapping tables and the like."""
     model = TableStore(spark, arguments.model)
-    local_mappings = read_local_mappings(read_vocabulary_folder(spark, arguments.vocabulary))
-    model.require("patients", "concept", "drug_strength")
-    build_derived(model, model, Vocabulary(model), local_mappings)
+    local_mappings = read_local_mappings(read_vocabulary_folder(spark, arguments.vocabulary), arguments.delimiter)
+    model.require("concept", "drug_strength")
+    build_derived(model, source_records(model), Vocabulary(model), local_mappings)
     return rows_and_persons(model, DERIVED_TABLES)
 
 
@@ -112,6 +123,18 @@ def _analyse(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return analyse.results_summary(results)
 
 
+def _characterize(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Describe what a disease's cohort in a stored model has on record around its diagnosis."""
+    code = study_from(_settings(arguments)).disease_code
+    return analyse.run_characterization(spark, arguments.model, arguments.results, code)
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the subfolders of an output folder that hold only earlier versions, and may be removed."""
+    for path in TableStore(spark, arguments.folder).superseded_paths():
+        print(path)
+
+
 def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Append export batches to existing staging data, table by table, as CSV."""
     lines = read_export_folder(spark, arguments.export)
@@ -156,9 +179,16 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--first-stage", choices=stages.STAGES, default="extract")
     study.add_argument("--last-stage", choices=stages.STAGES, default="analyse")
     command(_check, options=["config", "source_dir", "vocabulary_dir", "n_patients", "disease_code"])
-    command(_etl, "export", "vocabulary", "model", options=["as_of"])
+    command(_receive, "staging").add_argument("exports", nargs="+", help="export folders, oldest first")
     command(_append, "export", "model", options=["as_of"])
-    command(_derive, "vocabulary", "model")
+    for reading in (
+        command(_etl, "export", "vocabulary", "model", options=["as_of"]),
+        command(_derive, "vocabulary", "model"),
+        command(_upgrade, "model", "vocabulary", "output"),
+    ):
+        reading.add_argument("--delimiter", default="\t", help="of the vocabulary files (default: tab)")
+    command(_characterize, "model", "results", options=["config", "disease_code"])
+    command(_superseded, "folder")
     command(_verify, "model")
     analysis = command(_analyse, "model", "results", options=["config", "disease_code"])
     analysis.add_argument("--sorted", action="store_true", help="order the marker results by patient and date")

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.model import build, costs, directory, eras, summary, visits
+from cohortloom.model import build, costs, directory, eras, routing, summary, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.operators.frames import stack
 from cohortloom.runtime.scratch import materialize
@@ -21,6 +21,7 @@ from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import read_local_mappings
 from cohortloom.staging import Staging
 from cohortloom.study import DEFAULT_STUDY
+from cohortloom.vocabulary import maps as code_maps
 from cohortloom.vocabulary.concepts import Vocabulary
 
 RUN_DATE = DEFAULT_STUDY.as_of
@@ -199,15 +200,28 @@ def build_cdm(
 def build_derived_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Complete a model with its fourteen derived tables, and count them as stored.
 
-    The core is built first unless ``output`` already holds it.
+    The core is built first unless ``output`` already holds it. Batches that were appended to it count too.
     """
     data, store = Dataset(spark, data_dir), TableStore(spark, output)
     build.ensure_core(store, data, Vocabulary(data), RUN_DATE)
-    staging = _with_exported(data, "devices", "organizations", "providers")
+    staging = build.source_records(store, _with_exported(data, "devices", "organizations", "providers"))
     build.build_derived(store, staging, Vocabulary(data), read_local_mappings(data["vocab_lines"]))
     return summary.rows_and_persons(store, build.DERIVED_TABLES)
 
 
+def map_events_by_domain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Map every event through the standard and local code maps, and store it in the table of its target's domain.
+
+    The tables go to ``<output>/by_domain``. A model in ``output`` stays as it is, and lends them its keys.
+    """
+    data, model = Dataset(spark, data_dir), TableStore(spark, output)
+    store, vocabulary = TableStore(spark, f"{model.folder}/by_domain"), Vocabulary(data)
+    local = code_maps.check_local_mappings(read_local_mappings(data["vocab_lines"]), vocabulary)
+    code_map = code_maps.combined_map(local, code_maps.source_to_standard(vocabulary))
+    routing.route_events(store, data, vocabulary, code_map, keys_from=model)
+    return routing.routed_events(store)
+
+
 def query_stored_cdm(
     spark: SparkSession,
     data_dir: str,
@@ -215,6 +229,10 @@ def query_stored_cdm(
     sql: str = RESULTS_BY_GENDER_AND_YEAR,
     parameters: Sequence = CRP_OVER_TEN_YEARS,
 ) -> DataFrame:
-    """Store persons and measurements, reopen them by name, and answer a SQL question with bound parameters."""
-    folder = _stored(spark, Dataset(spark, data_dir), output, "measurement", "person").folder
-    return run_sql(spark, TableStore(spark, folder), sql, parameters)
+    """Answer a SQL question with bound parameters from the tables in ``output``, which stay as they are.
+
+    Persons and measurements are first stored there if they are missing.
+    """
+    data, store = Dataset(spark, data_dir), TableStore(spark, output)
+    build.ensure_tables(store, ["measurement", "person"], data, Vocabulary(data), RUN_DATE)
+    return run_sql(spark, TableStore(spark, store.folder), sql, parameters)

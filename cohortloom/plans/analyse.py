@@ -1,10 +1,13 @@
 """Writing a study's four results from a stored model."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.analytics.characterization import CHARACTERIZED_TABLES, characterize
+from cohortloom.analytics.cohort import require_cohort
 from cohortloom.analytics.comorbidity import prevalence
 from cohortloom.analytics.records import ModelRecords
 from cohortloom.analytics.treatment import first_treatments
@@ -13,6 +16,7 @@ from cohortloom.operators.frames import stack
 from cohortloom.runtime.threads import run_concurrently
 from cohortloom.sources.store import TableStore
 from cohortloom.study import Study
+from cohortloom.vocabulary.concepts import Vocabulary
 
 # The results that have a row per patient or event, each with the column that labels its rows.
 _LABELS = {
@@ -23,8 +27,21 @@ _LABELS = {
 RESULTS = ("comorbidity_prevalence", *_LABELS)
 
 
+def open_model(spark: SparkSession, model_dir: str, vocabulary: Vocabulary | None, *tables: str) -> ModelRecords:
+    """A stored model, only to be read. ``vocabulary`` stands in where the model was stored without one."""
+    model = TableStore(spark, model_dir)
+    model.require(*ModelRecords.TABLES, *tables, *(() if vocabulary else ModelRecords.VOCABULARY_TABLES))
+    return ModelRecords(ChainMap(model, vocabulary.tables) if vocabulary else model)
+
+
 def run_analyses(
-    spark: SparkSession, model_dir: str, results_dir: str, study: Study, *, sort_progression: bool = False
+    spark: SparkSession,
+    model_dir: str,
+    results_dir: str,
+    study: Study,
+    *,
+    sort_progression: bool = False,
+    vocabulary: Vocabulary | None = None,
 ) -> TableStore:
     """Find the cohort in a stored model and write the `RESULTS` as CSV, replacing earlier ones together.
 
@@ -32,9 +49,8 @@ def run_analyses(
     Fails if the model is missing, the disease code is unresolved or the cohort is empty. ``sort_progression``
     orders the marker results by patient and date, at the price of one more shuffle.
     """
-    model, results = TableStore(spark, model_dir), TableStore(spark, results_dir)
-    model.require(*ModelRecords.TABLES)
-    workup = Workup(ModelRecords(model), study, strict=True)
+    workup = Workup(open_model(spark, model_dir, vocabulary), study, strict=True)
+    results = TableStore(spark, results_dir)
 
     with results.transaction() as draft:
 
@@ -54,6 +70,18 @@ def run_analyses(
     return results
 
 
+def run_characterization(
+    spark: SparkSession, model_dir: str, results_dir: str, disease_code: str, vocabulary: Vocabulary | None = None
+) -> DataFrame:
+    """`characterize` a disease's cohort in a stored model, as the CSV table ``cohort_characterization``.
+
+    Fails if the model is missing, the disease code is unresolved or the cohort is empty.
+    """
+    records = open_model(spark, model_dir, vocabulary, *CHARACTERIZED_TABLES)
+    described = characterize(records.model, records.vocabulary, require_cohort(records, disease_code))
+    return TableStore(spark, results_dir).save("cohort_characterization", described, "csv")
+
+
 def results_summary(results: Mapping[str, DataFrame]) -> DataFrame:
     """Per written result and label in it: its rows, its persons and the sum of its days from diagnosis."""
     labelled = {

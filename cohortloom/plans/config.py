@@ -1,10 +1,12 @@
 """The settings of a study run, from a TOML file and from arguments that override it."""
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 from cohortloom.errors import PreconditionError
+from cohortloom.selection.rules import KeepRule
 from cohortloom.study import Demographics, Study
 
 KEEP_RULES = ("ever_diagnosed", "still_active")
@@ -14,8 +16,9 @@ KEEP_RULES = ("ever_diagnosed", "still_active")
 class RunConfig:
     """Where a study's data is, whom to draw from it, and where each stage puts its output.
 
-    ``n_patients`` defaults to a fifth of the patients. The export in ``reserve_dir`` is added only if too few
-    of them are eligible. Stage folders default to subfolders of ``output_dir``.
+    The draw takes ``n_patients``, or else ``pool_percent`` of the eligible patients, rounded up, or else a fifth of all
+    patients. One row of an eligible patient passes both the ``demographics`` and all ``attribute_rules``. The export in
+    ``reserve_dir`` is added only if too few are eligible. Stage folders default to subfolders of ``output_dir``.
     """
 
     source_dir: str
@@ -26,7 +29,9 @@ class RunConfig:
     results_dir: str | None = None
     reserve_dir: str | None = None
     n_patients: int | None = None
+    pool_percent: int | None = None
     keep: str = "ever_diagnosed"
+    attribute_rules: Sequence[KeepRule] = ()
     demographics: Demographics = Demographics()
     study: Study = field(default_factory=Study)
 
@@ -60,4 +65,8 @@ def run_config_from(settings: dict) -> RunConfig:
     if missing := [name for name in ("source_dir", "vocabulary_dir", "output_dir") if name not in settings]:
         raise PreconditionError(f"Missing settings: {', '.join(missing)}")
     demographics = Demographics(**_fields_of(Demographics, settings))
+    try:
+        settings = settings | {"attribute_rules": [KeepRule(**rule) for rule in settings.get("attribute_rules", ())]}
+    except (TypeError, ValueError) as error:
+        raise PreconditionError(f"An entry of attribute_rules is invalid: {error}") from error
     return RunConfig(**_fields_of(RunConfig, settings), demographics=demographics, study=study_from(settings))

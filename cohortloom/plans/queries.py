@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.analytics.records import StagedRecords
-from cohortloom.model.build import ensure_core
+from cohortloom.model.build import ensure_core, ensure_tables
 from cohortloom.model.summary import core_summary
-from cohortloom.plans import analyse, etl, extract, incremental, stages
+from cohortloom.plans import analyse, etl, extract, incremental, stages, upgrade
 from cohortloom.plans.config import RunConfig
 from cohortloom.runtime.scratch import scratch_path
+from cohortloom.selection.rules import KeepRule
 from cohortloom.sources.dataset import Dataset
 from cohortloom.sources.store import TableStore
+from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.staging import patient_ids
-from cohortloom.study import DEFAULT_STUDY, Study
+from cohortloom.study import DEFAULT_DEMOGRAPHICS, DEFAULT_STUDY, Demographics, Study
 from cohortloom.vocabulary.concepts import Vocabulary
 
 
@@ -65,15 +67,63 @@ def etl_files_to_cdm(
 def run_cohort_analyses(
     spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Store the model tables that the analyses read, write the four results from them, and summarize those.
+    """Write the four results from the model in ``<output>/model`` to ``<output>/results``, and summarize them.
 
-    `analyse.run_analyses` starts from a model that is already stored.
+    The model stays as it is. Only tables that the analyses read and that it lacks are first added from the staged ones.
     """
     data, folder = Dataset(spark, data_dir), output or scratch_path(spark)
-    model = TableStore(spark, f"{folder}/model")
-    tables = ("measurement", "condition_occurrence", "drug_exposure")
-    etl.map_staged(data, Vocabulary(data), model, study.as_of, tables)
-    return analyse.results_summary(analyse.run_analyses(spark, model.folder, f"{folder}/results", study))
+    model, vocabulary = TableStore(spark, f"{folder}/model"), Vocabulary(data)
+    ensure_tables(model, ("measurement", "condition_occurrence", "drug_exposure"), data, vocabulary, study.as_of)
+    results = analyse.run_analyses(spark, model.folder, f"{folder}/results", study, vocabulary=vocabulary)
+    return analyse.results_summary(results)
+
+
+def characterize_stored_cohort(
+    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The share of the cohort with each diagnosis, drug, procedure and test, at every level, around the diagnosis.
+
+    The model in ``output`` is only read, and is first built if there is none. The result goes to ``<output>/results``.
+    """
+    data, model = Dataset(spark, data_dir), TableStore(spark, output)
+    vocabulary = Vocabulary(data)
+    ensure_core(model, data, vocabulary, study.as_of)
+    return analyse.run_characterization(spark, model.folder, f"{model.folder}/results", study.disease_code, vocabulary)
+
+
+def upgrade_cdm_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move a model's events to the concepts of the next release, and count the rows per old and new concept.
+
+    The model in ``output`` is only read, and is first built if there is none. The new one goes to ``<output>/upgraded``.
+    `upgrade.run_upgrade` does the same from a folder of release files.
+    """
+    data, model = Dataset(spark, data_dir), TableStore(spark, output)
+    ensure_core(model, data, Vocabulary(data), DEFAULT_STUDY.as_of)
+    upgraded = TableStore(spark, f"{model.folder}/upgraded")
+    return upgrade.upgrade_model(model, VocabularyFiles(data["vocab_lines"]), upgraded)
+
+
+def extract_study_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_patients: int | None = None,
+    limits: Demographics = DEFAULT_DEMOGRAPHICS,
+    attribute_rules: Sequence[KeepRule] = (KeepRule("has_marital", "marital", "present"),),
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Append successive exports, draw from the patients who pass the keep rules, and count their published rows.
+
+    Half of those patients are drawn unless ``n_patients`` is given. The exports gather in ``<output>/staging``, where a
+    file that comes again adds nothing, and each table is published as CSV in ``<output>/extract/<table>``.
+    """
+    folder = output or scratch_path(spark)
+    staged = TableStore(spark, f"{folder}/staging")
+    extract.append_exports(Dataset(spark, data_dir)["export_lines"], staged)
+    draw = {"n_patients": n_patients, "pool_percent": 50, "demographics": limits, "attribute_rules": attribute_rules}
+    config = RunConfig(staged.folder, data_dir, folder, study=study, **draw)
+    stages.extract(spark, config)
+    return extract.rows_per_table_and_patient(TableStore(spark, config.extract_dir))
 
 
 def merge_export_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

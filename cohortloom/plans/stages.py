@@ -4,6 +4,7 @@ Stages share nothing but their stored output, so a run can be picked up at any o
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,33 @@ def eligible_patients(staging: Staging, config: RunConfig) -> DataFrame:
     """The pool to draw from: everyone with the exact disease code who passes the configured keep rules."""
     code, as_of = config.study.disease_code, config.study.as_of
     pool = rules.qualifying_patients(staging["conditions"], code)
-    if config.keep == "ever_diagnosed" and config.demographics == Demographics():
+    if config.keep == "ever_diagnosed" and config.demographics == Demographics() and not config.attribute_rules:
         return pool
     kept = rules.within_demographics(staging["patients"], config.demographics, as_of)
+    # Only patients of the pool can be drawn, and all of those had the disease.
+    kept = kept.withColumn("had_disease", F.lit(True))
+    for rule in config.attribute_rules:
+        if rule.attribute not in kept.columns:
+            raise PreconditionError(f"Rule {rule.name!r} tests {rule.attribute!r}, which patients do not have.")
+        kept = kept.filter(rule.passes())
     if config.keep == "still_active":
         kept = rules.still_active(kept, staging["conditions"], code, as_of=as_of)
     return pool.join(patient_ids(kept), "patient")
 
 
+def sample_size(staging: Staging, config: RunConfig, pool: DataFrame) -> int:
+    if config.n_patients is not None:
+        return config.n_patients
+    if config.pool_percent is not None:
+        return math.ceil(pool.count() * config.pool_percent / 100)
+    return default_quota(staging["patients"])
+
+
 def extract(spark: SparkSession, config: RunConfig) -> None:
     """Draw the configured number of eligible patients, from the reserve too if need be, and store their records."""
     staging = open_staging(spark, config.source_dir)
-    size = default_quota(staging["patients"]) if config.n_patients is None else config.n_patients
     pool = eligible_patients(staging, config)
+    size = sample_size(staging, config, pool)
     if config.reserve_dir and pool.count() < size:
         log.info("Fewer than %d patients are eligible; adding the reserve.", size)
         merged = TableStore(spark)

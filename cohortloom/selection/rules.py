@@ -89,12 +89,12 @@ class KeepRule:
     operator: Literal["present", "equals"]
     value: str | bool | None = None
 
+    def __post_init__(self):
+        if self.operator != "present" and (self.operator != "equals" or self.value is None):
+            raise ValueError(f"Rule {self.name!r} needs the operator 'present', or 'equals' and a value.")
+
     def passes(self) -> Column:
-        if self.operator == "present":
-            return F.col(self.attribute).isNotNull()
-        if self.operator == "equals" and self.value is not None:
-            return F.col(self.attribute) == self.value
-        raise ValueError(f"Rule {self.name!r} needs the operator 'present', or 'equals' and a value.")
+        return F.isnotnull(self.attribute) if self.operator == "present" else F.col(self.attribute) == self.value
 
 
 def passed_rules(patients: DataFrame, rules: Sequence[KeepRule]) -> DataFrame:

@@ -6,6 +6,7 @@ from cohortloom import TableStore, cli
 from cohortloom.model.build import DERIVED_TABLES
 from cohortloom.model.summary import core_summary
 from cohortloom.plans.stages import study_summary
+from tests.clinic import RA
 from tests.support import assert_dense, assert_matches_sql, assert_rows, read_table, rows_of, write_files
 
 
@@ -46,6 +47,10 @@ def test_files_to_model_to_results(spark, command, data_root, tmp_path, capsys):
         assert set() < set(rows_of(model[table], "patient", "person_id")) <= keys
 
     assert command("verify", model_dir) == 0
+    assert "device_exposure" in capsys.readouterr().out.rpartition("n_misnumbered")[2]
+    assert command("upgrade", model_dir, release, tmp_path / "upgraded") == 0
+    assert rows_of(TableStore(spark, tmp_path / "upgraded")["measurement"]) == rows_of(model["measurement"])
+    assert command("characterize", tmp_path / "upgraded", tmp_path / "results") == 0
     assert command("analyse", model_dir, tmp_path / "results") == 0
     capsys.readouterr()
     assert command("sql", model_dir, "SELECT city || '!' FROM location WHERE city = ?", "Newtown") == 0
@@ -67,3 +72,24 @@ def test_mistakes_in_the_configuration_are_named(command, tmp_path, caplog, text
     (tmp_path / "study.toml").write_text(text)
     assert command("study", "--config", tmp_path / "study.toml") == 1
     assert complaint in caplog.text
+
+
+def test_a_study_draws_from_received_exports_by_the_rules_in_its_file(spark, command, tmp_path):
+    exports = {"spring": "a,M\nb,S", "autumn": "c,M", "autumn again": "c,M"}
+    for name, patients in exports.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "patients.csv").write_text(f"Id,MARITAL\n{patients}\n")
+        (tmp_path / name / "conditions.csv").write_text("PATIENT,CODE\n" + "".join(f"{p},{RA}\n" for p in "abc"))
+
+    def receive(*names):
+        assert command("receive", tmp_path / "staging", *(tmp_path / name for name in names)) == 0
+        return [status for *_, status in rows_of(TableStore(spark, tmp_path / "staging")["deliveries"])]
+
+    assert receive("spring", "autumn") == ["appended", "appended", "already delivered", "appended"]
+    assert receive("autumn again") == ["already delivered"] * 2
+    rule = '[[attribute_rules]]\nname = "married"\nattribute = "marital"\noperator = "equals"\nvalue = "M"'
+    (tmp_path / "study.toml").write_text(f'pool_percent = 100\nvocabulary_dir = ""\n{rule}')
+    folders = ("--source-dir", tmp_path / "staging", "--output-dir", tmp_path)
+    assert command("study", "--config", tmp_path / "study.toml", *folders, "--last-stage", "extract") == 0
+    published = spark.read.csv(str(tmp_path / "extract" / "conditions"), header=True)
+    assert_rows(published.select("patient"), [("a",), ("c",)])

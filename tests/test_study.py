@@ -81,9 +81,10 @@ def test_model_rows(stored_model):
 def test_damage_to_a_model_is_found(stored_model):
     results = stored_model["measurement"].withColumn("measurement_id", F.expr("array(1, 2, 2, 5)[measurement_id - 1]"))
     periods = stored_model["observation_period"].filter("patient != 'p4'")
-    damaged = {**stored_model, "measurement": results, "observation_period": periods}
+    persons = stored_model["person"].filter("patient != 'p1'")
+    damaged = {**stored_model, "measurement": results, "observation_period": periods, "person": persons}
     report = integrity_report(damaged, Vocabulary(damaged)).filter("table_name = 'measurement'")
-    assert_rows(report.select("n_rows", "n_misnumbered", "n_unknown_person"), [(4, 2, 1)])
+    assert_rows(report.select("n_rows", "n_misnumbered", "n_unknown_person", "n_missing_period"), [(4, 2, 2, 1)])
 
 
 def test_results_from_the_model_replace_earlier_ones(spark, stored_model, tmp_path):
@@ -153,6 +154,8 @@ def test_an_extract_keeps_values_and_passes_other_tables_through(spark, odd_clin
         ({}, ["", "p1", "p3", "p5", "p6", "p7", "p9"]),
         ({"demographics": Demographics("Massachusetts", min_age=45)}, ["", "p1", "p6"]),
         ({"keep": "still_active"}, ["", "p1", "p3"]),
+        ({"attribute_rules": [KeepRule("known", "marital", "present")]}, ["p1", "p6", "p7"]),
+        ({"attribute_rules": [KeepRule("a", "marital", "equals", "M"), KeepRule("b", "gender", "equals", "f")]}, []),
     ],
 )
 def test_keep_rules_narrow_the_pool(spark, odd_clinic, settings, eligible):
