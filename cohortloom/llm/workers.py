@@ -47,7 +47,8 @@ def _chunks(column: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.LargeS
     while first < len(column):
         fitting = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + max_bytes, side="right"))
         rows = slice(first, min(max(fitting, first + 1), first + CHUNK_ROWS))
-        yield rows, column[rows].fill_null("").cast(pa.large_string())
+        # A copy, because some of Arrow's text functions misread an array that starts in the middle of its buffer.
+        yield rows, pa.concat_arrays([column[rows]]).fill_null("").cast(pa.large_string())
         first = rows.stop
 
 
