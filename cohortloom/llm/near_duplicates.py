@@ -1,7 +1,8 @@
 """Near-duplicate groups from HyperMinHash sketches, with every link confirmed on the full shingle sets.
 
 1. Texts are sketched where they lie. Documents with equal shingle sets go on as one.
-2. Bands of registers put documents into buckets. Only those that share a bucket have their shingles stored.
+2. Bands of registers put documents into buckets. Near duplicates share many, so they still meet if every document
+   skips its most crowded ones, which are those of boilerplate. Only documents that meet have their shingles stored.
 3. Each bucket's members are compared with its hub, the member that shares buckets most. That settles a group of close
    copies, however large, with one comparison per member.
 4. Members that this leaves apart from their hub are compared with the rest of their bucket, in tiles of bounded size.
@@ -11,12 +12,14 @@
 Every comparison first estimates the similarity from the registers, and intersects the sets only if it may be enough.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,6 +32,7 @@ from cohortloom.llm.workers import text_function
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize, scratch_path, scratch_step
 
+_WIDEST_BAND = 4
 # An estimate may fall this many standard deviations short of the threshold before a pair is given up.
 _ESTIMATE_SLACK = 6
 # A document with more shingles than this takes up several places in a block.
@@ -50,21 +54,25 @@ class _Sets(NamedTuple):
 class Similarity:
     """Documents are linked if they share ``min_percent`` of the union of their shingles of ``shingle_words``.
 
-    Bands are as wide as they can be while a pair at that threshold shares none with a chance below ``max_miss_rate``.
+    A pair right at that threshold fails to meet with a chance of about ``max_miss_rate``, and closer ones far less.
     A tile holds two blocks of about ``block_size`` documents, fewer where these are long.
     """
 
     min_percent: int = 80
     shingle_words: int = 5
-    max_miss_rate: float = 1e-5
+    max_miss_rate: float = 1e-6
     block_size: int = 256
 
-    @property
-    def band_width(self) -> int:
-        def miss_rate(width: int) -> float:
-            return (1 - (self.min_percent / 100) ** width) ** (N_BUCKETS // width)
+    def banding(self) -> tuple[int, int]:
+        """The registers per band, and the number of bands that a linked pair can be relied on to share."""
 
-        return max(width for width in range(1, N_BUCKETS + 1) if width == 1 or miss_rate(width) <= self.max_miss_rate)
+        def shared_bands(width: int) -> int:
+            bands, chance = N_BUCKETS // width, (self.min_percent / 100) ** width
+            exactly = (math.comb(bands, n) * chance**n * (1 - chance) ** (bands - n) for n in range(bands))
+            return sum(at_most <= self.max_miss_rate for at_most in accumulate(exactly))
+
+        width = next((width for width in range(_WIDEST_BAND, 1, -1) if shared_bands(width)), 1)
+        return width, max(shared_bands(width), 1)
 
     def plausible(self, left: _Sets, left_rows, right: _Sets, right_rows) -> np.ndarray:
         """Whether the sizes and the registers of pairs of sets allow a link."""
@@ -103,21 +111,30 @@ def _described(texts: DataFrame, similarity: Similarity, *fields: str) -> DataFr
     return texts.select("doc_id", description.alias("set")).select("doc_id", "set.*")
 
 
-def _bucket_members(originals: DataFrame, band_width: int) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` that it shares with others, and the bucket's ``size``."""
+def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` in the ``bucket``s where it has to look for links, and its ``reach`` over all its buckets.
+
+    If two documents share n buckets, the least crowded of those is among the n - 1 most crowded of neither.
+    """
+    band_width, shared_bands = similarity.banding()
     band_bytes = band_width * REGISTER.itemsize
-    bands = (F.substring("registers", band * band_bytes + 1, band_bytes) for band in range(N_BUCKETS // band_width))
-    buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
-    banded = originals.select("doc_id", F.explode(buckets).alias("bucket"))
+    bands = originals.select("doc_id", "registers", F.explode(F.lit(list(range(N_BUCKETS // band_width)))).alias("band"))
+    bucket = F.xxhash64("band", F.substring("registers", F.col("band") * band_bytes + 1, band_bytes))
+    banded = bands.select("doc_id", bucket.alias("bucket"))
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
-    return materialize(lookup(banded, shared, "bucket"))
+    own = Window.partitionBy("doc_id")
+    ranked = lookup(banded, shared, "bucket").withColumns(
+        {"place": F.row_number().over(own.orderBy(F.desc("size"), "bucket")), "reach": F.sum("size").over(own)}
+    )
+    return materialize(ranked.filter(F.col("place") >= shared_bands).select("bucket", "doc_id", "reach"))
 
 
-def _spokes(members: DataFrame, reach: DataFrame) -> DataFrame:
-    """Each ``bucket`` with its ``hub`` and the hub's ``reach``, for every other member's ``doc_id``."""
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` with its ``size``, its ``hub`` and the hub's ``reach``, for every other member's ``doc_id``."""
     best = F.max(F.struct("reach", F.col("doc_id").alias("hub")))
-    hubs = lookup(members, reach, "doc_id").groupBy("bucket").agg(best.alias("best")).select("bucket", "best.*")
-    return materialize(lookup(members, materialize(hubs), "bucket").filter("doc_id != hub"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), best.alias("best"))
+    hubs = materialize(buckets.filter("size > 1").select("bucket", "size", "best.*"))
+    return materialize(lookup(members.drop("reach"), hubs, "bucket").filter("doc_id != hub"))
 
 
 def _hub_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,11 +207,10 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _bucket_members(originals, similarity.band_width)
-    reach = materialize(members.groupBy("doc_id").agg(F.sum(F.col("size") - 1).alias("reach")))
-    candidates = lookup(texts, reach.select("doc_id"), "doc_id", "left_semi")
+    spokes = _spokes(_bucket_members(originals, similarity))
+    meeting = materialize(spokes.selectExpr("explode(array(doc_id, hub)) AS doc_id").distinct())
+    candidates = lookup(texts, meeting, "doc_id", "left_semi", even=True)
     sets = materialize(_described(candidates, similarity, "n_shingles", "registers", "shingles"))
-    spokes = _spokes(members, reach)
     hub_links = _hub_links(spokes, sets, similarity)
     tiles = _tiles(spokes, hub_links, sets, similarity.block_size).groupBy("tile")
     further = tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "doc_id bigint, other bigint")
