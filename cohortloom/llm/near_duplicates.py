@@ -5,8 +5,8 @@
    skips its most crowded ones, which are those of boilerplate. Only documents that meet have their shingles stored.
 3. Each bucket's members are compared with its hub, the member that shares buckets most. That settles a group of close
    copies, however large, with one comparison per member.
-4. Members that this leaves apart from their hub are compared with the rest of their bucket, in tiles of bounded size.
-   A tile returns only links that join something new, so no bucket is capped and no pairs are listed.
+4. Members that this leaves apart from their hub are compared with its other members, in tiles of bounded size. A tile
+   returns only links that join something new, so no bucket is capped and no pairs are listed.
 5. The links' connected components are the groups.
 
 Every comparison first estimates the similarity from the registers, and intersects the sets only if it may be enough.
@@ -29,7 +29,7 @@ from cohortloom.llm.documents import boxed, id_and_text, one_row_per_id
 from cohortloom.llm.hyperminhash import N_BUCKETS, REGISTER
 from cohortloom.llm.ragged import Ragged
 from cohortloom.llm.workers import text_function
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.runtime.scratch import materialize, scratch_path, scratch_step
 
 _WIDEST_BAND = 4
@@ -118,7 +118,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """
     band_width, shared_bands = similarity.banding()
     band_bytes = band_width * REGISTER.itemsize
-    bands = originals.select("doc_id", "registers", F.explode(F.lit(list(range(N_BUCKETS // band_width)))).alias("band"))
+    bands = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(N_BUCKETS // band_width - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * band_bytes + 1, band_bytes))
     banded = bands.select("doc_id", bucket.alias("bucket"))
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"))
@@ -130,11 +130,11 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """Each ``bucket`` with its ``size``, its ``hub`` and the hub's ``reach``, for every other member's ``doc_id``."""
+    """Each ``doc_id`` with the ``hub`` of any of its buckets, once however many they share, and the hub's ``reach``."""
     best = F.max(F.struct("reach", F.col("doc_id").alias("hub")))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), best.alias("best"))
-    hubs = materialize(buckets.filter("size > 1").select("bucket", "size", "best.*"))
-    return materialize(lookup(members.drop("reach"), hubs, "bucket").filter("doc_id != hub"))
+    hubs = materialize(buckets.filter("size > 1").select("bucket", "best.*"))
+    return materialize(lookup(members.drop("reach"), hubs, "bucket").filter("doc_id != hub").drop("bucket").distinct())
 
 
 def _hub_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,10 +145,11 @@ def _hub_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
             linked[row] = similarity.confirmed(own.shingles.row(row), hubs.shingles.row(row))
         return pa.array(linked)
 
-    pairs = spokes.select("doc_id", "hub", "reach").repartition("doc_id").distinct().join(sets, "doc_id")
+    pairs = spokes.join(sets, "doc_id")
     hub_sets = sets.selectExpr("doc_id AS hub", "registers AS hub_registers", "shingles AS hub_shingles")
+    compared = lookup(pairs, hub_sets, "hub", skew_like=Skew(spokes, "hub", told_apart_by=["doc_id"]))
     linked = F.arrow_udf(is_link, "boolean")("registers", "shingles", "hub_registers", "hub_shingles")
-    return materialize(lookup(pairs, hub_sets, "hub", skew_like=spokes).filter(linked).select("doc_id", "hub", "reach"))
+    return materialize(compared.filter(linked).select(*spokes.columns))
 
 
 def _tiles(spokes: DataFrame, hub_links: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
@@ -159,36 +160,28 @@ def _tiles(spokes: DataFrame, hub_links: DataFrame, sets: DataFrame, block_size:
     anchors = hub_links.groupBy("doc_id").agg(F.max(F.struct("reach", "hub")).hub.alias("anchor"))
     known = sets.select("doc_id", "n_shingles").join(anchors, "doc_id", "left")
     known = materialize(known.withColumn("anchor", F.coalesce("anchor", "doc_id")))
-    # In a bucket of two, the one pair has been compared.
-    members = lookup(spokes.filter("size > 2"), known.selectExpr("doc_id AS hub", "anchor AS hub_anchor"), "hub")
-    members = lookup(members, known, "doc_id", skew_like=spokes)
-    members = materialize(members.selectExpr("bucket", "doc_id", "n_shingles", "anchor", "anchor != hub_anchor AS loose"))
+    members = lookup(spokes, known.selectExpr("doc_id AS hub", "anchor AS hub_anchor"), "hub").join(known, "doc_id")
+    members = materialize(members.selectExpr("hub", "doc_id", "n_shingles", "anchor", "anchor != hub_anchor AS loose"))
 
     def n_blocks(chosen: Column) -> Column:
-        weight = F.greatest(F.lit(1), F.col("n_shingles") / _ORDINARY_SHINGLES)
-        return F.ceil(F.sum(F.when(chosen, F.least(weight / block_size, F.lit(1))).otherwise(0)))
+        places = F.greatest(F.lit(1), F.col("n_shingles") / _ORDINARY_SHINGLES)
+        return F.ceil(F.sum(F.when(chosen, F.least(places / block_size, F.lit(1))).otherwise(0)))
 
-    buckets = members.groupBy("bucket").agg(
+    plans = members.groupBy("hub").agg(
         n_blocks(F.col("loose")).alias("loose_blocks"),
         n_blocks(~F.col("loose")).alias("settled_blocks"),
         (F.min("anchor") != F.max("anchor")).alias("is_open"),
-        F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in range(2))).alias("membership"),
     )
-    # Several bands often gather the very same documents.
-    plan = F.min(F.struct("bucket", "loose_blocks", "settled_blocks"))
-    plans = materialize(buckets.filter("is_open").groupBy("membership").agg(plan.alias("plan")).select("plan.*"))
-
     # Loose blocks are numbered from 0 up, and settled ones from -1 down.
-    draw = "xxhash64(doc_id)"
-    blocked = lookup(members, plans, "bucket").selectExpr(
-        "bucket",
+    blocked = lookup(members, materialize(plans.filter("is_open")), "hub").selectExpr(
+        "hub",
         "doc_id",
         "anchor",
-        f"if(loose, pmod({draw}, loose_blocks), -1 - pmod({draw}, settled_blocks)) AS block",
+        "if(loose, pmod(xxhash64(doc_id), loose_blocks), -1 - pmod(xxhash64(doc_id), settled_blocks)) AS block",
         "sequence(if(loose, -settled_blocks, 0), loose_blocks - 1) AS partners",
     )
     placed = blocked.join(sets, "doc_id").withColumn("partner", F.explode("partners"))
-    tile = F.struct("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    tile = F.struct("hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
     return placed.select(tile.alias("tile"), "doc_id", "anchor", "block", "partner", "registers", "shingles")
 
 
@@ -224,8 +217,8 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sketches = materialize(_described(texts, similarity, "n_shingles", "digest", "registers"))
         linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
         sketches = sketches.withColumn("digest", F.when(linkable, F.col("digest")))
-        equal_sets = sketches.filter(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-        copies = materialize(equal_sets.filter("n > 1").drop("n"))
+        equal_sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+        copies = materialize(equal_sets.filter("digest IS NOT NULL AND n > 1").drop("n"))
         nodes = lookup(sketches, copies, "digest", "left").withColumn("node", F.coalesce("node", "doc_id"))
         components = connected_components(_links(texts, nodes.filter(linkable).filter("node = doc_id"), similarity))
         grouped = lookup(nodes.select("doc_id", "n_shingles", "node"), components, "node", "left")
