@@ -27,7 +27,7 @@ from cohortloom.llm.workers import document_chunks, ship_library
 
 _SPACE = "\u2581"
 _KIND = ModelProto.SentencePiece
-_REMEMBERED_PAIRS = 400_000
+_REMEMBERED_PAIRS = 200_000
 
 
 def _supported_model(content: bytes) -> ModelProto:

@@ -19,11 +19,11 @@ from cohortloom.errors import PreconditionError
 from cohortloom.llm.ragged import Ragged
 
 # Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 4 * 1024**2
+ENCODING_CHUNK_BYTES = 2 * 1024**2
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 40 * 1024**2
+_REMEMBERED_BYTES = 20 * 1024**2
 _WORDS_PER_CALL = 512
 _SEPARATOR = "\uffff"
 

@@ -50,6 +50,8 @@ def _chunks(column: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.LargeS
         # A copy, because some of Arrow's text functions misread an array that starts in the middle of its buffer.
         yield rows, pa.concat_arrays([column[rows]]).fill_null("").cast(pa.large_string())
         first = rows.stop
+    # Workers outlive their tasks, and Arrow would otherwise hold on to all that it has ever needed at once.
+    pa.default_memory_pool().release_unused()
 
 
 def document_chunks(
