@@ -5,7 +5,7 @@ subfolders make up each table. So a job that stops half way leaves the earlier t
 table that it replaces, and nothing is ever overwritten or deleted. A folder has one writing job at a time.
 
 CSV is for readers that know nothing of manifests. So once the manifest is out, a CSV table's files move to the fixed
-folder ``<table>/``, and those that they replace to ``_superseded/``. Opening a store finishes moves that were cut short.
+folder ``<table>/``, and those that they replace to ``_superseded/``. Opening a store finishes interrupted moves.
 """
 
 import json
@@ -132,9 +132,12 @@ class Transaction(Snapshot):
         before = self.entries.pop(table, None)
         self.append(table, rows, file_format or (before.file_format if before else "parquet"))
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, partition_by: str | None = None):
+    def _write(
+        self, table: str, rows: DataFrame, file_format: str, partition_by: str | None = None
+    ) -> tuple[list[str], int]:
         """Write to a new folder, and return the folders that hold the rows, and their number."""
-        folder, counter = f"{_DRAFTS if file_format == 'csv' else _home(table)}/{uuid.uuid4().hex}", Observation()
+        parent = _DRAFTS if file_format == "csv" else f"{_home(table)}.{file_format}"
+        folder, counter = f"{parent}/{uuid.uuid4().hex}", Observation()
         path, counted = f"{self.folder}/{folder}", rows.observe(counter, F.count("*").alias("n_rows"))
         if partition_by:
             formats.writer(counted.withColumn("part", F.col(partition_by)), file_format).save(path, partitionBy="part")
@@ -224,6 +227,9 @@ class TableStore(Snapshot):
             {table: entry.folders for table, entry in each.entries.items() if entry.file_format == "csv"}
             for each in (self, draft)
         )
+        for home in (f"{self.folder}/{_home(table)}" for table in new.keys() - old.keys()):
+            if filesystem.list_names(self.spark, home):
+                raise PreconditionError(f"{home} holds files that this store did not write.")
         outdated = (_home(table) for table in old if _home(table) not in new.get(table, ()))
         entries = draft.entries | {table: replace(draft.entries[table], folders=[_home(table)]) for table in new}
         manifest = {

@@ -82,7 +82,7 @@ def upsert(store, first: int, stop: int, value: str) -> None:
 
 
 def rows_on_disk(store) -> int:
-    return sum(pq.read_metadata(path).num_rows for path in Path(store.folder).rglob("*.parquet"))
+    return sum(pq.read_metadata(path).num_rows for path in Path(store.folder).rglob("part-*.parquet"))
 
 
 def test_an_upsert_writes_only_its_own_rows(store):
@@ -129,6 +129,17 @@ def test_csv_tables_lie_at_fixed_paths_with_only_their_current_rows(spark, store
     assert [Path(path).name for path in store.superseded_paths()] == ["dropped-2", "numbers-1"]
 
 
+def test_a_table_can_change_its_format_but_takes_in_no_foreign_files(spark, store):
+    for size, file_format in enumerate(["parquet", "csv", "parquet", "csv"], 1):
+        assert store.save("numbers", spark.range(size), file_format).count() == size
+        assert len(plainly_read(store, "numbers")) == (size if file_format == "csv" else 0)
+    Path(store.folder, "notes").mkdir()
+    Path(store.folder, "notes", "mine.csv").write_text("id\n7\n")
+    with pytest.raises(PreconditionError, match="did not write"):
+        store.save("notes", spark.range(1), "csv")
+    assert plainly_read(store, "notes") == ["7"]
+
+
 @pytest.mark.parametrize("moves_done", [0, 1])
 def test_moves_that_a_stop_cut_short_are_finished_by_the_next_job(spark, store, monkeypatch, moves_done):
     store.save("numbers", spark.range(3), "csv")
