@@ -14,7 +14,8 @@ from cohortloom.runtime.scratch import materialize
 def _least_neighbours(edges: DataFrame) -> tuple[DataFrame, bool]:
     """The ``least`` of each ``node`` and its neighbours, and whether all components are stars around their least."""
     ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    nodes = ends.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least"), F.max("neighbour").alias("top"))
+    least = F.least("node", F.min("neighbour"))
+    nodes = ends.groupBy("node").agg(least.alias("least"), F.max("neighbour").alias("top"))
     seen = Observation()
     observed = nodes.observe(seen, F.expr("count_if(least < node AND least < top) AS n_inner"))
     return materialize(observed.select("node", "least")), not seen.get["n_inner"]

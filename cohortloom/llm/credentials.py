@@ -32,6 +32,7 @@ class Pattern(NamedTuple):
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]+"
 _IN_URL = r"[^\s:/@]"
+_BEFORE_HOST = r"(?:://(?![^\s/@]+@)|@(?<=://[^\s/@]{1,256}@))"
 _TOKEN = "[A-Za-z0-9+/_-]"
 
 # What credentials and their parts look like. Spans that start at the same place are listed in this order.
@@ -58,7 +59,7 @@ PATTERNS = (
     Pattern("opaque", OPAQUE, True, "", f"(?<!{_TOKEN})(?={_TOKEN}{{32}})(?={_TOKEN}*?[0-9]){_TOKEN}+=*"),
     Pattern("url_user", IDENTIFIER, True, "://", rf"{_IN_URL}+(?=:[^\s/@]+@)"),
     Pattern("url_password", SECRET, True, f":(?<=://{_IN_URL}{{1,64}}:)", r"[^\s/@]+(?=@)"),
-    Pattern("url_host", ENDPOINT, True, r"://(?:[^\s/@]+@)?", r"[A-Za-z0-9.-]+(?::\d{1,5})?"),
+    Pattern("url_host", ENDPOINT, True, _BEFORE_HOST, r"[A-Za-z0-9.-]+(?::\d{1,5})?"),
     Pattern("server", ENDPOINT, True, f"(?<![A-Za-z])(?i:host(?:name)?|server){_ASSIGNED}", r"[A-Za-z0-9.:-]+", 3),
     Pattern("address", ENDPOINT, True, "", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\d)"),
 )
@@ -116,8 +117,8 @@ def _candidate_parts(documents: DataFrame) -> DataFrame:
 
     keyed = documents.select(_document_key().alias("key"), "text")
     scopes = keyed.select("key", F.inline(let(F.split("text", _SCOPE_BREAK), with_starts)))
-    found = F.concat(matches(weak=False), F.when(scopes.body.rlike(_WEAK_HINT), matches(weak=True)).otherwise(F.array()))
-    parts = scopes.select("key", "scope", F.inline(found))
+    weak = F.when(scopes.body.rlike(_WEAK_HINT), matches(weak=True)).otherwise(F.array())
+    parts = scopes.select("key", "scope", F.inline(F.concat(matches(weak=False), weak)))
     return parts.withColumns({name: F.col(name) + F.col("scope") for name in ("start", "end", "value_start")})
 
 

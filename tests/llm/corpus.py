@@ -43,8 +43,8 @@ ODD_TEXTS = (
     "two words",
     "  Leading,  doubled and trailing spaces \n",
     "12 345 ... !!",
-    "no break   em　 \u0085 \x1c \x00 ▁ marks ▁▁ here",
-    "Naïve é ́ ΟΔΟΣ İ 語 😀😀 ￿ � it's 'll",
+    "no\u00a0break \u2003 em\u3000 \u0085 \x1c \x00 ▁ marks ▁▁ here",
+    "Naïve e\u0301 \u0301 ΟΔΟΣ İ 語 😀😀 \uffff \ufffd it's 'll",
     "<|endoftext|> and <s> </s> <unk> <0x0A>\r\n\r\n",
     " " * 77 + "x" * 3000,
     "la " * 400,

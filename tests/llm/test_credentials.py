@@ -50,7 +50,7 @@ def strong_spans(text: str | None) -> list[tuple]:
 
 def scraps() -> list[tuple]:
     rng = random.Random(1)
-    bits = ["Token", "api_key", "secret", ": ", "=", '"', "abcde", "f", HEX[:23], ACCESS_ID[:19], "😀", "\n", "\n\n", " "]
+    bits = ["Token", "api_key", "secret", ": ", "=", '"', "abcde", "f", HEX[:23], ACCESS_ID[:19], "\n\n", *"😀\n "]
     texts = ["".join(rng.choices(bits, k=14)) for _ in range(500)]
     return list(enumerate([*texts, "token: token: swallowed", f"é {HEX}\n" * 20_000], 100))
 

@@ -55,7 +55,8 @@ def test_tables_grow_with_the_difference_and_not_with_the_text(compared):
 
 def test_stored_fingerprints_are_compared_without_their_texts(spark):
     text = prose("stored", 6000)
-    stored = dict(rows_of(fingerprint_documents(documents(spark, [(1, text + "\nold"), (2, "new\n" + text), (3, None)]))))
+    versions = documents(spark, [(1, text + "\nold"), (2, "new\n" + text), (3, None)])
+    stored = dict(rows_of(fingerprint_documents(versions)))
     old, new = (fingerprints.from_text(F.lit(stored[doc_id])) for doc_id in (1, 2))
     peeled = fingerprints.peel(fingerprints.subtract(old, new), F.lit(DEFAULT_CELLS))
     outcome, *digests = spark.range(1).select(peeled, F.xxhash64(F.lit("old")), F.xxhash64(F.lit("new"))).first()

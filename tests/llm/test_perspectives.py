@@ -43,7 +43,8 @@ def plain_rendering(turns) -> dict:
             whole, mask = "", []
             for _, _, named, speaker, text in sorted(dialogue):
                 other = f"user name={speaker.replace(' ', '_')}" if named else "user"
-                whole += f"<|im_start|>{'assistant' if speaker == view else speaker if speaker == 'system' else other}\n"
+                role = {view: "assistant", "system": "system"}.get(speaker, other)
+                whole += f"<|im_start|>{role}\n"
                 body = re.sub(r"<\|(im_start|im_end)\|>", r"<\1>", text) + "<|im_end|>"
                 mask += [(len(whole), len(whole + body))] * (speaker == view)
                 whole += body + "\n"

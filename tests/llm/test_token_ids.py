@@ -47,7 +47,7 @@ def sample_rows(data_root) -> list[tuple]:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @examples
-@given(texts=st.lists(st.text(" \n\t\r\x1c\x85\xa0 　́￿aZs'7.é語", max_size=14), min_size=1))
+@given(texts=st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301\uffffaZs'7.é語", max_size=14), min_size=1))
 def test_encoding_word_by_word_changes_no_id(name, texts):
     encoded = load_encoder(Path(tokenizer_file(name)).read_bytes())(pa.array(texts, pa.large_string()))
     assert [row.tolist() for row in encoded.rows()] == [ids_of(name, text) for text in texts]
