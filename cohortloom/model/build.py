@@ -8,14 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import PreconditionError
-from cohortloom.model import core, costs, directory, eras, visits
-from cohortloom.model.core import EVENT_MAPPINGS, Sources
+from cohortloom.model import core, costs, directory, eras, events, visits
+from cohortloom.model.core import Sources
 from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap
 from cohortloom.model.summary import records_per_concept
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import Skew
 from cohortloom.runtime.scratch import materialize, scratch_step
-from cohortloom.runtime.threads import map_concurrently
+from cohortloom.runtime.threads import map_concurrently, run_concurrently
 from cohortloom.sources.dataset import STAGED_TABLES
 from cohortloom.sources.staging_store import MODEL_FOLLOWS_STAGING, staged_tables
 from cohortloom.sources.store import Snapshot, TableStore, Transaction
@@ -76,19 +76,26 @@ def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[Key
 
 
 def _append_mapped(
-    draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None, tables: Iterable[str]
+    draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None, tables: Sequence[str]
 ) -> None:
     key_maps = {key_map.table: draft[key_map.table] for key_map in KEY_MAPS if key_map.table in draft}
     sources = Sources(staging, vocabulary, key_maps, as_of or date.today())
+    event_tables = [table for table in tables if table in events.EVENT_TABLES]
 
-    def append(table: str) -> None:
-        if table in EVENT_MAPPINGS:
-            with scratch_step(draft.spark):
-                draft.append(table, core.clinical_events(table, sources, after=draft.row_count(table)))
-        else:
-            draft.append(table, _KEYED_TABLES[table](sources))
+    def append_events() -> None:
+        with scratch_step(draft.spark):
+            keyed = events.with_keys(*events.mapped_events(event_tables, staging, vocabulary), key_maps)
 
-    map_concurrently(draft.spark, append, tables)
+            def append(table: str) -> None:
+                draft.append(table, events.event_table(table, keyed, after=draft.row_count(table)))
+
+            map_concurrently(draft.spark, append, event_tables)
+
+    def append_others() -> None:
+        others = (table for table in tables if table in _KEYED_TABLES)
+        map_concurrently(draft.spark, lambda table: draft.append(table, _KEYED_TABLES[table](sources)), others)
+
+    run_concurrently(draft.spark, *([append_events] if event_tables else []), append_others)
 
 
 def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
@@ -181,12 +188,13 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
     standard_map = maps.source_to_standard(vocabulary)
     checked_mappings = maps.check_local_mappings(local_mappings, vocabulary)
     owners = Skew(record_owners(staging, "encounters", "conditions", "medications", "procedures"), "patient")
+    devices = events.mapped_events(["device_exposure"], staging, vocabulary)
     builders: dict[str, Callable[[], DataFrame]] = {
         "visit_detail": lambda: visits.visit_detail(spans, key_maps),
         "cost": lambda: costs.cost(staging),
         "payer_plan_period": lambda: visits.payer_plan_period(spans),
         "concept_counts": lambda: records_per_concept(staging, vocabulary),
-        "device_exposure": lambda: core.clinical_events("device_exposure", Sources(staging, vocabulary, key_maps)),
+        "device_exposure": lambda: events.event_table("device_exposure", events.with_keys(*devices, key_maps)),
         "provider": lambda: directory.provider(staging["providers"], care_sites, vocabulary),
         VISIT_ROLLUP: lambda: visits.merged_visits(spans),
         "drug_era": lambda: eras.drug_era(staging, vocabulary),

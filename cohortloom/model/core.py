@@ -1,36 +1,23 @@
-"""Mapping staging tables to the model's tables of persons, visits and clinical events.
+"""Mapping staging tables to the model's tables of persons and visits.
 
-Rows of unknown patients are dropped. Nothing else is: a code without a standard concept maps to 0, an unknown
-encounter leaves the visit null, and dates are carried over as written.
+Encounters of unknown patients are dropped. Nothing else is: a code without a standard concept maps to 0, and dates are
+carried over as written.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.parsing import parse_number
 from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import conform
 from cohortloom.operators.joins import Skew, lookup
-from cohortloom.operators.ranking import number_rows
 from cohortloom.runtime.scratch import reusable
-from cohortloom.runtime.sizes import use_all_cores
 from cohortloom.schemas import MODEL
-from cohortloom.staging import Staging, distinct_encounters, distinct_patients, measured, textual
-from cohortloom.vocabulary.concepts import (
-    LOINC,
-    MAPS_TO,
-    RXNORM,
-    SNOMED,
-    UCUM,
-    UNMAPPED,
-    Vocabulary,
-    or_unmapped,
-    with_concept,
-)
+from cohortloom.staging import Staging, distinct_encounters, distinct_patients
+from cohortloom.vocabulary.concepts import MAPS_TO, Vocabulary, or_unmapped, with_concept
 
 # The type concept of a record that comes from an electronic health record.
 EHR_RECORD = 32817
@@ -44,16 +31,6 @@ class Sources:
     vocabulary: Vocabulary
     key_maps: Mapping[str, DataFrame]
     as_of: date = field(default_factory=date.today)
-    _skews: dict[str, Skew] = field(default_factory=dict, init=False)
-
-    def event_skew(self, table: str) -> Skew:
-        """The hot keys of a staged event table, which all its joins and all its model tables share."""
-        return self._skews.setdefault(table, event_skew(self.staging[table]))
-
-
-def event_skew(staged: DataFrame) -> Skew:
-    links = ("patient", "encounter", "code")
-    return Skew(staged, *links, *{"units"}.intersection(staged.columns), told_apart_by=links)
 
 
 def _keyed_patients(sources: Sources) -> DataFrame:
@@ -127,87 +104,3 @@ def visit_occurrence(sources: Sources) -> DataFrame:
         visit_source_value="code",
         visit_source_concept_id=or_unmapped("source"),
     )
-
-
-@dataclass(frozen=True)
-class EventMapping:
-    """How a staging table of coded events becomes a model table whose columns start with ``prefix``."""
-
-    source_table: str
-    prefix: str
-    vocabulary_id: str
-    copied: Mapping[str, str]
-    """Model columns that are a staging column, cast to the model's type."""
-    computed: Callable[[], Mapping[str, Column]] = dict
-    chosen_rows: Callable[[DataFrame], DataFrame] | None = None
-
-
-EVENT_MAPPINGS = {
-    "condition_occurrence": EventMapping(
-        "conditions",
-        "condition",
-        SNOMED,
-        {"condition_start_date": "start_date", "condition_end_date": "stop_date"},
-        computed=lambda: {"condition_status_concept_id": F.lit(UNMAPPED)},
-    ),
-    "drug_exposure": EventMapping(
-        "medications",
-        "drug",
-        RXNORM,
-        {"drug_exposure_start_date": "start_time", "drug_exposure_end_date": "stop_time"},
-    ),
-    "measurement": EventMapping(
-        "observations",
-        "measurement",
-        LOINC,
-        {"measurement_date": "obs_time"},
-        computed=lambda: {"value_as_number": parse_number(F.col("obs_value"))},
-        chosen_rows=measured,
-    ),
-    "procedure_occurrence": EventMapping("procedures", "procedure", SNOMED, {"procedure_date": "start_time"}),
-    "observation": EventMapping(
-        "observations",
-        "observation",
-        LOINC,
-        {"observation_date": "obs_time", "value_as_string": "obs_value"},
-        computed=lambda: {"value_as_number": F.lit(None)},
-        chosen_rows=textual,
-    ),
-    "device_exposure": EventMapping(
-        "devices",
-        "device",
-        SNOMED,
-        {"device_exposure_start_date": "start_time", "device_exposure_end_date": "stop_time"},
-    ),
-}
-
-
-def mapped_events(table: str, staged: DataFrame, vocabulary: Vocabulary, skew: Skew) -> DataFrame:
-    """The staged rows that belong in an `EVENT_MAPPINGS` table, with its values and concepts but no keys yet."""
-    mapping, columns = EVENT_MAPPINGS[table], MODEL[table]
-    if mapping.chosen_rows:
-        staged = mapping.chosen_rows(staged)
-    coded = {"code": (mapping.vocabulary_id, f"{mapping.prefix}_concept_id")}
-    if "unit_concept_id" in columns:
-        coded["units"] = (UCUM, "unit_concept_id")
-    values = {name: F.col(source) for name, source in mapping.copied.items()} | mapping.computed()
-    typed = (value.cast(columns[name]).alias(name) for name, value in values.items())
-    events = use_all_cores(staged).select("patient", "encounter", *coded, *typed)
-    for code, (vocabulary_id, name) in coded.items():
-        events = with_concept(events, code, vocabulary.codes(vocabulary_id), name, skew_like=skew)
-    return events.drop("units")
-
-
-def clinical_events(table: str, sources: Sources, after: int = 0) -> DataFrame:
-    """One of the `EVENT_MAPPINGS` tables, with its rows numbered from ``after + 1``. Repeated rows stay."""
-    mapping = EVENT_MAPPINGS[table]
-    staged, skew = sources.staging[mapping.source_table], sources.event_skew(mapping.source_table)
-    events = PERSONS.attach(mapped_events(table, staged, sources.vocabulary, skew), sources.key_maps, skew_like=skew)
-    events = VISITS.attach(events, sources.key_maps, "left", skew_like=skew)
-    # Constant and repeated columns are added last, so that they are neither shuffled nor written twice.
-    repeated = {
-        f"{mapping.prefix}_type_concept_id": F.lit(EHR_RECORD),
-        f"{mapping.prefix}_source_value": "code",
-        f"{mapping.prefix}_source_concept_id": f"{mapping.prefix}_concept_id",
-    }
-    return conform(number_rows(events, f"{table}_id", after), MODEL[table], **repeated)

@@ -8,22 +8,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.dates import day_of
 from cohortloom.functions.labels import translate
-from cohortloom.functions.parsing import parse_number
+from cohortloom.model import events
 from cohortloom.model.build import extend_key_maps
-from cohortloom.model.core import EHR_RECORD, EVENT_MAPPINGS
-from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
-from cohortloom.model.summary import TABLE_OF_KIND
-from cohortloom.operators.frames import conform, stack, summarize_groups, union_all
-from cohortloom.operators.joins import Skew, lookup
-from cohortloom.operators.ranking import number_stored_rows
+from cohortloom.model.events import EVENT_TABLES
+from cohortloom.model.keys import KEY_MAPS
+from cohortloom.operators.frames import stack, summarize_groups
+from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize, scratch_step
 from cohortloom.runtime.threads import map_concurrently
-from cohortloom.schemas import MODEL
 from cohortloom.sources.dataset import stored_name
 from cohortloom.sources.store import TableStore
-from cohortloom.staging import EVENT_SOURCES, EVENT_VOCABULARIES, Staging, is_textual
+from cohortloom.staging import EVENT_SOURCES, EVENT_VOCABULARIES, Staging
 from cohortloom.vocabulary.concepts import UCUM, UNMAPPED, Vocabulary, or_unmapped, with_concept
 from cohortloom.vocabulary.coverage import CODE_KEY
 
@@ -39,22 +35,6 @@ TABLE_OF_DOMAIN = {
 }
 
 
-def _staged_events(staging: Staging, table: str) -> DataFrame:
-    source, is_result = EVENT_SOURCES[table], table == "observations"
-    in_words = is_textual() if is_result else F.lit(False)
-    return staging[table].select(
-        F.lit(stored_name(table)).alias("source_table"),
-        F.lit(source.vocabulary_id).alias("vocabulary_id"),
-        F.when(in_words, "observation").otherwise(TABLE_OF_KIND[source.kind]).alias("usual_table"),
-        "patient",
-        "encounter",
-        "code",
-        day_of(source.start).alias("event_date"),
-        (day_of(source.stop) if source.stop else F.lit(None)).alias("end_date"),
-        *(("obs_value", "units") if is_result else ()),
-    )
-
-
 def _targets(code_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each event code's targets: those of its own vocabulary or, failing any, the local ones of every vocabulary."""
     mappings = code_map.withColumnsRenamed({"source_vocabulary_id": "vocabulary_id", "source_code": "code"})
@@ -64,7 +44,7 @@ def _targets(code_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     sources = vocabulary.concepts.groupBy("vocabulary_id", F.col("concept_code").alias("code"))
     return (
         own.unionByName(local.join(own, CODE_KEY, "left_anti"))
-        .select(*CODE_KEY, F.col("target_concept_id").alias("concept_id"), table.alias("table_name"))
+        .select(*CODE_KEY, F.col("target_concept_id").alias("concept_id"), table.alias("target_table"))
         .distinct()
         .join(sources.agg(F.min("concept_id").alias("source_concept_id")), CODE_KEY, "left")
     )
@@ -72,26 +52,14 @@ def _targets(code_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _routed(staging: Staging, vocabulary: Vocabulary, code_map: DataFrame, key_maps: Mapping) -> DataFrame:
     """The events of known patients, once per target, with their keys, values and ``table_name``."""
-    staged = union_all(_staged_events(staging, table) for table in EVENT_SOURCES)
-    skew = Skew(staged, CODE_KEY, "units", "patient", "encounter", told_apart_by=["patient", "code", "event_date"])
-    events = lookup(staged, materialize(_targets(code_map, vocabulary)), CODE_KEY, "left", skew_like=skew)
-    events = with_concept(events, "units", vocabulary.unique_codes(UCUM), "unit_concept_id", skew_like=skew)
-    table = F.coalesce("table_name", "usual_table")
-    values = {
-        "table_name": table,
-        "concept_id": or_unmapped("concept_id"),
-        "value_as_number": parse_number(F.col("obs_value")),
-        "value_as_string": F.when(table == "observation", F.col("obs_value")),
-    }
-    events = events.withColumns(values).drop("vocabulary_id", "usual_table", "obs_value", "units")
-    return VISITS.attach(PERSONS.attach(events, key_maps, skew_like=skew), key_maps, "left", skew_like=skew)
-
-
-def _names_in(table: str) -> dict[str, str]:
-    """What a model table calls an event's code, concept, date and, if it has one, end date."""
-    prefix, dates = EVENT_MAPPINGS[table].prefix, (name for name, kind in MODEL[table].items() if kind == "date")
-    coded = {"code": f"{prefix}_source_value", "concept_id": f"{prefix}_concept_id"}
-    return coded | dict(zip(("event_date", "end_date"), dates))
+    sources = {stored_name(table): events.staged_events(staging[table], table) for table in EVENT_SOURCES}
+    skew = events.skew_of(stack(sources, "source_table"), CODE_KEY, "units", "patient", "encounter")
+    routed = lookup(skew.rows, materialize(_targets(code_map, vocabulary)), CODE_KEY, "left", skew_like=skew)
+    routed = with_concept(routed, "units", vocabulary.unique_codes(UCUM), "unit_concept_id", skew_like=skew)
+    concepts = {name: or_unmapped(name) for name in ("concept_id", "source_concept_id")}
+    routed = routed.withColumns(concepts | {"table_name": F.coalesce("target_table", "table_name")})
+    valued = events.with_values(routed.drop("target_table"), with_numbers=("measurement", "observation"))
+    return events.with_keys(valued, skew, key_maps)
 
 
 def route_events(
@@ -103,31 +71,24 @@ def route_events(
     maps in ``keys_from`` are copied and extended, so that the tables can be joined to that model's.
     """
     with scratch_step(store.spark), store.transaction() as draft:
-        draft.drop(*EVENT_MAPPINGS, *(key_map.table for key_map in KEY_MAPS))
+        draft.drop(*EVENT_TABLES, *(key_map.table for key_map in KEY_MAPS))
         draft.append_all({each.table: keys_from[each.table] for each in KEY_MAPS if each.table in keys_from})
         extend_key_maps(draft, staging)
         routed = materialize(_routed(staging, vocabulary, materialize(code_map), draft), "table_name")
 
         def write(table: str) -> None:
-            prefix = EVENT_MAPPINGS[table].prefix
-            values = {own: common for common, own in _names_in(table).items()} | {
-                f"{prefix}_type_concept_id": F.lit(EHR_RECORD),
-                f"{prefix}_source_concept_id": or_unmapped("source_concept_id"),
-                "condition_status_concept_id": F.lit(UNMAPPED),
-            }
-            numbered = number_stored_rows(routed.filter(F.col("table_name") == table), f"{table}_id")
-            draft.append(table, conform(numbered, MODEL[table] | {"source_table": "string"}, **values))
-
-        map_concurrently(store.spark, write, EVENT_MAPPINGS)
+            draft.append(table, events.event_table(table, routed, source_table="string"))
+
+        map_concurrently(store.spark, write, EVENT_TABLES)
         n_unmapped = F.count_if(F.col("concept_id") == UNMAPPED).alias("n_unmapped")
-        draft.replace(ROUTING_REPORT, summarize_groups(routed, "table_name", EVENT_MAPPINGS, n_unmapped))
+        draft.replace(ROUTING_REPORT, summarize_groups(routed, "table_name", EVENT_TABLES, n_unmapped))
 
 
 def routed_events(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the six tables that `route_events` stored, cut down to who, when and what."""
     listed = ("source_table", "patient", "encounter", "code", "concept_id", "event_date")
     tables = {
-        table: stored[table].select(*(F.col(_names_in(table).get(name, name)).alias(name) for name in listed))
-        for table in EVENT_MAPPINGS
+        table: stored[table].select(*(F.col(events.names_in(table).get(name, name)).alias(name) for name in listed))
+        for table in EVENT_TABLES
     }
     return stack(tables, "table_name").select("table_name", *listed)

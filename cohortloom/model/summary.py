@@ -26,7 +26,7 @@ CONCEPT_AND_DATE = {
     "death": (None, "death_date"),
 }
 
-TABLE_OF_KIND = {
+_TABLE_OF_KIND = {
     "condition": "condition_occurrence",
     "drug": "drug_exposure",
     "procedure": "procedure_occurrence",
@@ -66,7 +66,7 @@ def rows_and_persons(model: Mapping[str, DataFrame], tables: Iterable[str]) -> D
 
 def records_per_concept(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
     """The records and exact distinct persons of every concept, 0 included, in each model table of events."""
-    table = F.when(F.col("is_textual"), "observation").otherwise(translate(F.col("event_kind"), TABLE_OF_KIND))
+    table = F.when(F.col("is_textual"), "observation").otherwise(translate(F.col("event_kind"), _TABLE_OF_KIND))
     events = coded_events(staging).select(table.alias("table_name"), "patient", *CODE_KEY)
     mapped = lookup(events, standard_event_codes(vocabulary), CODE_KEY, "left")
     mapped = mapped.withColumn("concept_id", or_unmapped("concept_id"))

@@ -111,7 +111,9 @@ def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.filter(~is_hot), rows.filter(is_hot)
 
 
-def _join_on_salts(rows: DataFrame, salt: Column, table: DataFrame, n_salts: Column, keys: list[str], how: str):
+def _join_on_salts(
+    rows: DataFrame, salt: Column, table: DataFrame, n_salts: Column, keys: list[str], how: str
+) -> DataFrame:
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.withColumn("_salt", salt.cast("int")).join(copied, [*keys, "_salt"], how).drop("_salt")
 

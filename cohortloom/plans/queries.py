@@ -94,8 +94,8 @@ def characterize_stored_cohort(
 def upgrade_cdm_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move a model's events to the concepts of the next release, and count the rows per old and new concept.
 
-    The model in ``output`` is only read, and is first built if there is none. The new one goes to ``<output>/upgraded``.
-    `upgrade.run_upgrade` does the same from a folder of release files.
+    The model in ``output`` is only read, and is first built if there is none. The new one goes to
+    ``<output>/upgraded``. `upgrade.run_upgrade` does the same from a folder of release files.
     """
     data, model = Dataset(spark, data_dir), TableStore(spark, output)
     ensure_core(model, data, Vocabulary(data), DEFAULT_STUDY.as_of)

@@ -19,7 +19,8 @@ WITH files AS (
     INTERSECT
     SELECT patient FROM staged WHERE table_name = 'conditions' AND cell['CODE'] = '69896004'
 ), drawn AS (
-    SELECT patient FROM pool QUALIFY 2 * row_number() OVER (ORDER BY md5('20240101:' || patient)) <= count(*) OVER () + 1
+    SELECT patient FROM pool
+    QUALIFY 2 * row_number() OVER (ORDER BY md5('20240101:' || patient)) <= count(*) OVER () + 1
 )
 SELECT table_name, patient, count(*) AS n_rows
 FROM staged WHERE NOT is_personal OR patient IN (FROM drawn)

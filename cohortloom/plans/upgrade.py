@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import PreconditionError
 from cohortloom.model.build import CORE_TABLES
-from cohortloom.model.core import EVENT_MAPPINGS
+from cohortloom.model.events import EVENT_TABLES
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.filesystem import qualified
@@ -17,7 +17,7 @@ from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.vocabulary.concepts import UNMAPPED, Vocabulary
 
-REMAPPED_TABLES = tuple(table for table in CORE_TABLES if table in EVENT_MAPPINGS)
+REMAPPED_TABLES = tuple(table for table in CORE_TABLES if table in EVENT_TABLES)
 
 
 def _remapped(table: str, events: DataFrame, release: Vocabulary) -> DataFrame:
@@ -25,7 +25,7 @@ def _remapped(table: str, events: DataFrame, release: Vocabulary) -> DataFrame:
 
     An event keeps its concept if that is still a standard one for the code. Otherwise it gets the least such, or 0.
     """
-    mapping = EVENT_MAPPINGS[table]
+    mapping = EVENT_TABLES[table]
     code, old = f"{mapping.prefix}_source_value", F.col(f"{mapping.prefix}_concept_id")
     by_code = release.codes(mapping.vocabulary_id).groupBy(F.col("code").alias(code))
     candidates = reusable(by_code.agg(F.collect_set("concept_id").alias("candidates")))
@@ -52,7 +52,7 @@ def upgrade_model(model: TableStore, release: VocabularyFiles, upgraded: TableSt
         def copy(table: str) -> None:
             rows = model[table]
             if table in REMAPPED_TABLES:
-                remapped[table], prefix = _remapped(table, rows, Vocabulary(draft)), EVENT_MAPPINGS[table].prefix
+                remapped[table], prefix = _remapped(table, rows, Vocabulary(draft)), EVENT_TABLES[table].prefix
                 moved = dict.fromkeys((f"{prefix}_concept_id", f"{prefix}_source_concept_id"), F.col("new_concept_id"))
                 rows = remapped[table].withColumns(moved).select(*rows.columns)
             draft.append(table, rows, model.entries[table].file_format)

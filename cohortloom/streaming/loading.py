@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortloom.functions.labels import translate
-from cohortloom.model.core import event_skew, mapped_events
+from cohortloom.model.events import mapped_events, names_in
 from cohortloom.operators.frames import conform
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
@@ -102,8 +102,8 @@ def append_measurements(
     """Map a stream of observations by the model's rules and append the known patients' measurements."""
 
     def append(batch: DataFrame, draft: Transaction) -> None:
-        skew = event_skew(batch)
-        mapped = of_known_patients(mapped_events("measurement", batch, vocabulary, skew), patients, skew_like=skew)
-        draft.append(MEASUREMENTS, conform(mapped, MEASUREMENT_COLUMNS, measurement_source_value="code"))
+        mapped, skew = mapped_events(["measurement"], {"observations": batch}, vocabulary)
+        known = of_known_patients(mapped, patients, skew_like=skew).withColumnsRenamed(names_in("measurement"))
+        draft.append(MEASUREMENTS, conform(known, MEASUREMENT_COLUMNS))
 
     return into_store(observations, store, MEASUREMENTS, append)

@@ -6,7 +6,8 @@ SELECT * FROM (
     UNION ALL
     SELECT 'medications', 'drug', 'drug_exposure', 'RxNorm', patient, encounter, code, start_time::DATE FROM medications
     UNION ALL
-    SELECT 'patient_procedures', 'procedure', 'procedure_occurrence', 'SNOMED', patient, encounter, code, start_time::DATE
+    SELECT 'patient_procedures', 'procedure', 'procedure_occurrence',
+           'SNOMED', patient, encounter, code, start_time::DATE
     FROM patient_procedures
     UNION ALL
     SELECT 'observations', 'observation',

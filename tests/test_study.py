@@ -163,6 +163,12 @@ def test_keep_rules_narrow_the_pool(spark, odd_clinic, settings, eligible):
     assert_rows(stages.eligible_patients(Dataset(spark, odd_clinic), config), zip(eligible))
 
 
+def test_a_rule_on_an_unknown_attribute_is_named(spark, plain_clinic):
+    config = RunConfig(plain_clinic, plain_clinic, "", attribute_rules=[KeepRule("tall", "height", "present")])
+    with pytest.raises(PreconditionError, match="'tall' tests 'height'"):
+        stages.eligible_patients(Dataset(spark, plain_clinic), config)
+
+
 def test_the_reserve_is_read_only_when_the_quota_needs_it(spark, plain_clinic, tmp_path):
     config = RunConfig(plain_clinic, plain_clinic, str(tmp_path), reserve_dir=str(tmp_path / "reserve"), n_patients=3)
     stages.extract(spark, config)
