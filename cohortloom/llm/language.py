@@ -26,6 +26,7 @@ _HASH_BITS = 32 - (CHUNK_ROWS - 1).bit_length()
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CELLS_PER_PRODUCT = 2**21
 _TRAINING_TASKS = 16
+_TRAINING_CHUNK_BYTES = 1024**2
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ def fit_language_model(labelled: DataFrame, settings: KernelSettings = KernelSet
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((landmarks.n_rows, landmarks.n_rows + len(languages)))
-        for labels, texts in document_chunks(batches, beside="lang"):
+        for labels, texts in document_chunks(batches, _TRAINING_CHUNK_BYTES, beside="lang"):
             kernel = index.kernel(spectra(texts, settings.longest_gram), landmarks).astype(float)
             targets = np.eye(len(languages))[pc.index_in(labels, pa.array(languages)).to_numpy()]
             sums += kernel.T @ np.hstack([kernel, targets])

@@ -6,7 +6,7 @@ word into the white space after it, a text's ids are those of its words laid end
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import product
 from pathlib import Path
 
@@ -108,21 +108,25 @@ def _separates_words(tokenizer: Tokenizer) -> bool:
     return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
 
 
-@lru_cache(maxsize=1)
-def load_encoder(definition: bytes) -> ChunkEncoder:
-    """The encoder for the content of a ``tokenizers`` file. It adds no special tokens, and never truncates or pads.
-
-    A worker keeps it, with the words that it has learned, from one task to the next.
-    """
+def _tokenizer(definition: bytes) -> Tokenizer:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
 
-    by_word = _separates_words(tokenizer)
-    # One call for many texts, with a token of our own after each, takes half the time of a call for each.
-    separating = Tokenizer.from_str(tokenizer.to_str())
+@lru_cache(maxsize=1)
+def load_encoder(definition: bytes) -> ChunkEncoder:
+    """The encoder for the content of a ``tokenizers`` file. It adds no special tokens, and never truncates or pads.
+
+    A worker keeps it, with the words that it has learned, from one task to the next.
+    """
+    # One call for many words, with a token of our own after each, takes half the time of a call for each. The
+    # tokenizer as it came is then needed only for texts that contain that token.
+    separating, unchanged = _tokenizer(definition), cache(lambda: _tokenizer(definition))
+    by_word = _separates_words(separating)
     separating.add_special_tokens([_SEPARATOR])
     separator_id = separating.token_to_id(_SEPARATOR)
 
@@ -133,7 +137,7 @@ def load_encoder(definition: bytes) -> ChunkEncoder:
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(texts):
                 return Ragged(ids, np.append(0, ends + 1)).keep(ids != separator_id)
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encodings = unchanged().encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.from_lists([encoding.ids for encoding in encodings], ID_TYPE)
 
     return ChunkEncoder(encode, by_word)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortloom.runtime.filesystem import publish_bytes, qualified
 from cohortloom.runtime.scratch import application_folder
 
-CHUNK_BYTES = 1024**2
+CHUNK_BYTES = 256 * 1024
 CHUNK_ROWS = 4096
 
 _LIBRARY = Path(__file__).resolve().parents[1]
