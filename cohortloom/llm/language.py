@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import PreconditionError
 from cohortloom.llm.ragged import Ragged
-from cohortloom.llm.workers import CHUNK_ROWS, document_chunks, ship_library, text_function
+from cohortloom.llm.workers import CHUNK_ROWS, document_chunks, prepare_workers, text_function
 from cohortloom.runtime.scratch import materialize
 
 UNDETERMINED = "und"
@@ -139,7 +139,7 @@ def fit_language_model(labelled: DataFrame, settings: KernelSettings = KernelSet
     language. Tasks sum up the normal equations, which have one row per landmark, and only those are solved here.
     """
     spark = labelled.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     sample = _training_sample(labelled, settings)
     languages = tuple(sorted(row.lang for row in sample.filter("draw = 1").select("lang").collect()))
     if not languages:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import id_and_text
 from cohortloom.llm.tokenizing import ENCODING_CHUNK_BYTES, ID_BYTES, load_encoder
-from cohortloom.llm.workers import document_chunks, ship_library
+from cohortloom.llm.workers import document_chunks, prepare_workers
 from cohortloom.runtime.sizes import shuffle_partitions
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -130,7 +130,7 @@ def pack_documents(
     A null or empty text is just the end id. A very long text fills as many windows as it needs. Every row is packed,
     also repeated ones and those without an id. An empty table gives no sequences. Other columns are ignored.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     definition = Path(tokenizer_path).read_bytes()
     rows = id_and_text(documents)
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ID_BYTES)).first()[0]

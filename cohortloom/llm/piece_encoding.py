@@ -23,7 +23,7 @@ from cohortloom.errors import PreconditionError
 from cohortloom.llm.documents import id_and_text
 from cohortloom.llm.ragged import Ragged
 from cohortloom.llm.tokenizing import ENCODING_CHUNK_BYTES, ID_TYPE, ChunkEncoder
-from cohortloom.llm.workers import document_chunks, ship_library
+from cohortloom.llm.workers import document_chunks, prepare_workers
 
 _SPACE = "\u2581"
 _KIND = ModelProto.SentencePiece
@@ -149,7 +149,7 @@ def encode_pieces(documents: DataFrame, model_path: str, round_trip: bool = Fals
     Of merges with equal scores the leftmost wins. Null ids and repeated rows are passed on, an empty table gives no
     rows, and other columns are ignored.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     content = Path(model_path).read_bytes()
     _supported_model(content)
 
@@ -166,7 +166,7 @@ def encode_pieces(documents: DataFrame, model_path: str, round_trip: bool = Fals
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Per row: ``doc_id`` and the ``text`` of its ``ids``. Null ids are skipped, and a null list gives a null text."""
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     content = Path(model_path).read_bytes()
 
     def decode(ids: pa.Array) -> pa.Array:

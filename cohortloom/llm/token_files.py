@@ -20,7 +20,7 @@ from cohortloom.llm import block_codec
 from cohortloom.llm.documents import id_and_text
 from cohortloom.llm.ragged import Ragged, offsets_of
 from cohortloom.llm.tokenizing import ENCODING_CHUNK_BYTES, load_encoder
-from cohortloom.llm.workers import document_chunks, ship_library
+from cohortloom.llm.workers import document_chunks, prepare_workers
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import earlier
 
@@ -53,7 +53,7 @@ def write_token_files(
     if not 0 < percentile <= 1:
         raise ValueError("percentile must be above 0 and at most 1")
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_path).read_bytes()
 
     def code_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int]
 
     ``between`` names the least and the greatest ``doc_id`` wanted; only the blocks of those documents are decoded.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     first, last = F.lit(0), F.size("doc_ids")
     if between:
         first = F.size(F.filter("doc_ids", lambda doc_id: doc_id.isNull() | (doc_id < between[0])))

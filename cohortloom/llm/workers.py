@@ -18,11 +18,14 @@ from cohortloom.runtime.scratch import application_folder
 CHUNK_BYTES = 256 * 1024
 CHUNK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under 4 MB, since a batch ends only with the row that passes the limit, and buffers grow by doubling.
+_BATCH_BYTES = "4000k"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, whether or not it is installed there.
 
     A library that is itself loaded from an archive came with ``--py-files``, and is on the executors already.
@@ -40,6 +43,16 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and unless the session says otherwise, have Spark send Python small batches.
+
+    A batch is held outside the JVM's heap, and again in the worker. Spark's default of 64 MB suits short rows.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _chunks(column: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.LargeStringArray]]:
     """Runs of whole texts of up to ``max_bytes``, with null as empty text. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(), dtype=np.int64)
@@ -50,7 +63,7 @@ def _chunks(column: pa.Array, max_bytes: int) -> Iterator[tuple[slice, pa.LargeS
         # A copy, because some of Arrow's text functions misread an array that starts in the middle of its buffer.
         yield rows, pa.concat_arrays([column[rows]]).fill_null("").cast(pa.large_string())
         first = rows.stop
-    # Workers outlive their tasks, and Arrow would otherwise hold on to all that it has ever needed at once.
+    # Workers outlive their tasks, and Arrow would otherwise hold on to the most that it has ever needed.
     pa.default_memory_pool().release_unused()
 
 
@@ -70,7 +83,7 @@ def text_function(
     max_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``function`` chunks of whole texts, and takes one value per text from it."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_texts(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts) for _, texts in _chunks(column, max_bytes)])
