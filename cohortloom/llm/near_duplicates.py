@@ -7,7 +7,10 @@
    copies, however large, with one comparison per member.
 4. Members that this leaves apart from their hub are compared with its other members, in tiles of bounded size. A tile
    returns only links that join something new, so no bucket is capped and no pairs are listed.
-5. The links' connected components are the groups.
+5. Two things spare a large crowd most of its tiles, and neither loses a link. Members that each have too many shingles
+   of their own, like the pages of one template, need not meet. And the crowd is tiled in slices that grow from wave to
+   wave, so that only members which no slice could connect meet all of it.
+6. The links' connected components are the groups.
 
 Every comparison first estimates the similarity from the registers, and intersects the sets only if it may be enough.
 """
@@ -37,6 +40,11 @@ _WIDEST_BAND = 4
 _ESTIMATE_SLACK = 6
 # A document with more shingles than this takes up several places in a block.
 _ORDINARY_SHINGLES = 4096
+# A slice of a crowd has this many blocks of each kind in the first wave, and this many times as many in each next one.
+_SLICE_BLOCKS = 8
+# A member's kind has one bit for being loose and one for being close. A new link needs both bits among its two ends.
+_N_KINDS = 4
+_BOTH_BITS = 3
 
 
 class _Sets(NamedTuple):
@@ -152,33 +160,75 @@ def _hub_links(spokes: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     return materialize(compared.filter(linked).select(*spokes.columns))
 
 
-def _tiles(spokes: DataFrame, hub_links: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """The members of each ``tile``, with the ``anchor`` that they are known to be connected to.
+def _anchored(members: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Give members the ``anchor`` that they are known to be connected to. They are ``loose`` if their hub's differs."""
+    of_hubs = lookup(members.drop("anchor"), anchors.toDF("hub", "hub_anchor"), "hub", "left")
+    both = of_hubs.join(anchors.toDF("doc_id", "anchor"), "doc_id", "left")
+    anchor = F.coalesce("anchor", "doc_id")
+    marked = both.withColumns({"anchor": anchor, "loose": anchor != F.coalesce("hub_anchor", "hub")})
+    return materialize(marked.drop("hub_anchor"))
 
-    Members with their hub's anchor are settled among themselves, so blocks of them meet only blocks of loose ones.
+
+def _private_shingles(sets: DataFrame) -> DataFrame:
+    """Per ``doc_id`` that has any, the ``n_private`` shingles which are in no other of the ``sets``."""
+
+    def as_numbers(shingles: pa.Array) -> pa.Array:
+        hashes = Ragged.from_binary(shingles, "i8")
+        return pa.ListArray.from_arrays(hashes.offsets.astype(np.int32), hashes.values)
+
+    shingle = F.explode(F.arrow_udf(as_numbers, "array<bigint>")("shingles"))
+    owners = sets.select("doc_id", shingle.alias("shingle")).groupBy("shingle")
+    private = owners.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).filter("n = 1")
+    return private.groupBy("doc_id").agg(F.count("*").alias("n_private"))
+
+
+def _with_closeness(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be linked with another, with ``n_shingles``. One end of every such link is ``close``.
+
+    If p of a member's n shingles are private, its similarity with one that has q private shingles is at most
+    (n - p) / (n + q). It is close if that is enough for q = p, as it must be at the end of a link that has fewer.
+    Shingles are counted only in crowds of more than one block; elsewhere none counts as private.
     """
-    anchors = hub_links.groupBy("doc_id").agg(F.max(F.struct("reach", "hub")).hub.alias("anchor"))
-    known = sets.select("doc_id", "n_shingles").join(anchors, "doc_id", "left")
-    known = materialize(known.withColumn("anchor", F.coalesce("anchor", "doc_id")))
-    members = lookup(spokes, known.selectExpr("doc_id AS hub", "anchor AS hub_anchor"), "hub").join(known, "doc_id")
-    members = materialize(members.selectExpr("hub", "doc_id", "n_shingles", "anchor", "anchor != hub_anchor AS loose"))
-
-    def n_blocks(chosen: Column) -> Column:
-        places = F.greatest(F.lit(1), F.col("n_shingles") / _ORDINARY_SHINGLES)
-        return F.ceil(F.sum(F.when(chosen, F.least(places / block_size, F.lit(1))).otherwise(0)))
-
-    plans = members.groupBy("hub").agg(
-        n_blocks(F.col("loose")).alias("loose_blocks"),
-        n_blocks(~F.col("loose")).alias("settled_blocks"),
-        (F.min("anchor") != F.max("anchor")).alias("is_open"),
-    )
-    # Loose blocks are numbered from 0 up, and settled ones from -1 down.
-    blocked = lookup(members, materialize(plans.filter("is_open")), "hub").selectExpr(
+    sizes = members.groupBy("hub").agg(F.count("*").alias("size"), F.bool_or("loose").alias("is_counted"))
+    crowds = materialize(sizes.filter(F.col("is_counted") & (F.col("size") > similarity.block_size)).drop("size"))
+    counted = materialize(lookup(members, crowds, "hub", "left_semi").select("doc_id").distinct())
+    n_private = _private_shingles(lookup(sets, counted, "doc_id", "left_semi", even=True))
+    sized = lookup(members, crowds, "hub", "left").join(sets.select("doc_id", "n_shingles"), "doc_id")
+
+    size, private = F.col("n_shingles"), F.zeroifnull(F.when(F.col("is_counted"), F.col("n_private")))
+    spare = 100 * (size - private) - similarity.min_percent * size
+    close = (spare >= similarity.min_percent * private).alias("close")
+    return materialize(sized.join(n_private, "doc_id", "left").filter(spare >= 0).select(*members.columns, size, close))
+
+
+def _kind() -> Column:
+    return F.expr("int(loose) + 2 * int(close)")
+
+
+def _tiling_plans(members: DataFrame, block_size: int, slice_blocks: int) -> DataFrame:
+    """Per ``hub`` whose members may have new links: its number of ``blocks`` of each kind, and its ``n_slices``."""
+    share = F.least(F.greatest(F.lit(1), F.col("n_shingles") / _ORDINARY_SHINGLES) / block_size, F.lit(1))
+    blocks = F.array(*(F.ceil(F.sum(F.when(_kind() == kind, share).otherwise(0))) for kind in range(_N_KINDS)))
+    is_open = (F.min("anchor") != F.max("anchor")) & (F.bit_or(_kind()) == _BOTH_BITS)
+    plans = members.groupBy("hub").agg(blocks.alias("blocks"), is_open.alias("is_open")).filter("is_open")
+    return materialize(plans.select("hub", "blocks", F.ceil(F.array_max("blocks") / slice_blocks).alias("n_slices")))
+
+
+def _tiles(members: DataFrame, plans: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each ``tile``: a ``block`` and a ``partner`` of the same slice, whose kinds may have new links."""
+    number = F.pmod(F.xxhash64("doc_id"), F.get("blocks", _kind()))
+    first = number % F.col("n_slices")
+
+    def partners(n_blocks: Column, kind: Column) -> Column:
+        in_slice = F.sequence(first * _N_KINDS + kind, n_blocks * _N_KINDS - 1, F.col("n_slices") * _N_KINDS)
+        return F.when((kind.bitwiseOR(_kind()) == _BOTH_BITS) & (first < n_blocks), in_slice).otherwise(F.array())
+
+    blocked = lookup(members, plans, "hub").select(
         "hub",
         "doc_id",
         "anchor",
-        "if(loose, pmod(xxhash64(doc_id), loose_blocks), -1 - pmod(xxhash64(doc_id), settled_blocks)) AS block",
-        "sequence(if(loose, -settled_blocks, 0), loose_blocks - 1) AS partners",
+        (number * _N_KINDS + _kind()).alias("block"),
+        F.flatten(F.transform("blocks", partners)).alias("partners"),
     )
     placed = blocked.join(sets, "doc_id").withColumn("partner", F.explode("partners"))
     tile = F.struct("hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
@@ -199,15 +249,30 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"doc_id": doc_ids[links[0::2]], "other": doc_ids[links[1::2]]})
 
 
-def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+def _connected_in_waves(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of known ``links`` and those among each hub's members. A crowd's last wave has it in one slice."""
+    slice_blocks = _SLICE_BLOCKS
+    while True:
+        plans = _tiling_plans(members, similarity.block_size, slice_blocks)
+        tiles = _tiles(members, plans, sets).groupBy("tile")
+        further = tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "doc_id bigint, other bigint")
+        components = connected_components(links.union(further))
+        sliced = plans.filter("n_slices > 1").select("hub")
+        if sliced.isEmpty():
+            return components
+        members = _anchored(lookup(members, sliced, "hub", "left_semi"), components)
+        links, slice_blocks = components.filter("node != component"), slice_blocks * _SLICE_BLOCKS
+
+
+def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     spokes = _spokes(_bucket_members(originals, similarity))
     meeting = materialize(spokes.selectExpr("explode(array(doc_id, hub)) AS doc_id").distinct())
     candidates = lookup(texts, meeting, "doc_id", "left_semi", even=True)
     sets = materialize(_described(candidates, similarity, "n_shingles", "registers", "shingles"))
     hub_links = _hub_links(spokes, sets, similarity)
-    tiles = _tiles(spokes, hub_links, sets, similarity.block_size).groupBy("tile")
-    further = tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "doc_id bigint, other bigint")
-    return hub_links.select("doc_id", "hub").union(further)
+    anchors = materialize(hub_links.groupBy("doc_id").agg(F.max(F.struct("reach", "hub")).hub.alias("anchor")))
+    members = _with_closeness(_anchored(spokes.drop("reach"), anchors), sets, similarity)
+    return _connected_in_waves(members, hub_links.select("doc_id", "hub"), sets, similarity)
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -220,7 +285,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         equal_sets = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
         copies = materialize(equal_sets.filter("digest IS NOT NULL AND n > 1").drop("n"))
         nodes = lookup(sketches, copies, "digest", "left").withColumn("node", F.coalesce("node", "doc_id"))
-        components = connected_components(_links(texts, nodes.filter(linkable).filter("node = doc_id"), similarity))
+        components = _components(texts, nodes.filter(linkable).filter("node = doc_id"), similarity)
         grouped = lookup(nodes.select("doc_id", "n_shingles", "node"), components, "node", "left")
         grouped.selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id").write.parquet(path)
     stored = spark.read.schema("doc_id bigint, n_shingles bigint, component_id bigint").parquet(path)

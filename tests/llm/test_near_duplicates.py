@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cohortloom.llm import hyperminhash, queries
+from cohortloom.llm import hyperminhash, near_duplicates, queries
 from cohortloom.llm.components import connected_components
 from cohortloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from cohortloom.llm.ragged import Ragged
@@ -66,6 +66,46 @@ def test_no_link_is_lost_when_buckets_span_many_tiles(spark, without_broadcasts)
     assert_rows(groups, all_pairs_groups(rows, 85))
 
 
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """How many rows go into tiles, wave by wave."""
+    counts, tiles = [], near_duplicates._tiles
+
+    def counted(*arguments):
+        rows = tiles(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, tiled_rows):
+    rng = random.Random(3)
+    pages = [f"{prose('template', 200)} {prose(page, rng.randint(20, 60))}" for page in range(400)]
+    # Two pages with little of their own link up with many others, and two more are edited copies.
+    pages += [f"{prose('template', 200)} {prose(page, 6)}" for page in ("brief", "short")]
+    rows = list(enumerate([*pages, *(edited(page, rng, 1) for page in pages[:2])]))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(min_percent=85, block_size=8))
+    assert_rows(groups, all_pairs_groups(rows, 85))
+    assert sum(tiled_rows) < 3 * len(rows)
+
+
+def test_no_link_is_lost_between_the_slices_of_a_crowd(spark, tiled_rows):
+    groups = near_duplicate_groups(documents(spark, hard_rows()), Similarity(min_percent=85, block_size=3))
+    assert_rows(groups, all_pairs_groups(hard_rows(), 85))
+    assert len(tiled_rows) > 1
+
+
+def test_members_that_a_slice_connects_never_meet_the_whole_crowd(spark, tiled_rows):
+    words = prose("excerpts", 260).split()
+    excerpts = [" ".join(words[start : start + length]) for start in range(50) for length in range(200, 208)]
+    rows = list(enumerate(excerpts))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(min_percent=85, block_size=4))
+    assert_rows(groups, all_pairs_groups(rows, 85))
+    assert tiled_rows[0] and not tiled_rows[-1]
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [*hard_rows(), *odd_rows(), (500, "same id, lesser text"), (500, "same id, other text")]
     kept = {doc_id for doc_id, *_, is_kept in all_pairs_groups(rows[:-1], 80) if is_kept}
