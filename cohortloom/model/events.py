@@ -85,16 +85,17 @@ def with_values(events: DataFrame, with_numbers: Collection[str] = ("measurement
 
 def mapped_events(tables: Collection[str], staging: Staging, vocabulary: Vocabulary) -> tuple[DataFrame, Skew]:
     """The events of some `EVENT_TABLES` with their values, once per concept and unit concept, and their hot keys."""
-    wanted, staged, mapped = F.col("table_name").isin(*tables), [], []
-    for source in dict.fromkeys(EVENT_TABLES[table].source_table for table in tables):
-        staged.append(staged_events(staging[source], source).filter(wanted))
-        # Codes are looked up before the events are stacked, since one vocabulary fits a broadcast sooner than all.
-        codes, skew = vocabulary.codes(_SOURCES[source].vocabulary_id), skew_of(staged[-1], "code", "units")
-        events = with_concept(staged[-1], "code", codes, "concept_id", skew_like=skew)
+    sources = dict.fromkeys(EVENT_TABLES[table].source_table for table in tables)
+    staged = {name: staged_events(staging[name], name).filter(F.col("table_name").isin(*tables)) for name in sources}
+    skew, mapped = skew_of(union_all(staged.values()), "code", "units", "patient", "encounter"), []
+    # Codes are looked up before the events are stacked, since one vocabulary fits a broadcast sooner than all.
+    for source, events in staged.items():
+        codes = vocabulary.codes(_SOURCES[source].vocabulary_id)
+        events = with_concept(events, "code", codes, "concept_id", skew_like=skew)
         if source == "observations":
             events = with_concept(events, "units", vocabulary.codes(UCUM), "unit_concept_id", skew_like=skew)
         mapped.append(with_values(events))
-    return union_all(mapped), skew_of(union_all(staged), "patient", "encounter")
+    return union_all(mapped), skew
 
 
 def with_keys(events: DataFrame, skew: Skew, key_maps: Mapping[str, DataFrame]) -> DataFrame:
