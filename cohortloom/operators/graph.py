@@ -36,13 +36,14 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     inside = edges
     for end in ("source", "target"):
         inside = lookup(inside, nodes.toDF(end), end, "left_semi", skew_like=edges)
-    paths, longest = _store_with_longest(_single_steps(inside))
+    paths, longest = _store_with_longest(_single_steps(inside).distinct())
     reach = 1
     while longest == reach:
         longer = _extend(paths.filter(f"steps = {reach}"), paths)
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("steps").alias("steps"))
-        paths, longest = _store_with_longest(shortest)
-        reach *= 2
+        # Paths within the reach are final, so each is stored once, by the pass that finds it.
+        found, longest = _store_with_longest(shortest.filter(f"steps > {reach}"))
+        paths, reach = paths.unionByName(found), reach * 2
     return paths.unionByName(nodes.toDF("source").selectExpr("source", "source AS target", "0 AS steps"))
 
 

@@ -19,6 +19,7 @@ from cohortloom.operators.ranking import hash_rank, number_rows, repeat_rows
 from cohortloom.operators.regression import fit_logistic
 from cohortloom.operators.runs import run_pieces
 from cohortloom.operators.survival import kaplan_meier
+from cohortloom.runtime.scratch import materialize
 from tests.support import assert_dense, assert_rows, rows_of, spark_settings
 
 
@@ -130,6 +131,20 @@ def test_shortest_paths(spark, tangle):
     assert_rows(shortest_paths(node_table, small_table(spark, tangle, "source bigint, target bigint")), wanted)
 
 
+def test_each_path_of_a_long_chain_is_stored_once(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("cohortloom.operators.graph.materialize", recorded)
+    edges = small_table(spark, [(node, node + 1) for node in range(8)] * 2, "source bigint, target bigint")
+    wanted = [(source, target, target - source) for source in range(9) for target in range(source, 9)]
+    assert_rows(shortest_paths(spark.range(9), edges), wanted)
+    assert sum(paths.count() for paths in stored) == len(wanted) - 9
+
+
 def test_nearest_goals(spark, tangle):
     goals = {0, 1, 2}
     edges = [*tangle, (80, 81), (81, 80), (82, 83), (84, 2), (84, 1)]
