@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
+from cohortloom.runtime.sizes import shuffle_partitions
 
 _BATCHES_PER_BITMAP = 32
+# A basket with more items than this has its triples counted by many tasks.
+_ORDINARY_ITEMS = 32
 
 
 def _count_pairs(baskets: DataFrame) -> DataFrame:
@@ -46,16 +49,20 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
 def _count_triples(baskets: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     """Count the triples whose three pairs are all frequent, by narrowing each basket item by item."""
     partners = frequent_pairs.groupBy("a").agg(F.sort_array(F.collect_list("b")).alias("partners"))
-    narrowed = baskets.filter("size(items) >= 3")
-    for position in ("a", "b"):
-        chosen = narrowed.withColumn(position, F.explode("items"))
-        narrowed = (
-            lookup(chosen, partners.toDF(position, "partners"), position)
-            .withColumn("items", F.array_intersect("partners", "items"))
-            .drop("partners")
-        )
-    triples = narrowed.select("a", "b", F.explode("items").alias("c"))
-    return triples.groupBy("a", "b", "c").agg(F.count("*").alias("n_owners"))
+
+    def narrowed(rows: DataFrame, position: str) -> DataFrame:
+        chosen = rows.withColumn(position, F.explode("items"))
+        held = baskets.select(F.explode("items").alias(position))
+        matched = lookup(chosen, partners.toDF(position, "partners"), position, skew_like=held)
+        return matched.withColumn("items", F.array_intersect("partners", "items")).drop("partners")
+
+    ordinary = narrowed(baskets.filter(F.size("items").between(3, _ORDINARY_ITEMS)), "a")
+    large = narrowed(baskets.filter(F.size("items") > _ORDINARY_ITEMS), "a").groupBy("a", "items").count()
+    # The partitions are fixed because Spark would otherwise merge them: these rows are small until they are expanded.
+    spread = large.repartition(shuffle_partitions(baskets.sparkSession), "a", "items")
+    starts = ordinary.withColumn("count", F.lit(1)).unionByName(spread)
+    triples = narrowed(starts, "b").select("a", "b", F.explode("items").alias("c"), "count")
+    return triples.groupBy("a", "b", "c").agg(F.sum("count").alias("n_owners"))
 
 
 def frequent_pairs_and_triples(holdings: DataFrame, owner: str, item: str, min_owners: int) -> DataFrame:
