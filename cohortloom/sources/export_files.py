@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.errors import PreconditionError
 from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_date, parse_money, parse_timestamp
 from cohortloom.functions.text import split_csv
@@ -19,6 +20,9 @@ from cohortloom.sources.delimited import Dialect, file_headers, is_accepted, is_
 
 FILE_KEY = ("batch_id", "file_name")
 
+# Header names become columns of the plan. A real export has a few hundred over all its file names.
+MAX_COLUMNS = 5000
+
 
 def _checked_type(header_name: Column) -> Column:
     exceptions = {f"{table}.csv/{name}": kind for (table, name), kind in EXPORT_TYPE_EXCEPTIONS.items()}
@@ -62,13 +66,27 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     )
 
 
+def _header_names(lines: DataFrame, max_columns: int) -> list[tuple[str, str, str]]:
+    """Each file name with its table and each name in its headers. If there are too many, names the widest files."""
+    names = file_headers(lines, EXPORT_DIALECT).select("file_name", F.explode("header").alias("name")).distinct()
+    found = names.select("file_name", table_of_file(), "name").orderBy("file_name", "name").take(max_columns + 1)
+    if len(found) > max_columns:
+        widest = names.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").take(3)
+        listed = ", ".join(f"{count} in {file_name}" for file_name, count in widest)
+        raise PreconditionError(f"The export has over {max_columns} column names ({listed}). Are headers missing?")
+    return found
+
+
 class ExportFiles:
-    """The lines of any number of export batches, split and checked once and then read table by table."""
+    """The lines of any number of export batches, split and checked once and then read table by table.
+
+    Fails before loading anything if the files have more than ``max_columns`` columns among them, as happens when many
+    start with a record instead of a header.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, max_columns: int = MAX_COLUMNS):
         self.lines = lines
-        names = file_headers(lines, EXPORT_DIALECT).select("file_name", table_of_file(), F.explode("header"))
-        found = sorted(names.distinct().collect())
+        found = _header_names(lines, max_columns)
         self._table_of_file = {file_name: table for file_name, table, _ in found}
         self.headers: dict[str, list[str]] = {}
         """For each table that has a file: its declared header names, then any others that its files bring."""

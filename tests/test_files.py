@@ -10,6 +10,7 @@ from cohortloom import PreconditionError, TableStore
 from cohortloom.plans.etl import run_etl
 from cohortloom.schemas import EXPORT_HEADERS, MODEL, STAGING, VOCABULARY, export_column
 from cohortloom.sources import queries
+from cohortloom.sources.export_files import ExportFiles
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
 from cohortloom.sources.staging_store import staged_tables
 from cohortloom.sources.vocabulary_files import VocabularyFiles
@@ -35,6 +36,15 @@ def test_files_outside_batch_folders_are_batch_zero(spark, tmp_path):
     assert_rows(read_export_folder(spark, str(tmp_path)), wanted)
 
 
+def test_many_files_without_headers_fail_by_name(spark, tmp_path):
+    for batch in (1, 2, 3):
+        write_files(tmp_path, export_file(batch, "payers.csv", f"id{batch},name{batch}", "p,Payer"))
+    lines = read_export_folder(spark, str(tmp_path))
+    assert ExportFiles(lines, max_columns=6).table("payers").count() == 3
+    with pytest.raises(PreconditionError, match="6 in payers.csv"):
+        ExportFiles(lines, max_columns=5)
+
+
 def test_folders_must_exist_and_batches_be_distinct(spark, tmp_path):
     with pytest.raises(PreconditionError, match="does not exist"):
         read_vocabulary_folder(spark, str(tmp_path / "missing"))
