@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.frames import first_per_key
+from cohortloom.operators.frames import first_per_key, union_all
 from cohortloom.operators.joins import lookup
-from cohortloom.operators.ranking import running_total
+from cohortloom.operators.ranking import repeat_rows, running_total
 from cohortloom.runtime.scratch import materialize
 
+# Up to so many rows with the same id may end up in one task.
+_FEW_ROWS = 100
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -40,6 +43,21 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return lookup(rows, repeated, "doc_id", "left_anti").unionByName(chosen).select("document.*")
 
 
+def numbered_copies(documents: DataFrame) -> DataFrame:
+    """`id_and_text` of every row, with a ``copy`` number by which identical rows can be dealt out to different tasks.
+
+    It is null unless the id, or the null id, has many rows. Only the ids are shuffled if none has.
+    """
+    # In a struct, a null id equals itself in joins.
+    rows = id_and_text(documents).withColumns({"copy": F.lit(None).cast("bigint"), "key": F.struct("doc_id")})
+    crowded = rows.groupBy("key").count().filter(F.col("count") > _FEW_ROWS).select("key")
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        counted = materialize(lookup(rows, crowded, "key", "left_semi").groupBy("doc_id", "text").count())
+        rows = union_all([lookup(rows, crowded, "key", "left_anti"), repeat_rows(counted, "count", "copy")])
+    return rows.select("doc_id", "text", "copy")
+
+
 def total_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
     """`running_total` for values of any spread: a group is cut into sampled ranges, and these are then fixed."""
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))

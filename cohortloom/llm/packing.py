@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.documents import id_and_text
+from cohortloom.llm.documents import id_and_text, numbered_copies
 from cohortloom.llm.tokenizing import ENCODING_CHUNK_BYTES, ID_BYTES, load_encoder
 from cohortloom.llm.workers import document_chunks, prepare_workers
 from cohortloom.runtime.sizes import shuffle_partitions
@@ -128,12 +128,12 @@ def pack_documents(
     that fits a window is cut only to bring a shard's padding down to the share ``max_padding``; 1 rules that out.
 
     A null or empty text is just the end id. A very long text fills as many windows as it needs. Every row is packed,
-    also repeated ones and those without an id. An empty table gives no sequences. Other columns are ignored.
+    also those without an id and repeated ones, which are spread over the shards if they are many. An empty table gives
+    no sequences. Other columns are ignored.
     """
     prepare_workers(documents.sparkSession)
     definition = Path(tokenizer_path).read_bytes()
-    rows = id_and_text(documents)
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + ID_BYTES)).first()[0]
+    total_bytes = id_and_text(documents).agg(F.sum(F.octet_length("text") + ID_BYTES)).first()[0]
     n_shards = math.ceil((total_bytes or 1) / shard_bytes)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def pack_documents(
                 yield _as_batch(full, sequence_ids)
             yield _as_batch(list(packer.finish(max_padding)), sequence_ids)
 
-    draw = F.xxhash64("doc_id", "text")
+    rows, draw = numbered_copies(documents), F.xxhash64("doc_id", "text", "copy")
     n_tasks = min(n_shards, shuffle_partitions(documents.sparkSession))
     sharded = rows.withColumn("shard", F.pmod(draw, F.lit(n_shards)).cast("int")).repartitionById(n_tasks, "shard")
     return sharded.sortWithinPartitions("shard", draw, "doc_id").mapInArrow(pack_shards, _SEQUENCES)
