@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm import block_codec
-from cohortloom.llm.documents import id_and_text
+from cohortloom.llm.documents import numbered_copies
 from cohortloom.llm.ragged import Ragged, offsets_of
 from cohortloom.llm.tokenizing import ENCODING_CHUNK_BYTES, load_encoder
 from cohortloom.llm.workers import document_chunks, prepare_workers
@@ -47,8 +47,8 @@ def write_token_files(
     shuffle partition, and encoded as they stream by.
 
     A null or empty text is just the end id. A very long text stays whole, in a segment of its own. Every row is
-    stored, repeated ones too; null ids come first, and equal ids in the order of a hash of their texts. An empty
-    table gives a folder without documents. Other columns are ignored.
+    stored, and one that is repeated many times spans several shards. Null ids come first, and equal ids in the order
+    of a hash of their texts. An empty table gives a folder without documents. Other columns are ignored.
     """
     if not 0 < percentile <= 1:
         raise ValueError("percentile must be above 0 and at most 1")
@@ -72,8 +72,8 @@ def write_token_files(
             )
             written += len(ids.values)
 
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ("doc_id", F.xxhash64("text"), "copy")
+    ordered = numbered_copies(documents).repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(code_shard, _SEGMENTS).write.options(**_SEGMENT_OPTIONS).parquet(f"{folder}/segments")
 
     sizes = _segments(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))

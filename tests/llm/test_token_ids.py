@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortloom.llm import block_codec, queries
@@ -94,6 +95,23 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, without_broadcasts
     assert_rows(read_token_files(spark, str(tmp_path), (4, 9)), [row for row in wanted if row[0] in range(4, 10)])
 
 
+def mostly_one_row(doc_id: int | None) -> list[tuple]:
+    return [(doc_id, prose("resent", 20))] * 2000 + [(number, prose(number, 20)) for number in range(1, 1001)]
+
+
+@pytest.mark.parametrize("doc_id", [0, None])
+def test_a_much_repeated_row_is_stored_in_many_shards(spark, tmp_path, doc_id):
+    rows = mostly_one_row(doc_id)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(BYTES), end_id=2)
+    ids = [[*ids_of(BYTES, text), 2] for _, text in rows]
+    starts = accumulate(map(len, ids), initial=0)
+    wanted = [(row[0], start, len(own), as_bytes(own)) for row, start, own in zip(rows, starts, ids)]
+    assert_rows(read_token_files(spark, str(tmp_path)), wanted)
+    sizes = pq.read_table(tmp_path / "shards")["n_ids"].to_numpy()
+    assert sizes.max() < sizes.sum() / 4
+
+
 def test_stored_checksums_of_the_sample(spark, data_root):
     rows = sample_rows(data_root)
     ids = [[*ids_of(BYTES, text), 2] for _, text in rows]
@@ -178,6 +196,16 @@ def test_packing_odd_rows_does_not_depend_on_their_order_or_the_tasks(spark):
         assert rows_of(packed(odd_rows()[::-1])) == rows_of(pieces)
 
 
+@pytest.mark.parametrize("doc_id", [0, None])
+def test_a_much_repeated_row_is_packed_by_many_tasks(spark, without_broadcasts, doc_id):
+    rows = mostly_one_row(doc_id)
+    packed = pack_documents(documents(spark, rows), tokenizer_file(WORDS), end_id=1, capacity=300, shard_bytes=50_000)
+    pieces = pieces_of(packed)
+    padding_of(pieces, rows, 300)
+    per_task = Counter(rows_of(pieces.select(F.spark_partition_id())))
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_the_sample_is_packed_tightly(spark, data_root):
     assert padding_of(queries.packed_pieces(spark, str(data_root / "sf0.01")), sample_rows(data_root), 2048) <= 0.01
 
