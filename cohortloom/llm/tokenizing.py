@@ -1,7 +1,8 @@
 """Encoding chunks of texts so that each distinct word is encoded once.
 
 Subword tokenizers spend nearly all their time on words that they have seen before. Where no token reaches from a
-word into the white space after it, a text's ids are those of its words laid end to end, and can be gathered.
+word into the white space after it, a text's ids are those of its words laid end to end, and can be gathered. Where
+none reaches into the punctuation after a word either, that is cut off too, so that "end", "end," and "end." are one.
 """
 
 import os
@@ -26,10 +27,11 @@ ID_BYTES = 4
 _REMEMBERED_BYTES = 20 * 1024**2
 _WORDS_PER_CALL = 512
 _SEPARATOR = "\uffff"
+_STOPS = ".,"
 
 # Every kind of character on either side of every kind of gap.
 _WORD_SAMPLES = ("a", "Z", "7", ".", "'s", "é", "語", "\u0301")
-_GAP_SAMPLES = (" ", "  ", "\n", "\n\n", " \n", "\n ", " \t", "\r\n")
+_GAP_SAMPLES = (" ", "  ", "\n", "\n\n", " \n", "\n ", " \t", "\r\n", ".", ",", ". ", ", ", ".\n", ",\n")
 _PROBE = "".join(map("".join, product(_WORD_SAMPLES, _GAP_SAMPLES, _WORD_SAMPLES)))
 
 
@@ -40,17 +42,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def _cut_before_gaps(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
+def _cut_into_words(texts: pa.Array, stops: str) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The texts cut into words, each with the gap before it, and the position of each text's first word.
 
     A cut is made before a space or line feed unless the character before it might be white space too. Outside ASCII,
-    white space and the SentencePiece space mark all start with one of the bytes C2, E1, E2 and E3.
+    white space and the SentencePiece space mark all start with one of the bytes C2, E1, E2 and E3. A cut is also made
+    between an ASCII letter and any of the ASCII marks in ``stops``.
     """
     data, offsets = Ragged.from_binary(texts)
     is_cut = np.append((data == 0x20) | (data == 0x0A), True)
     is_cut[1:] &= data > 0x20
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    for stop in stops.encode():
+        before = np.flatnonzero(data[1:] == stop)
+        is_cut[before + 1] = (data[before] | 0x20) - np.uint8(ord("a")) < 26
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -58,20 +64,24 @@ def _cut_before_gaps(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
 
 
 class ChunkEncoder:
-    """Gives the ids that ``encode`` would give for whole texts. ``by_word`` says that it may be asked word by word."""
+    """Gives the ids that ``encode`` would give for whole texts.
 
-    def __init__(self, encode: Callable[[list[str]], Ragged], by_word: bool):
+    ``by_word`` says that it may be asked word by word, and ``stops`` which punctuation marks may then start a word.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Ragged], by_word: bool, stops: str = ""):
         self._encode = encode
         self._by_word = by_word
+        self._stops = stops
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.LargeStringArray, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if there is one."""
-        words, first_words = _cut_before_gaps(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        words, firsts = _cut_into_words(texts, self._stops) if self._by_word else (texts, np.arange(len(texts) + 1))
         words = words.dictionary_encode()
         ids, word_offsets = Ragged.from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
-        offsets = word_offsets[first_words]
+        offsets = word_offsets[firsts]
         if end_id is None:
             return Ragged(ids, offsets)
         return Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
@@ -94,17 +104,19 @@ class ChunkEncoder:
         return all_ids.take(places)
 
 
-def _separates_words(tokenizer: Tokenizer) -> bool:
+def _separates_words(tokenizer: Tokenizer, stops: str) -> bool:
     """Whether the tokenizer's model sees the same pieces of a text, be it whole or cut into words first."""
     added = tokenizer.get_added_tokens_decoder().values()
     if not tokenizer.pre_tokenizer or any(token.rstrip or token.content.split() != [token.content] for token in added):
         return False
+    if any(stop in token.content for token in added for stop in stops):
+        return False
 
     def pieces(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    words, _ = _cut_before_gaps(pa.array([_PROBE]))
+    words, _ = _cut_into_words(pa.array([_PROBE]), stops)
     return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
 
 
@@ -126,7 +138,10 @@ def load_encoder(definition: bytes) -> ChunkEncoder:
     # One call for many words, with a token of our own after each, takes half the time of a call for each. The
     # tokenizer as it came is then needed only for texts that contain that token.
     separating, unchanged = _tokenizer(definition), cache(lambda: _tokenizer(definition))
-    by_word = _separates_words(separating)
+    by_word, stops = _separates_words(separating, ""), _STOPS if _separates_words(separating, _STOPS) else ""
+    # It is given only new words, which the model would look for in its own cache in vain.
+    if hasattr(separating.model, "_resize_cache"):
+        separating.model._resize_cache(0)
     separating.add_special_tokens([_SEPARATOR])
     separator_id = separating.token_to_id(_SEPARATOR)
 
@@ -140,4 +155,4 @@ def load_encoder(definition: bytes) -> ChunkEncoder:
         encodings = unchanged().encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.from_lists([encoding.ids for encoding in encodings], ID_TYPE)
 
-    return ChunkEncoder(encode, by_word)
+    return ChunkEncoder(encode, by_word, stops)

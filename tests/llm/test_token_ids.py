@@ -19,8 +19,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from cohortloom.llm import block_codec, queries
 from cohortloom.llm.length_histogram import context_limits, length_histogram, length_quantiles
 from cohortloom.llm.packing import Piece, SumOfSquaresPacker, pack_documents, pieces_of
+from cohortloom.llm.ragged import Ragged
 from cohortloom.llm.token_files import read_token_files, write_token_files
-from cohortloom.llm.tokenizing import load_encoder, tokenizer_file
+from cohortloom.llm.tokenizing import ChunkEncoder, load_encoder, tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of, spark_settings
 
@@ -48,7 +49,7 @@ def sample_rows(data_root) -> list[tuple]:
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 @examples
-@given(texts=st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301\uffffaZs'7.é語", max_size=14), min_size=1))
+@given(texts=st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301\uffffaZs'7.,é語", max_size=14), min_size=1))
 def test_encoding_word_by_word_changes_no_id(name, texts):
     encoded = load_encoder(Path(tokenizer_file(name)).read_bytes())(pa.array(texts, pa.large_string()))
     assert [row.tolist() for row in encoded.rows()] == [ids_of(name, text) for text in texts]
@@ -61,6 +62,31 @@ def test_a_tokenizer_that_needs_whole_texts_gets_them():
     assert encoded.values.tolist() == tokenizer.encode(prose(1)).ids
 
 
+def test_a_word_is_encoded_once_whatever_stop_follows_it():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return Ragged.from_lists([ids_of(BYTES, word) for word in words], "<u4")
+
+    text = "The end, the end. The end 3.5"
+    encoded = ChunkEncoder(encode, by_word=True, stops=".,")(pa.array([text], pa.large_string()))
+    assert encoded.values.tolist() == ids_of(BYTES, text)
+    assert asked == ["The", " end", ",", " the", ".", " The", " 3.5"]
+
+
+@pytest.mark.parametrize("joined_by", ["added token", "pattern"])
+def test_stops_stay_with_their_words_if_a_token_may_hold_both(joined_by):
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORDS))
+    if joined_by == "added token":
+        tokenizer.add_tokens(["e.g."])
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    text = "Some words, e.g. these, end here."
+    encoded = load_encoder(tokenizer.to_str().encode())(pa.array([text], pa.large_string()))
+    assert encoded.values.tolist() == tokenizer.encode(text).ids != ids_of(WORDS, text)
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr("cohortloom.llm.tokenizing._REMEMBERED_BYTES", 3000)
     encode = load_encoder(Path(tokenizer_file(BYTES)).read_bytes())
