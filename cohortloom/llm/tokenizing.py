@@ -6,10 +6,12 @@ none reaches into the punctuation after a word either, that is cut off too, so t
 """
 
 import os
+import re
 from collections.abc import Callable
 from functools import cache, lru_cache
 from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,15 @@ from tokenizers import Tokenizer
 
 from cohortloom.errors import PreconditionError
 from cohortloom.llm.ragged import Ragged
+from cohortloom.llm.word_memory import WordMemory
 
 # Larger chunks repeat more of their words.
 ENCODING_CHUNK_BYTES = 2 * 1024**2
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 20 * 1024**2
-_WORDS_PER_CALL = 512
+_REMEMBERED_BYTES = 56 * 1024**2
+_WORDS_PER_CALL = 1024
 _SEPARATOR = "\uffff"
 _STOPS = ".,"
 
@@ -33,6 +36,8 @@ _STOPS = ".,"
 _WORD_SAMPLES = ("a", "Z", "7", ".", "'s", "é", "語", "\u0301")
 _GAP_SAMPLES = (" ", "  ", "\n", "\n\n", " \n", "\n ", " \t", "\r\n", ".", ",", ". ", ", ", ".\n", ",\n")
 _PROBE = "".join(map("".join, product(_WORD_SAMPLES, _GAP_SAMPLES, _WORD_SAMPLES)))
+# The Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -73,8 +78,7 @@ class ChunkEncoder:
         self._encode = encode
         self._by_word = by_word
         self._stops = stops
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.binary())
+        self._memory = WordMemory(_REMEMBERED_BYTES)
 
     def __call__(self, texts: pa.LargeStringArray, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if there is one."""
@@ -88,20 +92,21 @@ class ChunkEncoder:
 
     def _ids_of(self, words: pa.LargeStringArray) -> pa.BinaryArray:
         """The ids of distinct words: remembered ones are looked up, and the others encoded and remembered."""
-        matches = pc.index_in(self._known_words, value_set=words)
-        places = np.full(len(words), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
-        all_ids = pa.concat_arrays([self._known_ids, *(self._encode(call.to_pylist()).to_binary() for call in calls)])
-
-        self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
-        while self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            # Common words were met first, so the latest make room.
-            kept = len(self._known_words) * 7 // 8
-            self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
-        return all_ids.take(places)
+        known = self._memory.recall(words)
+        if not known.null_count:
+            return known
+        new_words = words.filter(known.is_null())
+        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[first : first + _WORDS_PER_CALL] for first in range(0, len(spelled), _WORDS_PER_CALL))
+        new_ids = pa.concat_arrays([self._encode(call).to_binary() for call in calls])
+        self._memory.learn(new_words, new_ids)
+        return pc.replace_with_mask(known, known.is_null(), new_ids)
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model for a text without added tokens."""
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
 
 def _separates_words(tokenizer: Tokenizer, stops: str) -> bool:
@@ -111,13 +116,43 @@ def _separates_words(tokenizer: Tokenizer, stops: str) -> bool:
         return False
     if any(stop in token.content for token in added for stop in stops):
         return False
-
-    def pieces(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
     words, _ = _cut_into_words(pa.array([_PROBE]), stops)
-    return pieces(_PROBE) == [piece for word in words.to_pylist() for piece in pieces(word)]
+    return _pieces(tokenizer, _PROBE) == [piece for word in words.to_pylist() for piece in _pieces(tokenizer, word)]
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the model sees each letter, and a space before one, if a run of letters is always one piece spelled so."""
+    if any(token.normalized or token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    alone = {letter: "".join(_pieces(tokenizer, letter)) for letter in _LETTERS}
+    spellings = {letter: piece for letter, piece in alone.items() if _pieces(tokenizer, 3 * letter) == [3 * piece]}
+    letters = "".join(spellings)
+    spellings[" "] = "".join(_pieces(tokenizer, " a")).removesuffix(alone["a"])
+    # Every change of case or script, and any word that the tokenizer's own patterns name.
+    named = re.findall(r"[^\W\d_]+", f"{tokenizer.normalizer!r} {tokenizer.pre_tokenizer!r}")
+    runs = (letters, letters[::-1], "".join(map("".join, product(ascii_letters, repeat=2))), *named)
+    probes, table = map("".join, product(("", " "), runs)), str.maketrans(spellings)
+    return spellings if all(_pieces(tokenizer, probe) == [probe.translate(table)] for probe in probes) else {}
+
+
+def _with_direct_words(tokenizer: Tokenizer, encode: Callable[[list[str]], Ragged]) -> Callable[[list[str]], Ragged]:
+    """``encode``, but words of only letters go straight to the tokenizer's model, which takes a third of the time."""
+    spellings = _letter_spellings(tokenizer)
+    if not (letters := "".join(spellings).strip()):
+        return encode
+    is_plain = re.compile(f" ?[{letters}]+").fullmatch
+    table, tokenize = str.maketrans(spellings), tokenizer.model.tokenize
+
+    def encode_words(words: list[str]) -> Ragged:
+        plain = list(map(is_plain, words))
+        others = iter(encode([word for word, match in zip(words, plain) if not match]).rows())
+        ids, offsets = [], [0]
+        for word, match in zip(words, plain):
+            ids += [token.id for token in tokenize(word.translate(table))] if match else next(others).tolist()
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+    return encode_words
 
 
 def _tokenizer(definition: bytes) -> Tokenizer:
@@ -155,4 +190,4 @@ def load_encoder(definition: bytes) -> ChunkEncoder:
         encodings = unchanged().encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.from_lists([encoding.ids for encoding in encodings], ID_TYPE)
 
-    return ChunkEncoder(encode, by_word, stops)
+    return ChunkEncoder(_with_direct_words(separating, encode) if by_word else encode, by_word, stops)

@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from cohortloom.llm import block_codec, queries
 from cohortloom.llm.length_histogram import context_limits, length_histogram, length_quantiles
@@ -22,6 +22,7 @@ from cohortloom.llm.packing import Piece, SumOfSquaresPacker, pack_documents, pi
 from cohortloom.llm.ragged import Ragged
 from cohortloom.llm.token_files import read_token_files, write_token_files
 from cohortloom.llm.tokenizing import ChunkEncoder, load_encoder, tokenizer_file
+from cohortloom.llm.word_memory import WordMemory
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of, spark_settings
 
@@ -87,9 +88,43 @@ def test_stops_stay_with_their_words_if_a_token_may_hold_both(joined_by):
     assert encoded.values.tolist() == tokenizer.encode(text).ids != ids_of(WORDS, text)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_of_any_alphabet_get_the_ids_of_the_library(name):
+    rng, characters = random.Random(0), [*map(chr, range(0x600)), *" " * 400, *"etaoinETAOIN" * 50]
+    texts = ["".join(rng.choices(characters, k=500)) for _ in range(200)]
+    encoded = load_encoder(Path(tokenizer_file(name)).read_bytes())(pa.array(texts, pa.large_string()))
+    assert [row.tolist() for row in encoded.rows()] == [ids_of(name, text) for text in texts]
+
+
+@pytest.mark.parametrize("rule", ["added word", "replaced word", "split at capitals"])
+def test_rules_that_act_inside_a_word_still_apply(rule):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
+    if rule == "added word":
+        tokenizer.add_special_tokens(["olou"])
+    elif rule == "replaced word":
+        tokenizer.normalizer = normalizers.Replace("colour", "color")
+    else:
+        at_capitals = pre_tokenizers.Split(Regex(r"(?<=\p{Ll})\p{Lu}"), "merged_with_next")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([at_capitals, tokenizer.pre_tokenizer])
+    text = "The colour of an iPhone"
+    encoded = load_encoder(tokenizer.to_str().encode())(pa.array([text], pa.large_string()))
+    assert encoded.values.tolist() == tokenizer.encode(text).ids != ids_of(BYTES, text)
+
+
+@pytest.mark.parametrize(("max_bytes", "least_recalled"), [(2000, 20), (10**6, 990)])
+def test_a_memory_never_recalls_the_ids_of_another_word(max_bytes, least_recalled):
+    memory, words = WordMemory(max_bytes), [f"w{number}" for number in range(1000)] + ["x" * 100]
+    for first in range(0, len(words), 10):
+        new = words[first : first + 10]
+        memory.learn(pa.array(new), pa.array([word.upper().encode() for word in new]))
+    recalled = {word: ids for word, ids in zip(words, memory.recall(pa.array(words)).to_pylist()) if ids is not None}
+    assert recalled == {word: word.upper().encode() for word in recalled}
+    assert least_recalled <= len(recalled) <= max_bytes / 10 and "w1" in recalled and "x" * 100 not in recalled
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr("cohortloom.llm.tokenizing._REMEMBERED_BYTES", 3000)
-    encode = load_encoder(Path(tokenizer_file(BYTES)).read_bytes())
+    encode = load_encoder.__wrapped__(Path(tokenizer_file(BYTES)).read_bytes())
     for text in map(prose, [1, 2, 3, 1, 2]):
         assert encode(pa.array([text], pa.large_string())).values.tolist() == ids_of(BYTES, text)
 
