@@ -70,8 +70,8 @@ def staged_events(staged: DataFrame, source_table: str) -> DataFrame:
 
 
 def skew_of(events: DataFrame, *keys: Keys) -> Skew:
-    """The hot values of some keys of `staged_events`."""
-    return Skew(events, *keys, told_apart_by=["patient", "encounter", "code", "event_date"])
+    """The hot values of some keys of `staged_events` that are joined on one after the other, and then written."""
+    return Skew(events, *keys, told_apart_by=["patient", "encounter", "code", "event_date"], adaptive=True)
 
 
 def with_values(events: DataFrame, with_numbers: Collection[str] = ("measurement",)) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.runtime.scratch import materialize
-from cohortloom.runtime.sizes import fits_broadcast, input_bytes, is_scan, is_tiny, shuffle_partitions
+from cohortloom.runtime.sizes import (
+    fits_broadcast,
+    input_bytes,
+    is_scan,
+    is_tiny,
+    shuffle_partitions,
+    splits_skewed_joins,
+)
 
 Keys = str | Sequence[str]
 
@@ -27,10 +34,13 @@ class Skew:
     """The hot values of several ``keys`` of ``rows``, all from one sample that is taken when a join first needs it.
 
     ``told_apart_by`` names columns that are expected to differ between most rows, and that the joined rows keep.
+    ``adaptive`` says that no step before or after a join shares its partitioning. Spark is then free to split the
+    partitions of hot keys itself, and where it will, the sample and the scan that it costs are spared.
     """
 
-    def __init__(self, rows: DataFrame, *keys: Keys, told_apart_by: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, *keys: Keys, told_apart_by: Sequence[str] = (), adaptive: bool = False):
         self.rows = rows
+        self.adaptive = adaptive
         self._identity = tuple(told_apart_by)
         self._keys = [key for key in (*map(_as_tuple, keys), self._identity) if key]
         self._hot: dict[tuple[str, ...], list[int]] = {}
@@ -91,7 +101,9 @@ def lookup(
         return rows.join(table, keys, how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if even or not skew.hot(keys):
+    # Spark splits only joins that read two shuffles directly, which a table that is grouped by the key rules out.
+    is_split = skew.adaptive and is_scan(table) and splits_skewed_joins(rows.sparkSession)
+    if even or is_split or not skew.hot(keys):
         return rows.join(table, keys, how)
     return _salted_join(rows, table, keys, how, skew)
 

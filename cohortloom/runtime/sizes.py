@@ -35,6 +35,18 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution is set to split a join's oversized partitions, and is able to see them.
+
+    Beyond some number of partitions, tasks report only the average size of their blocks, unless told otherwise.
+    """
+    cluster, switches = spark.sparkContext.getConf(), ("adaptive.enabled", "adaptive.skewJoin.enabled")
+    exact_up_to = int(cluster.get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    reports_outliers = float(cluster.get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    is_on = all(spark.conf.get(f"spark.sql.{switch}").lower() == "true" for switch in switches)
+    return is_on and (shuffle_partitions(spark) <= exact_up_to or reports_outliers)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the largest input that ``rows`` is computed from, known without running a job.
 

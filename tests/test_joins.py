@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.model.events import skew_of, with_keys
 from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import Skew, lookup
 from cohortloom.runtime.scratch import materialize
@@ -11,6 +12,13 @@ from tests.support import physical_plan, rows_of, spark_settings
 
 N_ROWS = 60_000
 UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+# Spark's limits for splitting and merging partitions, scaled down to these small tables.
+SPLITTING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.shuffle.partitions": "64",
+}
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +117,41 @@ def test_rows_that_differ_are_salted_without_a_sort(spark, events, labels, witho
     assert "_salt" in plan and "monotonically_increasing_id" not in plan
 
 
+def test_events_of_a_hot_patient_and_of_no_encounter_are_spread_without_a_sample(spark, without_broadcasts):
+    owned = ("if(id % 2 = 0, 0, id % 5003) AS patient", "if(id % 3 = 0, id % 7001, NULL) AS encounter")
+    described = ("'measurement' AS table_name", "md5(string(id)) AS code")
+    staged = spark.range(N_ROWS, numPartitions=16).selectExpr(*owned, *described)
+    key_maps = {
+        "person_map": materialize(spark.range(5003).selectExpr("id AS patient", "id + 1 AS person_id")),
+        "visit_map": materialize(spark.range(7001).selectExpr("id AS encounter", "id + 1 AS visit_occurrence_id")),
+    }
+    unreadable = staged.filter(F.isnull(F.raise_error("A sample was taken.")))
+    with spark_settings(spark, SPLITTING):
+        skew = skew_of(unreadable, "patient", "encounter")
+        persons = materialize(lookup(staged, key_maps["person_map"], "patient", skew_like=skew))
+        keyed = with_keys(staged, skew, key_maps)
+    assert keyed.filter("person_id = patient + 1 AND visit_occurrence_id <=> encounter + 1").count() == N_ROWS
+    for written in (persons, keyed):
+        assert written.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < N_ROWS / 8
+
+
+@pytest.mark.parametrize(
+    ("settings", "is_grouped"),
+    [
+        ({"spark.sql.adaptive.enabled": "false"}, False),
+        ({"spark.sql.adaptive.skewJoin.enabled": "false"}, False),
+        ({"spark.sql.shuffle.partitions": "2001"}, False),
+        ({}, True),
+    ],
+)
+def test_hot_keys_are_salted_where_spark_would_not_split_them(
+    spark, events, labels, settings, is_grouped, without_broadcasts
+):
+    table = labels.groupBy("key").count() if is_grouped else labels
+    with spark_settings(spark, settings):
+        assert "_salt" in physical_plan(lookup(events, table, "key", skew_like=Skew(events, "key", adaptive=True)))
+
+
 def test_more_partitions_make_more_keys_hot(spark, events):
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         assert len(Skew(events, "key").hot("key")) == events.select("key").distinct().count()
