@@ -1,10 +1,12 @@
 """Joining possibly skewed rows to a table that has few rows per key."""
 
+import re
 from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.sizes import (
@@ -123,6 +125,16 @@ def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.filter(~is_hot), rows.filter(is_hot)
 
 
+def _comparable(rows: DataFrame) -> list[Column]:
+    """All columns in a form that can be hashed and sorted, which maps and variants cannot."""
+
+    def comparable(field: StructField) -> Column:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        return F.to_json(column) if re.search("map<|variant", field.dataType.simpleString()) else column
+
+    return list(map(comparable, rows.schema))
+
+
 def _join_on_salts(
     rows: DataFrame, salt: Column, table: DataFrame, n_salts: Column, keys: list[str], how: str
 ) -> DataFrame:
@@ -135,7 +147,7 @@ def _stream_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     n_salts = F.lit(min(shuffle_partitions(rows.sparkSession), _MIN_SALTS))
-    return _join_on_salts(rows, F.pmod(F.xxhash64(*rows.columns), n_salts), table, n_salts, keys, how)
+    return _join_on_salts(rows, F.pmod(F.xxhash64(*_comparable(rows)), n_salts), table, n_salts, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
@@ -151,7 +163,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
         draw = F.hash(F.monotonically_increasing_id())
         if not is_scan(rows, "Generate"):
             # Files are always read in the same order, but the output of a shuffle is not.
-            whole_row = (F.xxhash64(*rows.columns), F.struct(*rows.columns))
+            whole_row = (F.xxhash64(*_comparable(rows)), F.struct(*_comparable(rows)))
             rows = rows.sortWithinPartitions(*(F.when(is_hot, order) for order in whole_row))
     # Equal values hash alike only if they have the same type.
     matches_hot = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys)).isin(*hot)
