@@ -15,8 +15,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
+from cohortloom.llm.hashing import mixed, word_hashes
 from cohortloom.llm.ragged import Ragged, numbered_words
 
 N_BUCKETS = 256
@@ -26,37 +26,24 @@ _BUCKET_BITS = 8
 _MANTISSA_BITS = 10
 _MAX_ZEROS = 30
 _BORROWED = 1 << 15
-# The increment and the multipliers of the SplitMix64 generator.
-_ODD_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Chance collisions are tabulated for set sizes at this many steps per doubling, up to 2 ** 32.
 _STEPS_PER_DOUBLING = 4
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of 64-bit numbers."""
-    step, first, second = map(np.uint64, _ODD_CONSTANTS)
-    values = values + step
-    values = (values ^ (values >> 30)) * first
-    values = (values ^ (values >> 27)) * second
-    return values ^ (values >> 31)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Per text, the sorted 64-bit hashes of its distinct runs of ``width`` words, with A to Z in lower case.
 
     A text with fewer words has them as its one shingle, and a text without words has none.
     """
     words, vocabulary = numbered_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     # Zeros after each text keep its shingles from reaching into the next.
     owners = words.owners()
     places = np.arange(len(owners)) + owners * (width - 1)
     spaced = np.zeros(len(owners) + (len(texts) + 1) * (width - 1), np.uint64)
-    spaced[places] = word_hashes[words.values]
+    spaced[places] = word_hashes(vocabulary)[words.values]
     hashes = np.zeros(len(spaced) - width + 1, np.uint64)
     for word in range(width):
-        hashes = _mixed(hashes ^ spaced[word : word + len(hashes)])
+        hashes = mixed(hashes ^ spaced[word : word + len(hashes)])
 
     place_in_text = np.arange(len(owners)) - words.offsets[owners]
     shingles = Ragged(hashes[places], words.offsets).keep(place_in_text <= (words.lengths - width).clip(0)[owners])
@@ -71,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 @cache
 def _lenders() -> np.ndarray:
     """For each bucket, all buckets in the fixed random order in which it asks them for a register."""
-    return np.argsort(_mixed(np.arange(N_BUCKETS**2, dtype=np.uint64)).reshape(N_BUCKETS, N_BUCKETS), axis=1)
+    return np.argsort(mixed(np.arange(N_BUCKETS**2, dtype=np.uint64)).reshape(N_BUCKETS, N_BUCKETS), axis=1)
 
 
 def sketch(sets: Ragged) -> np.ndarray:
@@ -117,11 +104,15 @@ def expected_collisions(sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarra
     return _collision_table()[tuple(steps)]
 
 
+def _count_buckets(chosen: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(chosen.view(np.uint64)).sum(axis=-1, dtype=np.int64)
+
+
 def estimate_jaccard(
     registers: np.ndarray, sizes: np.ndarray, other_registers: np.ndarray, other_sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The similarity of non-empty sets, less what chance collisions add, and the number of buckets that it rests on."""
     filled = registers < _BORROWED
-    used = np.count_nonzero(filled | (other_registers < _BORROWED), axis=-1)
-    equal = np.count_nonzero(filled & (registers == other_registers), axis=-1)
+    used = _count_buckets(filled | (other_registers < _BORROWED))
+    equal = _count_buckets(filled & (registers == other_registers))
     return (equal - expected_collisions(sizes, other_sizes)).clip(0) / used, used

@@ -8,12 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_COLUMNS_AT_ONCE = 8192
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some sequences starts when they are laid end to end, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of the ``starts``, laid end to end."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def as_lists(rows: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.ListArray:
+    """For each of ``n_rows``, a list of the structs of ``fields`` that the ascending ``rows`` give to it."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), structs)
+
+
 class Ragged(NamedTuple):
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
@@ -29,6 +43,10 @@ class Ragged(NamedTuple):
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_arrow(cls, column: pa.ListArray) -> "Ragged":
+        return cls(column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy()))
+
     @classmethod
     def from_lists(cls, rows: Sequence[Sequence[int]], dtype: str) -> "Ragged":
         return cls(np.fromiter(chain.from_iterable(rows), dtype), offsets_of(list(map(len, rows))))
@@ -62,6 +80,29 @@ class Ragged(NamedTuple):
     def keep(self, chosen: np.ndarray) -> "Ragged":
         return Ragged(self.values[chosen], offsets_of(self.count(chosen)))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        lengths = self.lengths[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+
+    def in_common(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of different rows, each a set, how many values they share.
+
+        This is a matrix product over the values that two of the rows have, so it pays where rows are in many pairs.
+        """
+        (left, at_left), (right, at_right) = (np.unique(side, return_inverse=True) for side in (rows, others))
+        involved = np.union1d(left, right)
+        sets = self.take(involved)
+        numbers = pa.array(sets.values).dictionary_encode().indices.to_numpy()
+        is_shared = np.bincount(numbers) > 1
+        owners, columns = sets.owners()[is_shared[numbers]], (np.cumsum(is_shared) - 1)[numbers[is_shared[numbers]]]
+        counts = np.zeros((len(left), len(right)), np.int64)
+        for first in range(0, np.count_nonzero(is_shared), _COLUMNS_AT_ONCE):
+            chosen = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
+            holds = np.zeros((len(involved), columns[chosen].max() - first + 1), np.float32)
+            holds[owners[chosen], columns[chosen] - first] = 1
+            counts += (holds[np.isin(involved, left)] @ holds[np.isin(involved, right)].T).astype(np.int64)
+        return counts[at_left, at_right]
+
 
 def numbered(parts: pa.ListArray) -> tuple[Ragged, pa.Array]:
     """Each row's parts that are not all white space, as positions in the list of distinct parts, and that list."""
