@@ -19,7 +19,10 @@ IDENTIFIER, SECRET, ENDPOINT, OPAQUE = "identifier", "secret", "endpoint", "opaq
 
 
 class Pattern(NamedTuple):
-    """A ``value`` of at least ``min_length`` characters after a ``label``. Neither may span lines or capture groups."""
+    """A ``value`` of at least ``min_length`` characters after a ``label``. Neither may span lines or capture groups.
+
+    A span starts with its label if that ``is_named``, and otherwise with its value.
+    """
 
     kind: str
     role: str
@@ -27,19 +30,29 @@ class Pattern(NamedTuple):
     label: str
     value: str
     min_length: int = 1
+    is_named: bool = True
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = "[A-Za-z0-9+/_.=-]+"
-_IN_URL = r"[^\s:/@]"
-_BEFORE_HOST = r"(?:://(?![^\s/@]+@)|@(?<=://[^\s/@]{1,256}@))"
+_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_WEAK_SECRET_NAME = "(?i:pass(?:word|wd|phrase)?|pwd|pin|secret|token|auth|(?:access|account|api)?key)"
+_WEAK_LABEL = f"(?<![A-Za-z]){_WEAK_SECRET_NAME}{_ASSIGNED}"
 _TOKEN = "[A-Za-z0-9+/_-]"
+# All of a value runs to its closing quote, or else to white space. It also stops at a further name whose own value lies
+# beyond white space or in quotes, since that name would otherwise be used up.
+_WHOLE_VALUE = "|".join(
+    [
+        *(rf"(?<={quote})(?:[^{quote}\\\n]++|\\[^\n])++(?={quote})" for quote in "\"'"),
+        rf"""(?:(?!{_WEAK_SECRET_NAME}["']?(?:\x20++[:=]|[:=][\x20"']))\S)++""",
+    ]
+)
 
 # What credentials and their parts look like. Spans that start at the same place are listed in this order.
 PATTERNS = (
-    Pattern("assign", SECRET, False, f"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}", _VALUE, 6),
+    Pattern("assign", SECRET, False, _SECRET_NAME + _ASSIGNED, "[A-Za-z0-9+/_.=-]+", 6),
     Pattern("access", IDENTIFIER, False, "", "AKIA[A-Z0-9]{16,}"),
     Pattern("hex", SECRET, False, "", "[0-9a-f]{24,}"),
+    Pattern("whole_assign", SECRET, False, _SECRET_NAME + _ASSIGNED, _WHOLE_VALUE, 6),
     Pattern(
         "account",
         IDENTIFIER,
@@ -48,22 +61,17 @@ PATTERNS = (
         "[A-Za-z0-9_.@+-]+",
         2,
     ),
-    Pattern(
-        "passphrase",
-        SECRET,
-        True,
-        f"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin|secret|token|auth|(?:access|account|api)?key){_ASSIGNED}",
-        r"""[^\s"',;\[][^\s"',;]*""",
-        3,
-    ),
+    Pattern("passphrase", SECRET, True, _WEAK_LABEL, r"""[^\s"',;\[][^\s"',;]*""", 3),
+    Pattern("whole_passphrase", SECRET, True, _WEAK_LABEL, _WHOLE_VALUE, 3),
     Pattern("opaque", OPAQUE, True, "", f"(?<!{_TOKEN})(?={_TOKEN}{{32}})(?={_TOKEN}*?[0-9]){_TOKEN}+=*"),
-    Pattern("url_user", IDENTIFIER, True, "://", rf"{_IN_URL}+(?=:[^\s/@]+@)"),
-    Pattern("url_password", SECRET, True, f":(?<=://{_IN_URL}{{1,64}}:)", r"[^\s/@]+(?=@)"),
-    Pattern("url_host", ENDPOINT, True, _BEFORE_HOST, r"[A-Za-z0-9.-]+(?::\d{1,5})?"),
+    Pattern("url_user", IDENTIFIER, True, "://", r"[^\s:/]++(?=:[^\s/]+@)", is_named=False),
+    Pattern("url_password", SECRET, True, r"://[^\s:/]*+:", r"[^\s/]+(?=@)", is_named=False),
+    Pattern("url_host", ENDPOINT, True, r"://(?:[^\s/]*@)?+", r"(?:[\w.-]+|\[[\w:.]+\])(?::\d{1,5})?", is_named=False),
     Pattern("server", ENDPOINT, True, f"(?<![A-Za-z])(?i:host(?:name)?|server){_ASSIGNED}", r"[A-Za-z0-9.:-]+", 3),
     Pattern("address", ENDPOINT, True, "", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?!\d)"),
 )
-STRONG_KINDS = tuple(pattern.kind for pattern in PATTERNS if not pattern.is_weak)
+# These are reported even where another pattern has found the same value.
+BASE_KINDS = tuple(pattern.kind for pattern in PATTERNS[:3])
 
 # The roles that complete each other. A random-looking string beside an address is mostly just part of a link.
 COMPLEMENTS = ((IDENTIFIER, SECRET), (IDENTIFIER, OPAQUE), (ENDPOINT, SECRET))
@@ -82,6 +90,7 @@ def _parts_in(scope: Column, rank: int, pattern: Pattern) -> Column:
     def locate(found: Column) -> Column:
         def part(end: Column, at: Column) -> Column:
             start, value_start = (end - F.length(F.get(found[each], at)) for each in ("matches", "values"))
+            start = start if pattern.is_named else value_start
             places = {"start": start, "rank": F.lit(rank), "end": end, "value_start": value_start}
             return F.struct(*(place.alias(name) for name, place in places.items()))
 
@@ -152,11 +161,15 @@ def _spans_by_key(documents: DataFrame, max_distance: int) -> DataFrame:
     # Where several patterns find the same value, the first one speaks for them. That also merges repeated rows.
     by_value = _candidate_parts(documents).groupBy("key", "scope", "value_start", "end")
     ranked = by_value.agg(F.sort_array(F.collect_set(F.struct("rank", "start"))).alias("finds"))
-    finds = F.filter("finds", lambda find, at: (at == 0) | (find["rank"] < len(STRONG_KINDS)))
+    finds = F.filter("finds", lambda find, at: (at == 0) | (find["rank"] < len(BASE_KINDS)))
     parts = materialize(ranked.select("key", "scope", "value_start", "end", F.inline(finds)))
 
     is_weak = _of_pattern("is_weak")
-    reported = parts.filter(~is_weak).unionByName(_completed(parts.filter(is_weak), parts, max_distance))
+    linked = parts.filter(~is_weak).unionByName(_completed(parts.filter(is_weak), parts, max_distance))
+    # A secret's longer reading may run over the very part that completes it, and still has to be hidden.
+    is_secret = _of_pattern("role") == SECRET
+    readings = parts.filter(is_weak & is_secret).join(linked.filter(is_secret), ["key", "value_start"], "left_semi")
+    reported = linked.unionByName(readings)
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "value_start", "kind")))
     fields = ("kind", "start", "end", "value_start")
     spans = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
@@ -167,8 +180,9 @@ def find_credentials(documents: DataFrame, max_distance: int = 256) -> DataFrame
     """Per row: ``doc_id`` and its ``spans``, each with a ``kind``, ``start``, ``end`` and ``value_start``.
 
     Places are code points from 0, with the end exclusive, and spans are ordered by start and then as `PATTERNS` are.
-    Matches of the `STRONG_KINDS` are always reported; weak ones if a complementary part of the same scope lies within
-    ``max_distance`` characters, and no earlier pattern found the same value.
+    Strong matches are always reported; weak ones if a complementary part of the same scope lies within ``max_distance``
+    characters, or if they are another reading of a reported secret. No part has a greatest length. Apart from the
+    `BASE_KINDS`, a match is left out if an earlier pattern found the same value.
 
     A null or empty text has no spans, and a very long one is scanned whole. Null ids and repeated rows are passed on,
     each with the spans of its own text. An empty table gives no rows, and other columns are ignored.

@@ -10,6 +10,7 @@ from cohortloom.llm import credentials, host_quality, language, length_histogram
 from cohortloom.llm.documents import read_table
 from cohortloom.llm.near_duplicates import Similarity, near_duplicate_groups
 from cohortloom.llm.piece_encoding import encode_pieces
+from cohortloom.llm.repeated_passages import remove_repeated_passages
 from cohortloom.llm.tokenizing import tokenizer_file
 from cohortloom.runtime.scratch import scratch_path
 
@@ -71,7 +72,7 @@ def tokens_by_context_limit(spark: SparkSession, data_dir: str, tokenizer_dir: s
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality signals, and whether it passes the rules and its source can be trusted."""
+    """Every document's quality signals, and whether it passes the base rules and its source can be trusted."""
     return host_quality.judge_documents(read_table(spark, data_dir))
 
 
@@ -80,7 +81,7 @@ def _listed(spans: Column) -> Column:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credential spans as ``kind:start:end``, with counts and a digest of the strong ones."""
+    """Every document's credential spans as ``kind:start:end``, with counts and a digest of the base kinds."""
     spans = F.col("spans")
 
     def of_kinds(*kinds: str) -> Column:
@@ -88,7 +89,14 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return credentials.find_credentials(read_table(spark, data_dir)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in credentials.STRONG_KINDS),
-        F.sha2(_listed(of_kinds(*credentials.STRONG_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in credentials.BASE_KINDS),
+        F.sha2(_listed(of_kinds(*credentials.BASE_KINDS)), 256).alias("base_sha256"),
         _listed(spans).alias("spans"),
     )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all runs of 35 words that occur twice, count each document's words and losses, and digest the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir), min_words=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))

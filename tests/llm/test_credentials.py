@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortloom.llm import queries
-from cohortloom.llm.credentials import find_credentials, redact_credentials
+from cohortloom.llm.credentials import BASE_KINDS, COMPLEMENTS, PATTERNS, SECRET, find_credentials, redact_credentials
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows, rows_of
 
@@ -78,6 +78,68 @@ def test_weak_parts_are_reported_only_beside_their_complements(spark, without_br
     assert values == LINKED
 
 
+@pytest.mark.parametrize(("user", "password"), [("", "x!"), ("u" * 65, "p@s:s"), ("u" * 5000, "p!" * 2500)], ids=len)
+def test_the_parts_of_a_url_have_no_least_or_greatest_length(spark, user, password):
+    text = f"see redis://{user}:{password}@db.example:6379/0"
+    (spans,) = find_credentials(documents(spark, [(1, text)])).select("spans").first()
+    parts = [("url_user", user), ("url_password", password), ("url_host", "db.example:6379")]
+    assert [(span.kind, text[span.start : span.end]) for span in spans] == [part for part in parts if part[1]]
+
+
+def test_no_part_of_a_quoted_or_punctuated_secret_is_left(spark):
+    secrets = {
+        "password={} next": "madeUp1!Tail#99",
+        "password: {}\n": "p@s;s,w0rd",
+        'password = "{}" next': "made up horse battery",
+        "secret='{}'": r"it\'s made up",
+        'pin=1;token="{}"': "a b c d",
+        "user={user} pwd='{}' next": "my made-up dog",
+        "Pwd={} next": "x1!;rest;Server=db.example",
+        "token={}": "x!" * 200_000,
+    }
+    leaky = documents(spark, [(1, text.format(secret, user="ana")) for text, secret in secrets.items()])
+    assert_rows(redact_credentials(leaky, "*").select("text"), [(text.format("*", user="*"),) for text in secrets])
+
+
+def pairwise_spans(text: str) -> str:
+    """Every match in every scope, each held against all the others."""
+    breaks = [0, *(gap.end() for gap in re.finditer(r"\n(?=[ \t\r]*\n|\[[^\[\]\n]+\][ \t\r]*\n)", text)), len(text)]
+    spans = []
+    for scope, stop in zip(breaks, breaks[1:]):
+        parts = []
+        for rank, pattern in enumerate(PATTERNS):
+            for match in re.finditer(f"{pattern.label}({pattern.value})", text[scope:stop], re.ASCII):
+                is_first = all(other.span(1) != match.span(1) for *_, other in parts)
+                if len(match[1]) >= pattern.min_length and (is_first or pattern.kind in BASE_KINDS):
+                    parts.append((rank, pattern, match))
+
+        def is_linked(pattern, match) -> bool:
+            return not pattern.is_weak or any(
+                {pattern.role, its.role} in map(set, COMPLEMENTS)
+                and 0 <= max(other.start(1) - match.end(), match.start(1) - other.end()) <= 256
+                for _, its, other in parts
+            )
+
+        secrets = {match.start(1) for _, its, match in parts if its.role == SECRET and is_linked(its, match)}
+        spans += [
+            (scope + match.start(0 if pattern.is_named else 1), rank, pattern.kind, scope + match.end())
+            for rank, pattern, match in parts
+            if is_linked(pattern, match) or pattern.role == SECRET and match.start(1) in secrets
+        ]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+
+
+def test_all_spans_equal_those_of_a_pairwise_linker(spark, tmp_path):
+    rng = random.Random(2)
+    bits = ["user=", "pwd=", "password: ", "host=", "db://", "ana", "x1!", "10.0.0.1", OPAQUE, ACCESS_ID, HEX]
+    bits += ["\n\n", "\n[part]\n", " " * 120, " é" * 125, *":@;\"'\n    "]
+    rows = [(number, "".join(rng.choices(bits, k=25))) for number in range(1500)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [(doc_id, pairwise_spans(text)) for doc_id, text in rows]
+    assert {kind for _, spans in wanted for kind in re.findall("[a-z_]+", spans)} == {each.kind for each in PATTERNS}
+    assert_rows(queries.credential_spans(spark, str(tmp_path)).select("doc_id", "spans"), wanted)
+
+
 def test_parts_of_different_rows_with_one_id_do_not_link(spark):
     rows = [(doc_id, text) for doc_id in (1, None) for text in ("user=ana", "pwd=x1!")]
     assert_rows(find_credentials(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
