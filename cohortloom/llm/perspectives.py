@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import total_in_order
 from cohortloom.operators.joins import lookup
-from cohortloom.operators.ranking import so_far
+from cohortloom.operators.ranking import earlier, so_far
 from cohortloom.runtime.scratch import materialize
 
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
@@ -35,7 +35,7 @@ def _participant() -> Column:
 
 
 def _render(turns: DataFrame) -> DataFrame:
-    """Join up turns that each have a ``part`` and a ``perspective``."""
+    """Join up turns that each have a ``part`` and a ``perspective``, with masks counted from the part's start."""
     own = F.col("speaker").eqNullSafe(F.col("perspective"))
     name = F.concat(F.lit("name="), F.regexp_replace(_without_markers(F.col("speaker")), r"\s", "_"))
     role = F.when(own, "assistant").when(F.col("speaker") == SYSTEM, SYSTEM)
@@ -47,12 +47,19 @@ def _render(turns: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_PART, "perspective").orderBy(*_ORDER)
     placed = messages.withColumn("end", F.sum(F.length("message")).over(so_far(in_order)) - 1)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    rendered = placed.groupBy(*_PART, "perspective").agg(
+    return placed.groupBy(*_PART, "perspective").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "message"))).message, "").alias("text"),
         F.sort_array(F.collect_list(F.when(own, span))).alias("mask"),
         F.count("*").alias("n_turns"),
     )
-    return rendered.select("conversation.conv_id", "perspective", "part", "text", "mask", "n_turns")
+
+
+def _placed(parts: DataFrame, start: Column) -> DataFrame:
+    """Rendered parts with the ``start`` that they have in the whole rendering, and their masks moved there."""
+    mask = F.transform("mask", lambda span: F.struct(*((span[end] + start).alias(end) for end in ("start", "end"))))
+    return parts.select(
+        "conversation.conv_id", "perspective", "part", start.alias("start"), "text", mask.alias("mask"), "n_turns"
+    )
 
 
 def rotate_perspectives(
@@ -60,11 +67,12 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each dialogue of ``conv_id``, ``turn``, ``text`` and a ``speaker`` column from every participant's view.
 
-    Returns ``conv_id``, ``perspective`` (the participant), ``part``, the rendered ``text``, ``n_turns`` and the loss
-    ``mask``: the ``start`` and ``end`` (code points from 0, end exclusive) of that participant's words and end markers.
+    Each row is a stretch of the rendering of a ``conv_id`` from one ``perspective``: its ``text`` and ``n_turns``, its
+    ``start``, and as loss ``mask`` the ``start`` and ``end`` of that participant's words and end markers. All places
+    count code points from the beginning of the whole rendering, with the end exclusive.
 
-    A dialogue is part 0 alone unless it is longer than ``max_part_chars``. Then it is cut between turns into parts of
-    about that size, in different tasks, which in ascending order make up the whole; a very long turn is never cut.
+    So ``max_part_chars`` changes neither the rendering nor any mask. It only bounds a row, and with it a task: a longer
+    dialogue comes in several ascending ``part``s of about that size. A very long turn is never cut.
 
     ``system`` is no participant, and a null speaker is a user without a name; a dialogue with only those has no
     rows, as has an empty table. A null text is empty. Null turns come last, and ties go by speaker, then text.
@@ -85,13 +93,17 @@ def rotate_perspectives(
     def in_one_part(rows: DataFrame) -> DataFrame:
         distinct = rows.repartition("conversation").distinct().withColumn("part", F.lit(0).cast("bigint"))
         cast = distinct.withColumn("cast", F.collect_set(_participant()).over(Window.partitionBy("conversation")))
-        return _render(cast.withColumn("perspective", F.explode("cast")).drop("cast"))
+        return _placed(_render(cast.withColumn("perspective", F.explode("cast")).drop("cast")), F.expr("0L"))
 
     def in_parts(rows: DataFrame) -> DataFrame:
         totals = total_in_order(rows.distinct(), ["conversation"], _ORDER, size)
         parts = totals.withColumn("part", F.floor((F.col("running_total") - size) / max_part_chars))
         cast = materialize(rows.select("conversation", _participant().alias("perspective")).dropna().distinct())
-        return _render(lookup(parts, cast, "conversation", skew_like=rows))
+        rendered = materialize(_render(lookup(parts, cast, "conversation", skew_like=rows)))
+        key = [*_PART, "perspective"]
+        before = earlier(Window.partitionBy("conversation", "perspective").orderBy("part"))
+        starts = materialize(rendered.select(*key, F.zeroifnull(F.sum(F.length("text")).over(before)).alias("start")))
+        return _placed(lookup(rendered, starts, key, even=True), F.col("start"))
 
     if oversized.isEmpty():
         return in_one_part(turns)

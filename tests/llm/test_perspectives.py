@@ -56,8 +56,8 @@ def joined_parts(result) -> dict:
     rendered = {}
     for row in sorted(result.collect(), key=lambda row: row.part):
         whole, mask = rendered.get((row.conv_id, row.perspective), ("", []))
-        shifted = [(len(whole) + start, len(whole) + end) for start, end in row.mask]
-        rendered[row.conv_id, row.perspective] = (whole + row.text, mask + shifted)
+        assert row.start == len(whole)
+        rendered[row.conv_id, row.perspective] = (whole + row.text, mask + list(map(tuple, row.mask)))
     return rendered
 
 
@@ -73,7 +73,7 @@ def test_a_dialogue_worked_out_by_hand(spark):
 
 
 @pytest.mark.parametrize("max_part_chars", [1_000_000, 2000])
-def test_odd_turns_whole_and_in_parts(spark, without_broadcasts, max_part_chars):
+def test_texts_and_masks_of_odd_turns_are_the_same_at_any_part_size(spark, without_broadcasts, max_part_chars):
     result = rotate_perspectives(conversations(spark, ODD_TURNS), max_part_chars=max_part_chars)
     assert joined_parts(result) == plain_rendering(ODD_TURNS)
     assert result.agg(F.max("n_turns")).first()[0] <= max_part_chars / 32
