@@ -141,8 +141,9 @@ def judge_documents(
 ) -> DataFrame:
     """Per row: its signals, ``base_failed`` (too short or repetitive), ``kept``, and the reasons.
 
-    A document is kept if it breaks no rule and `host_verdicts` does not reject its host. Texts are read once and never
-    shuffled; hosts are counted before their shuffle, and a hot one is spread in the join back.
+    A document is kept unless it is ``base_failed`` or `host_verdicts` rejects its host. The other rules count against
+    the host, and are named in ``failed_rules``. Texts are read once and never shuffled; hosts are counted before their
+    shuffle, and a hot one is spread in the join back.
 
     A null or empty text has no words and fails as too short; a very long one is measured whole. A null or blank host
     has no rate and is never rejected. A null id is passed on. Repeated rows each count and each get a row. An empty
@@ -151,12 +152,13 @@ def judge_documents(
     measured = materialize(_measured(documents, host))
     verdicts = _verdicts(measured, rules).select("host", "host_failure_rate", "host_rejected")
     failures = rules.failures(F.col("signals"))
+    base_failed = failures["too_short"] | failures["repetitive"]
     judged = lookup(measured, verdicts, "host", "left").fillna({"host_rejected": False})
     return judged.select(
         "doc_id",
         *(f"signals.{name}" for name in SIGNALS if name != "n_lines"),
-        (failures["too_short"] | failures["repetitive"]).alias("base_failed"),
-        (~rules.fails_any(F.col("signals")) & ~F.col("host_rejected")).alias("kept"),
+        base_failed.alias("base_failed"),
+        (~base_failed & ~F.col("host_rejected")).alias("kept"),
         F.concat_ws(",", *(F.when(failure, name) for name, failure in failures.items())).alias("failed_rules"),
         "host",
         "host_failure_rate",
@@ -167,7 +169,7 @@ def judge_documents(
 def keep_good_documents(
     documents: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, unchanged and with all their columns, whatever these are called.
+    """The rows that `judge_documents` keeps and that break no rule at all, unchanged and with all their columns.
 
     The texts are measured a second time, which costs less than shuffling them to meet their verdicts.
     """

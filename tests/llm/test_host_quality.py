@@ -39,12 +39,13 @@ def test_signals_of_odd_rows_and_at_the_limits(spark):
     assert judged.filter("kept AND base_failed OR host_rejected").isEmpty()
 
 
-def test_the_sample_keeps_exactly_its_good_documents_of_some_length(spark, data_root):
+def test_the_rules_pass_exactly_the_good_documents_of_some_length_in_the_sample(spark, data_root):
     judged = queries.quality_verdicts(spark, str(data_root / "sf0.01"))
     rows = rows_of(pq.read_table(data_root / "sf0.01" / "documents.parquet"), "doc_id", "text")
     assert_rows(judged.select(*BASE), [(doc_id, *plain_signals(text)) for doc_id, text in rows])
     labelled = judged.join(spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet")), "doc_id")
-    assert labelled.filter("NOT base_failed AND kept != (quality = 1)").isEmpty()
+    assert labelled.filter("NOT base_failed AND (failed_rules = '') != (quality = 1)").isEmpty()
+    assert judged.filter("kept = (base_failed OR host_rejected)").isEmpty()
 
 
 def hosted(failures_by_host: dict[str | None, tuple[int, int]]) -> list[tuple]:
@@ -70,6 +71,31 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(s
     assert rows_of(keep_good_documents(table)) == rows_of(documents(spark, good))
 
 
+def test_rates_and_verdicts_equal_a_plain_empirical_bayes_estimate(spark, tmp_path):
+    rng, texts = random.Random(4), {"good": prose(0), "short": "too short", "symbols": prose(1) + " #$%" * 20}
+    quality = {f"site{number}": rng.betavariate(1, 2) for number in range(40)}
+    kinds = [
+        (host, rng.choice(["short", "symbols"]) if rng.random() < chance else "good")
+        for host, chance in quality.items()
+        for _ in range(rng.choice([1, 3, 10, 60]))
+    ]
+    rows = [(doc_id, texts[kind], None, host) for doc_id, (host, kind) in enumerate(kinds)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    sizes = np.array([sum(own == host for own, _ in kinds) for host in quality])
+    failed = np.array([sum(own == host and kind != "good" for own, kind in kinds) for host in quality])
+    mean, spread, by_chance = np.mean(failed / sizes), np.var(failed / sizes, ddof=1), np.mean(1 / sizes)
+    weight = (1 - by_chance) / (spread / (mean - mean**2) - by_chance) - 1
+    alpha, beta = mean * weight + failed, (1 - mean) * weight + sizes - failed
+    rates, variances = alpha / (alpha + beta), alpha * beta / (alpha + beta) ** 2 / (alpha + beta + 1)
+    rate_of = dict(zip(quality, rates.tolist()))
+    rejected = {host for host, low in zip(quality, rates - 2 * variances**0.5) if rate_of[host] > 0.5 and low > mean}
+    assert 0 < len(rejected) < np.count_nonzero(failed / sizes > 0.5)
+
+    wanted = [(n, rate_of[host], kind != "short" and host not in rejected) for n, (host, kind) in enumerate(kinds)]
+    assert_rows(queries.quality_verdicts(spark, str(tmp_path)).select("doc_id", "host_failure_rate", "kept"), wanted)
+
+
 def test_no_host_is_singled_out_where_all_are_equally_bad(spark):
     assert keep_good_documents(documents(spark, hosted({"a": (16, 20), "b": (15, 20)}))).count() == 9
 
