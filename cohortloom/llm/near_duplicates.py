@@ -7,12 +7,14 @@
    copies, however large, with one comparison per member.
 4. Members that this leaves apart from their hub are compared with its other members, in tiles of bounded size. A tile
    returns only links that join something new, so no bucket is capped and no pairs are listed.
-5. Two things spare a large crowd most of its tiles, and neither loses a link. Members that each have too many shingles
-   of their own, like the pages of one template, need not meet. And the crowd is tiled in slices that grow from wave to
-   wave, so that only members which no slice could connect meet all of it.
+5. Three things spare a large crowd most of its tiles, and none loses a link. Members that each have too many shingles
+   of their own need not meet. Crowds with mostly the same members, like those of listings from one template, become
+   one. And a crowd is tiled in slices that grow from wave to wave, so that only members which no slice could connect
+   meet all of it.
 6. The links' connected components are the groups.
 
-Every comparison first estimates the similarity from the registers, and intersects the sets only if it may be enough.
+A pair is compared only where it first meets. The similarity is estimated from the registers, and the sets are
+intersected only if it may be enough.
 """
 
 import math
@@ -22,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -33,6 +36,7 @@ from cohortloom.llm.hyperminhash import N_BUCKETS, REGISTER
 from cohortloom.llm.ragged import Ragged
 from cohortloom.llm.workers import text_function
 from cohortloom.operators.joins import Skew, lookup
+from cohortloom.operators.ranking import earlier
 from cohortloom.runtime.scratch import materialize, scratch_path, scratch_step
 
 _WIDEST_BAND = 4
@@ -45,6 +49,7 @@ _SLICE_BLOCKS = 8
 # A member's kind has one bit for being loose and one for being close. A new link needs both bits among its two ends.
 _N_KINDS = 4
 _BOTH_BITS = 3
+_PAIRS_AT_ONCE = 1024
 
 
 class _Sets(NamedTuple):
@@ -100,6 +105,18 @@ class Similarity:
         shared = np.count_nonzero(merged[1:] == merged[:-1])
         return 100 * shared >= self.min_percent * (len(merged) - shared)
 
+    def links(self, sets: _Sets, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of many pairs among a few ``sets`` that are `plausible` and confirmed."""
+        parts = (slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(rows) + 1, _PAIRS_AT_ONCE))
+        plausible = np.concatenate([self.plausible(sets, rows[part], sets, others[part]) for part in parts])
+        rows, others = rows[plausible], others[plausible]
+        if len(rows) <= len(sets.sizes):
+            linked = np.fromiter(map(self.confirmed, *(map(sets.shingles.row, side) for side in (rows, others))), bool)
+        else:
+            shared = sets.shingles.in_common(rows, others)
+            linked = 100 * shared >= self.min_percent * (sets.sizes[rows] + sets.sizes[others] - shared)
+        return rows[linked], others[linked]
+
 
 def _described(texts: DataFrame, similarity: Similarity, *fields: str) -> DataFrame:
     """The ``doc_id`` and some of ``n_shingles``, ``digest`` (of the whole set), ``registers`` and ``shingles``."""
@@ -205,47 +222,107 @@ def _kind() -> Column:
     return F.expr("int(loose) + 2 * int(close)")
 
 
+def _is_open() -> Column:
+    """Whether a crowd's members may have new links."""
+    return (F.min("anchor") != F.max("anchor")) & (F.bit_or(_kind()) == _BOTH_BITS)
+
+
+def _tiling_costs(members: DataFrame, block_size: int) -> DataFrame:
+    """Per ``hub`` of an open crowd, about how many rows its tiles would hold, as ``cost``."""
+    neither, loose, close, both = (F.count_if(_kind() == kind).cast("double") for kind in range(_N_KINDS))
+    n_pairs = loose * close + both * (neither + loose + close + both / 2)
+    cost = F.greatest(F.count("*"), 2 * n_pairs / block_size)
+    costs = members.groupBy("hub").agg(cost.alias("cost"), _is_open().alias("is_open"))
+    return materialize(costs.filter("is_open").drop("is_open"))
+
+
+def _united(members: DataFrame, anchors: DataFrame, block_size: int) -> DataFrame:
+    """The members of open crowds. Overlapping crowds go to the hub of the costliest, if that needs fewer tiles."""
+    costs = _tiling_costs(members, block_size)
+    priced = lookup(members, costs, "hub")
+    if costs.filter(F.col("cost") > block_size).isEmpty():
+        return priced.drop("cost")
+    costliest = F.max(F.struct("cost", "hub")).over(Window.partitionBy("doc_id"))
+    near = priced.withColumn("costliest", costliest).groupBy("hub", "cost")
+    leaders = materialize(near.agg(F.max("costliest").hub.alias("leader")))
+    led = lookup(members, leaders, "hub").groupBy(F.col("leader").alias("hub"), "doc_id", "n_shingles")
+    unions = _anchored(materialize(led.agg(F.bool_or("close").alias("close"))), anchors)
+
+    apart = leaders.groupBy(F.col("leader").alias("hub")).agg(F.sum("cost").alias("cost_apart"))
+    compared = _tiling_costs(unions, block_size).join(apart, "hub")
+    cheaper = materialize(compared.filter("cost < cost_apart").select("hub"))
+    staying = materialize(lookup(leaders, cheaper.toDF("leader"), "leader", "left_anti").select("hub"))
+    chosen = lookup(members, staying, "hub", "left_semi").unionByName(lookup(unions, cheaper, "hub", "left_semi"))
+    # A leader's own crowd may have stayed, and then overlaps the union that it leads.
+    return chosen.groupBy(*members.drop("close").columns).agg(F.bool_or("close").alias("close"))
+
+
+def _with_meetings(members: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Add the ``hubs`` that a member has been compared with, and as ``met`` its crowds that come before this one."""
+    hubs = spokes.groupBy("doc_id").agg(F.collect_list("hub").alias("hubs"))
+    met = F.collect_list(F.xxhash64("hub")).over(earlier(Window.partitionBy("doc_id").orderBy("hub")))
+    return materialize(members.join(hubs, "doc_id").withColumn("met", met))
+
+
 def _tiling_plans(members: DataFrame, block_size: int, slice_blocks: int) -> DataFrame:
-    """Per ``hub`` whose members may have new links: its number of ``blocks`` of each kind, and its ``n_slices``."""
+    """Per ``hub`` of an open crowd: its number of ``blocks`` of each kind, and its ``n_slices``."""
     share = F.least(F.greatest(F.lit(1), F.col("n_shingles") / _ORDINARY_SHINGLES) / block_size, F.lit(1))
     blocks = F.array(*(F.ceil(F.sum(F.when(_kind() == kind, share).otherwise(0))) for kind in range(_N_KINDS)))
-    is_open = (F.min("anchor") != F.max("anchor")) & (F.bit_or(_kind()) == _BOTH_BITS)
-    plans = members.groupBy("hub").agg(blocks.alias("blocks"), is_open.alias("is_open")).filter("is_open")
+    plans = members.groupBy("hub").agg(blocks.alias("blocks"), _is_open().alias("is_open")).filter("is_open")
     return materialize(plans.select("hub", "blocks", F.ceil(F.array_max("blocks") / slice_blocks).alias("n_slices")))
 
 
+def _block_number() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.get("blocks", _kind()))
+
+
+def _slice_number() -> Column:
+    return _block_number() % F.col("n_slices")
+
+
 def _tiles(members: DataFrame, plans: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of each ``tile``: a ``block`` and a ``partner`` of the same slice, whose kinds may have new links."""
-    number = F.pmod(F.xxhash64("doc_id"), F.get("blocks", _kind()))
-    first = number % F.col("n_slices")
 
     def partners(n_blocks: Column, kind: Column) -> Column:
+        first = _slice_number()
         in_slice = F.sequence(first * _N_KINDS + kind, n_blocks * _N_KINDS - 1, F.col("n_slices") * _N_KINDS)
         return F.when((kind.bitwiseOR(_kind()) == _BOTH_BITS) & (first < n_blocks), in_slice).otherwise(F.array())
 
+    own = ("doc_id", "anchor", "hubs", "met")
     blocked = lookup(members, plans, "hub").select(
         "hub",
-        "doc_id",
-        "anchor",
-        (number * _N_KINDS + _kind()).alias("block"),
+        *own,
+        (_block_number() * _N_KINDS + _kind()).alias("block"),
         F.flatten(F.transform("blocks", partners)).alias("partners"),
     )
     placed = blocked.join(sets, "doc_id").withColumn("partner", F.explode("partners"))
     tile = F.struct("hub", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    return placed.select(tile.alias("tile"), "doc_id", "anchor", "block", "partner", "registers", "shingles")
+    return placed.select(tile.alias("tile"), *own, "block", "partner", "registers", "shingles")
+
+
+def _new_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows from a tile's two blocks, or its one block, that are not connected and have not met before."""
+    doc_ids, anchors, blocks, partners = (tile[name].to_numpy() for name in ("doc_id", "anchor", "block", "partner"))
+    hubs, met = (Ragged.from_arrow(tile[name].combine_chunks()) for name in ("hubs", "met"))
+    is_new = (blocks[:, None] == partners) & (anchors[:, None] != anchors)
+    hub_rows = pc.index_in(hubs.values, pa.array(doc_ids)).fill_null(-1).to_numpy()
+    spoke_rows, hub_rows = hubs.owners()[hub_rows >= 0], hub_rows[hub_rows >= 0]
+    is_new[spoke_rows, hub_rows] = is_new[hub_rows, spoke_rows] = False
+    rows, others = np.nonzero(np.triu(is_new))
+    first_time = met.in_common(rows, others) == 0
+    return rows[first_time], others[first_time]
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough links to connect all that a tile's two blocks, or its one block, connect."""
-    doc_ids, blocks, partners = (tile[name].to_numpy() for name in ("doc_id", "block", "partner"))
+    """Enough links to connect all that a tile's `_new_pairs` connect."""
     sets = _Sets.of(tile["registers"].combine_chunks(), tile["shingles"].combine_chunks())
-    groups, links = tile["anchor"].to_numpy().copy(), []
-    for row in range(1, len(tile)):
-        apart = np.flatnonzero((blocks[:row] == partners[row]) & (groups[:row] != groups[row]))
-        for other in apart[similarity.plausible(sets, row, sets, apart)].tolist() if len(apart) else ():
-            if groups[other] != groups[row] and similarity.confirmed(sets.shingles.row(row), sets.shingles.row(other)):
-                groups[groups == groups[other]] = groups[row]
-                links += [row, other]
+    rows, others = similarity.links(sets, *_new_pairs(tile))
+    doc_ids, groups, links = tile["doc_id"].to_numpy(), tile["anchor"].to_numpy().copy(), []
+    while len(rows):
+        links += [rows[0], others[0]]
+        groups[groups == groups[others[0]]] = groups[rows[0]]
+        apart = groups[rows] != groups[others]
+        rows, others = rows[apart], others[apart]
     return pa.table({"doc_id": doc_ids[links[0::2]], "other": doc_ids[links[1::2]]})
 
 
@@ -257,10 +334,11 @@ def _connected_in_waves(members: DataFrame, links: DataFrame, sets: DataFrame, s
         tiles = _tiles(members, plans, sets).groupBy("tile")
         further = tiles.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "doc_id bigint, other bigint")
         components = connected_components(links.union(further))
-        sliced = plans.filter("n_slices > 1").select("hub")
+        sliced = plans.filter("n_slices > 1")
         if sliced.isEmpty():
             return components
-        members = _anchored(lookup(members, sliced, "hub", "left_semi"), components)
+        met = F.array_append("met", F.xxhash64("hub", F.lit(slice_blocks), _slice_number()))
+        members = _anchored(lookup(members, sliced, "hub").withColumn("met", met).select(*members.columns), components)
         links, slice_blocks = components.filter("node != component"), slice_blocks * _SLICE_BLOCKS
 
 
@@ -272,6 +350,7 @@ def _components(texts: DataFrame, originals: DataFrame, similarity: Similarity)
     hub_links = _hub_links(spokes, sets, similarity)
     anchors = materialize(hub_links.groupBy("doc_id").agg(F.max(F.struct("reach", "hub")).hub.alias("anchor")))
     members = _with_closeness(_anchored(spokes.drop("reach"), anchors), sets, similarity)
+    members = _with_meetings(_united(members, anchors, similarity.block_size), spokes)
     return _connected_in_waves(members, hub_links.select("doc_id", "hub"), sets, similarity)
 
 

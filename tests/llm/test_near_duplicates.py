@@ -106,6 +106,42 @@ def test_members_that_a_slice_connects_never_meet_the_whole_crowd(spark, tiled_r
     assert tiled_rows[0] and not tiled_rows[-1]
 
 
+def listings(n_pages: int) -> list[tuple]:
+    """Pages of one template whose 16 fields each take one of 6 values, so that no page has a shingle of its own."""
+    rng, words = random.Random(5), prose("listing", 400).split()
+    fill = [[f"field{at}-{value}" for value in range(6)] if at % 25 == 12 else [word] for at, word in enumerate(words)]
+    return [(doc_id, " ".join(map(rng.choice, fill))) for doc_id in range(n_pages)]
+
+
+def test_listings_are_tiled_as_one_crowd_and_lose_no_link(spark, tiled_rows):
+    rows, numbers = listings(2000), {}
+    sets = [sum(1 << numbers.setdefault(each, len(numbers)) for each in shingles(text)) for _, text in rows]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 100 * (x & y).bit_count() >= 85 * (x | y).bit_count()]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(min_percent=85))
+    assert_rows(groups.select("doc_id", "component_id"), least_reachable(range(len(rows)), links).items())
+    assert links and sum(tiled_rows) < 12 * len(rows)
+
+
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    made = {"_spokes": [], "_tiles": []}
+    for name, tables in made.items():
+
+        def recorded(*arguments, step=getattr(near_duplicates, name), tables=tables):
+            rows = step(*arguments)
+            tables.append(rows.toArrow())
+            return rows
+
+        monkeypatch.setattr(near_duplicates, name, recorded)
+    near_duplicate_groups(documents(spark, listings(200) + hard_rows()), Similarity(min_percent=85, block_size=8))
+    pairs = rows_of(made["_spokes"][0], "doc_id", "hub")
+    for wave in made["_tiles"]:
+        tiles = np.array([str(tile) for tile in wave["tile"].to_pylist()])
+        for tile in (wave.filter(tiles == each) for each in set(tiles)):
+            pairs += zip(*(tile["doc_id"].to_numpy()[side].tolist() for side in near_duplicates._new_pairs(tile)))
+    assert len(made["_tiles"]) > 1 and len(pairs) == len(set(map(frozenset, pairs))) > 10_000
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [*hard_rows(), *odd_rows(), (500, "same id, lesser text"), (500, "same id, other text")]
     kept = {doc_id for doc_id, *_, is_kept in all_pairs_groups(rows[:-1], 80) if is_kept}

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -51,3 +52,12 @@ def test_a_stage_takes_odd_rows_and_none(spark, name, stage):
     assert {None, -(2**63), 13, 20} <= ids <= {doc_id for doc_id, _ in odd_rows()}
     assert (0 in ids) == (name not in ("quality_rules", "language_id"))
     assert stage(spark, documents(spark, []), "").isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_carries_columns_of_any_type_through_its_skewed_joins(spark, without_broadcasts, name, stage):
+    plain = documents(spark, [*CLEAN, *[LEAKY] * 12, (None, *LEAKY[1:]), (None, *LEAKY[1:]), *DROPPED_BY["near_dedup"]])
+    extra = {"tags": F.create_map(F.lit("id"), "doc_id"), "raw.json": F.parse_json(F.lit("[1]"))}
+    result = materialize(stage(spark, plain.withColumns(extra).repartition(3), ""))
+    assert rows_of(result.drop(*extra)) == rows_of(stage(spark, plain, ""))
+    assert name == "packing" or result.filter("tags.id IS DISTINCT FROM doc_id OR string(`raw.json`) != '[1]'").isEmpty()
