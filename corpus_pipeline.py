@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-rows with the columns that they were given. Nulls, repeated rows and empty tables are treated as the operators say.
+rows with the columns that they were given, whatever their names and types. An empty table stays empty.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -20,22 +20,38 @@ from cohortloom.runtime.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, null and empty ones among them, and all those of a rejected source."""
+    """Drop documents that break a rule, and all those of a rejected source.
+
+    Null and empty texts go as too short, and a very long one is measured whole. A document right at a limit stays. A
+    null source is never rejected, and null ids stay. Repeated rows each count against their source, and share a fate.
+    """
     return host_quality.keep_good_documents(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that read like none of them."""
+    """Learn the languages from the labelled documents, and drop those that read like none of them.
+
+    Texts that are null or have no letter go, and a very long one is scored whole. A tie between languages is no reason
+    to go. A row with a null ``lang`` is judged but not learned from. Null ids stay, and repeated rows share a fate.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the least id of each group of documents that share 80% of their five-word shingles.
+
+    Null and wordless texts and rows without an id are in no group, and stay. A very long text is shingled whole. Of
+    rows that share an id, only that with the least text is considered.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and its ``n_chars``, unless that is null, up to date."""
+    """Keep every document, with its credentials masked and its ``n_chars``, unless that is null, up to date.
+
+    Null and empty texts are unchanged, and a very long one is scanned whole. Secrets that overlap share one mask. Rows
+    with null or repeated ids are each masked by their own text.
+    """
     masked = credentials.redact_credentials(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -44,7 +60,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its place and its ``ids``."""
+    """Pack the documents into sequences of 2,048 tokens: one row per piece, with its place and its ``ids``.
+
+    A null or empty text is just the end id, and a very long one fills several sequences. Every row is packed, also with
+    a null or repeated id, in an order that depends on its content alone. Other columns are left behind.
+    """
     return packing.pieces_of(packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=1))
 
 
