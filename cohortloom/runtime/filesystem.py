@@ -1,12 +1,12 @@
 """Listing folders and handling small files on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_HIDDEN = ("_", ".")
+HIDDEN = ("_", ".")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,19 +37,27 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's subfolders, but for those that Spark treats as hidden."""
     filesystem, location = _locate(spark, folder)
     names = (status.getPath().getName() for status in filesystem.listStatus(location) if status.isDirectory())
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
+    return sorted(name for name in names if not name.startswith(HIDDEN))
 
 
-def move_into(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of ``source``, if any, into the folder ``target``, which is made. None is replaced."""
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """`list_names`, but for those that Spark treats as hidden."""
+    return [name for name in list_names(spark, folder) if not name.startswith(HIDDEN)]
+
+
+def move_into(spark: SparkSession, source: str, target: str, only: Collection[str] | None = None) -> None:
+    """Move the `data_files` of ``source``, or ``only`` some of them, into the folder ``target``. None is replaced.
+
+    Where there is nothing to move, nothing is touched.
+    """
+    if not (names := [name for name in data_files(spark, source) if only is None or name in only]):
+        return
     (filesystem, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
-    if filesystem.exists(origin) and not filesystem.exists(destination):
+    if only is None and not filesystem.exists(destination):
         filesystem.mkdirs(destination.getParent())
         moves = [(origin, destination)]
     else:
-        if not filesystem.exists(destination):
-            filesystem.mkdirs(destination)
-        names = (name for name in list_names(spark, source) if not name.startswith(_HIDDEN))
+        filesystem.mkdirs(destination)
         moves = [(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")) for name in names]
     for old, new in moves:
         if filesystem.exists(new) or not filesystem.rename(old, new):

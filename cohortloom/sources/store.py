@@ -211,10 +211,10 @@ class TableStore(Snapshot):
         return f"{self.folder}/_manifests/{version:08d}.json"
 
     def _move_csv_files(self, manifest: Mapping) -> None:
-        """Carry out those of a manifest's moves that have not happened yet."""
-        for home, resting_place in manifest["retired"].items():
-            if not filesystem.exists(self.spark, f"{self.folder}/{resting_place}"):
-                filesystem.move_into(self.spark, f"{self.folder}/{home}", f"{self.folder}/{resting_place}")
+        """Carry out a manifest's outstanding moves. It names each file to retire, so no current one can be taken."""
+        for home, names in manifest.get("retired_files", {}).items():
+            resting_place = f"{self.folder}/{manifest['retired'][home]}"
+            filesystem.move_into(self.spark, f"{self.folder}/{home}", resting_place, set(names))
         for draft, home in manifest["drafts"].items():
             filesystem.move_into(self.spark, f"{self.folder}/{draft}", f"{self.folder}/{home}")
 
@@ -228,14 +228,15 @@ class TableStore(Snapshot):
             for each in (self, draft)
         )
         for home in (f"{self.folder}/{_home(table)}" for table in new.keys() - old.keys()):
-            if filesystem.list_names(self.spark, home):
+            if filesystem.data_files(self.spark, home):
                 raise PreconditionError(f"{home} holds files that this store did not write.")
-        outdated = (_home(table) for table in old if _home(table) not in new.get(table, ()))
+        outdated = [_home(table) for table in old if _home(table) not in new.get(table, ())]
         entries = draft.entries | {table: replace(draft.entries[table], folders=[_home(table)]) for table in new}
         manifest = {
             "tables": {table: asdict(entries[table]) for table in draft},
             "marks": draft.marks,
             "retired": {home: f"{_SUPERSEDED}/{home}-{self.version}" for home in outdated},
+            "retired_files": {home: filesystem.data_files(self.spark, f"{self.folder}/{home}") for home in outdated},
             "drafts": {folder: _home(table) for table in new for folder in new[table] if folder != _home(table)},
         }
         content = json.dumps(manifest, indent=1).encode()

@@ -1,5 +1,6 @@
 """Stored tables change whole or not at all, and come back as they were written."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom import PreconditionError, TableStore
 from cohortloom.operators.frames import small_table
+from cohortloom.plans import queries
 from cohortloom.runtime import filesystem
 from cohortloom.runtime.scratch import materialize, scratch_step, shared_folder
 from cohortloom.runtime.threads import map_concurrently
@@ -151,6 +153,24 @@ def test_moves_that_a_stop_cut_short_are_finished_by_the_next_job(spark, store,
     assert plainly_read(store, "numbers") == ["5"]
 
 
+@pytest.mark.parametrize(
+    ("job", "settings", "subfolder"),
+    [(queries.run_cohort_analyses, {}, "results"), (queries.extract_cohort_dataset, {"n_patients": 2}, "")],
+    ids=["results", "extract"],
+)
+def test_current_files_stay_once_the_superseded_ones_are_gone(spark, plain_clinic, tmp_path, job, settings, subfolder):
+    for _ in range(2):
+        job(spark, plain_clinic, str(tmp_path / "output"), **settings)
+    store, cleaned = TableStore(spark, tmp_path / "output" / subfolder), tmp_path / "cleaned"
+    listed = set(map(Path, store.superseded_paths()))
+    shutil.copytree(store.folder, cleaned, ignore=lambda folder, names: [n for n in names if Path(folder, n) in listed])
+    files = sorted(cleaned.rglob("*"))
+    for _ in range(2):
+        again = TableStore(spark, cleaned)
+    assert listed and not again.superseded_paths() and sorted(cleaned.rglob("*")) == files
+    assert {table: rows_of(again[table]) for table in again} == {table: rows_of(store[table]) for table in store}
+
+
 def test_only_the_wanted_partitions_are_opened(spark, store):
     with store.transaction() as draft:
         for _ in range(2):
