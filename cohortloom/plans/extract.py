@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from cohortloom.operators.frames import small_table, stack, summarize_each, union_all
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import reusable, scratch_step
-from cohortloom.runtime.threads import map_concurrently, run_concurrently
+from cohortloom.runtime.threads import run_concurrently
 from cohortloom.schemas import patient_column
 from cohortloom.selection.quota import require_quota
 from cohortloom.selection.rules import qualifying_patients
-from cohortloom.selection.sampling import draw_exactly, restrict_to_patients
+from cohortloom.selection.sampling import draw_exactly, records_of
 from cohortloom.sources import staging_store
 from cohortloom.sources.deliveries import first_arrivals, new_deliveries
 from cohortloom.sources.export_files import FILE_KEY, ExportFiles
@@ -38,9 +38,7 @@ def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, stor
     with store.transaction() as draft:
         staging_store.clear_staging(draft)
         draft.replace(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
-        drawn = draft[DRAWN_PATIENTS]
-        parts = map_concurrently(store.spark, lambda table: restrict_to_patients(table, staging[table], drawn), staging)
-        stage(draft, dict(zip(staging, parts)), "csv")
+        stage(draft, records_of(staging, draft[DRAWN_PATIENTS]), "csv")
 
 
 def rows_per_drawn_patient(store: TableStore) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.analytics.cohort import find_cohort
 from cohortloom.analytics.records import Records
-from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import hash_rank
 from cohortloom.runtime.scratch import materialize, reusable
 from cohortloom.sources.export_files import read_export_table
@@ -36,8 +35,9 @@ def merge_into_register(lines: DataFrame, store: TableStore) -> DataFrame:
     before = store[REGISTER]
     delivered = read_export_table(lines, "patients").select("id", "batch_id", "line_no", *_DEMOGRAPHICS)
     latest = reusable(latest_delivered(delivered).withColumnRenamed("id", "patient"))
+    known = store.rows_for(REGISTER, latest.select("patient"))
     winners = materialize(
-        lookup(latest, before.selectExpr("patient", "person_id", "batch_id AS stored_batch"), "patient", "left")
+        latest.join(known.selectExpr("patient", "person_id", "batch_id AS stored_batch"), "patient", "left")
         .filter("stored_batch IS NULL OR batch_id > stored_batch")
         .select(*before.columns)
     )
@@ -63,14 +63,16 @@ def refresh_cohort(new_records: Records, code: str, store: TableStore) -> DataFr
     changes nothing. Returns the cohort with each member's ``previous_index_date`` and ``change_kind``.
     """
     found = reusable(find_cohort(new_records, code))
-    before = store[COHORT] if COHORT in store else found.limit(0)
-    previous = before.selectExpr("patient", "index_date AS previous_index_date", "true AS was_member")
+    before = known = found.limit(0)
+    if COHORT in store:
+        before, known = store[COHORT], store.rows_for(COHORT, found.select("patient"))
+    as_previous = ("patient", "index_date AS previous_index_date", "true AS was_member")
     change_kind = F.expr("""
         CASE WHEN was_member IS NULL THEN 'new'
              WHEN least(index_date, previous_index_date) <=> previous_index_date THEN 'same'
              ELSE 'moved' END""")
-    changes = lookup(found, previous, "patient", "left").filter(change_kind != "same").select(*found.columns)
+    changes = found.join(known.selectExpr(*as_previous), "patient", "left").filter(change_kind != "same")
     with store.transaction() as draft:
-        draft.upsert(COHORT, changes, "patient")
-    after = store[COHORT]
-    return after.join(previous, "patient", "left").withColumn("change_kind", change_kind).drop("was_member")
+        draft.upsert(COHORT, changes.select(*found.columns), "patient")
+    compared = store[COHORT].join(before.selectExpr(*as_previous), "patient", "left")
+    return compared.withColumn("change_kind", change_kind).drop("was_member")

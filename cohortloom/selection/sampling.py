@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.membership import KeySet
 from cohortloom.operators.ranking import hash_rank
+from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import patient_column
+from cohortloom.staging import Staging
 
 
 def draw_exactly(pool: DataFrame, size: int | Column, seed: int) -> DataFrame:
@@ -17,9 +19,19 @@ def draw_exactly(pool: DataFrame, size: int | Column, seed: int) -> DataFrame:
     return hash_rank(pool, "patient", "draw_rank", seed=seed).filter(F.col("draw_rank") <= size)
 
 
-def restrict_to_patients(table: str, rows: DataFrame, chosen: DataFrame) -> DataFrame:
+def restrict_to_patients(table: str, rows: DataFrame, chosen: DataFrame | KeySet) -> DataFrame:
     """The rows of a staging table that belong to a ``chosen`` patient; all of them if it is not about patients."""
     key = patient_column(table, rows.columns)
     if key is None:
         return rows
-    return lookup(rows, chosen.select("patient").toDF(key), key, "left_semi").select(*rows.columns)
+    return (chosen if isinstance(chosen, KeySet) else KeySet(chosen.select("patient"))).restrict(rows, key)
+
+
+def records_of(staging: Staging, chosen: DataFrame) -> dict[str, DataFrame]:
+    """`restrict_to_patients` for every table. However many are ``chosen``, hardly any other's rows are shuffled."""
+    patients = KeySet(chosen.select("patient"))
+
+    def restrict(table: str) -> tuple[str, DataFrame]:
+        return table, restrict_to_patients(table, staging[table], patients)
+
+    return dict(map_concurrently(chosen.sparkSession, restrict, staging))

@@ -15,12 +15,14 @@ _CSV_OPTIONS = {
 }
 # A CSV file with line breaks inside values cannot be split, so its size bounds the work of a reading task.
 _CSV_ROWS_PER_FILE = 1_000_000
+# Readers skip the pages of a sorted file by their least and greatest values, so a page is what one key costs.
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": 1000}
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer for ``rows``. CSV has a header, RFC 4180 quoting and times like ``2020-01-31T23:30:00Z``."""
     if file_format != "csv":
-        return rows.write.format(file_format)
+        return rows.write.format(file_format).options(**_PARQUET_OPTIONS)
     times = {
         name: F.expr(f"replace(CAST({name} AS string), ' ', 'T') || 'Z'")
         for name, sql_type in rows.dtypes

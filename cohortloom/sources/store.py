@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import PreconditionError
@@ -26,7 +26,7 @@ from cohortloom.runtime import filesystem
 from cohortloom.runtime.scratch import scratch_path
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import Columns, ddl
-from cohortloom.sources import formats
+from cohortloom.sources import formats, keyed
 
 log = logging.getLogger(__name__)
 
@@ -68,12 +68,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         entry = self.entries[table]
         if table not in self._opened or self._opened[table][0] is not entry:
-            rows = self._read(entry, entry.folders)
-            if entry.changes:
-                changed = self._read(entry, entry.changes).select(*entry.key)
-                kept = rows.join(changed, entry.key, "left_anti").select(*rows.columns)
-                rows = kept.unionByName(self._latest_changes(entry))
-            self._opened[table] = entry, rows
+            self._opened[table] = entry, keyed.current_rows(*self._base_and_changes(entry), entry.key)
         return self._opened[table][1]
 
     def __contains__(self, table: object) -> bool:
@@ -89,10 +84,13 @@ class Snapshot(Mapping[str, DataFrame]):
         paths = [f"{self.folder}/{folder}" for folder in folders]
         return formats.read_files(self.spark, paths, entry.file_format, ddl(entry.columns | further_columns))
 
-    def _latest_changes(self, entry: StoredTable) -> DataFrame:
-        changes = self._read(entry, entry.changes, _change_no="int")
-        is_latest = F.col("_change_no") == F.max("_change_no").over(Window.partitionBy(*entry.key))
-        return changes.withColumn("_is_latest", is_latest).filter("_is_latest").drop("_change_no", "_is_latest")
+    def _base_and_changes(self, entry: StoredTable) -> tuple[DataFrame, DataFrame | None]:
+        changes = self._read(entry, entry.changes, **{keyed.CHANGE_NO: "int"}) if entry.changes else None
+        return self._read(entry, entry.folders), changes
+
+    def rows_for(self, table: str, keys: DataFrame) -> DataFrame:
+        """The table's rows that match one of the ``keys``, at a cost that follows the keys; see `keyed.rows_for`."""
+        return keyed.rows_for(keys, *self._base_and_changes(self.entries[table]), self.entries[table].key)
 
     def get_or_empty(self, table: str, columns: Columns) -> DataFrame:
         """The table, or if nothing was ever written to it, an empty one with the given columns."""
@@ -173,21 +171,22 @@ class Transaction(Snapshot):
         gathered more changes than it has rows, so that over time an upsert costs what its own rows cost.
         """
         if table not in self:
-            self.append(table, rows)
+            self.append(table, rows.orderBy(*key))
             return
         before = self.entries[table]
         if before.file_format != "parquet" or before.key not in ([], list(key)):
             raise PreconditionError(f"{table} must be a Parquet table that is always upserted by the same key.")
         after = self.entries[table] = self._with_change(table, before, rows, key)
         if after.n_changed_rows > after.n_rows:
-            self.replace(table, self[table])
+            self.replace(table, self[table].orderBy(*key))
         elif len(after.changes) > _MAX_CHANGE_FOLDERS:
-            emptied = replace(after, changes=[], n_changed_rows=0)
-            self.entries[table] = self._with_change(table, emptied, self._latest_changes(after), key)
+            merged = keyed.latest_changes(self._base_and_changes(after)[1], key)
+            self.entries[table] = self._with_change(table, replace(after, changes=[], n_changed_rows=0), merged, key)
 
     def _with_change(self, table: str, entry: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
         typed = (F.col(f"`{name}`").cast(sql_type) for name, sql_type in entry.columns.items())
-        written, n = self._write(table, rows.select(*typed, F.lit(len(entry.changes)).alias("_change_no")), "parquet")
+        change = rows.select(*typed, F.lit(len(entry.changes)).alias(keyed.CHANGE_NO))
+        written, n = self._write(table, change.sortWithinPartitions(*key), "parquet")
         if not n:
             return entry
         return replace(entry, key=list(key), changes=entry.changes + written, n_changed_rows=entry.n_changed_rows + n)

@@ -12,7 +12,6 @@ from cohortloom.analytics.records import StagedRecords
 from cohortloom.analytics.treatment import drug_supplies
 from cohortloom.model.eras import drug_era, merge_drug_eras
 from cohortloom.operators.frames import conform, union_all
-from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import columns_of
 from cohortloom.sources.store import TableStore, Transaction
@@ -42,8 +41,7 @@ def maintain_drug_eras(
         eras = drug_era({"medications": batch, "patients": patients}, vocabulary)
         if DRUG_ERAS in draft:
             eras = materialize(eras)
-            affected = lookup(draft[DRUG_ERAS], eras.select(*course), course, "left_semi", even=True)
-            eras = merge_drug_eras(eras.unionByName(affected))
+            eras = merge_drug_eras(eras.unionByName(draft.rows_for(DRUG_ERAS, eras.select(*course))))
         draft.upsert(DRUG_ERAS, eras, *course)
 
     return into_store(medications, store, DRUG_ERAS, merge)

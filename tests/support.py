@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -123,6 +123,24 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def work_of(rows: DataFrame) -> Counter:
+    """Compute ``rows``, and count those that were ``read`` from files and ``shuffled`` on the way."""
+    rows.collect()
+    work, steps = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            work["shuffled"] += step.longMetric("shuffleRecordsWritten").value()
+        elif step.nodeName().startswith("Scan"):
+            work["read"] += step.longMetric("numOutputRows").value()
+        elif step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps += map(step.children().apply, range(step.children().size()))
+    return work
+
+
 def csv_texts(store: TableStore, table: str) -> list[str]:
     """The content of each file of a stored CSV table."""
     return [path.read_text() for folder in store.paths(table) for path in Path(folder).glob("*.csv")]
