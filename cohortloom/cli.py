@@ -20,7 +20,9 @@ from cohortloom.quality.preconditions import check_study, raise_on_error
 from cohortloom.runtime.scratch import materialize
 from cohortloom.runtime.session import build_session
 from cohortloom.sources.adhoc import run_sql
-from cohortloom.sources.lines import read_export_folder, read_exports, read_vocabulary_folder
+from cohortloom.sources.lines import Export, read_export_folder, read_exports, read_vocabulary_folder
+from cohortloom.sources.publishing import publish_export
+from cohortloom.sources.staging_store import load_export_folders
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import read_local_mappings
 from cohortloom.vocabulary.concepts import Vocabulary
@@ -35,6 +37,7 @@ _OVERRIDES = {
     "vocabulary_dir": str,
     "output_dir": str,
     "reserve_dir": str,
+    "export_dir": str,
     "n_patients": int,
     "pool_percent": int,
     "seed": int,
@@ -48,7 +51,8 @@ _OVERRIDES = {
 
 
 def _settings(arguments: Arguments) -> dict:
-    return read_settings(arguments.config, **{name: getattr(arguments, name, None) for name in _OVERRIDES})
+    overrides = {name: getattr(arguments, name, None) for name in (*_OVERRIDES, "multiline")}
+    return read_settings(arguments.config, **overrides)
 
 
 def _log_paths(store: TableStore) -> None:
@@ -70,7 +74,8 @@ def _study(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
 def _check(spark: SparkSession, arguments: Arguments) -> None:
     """Count the inputs of a study, and fail if it could not be run."""
     config = run_config_from({"output_dir": ""} | _settings(arguments))
-    staging, vocabulary = open_staging(spark, config.source_dir), open_vocabulary(spark, config.vocabulary_dir)
+    staging = open_staging(spark, config.source_dir, config.multiline)
+    vocabulary = open_vocabulary(spark, config.vocabulary_dir)
     quota = stages.sample_size(staging, config, stages.eligible_patients(staging, config))
     report = materialize(check_study(staging, vocabulary, config.study.disease_code, quota))
     report.orderBy("check_name").show(truncate=False)
@@ -80,12 +85,25 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
 def _etl(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load export and vocabulary files, and store the model made from them."""
     folders = arguments.export, arguments.vocabulary, arguments.model
-    return etl.run_etl(spark, *folders, arguments.as_of, arguments.delimiter)
+    return etl.run_etl(spark, *folders, arguments.as_of, arguments.delimiter, arguments.multiline)
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load export folders into typed staging tables, and report on every file in them."""
+    return load_export_folders(arguments.exports, TableStore(spark, arguments.staging), arguments.multiline)
+
+
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Write an extract or any other staging tables as an export."""
+    export = TableStore(spark, arguments.export)
+    publish_export(open_staging(spark, arguments.staging), export)
+    _log_paths(export)
 
 
 def _receive(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Append export folders of any names to a staging store, leaving out files that it has had before."""
-    return extract.append_exports(read_exports(spark, arguments.exports), TableStore(spark, arguments.staging))
+    lines = read_exports(spark, arguments.exports, arguments.multiline)
+    return extract.append_exports(lines, TableStore(spark, arguments.staging))
 
 
 def _upgrade(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -95,7 +113,8 @@ def _upgrade(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _append(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Add the export files that a model made by 'etl' does not have yet."""
-    lines, vocabulary = read_export_folder(spark, arguments.export), open_vocabulary(spark, arguments.model)
+    lines = Export(spark, arguments.export, arguments.multiline).records
+    vocabulary = open_vocabulary(spark, arguments.model)
     return etl.append_batches(lines, vocabulary, TableStore(spark, arguments.model), arguments.as_of)
 
 
@@ -137,7 +156,7 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
 
 def _merge(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Append export batches to existing staging data, table by table, as CSV."""
-    lines = read_export_folder(spark, arguments.export)
+    lines = read_export_folder(spark, arguments.export, arguments.multiline)
     return extract.merge_batches(open_staging(spark, arguments.existing), lines, TableStore(spark, arguments.output))
 
 
@@ -178,11 +197,17 @@ def _parser() -> argparse.ArgumentParser:
     study = command(_study, options=["config", *_OVERRIDES])
     study.add_argument("--first-stage", choices=stages.STAGES, default="extract")
     study.add_argument("--last-stage", choices=stages.STAGES, default="analyse")
-    command(_check, options=["config", "source_dir", "vocabulary_dir", "n_patients", "disease_code"])
-    command(_receive, "staging").add_argument("exports", nargs="+", help="export folders, oldest first")
-    command(_append, "export", "model", options=["as_of"])
+    check = command(_check, options=["config", "source_dir", "vocabulary_dir", "n_patients", "disease_code"])
+    gathering = command(_load, "staging"), command(_receive, "staging")
+    for each in gathering:
+        each.add_argument("exports", nargs="+", help="export folders, oldest first")
+    mapping = command(_etl, "export", "vocabulary", "model", options=["as_of"])
+    adding = command(_append, "export", "model", options=["as_of"]), command(_merge, "existing", "export", "output")
+    for each in (study, check, *gathering, mapping, *adding):
+        each.add_argument("--multiline", action="store_const", const=True, help="let quoted fields hold line breaks")
+    command(_publish, "staging", "export")
     for reading in (
-        command(_etl, "export", "vocabulary", "model", options=["as_of"]),
+        mapping,
         command(_derive, "vocabulary", "model"),
         command(_upgrade, "model", "vocabulary", "output"),
     ):
@@ -192,7 +217,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_verify, "model")
     analysis = command(_analyse, "model", "results", options=["config", "disease_code"])
     analysis.add_argument("--sorted", action="store_true", help="order the marker results by patient and date")
-    command(_merge, "existing", "export", "output")
     command(_sql, "folder", "text").add_argument("parameters", nargs="*", help="values for the query's ? marks")
     query = command(_query, options=["output"])
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")

@@ -15,15 +15,19 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quote in a comma-separated record encloses a whole field, or is doubled inside such a one."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def split_csv(line: Column) -> Column:
     """The unquoted fields of a comma-separated line, or null if its quoting is broken.
 
     Spark's CSV reader cannot do this job: it repairs broken quotes silently and hides the field count.
     """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, unquote)
-    )
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(is_well_quoted(line), F.transform(quoted_fields, unquote))
 
 
 def split_plain(line: Column, delimiter: str = "\t") -> Column:

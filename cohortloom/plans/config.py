@@ -19,6 +19,8 @@ class RunConfig:
     The draw takes ``n_patients``, or else ``pool_percent`` of the eligible patients, rounded up, or else a fifth of all
     patients. One row of an eligible patient passes both the ``demographics`` and all ``attribute_rules``. The export in
     ``reserve_dir`` is added only if too few are eligible. Stage folders default to subfolders of ``output_dir``.
+    ``multiline`` lets the records of raw exports span lines. With ``export_dir``, the extract is also published there
+    as an export.
     """
 
     source_dir: str
@@ -34,6 +36,8 @@ class RunConfig:
     attribute_rules: Sequence[KeepRule] = ()
     demographics: Demographics = Demographics()
     study: Study = field(default_factory=Study)
+    multiline: bool | None = None
+    export_dir: str | None = None
 
     def __post_init__(self):
         if self.keep not in KEEP_RULES:

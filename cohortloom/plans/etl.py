@@ -1,7 +1,7 @@
 """From export files and a vocabulary release to a stored model, and adding later batches to it."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,14 @@ from cohortloom.schemas import VOCABULARY
 from cohortloom.sources.dataset import STAGED_TABLES
 from cohortloom.sources.deliveries import new_deliveries, receipts_for
 from cohortloom.sources.export_files import ExportFiles, rejected_lines
-from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
+from cohortloom.sources.inventory import FoundFile
+from cohortloom.sources.lines import Export, read_vocabulary_folder
 from cohortloom.sources.staging_store import (
     LOADED_FILES,
     MODEL_FOLLOWS_STAGING,
     add_export_files,
     clear_staging,
+    report_found_files,
     staged_names,
     stored_as,
 )
@@ -53,12 +55,17 @@ def _load_files(draft: Transaction, export_lines: DataFrame, vocabulary_lines: D
 
 
 def load_model(
-    export_lines: DataFrame, vocabulary_lines: DataFrame, store: TableStore, as_of: date | None, delimiter: str = "\t"
+    export_lines: DataFrame,
+    vocabulary_lines: DataFrame,
+    store: TableStore,
+    as_of: date | None,
+    delimiter: str = "\t",
+    found: Sequence[FoundFile] = (),
 ) -> None:
     """Store typed staging tables, the vocabulary and the core model made from them, in place of earlier ones.
 
-    ``delimiter`` is that of the vocabulary files. Fails, leaving the store as it was, if the patients or concept file
-    is missing or no patient is staged.
+    ``delimiter`` is that of the vocabulary files, and ``found`` lists the export's files, for a report on them. Fails,
+    leaving the store as it was, if the patients or concept file is missing or no patient is staged.
     """
     with store.transaction() as draft:
         clear_staging(draft)
@@ -68,6 +75,8 @@ def load_model(
         build.require_patients(draft)
         build.replace_tables(draft, build.CORE_TABLES, draft, Vocabulary(draft), as_of)
         draft.append(build.MAPPED_FILES, draft[LOADED_FILES])
+        if found:
+            report_found_files(draft, found)
         draft.marks |= {build.MADE_FROM_FILES: True, MODEL_FOLLOWS_STAGING: True}
         _log_counts("Model mapped", draft, build.CORE_TABLES)
 
@@ -75,14 +84,19 @@ def load_model(
 def run_etl(
     spark: SparkSession,
     export_dir: str,
-    vocabulary_dir: str,
+    vocabulary_dir: str | DataFrame,
     model_dir: str,
     as_of: date | None = None,
     delimiter: str = "\t",
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """`load_model` from a folder of export files and a folder of vocabulary files. Returns the model's summary."""
-    store, export = TableStore(spark, model_dir), read_export_folder(spark, export_dir)
-    load_model(export, read_vocabulary_folder(spark, vocabulary_dir), store, as_of, delimiter)
+    """`load_model` from an `Export` and a folder of vocabulary files, or their lines. Returns the model's summary."""
+    store = TableStore(spark, model_dir)
+    with scratch_step(spark):
+        export, release = Export(spark, str(export_dir), multiline), vocabulary_dir
+        if not isinstance(release, DataFrame):
+            release = read_vocabulary_folder(spark, str(release))
+        load_model(export.records, release, store, as_of, delimiter, export.files)
     return core_summary(store)
 
 

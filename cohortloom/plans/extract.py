@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import small_table, stack, summarize_each, union_all
 from cohortloom.operators.joins import lookup
-from cohortloom.runtime.scratch import reusable, scratch_step
+from cohortloom.runtime.scratch import materialize, reusable, scratch_step
 from cohortloom.runtime.threads import run_concurrently
-from cohortloom.schemas import patient_column
+from cohortloom.schemas import DELIVERY_PLACE, patient_column
 from cohortloom.selection.quota import require_quota
 from cohortloom.selection.rules import qualifying_patients
 from cohortloom.selection.sampling import draw_exactly, records_of
 from cohortloom.sources import staging_store
 from cohortloom.sources.deliveries import first_arrivals, new_deliveries
 from cohortloom.sources.export_files import FILE_KEY, ExportFiles
+from cohortloom.sources.publishing import publish_export
 from cohortloom.sources.staging_store import LOADED_FILES, stage, staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging
@@ -27,18 +28,29 @@ DRAWN_PATIENTS = "drawn_patients"
 DELIVERIES = "deliveries"
 
 
+def _draw(pool: DataFrame, size: int, seed: int) -> DataFrame:
+    pool = reusable(pool)
+    require_quota(pool.count(), size)
+    return draw_exactly(pool, size, seed)
+
+
 def extract_sample(staging: Staging, pool: DataFrame, size: int, seed: int, store: TableStore) -> None:
     """Draw exactly ``size`` patients from ``pool``, and store their part of every table as CSV.
 
-    Nothing is written if the pool is too small. Tables that are not about patients are copied whole, and the
-    draw itself is kept as ``drawn_patients``.
+    Nothing is written if the pool is too small. Tables that are not about patients are copied whole, and the draw
+    itself is kept as ``drawn_patients``. Batch and line numbers are left out, since they depend on how files arrived.
     """
-    pool = reusable(pool)
-    require_quota(pool.count(), size)
+    drawn = _draw(pool, size, seed)
     with store.transaction() as draft:
         staging_store.clear_staging(draft)
-        draft.replace(DRAWN_PATIENTS, draw_exactly(pool, size, seed))
-        stage(draft, records_of(staging, draft[DRAWN_PATIENTS]), "csv")
+        draft.replace(DRAWN_PATIENTS, drawn)
+        records = records_of(staging, draft[DRAWN_PATIENTS])
+        stage(draft, {table: rows.drop(*DELIVERY_PLACE) for table, rows in records.items()}, "csv")
+
+
+def publish_sample(staging: Staging, pool: DataFrame, size: int, seed: int, export: TableStore) -> None:
+    """`extract_sample`, but written as an export, under the file and header names of one."""
+    publish_export(records_of(staging, materialize(_draw(pool, size, seed))), export)
 
 
 def rows_per_drawn_patient(store: TableStore) -> DataFrame:
@@ -65,6 +77,14 @@ def rows_per_table_and_patient(store: TableStore) -> DataFrame:
     return stack(_owners(store), "table_name").groupBy("table_name", "patient").agg(F.count("*").alias("n_rows"))
 
 
+def merged_tables(existing: Staging, files: ExportFiles) -> dict[str, DataFrame]:
+    """The ``existing`` tables and those of the files, appended by column name."""
+    parts = {table: [rows] for table, rows in existing.items()}
+    for table in files.headers:
+        parts.setdefault(table, []).append(files.table(table))
+    return {table: union_all(frames) for table, frames in parts.items()}
+
+
 def merge_batches(existing: Staging, lines: DataFrame, store: TableStore) -> DataFrame:
     """Store the ``existing`` tables plus the accepted export lines as CSV, and count the change.
 
@@ -73,10 +93,8 @@ def merge_batches(existing: Staging, lines: DataFrame, store: TableStore) -> Dat
     """
     files = ExportFiles(new_deliveries(lines, store.get(LOADED_FILES)))
     with store.transaction() as draft:
-        additions = {table: [existing[table]] for table in existing if table not in staging_store.staged_names(draft)}
-        for table in files.headers:
-            additions.setdefault(table, []).append(files.table(table))
-        merged = {table: union_all(parts) for table, parts in additions.items()}
+        unstaged = {table: existing[table] for table in existing if table not in staging_store.staged_names(draft)}
+        merged = merged_tables(unstaged, files)
         accounts = staging_store.accounts_of(files)
         run_concurrently(store.spark, lambda: stage(draft, merged, "csv"), lambda: draft.append_all(accounts))
     after = summarize_each(_owners(store), "table_name", F.count_distinct("patient").alias("n_patients"))

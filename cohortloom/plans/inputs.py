@@ -11,6 +11,7 @@ from cohortloom.schemas import EXPORT_HEADERS
 from cohortloom.sources.dataset import VOCABULARY_TABLES, Dataset
 from cohortloom.sources.export_files import ExportFiles, rejected_lines
 from cohortloom.sources.lines import read_export_folder, read_vocabulary_folder
+from cohortloom.sources.publishing import is_published
 from cohortloom.sources.staging_store import staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import VocabularyFiles
@@ -25,14 +26,14 @@ def require_patient_file(files: ExportFiles) -> None:
         raise PreconditionError("The export has no patients.csv.")
 
 
-def open_staging(spark: SparkSession, folder: str) -> Staging:
+def open_staging(spark: SparkSession, folder: str, multiline: bool | None = None) -> Staging:
     """The staging tables in the output of an earlier job, in a folder of Parquet tables, or in a raw export."""
-    if store := TableStore(spark, folder):
+    if (store := TableStore(spark, folder)) and not is_published(spark, folder):
         store.require("patients")
         return staged_tables(store)
     if exists(spark, f"{folder}/patients.parquet"):
         return Dataset(spark, folder).staging
-    files = ExportFiles(read_export_folder(spark, folder))
+    files = ExportFiles(read_export_folder(spark, folder, multiline))
     require_patient_file(files)
     if n_rejected := rejected_lines(files.judged).count():
         log.warning("%d lines in %s are unreadable and left out; a load quarantines them.", n_rejected, folder)

@@ -15,9 +15,12 @@ from cohortloom.model.build import ensure_core, ensure_tables
 from cohortloom.model.summary import core_summary
 from cohortloom.plans import analyse, etl, extract, incremental, stages, upgrade
 from cohortloom.plans.config import RunConfig
-from cohortloom.runtime.scratch import scratch_path
-from cohortloom.selection.rules import KeepRule
+from cohortloom.runtime.scratch import scratch_path, scratch_step
+from cohortloom.selection.quota import default_quota
+from cohortloom.selection.rules import KeepRule, qualifying_patients
 from cohortloom.sources.dataset import Dataset
+from cohortloom.sources.export_files import ExportFiles
+from cohortloom.sources.staging_store import outline_of_records
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import VocabularyFiles
 from cohortloom.staging import patient_ids
@@ -126,6 +129,29 @@ def extract_study_from_exports(
     return extract.rows_per_table_and_patient(TableStore(spark, config.extract_dir))
 
 
+def reload_published_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_patients: int | None = None,
+    study: Study = DEFAULT_STUDY,
+) -> DataFrame:
+    """Publish a draw from the staged tables and export batches as an export, and build a model from that folder.
+
+    The export goes to ``<output>/export`` and the model to ``<output>/model``. Returns an outline of every record that
+    was loaded again, which shows what a site that is sent the export will get from it.
+    """
+    data, folder = Dataset(spark, data_dir), output or scratch_path(spark)
+    export, model_dir = TableStore(spark, f"{folder}/export"), f"{folder}/model"
+    with scratch_step(spark):
+        merged = extract.merged_tables(data.staging, ExportFiles(data["export_lines"]))
+        pool = qualifying_patients(merged["conditions"], study.disease_code)
+        size = default_quota(merged["patients"]) if n_patients is None else n_patients
+        extract.publish_sample(merged, pool, size, study.seed, export)
+    etl.run_etl(spark, export.folder, data["vocab_lines"], model_dir, study.as_of)
+    return outline_of_records(TableStore(spark, model_dir))
+
+
 def merge_export_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the export batches to the staged tables as CSV, and count each table before and after."""
     data = Dataset(spark, data_dir)

@@ -21,6 +21,7 @@ from cohortloom.selection import rules
 from cohortloom.selection.quota import default_quota
 from cohortloom.sources.dataset import STAGED_TABLES
 from cohortloom.sources.lines import read_export_folder
+from cohortloom.sources.publishing import publish_export
 from cohortloom.sources.staging_store import staged_tables
 from cohortloom.sources.store import TableStore
 from cohortloom.staging import Staging, patient_ids
@@ -57,16 +58,19 @@ def sample_size(staging: Staging, config: RunConfig, pool: DataFrame) -> int:
 
 def extract(spark: SparkSession, config: RunConfig) -> None:
     """Draw the configured number of eligible patients, from the reserve too if need be, and store their records."""
-    staging = open_staging(spark, config.source_dir)
+    staging = open_staging(spark, config.source_dir, config.multiline)
     pool = eligible_patients(staging, config)
     size = sample_size(staging, config, pool)
     if config.reserve_dir and pool.count() < size:
         log.info("Fewer than %d patients are eligible; adding the reserve.", size)
         merged = TableStore(spark)
-        merge_batches(staging, read_export_folder(spark, config.reserve_dir), merged)
+        merge_batches(staging, read_export_folder(spark, config.reserve_dir, config.multiline), merged)
         staging = staged_tables(merged)
         pool = eligible_patients(staging, config)
-    extract_sample(staging, pool, size, config.study.seed, TableStore(spark, config.extract_dir))
+    extracted = TableStore(spark, config.extract_dir)
+    extract_sample(staging, pool, size, config.study.seed, extracted)
+    if config.export_dir:
+        publish_export(staged_tables(extracted), TableStore(spark, config.export_dir))
 
 
 def map_to_model(spark: SparkSession, config: RunConfig) -> None:

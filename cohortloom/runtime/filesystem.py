@@ -1,14 +1,30 @@
 """Listing folders and handling small files on any file system that Spark can read."""
 
+import re
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 HIDDEN = ("_", ".")
 
 
+class Entry(NamedTuple):
+    """A file or folder, whose ``path`` has its scheme and authority."""
+
+    name: str
+    path: str
+    is_folder: bool
+    n_bytes: int
+
+
+def literal_pattern(path: str) -> str:
+    """Spark's readers take paths as patterns. This one matches only ``path``, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -33,6 +49,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """All that lies in a folder, sorted by name."""
+    filesystem, location = _locate(spark, folder)
+    found = ((status.getPath().toString(), status) for status in filesystem.listStatus(location))
+    return sorted(Entry(path.rpartition("/")[2], path, status.isDirectory(), status.getLen()) for path, status in found)
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's subfolders, but for those that Spark treats as hidden."""
     filesystem, location = _locate(spark, folder)

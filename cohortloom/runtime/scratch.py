@@ -51,14 +51,14 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once and return them as a table in scratch space.
+def materialize(rows: DataFrame, *partition_by: str, rows_per_file: int = 0) -> DataFrame:
+    """Compute ``rows`` once and return them as a table in scratch space, in files of ``rows_per_file`` if given.
 
     This cuts the lineage, and later joins see the result's true size instead of an estimate.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

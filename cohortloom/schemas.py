@@ -1,7 +1,6 @@
 """Declared columns of the export files and of the staging, vocabulary and model tables."""
 
 import re
-import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -71,7 +70,8 @@ _STAGING_NAMES_BY_TABLE = {
 }
 
 # Staging columns that say where a row came from rather than what it records.
-PROVENANCE = ("batch_id", "line_no", "exported_on")
+DELIVERY_PLACE = ("batch_id", "file_name", "line_no", "n_lines")
+PROVENANCE = (*DELIVERY_PLACE, "exported_on")
 
 
 class ExportColumn(NamedTuple):
@@ -86,7 +86,7 @@ def export_column(table: str, header: str) -> ExportColumn:
     """Name and type the staging column for any header name, declared or not.
 
     The name depends on nothing but the header, so all batches agree on it. A header that would be no plain
-    column name, or could clash with another, gets a checksum as a suffix.
+    column name, or could clash with another, gets its bytes in hexadecimal as a suffix.
     """
     renamed = _STAGING_NAMES | _STAGING_NAMES_BY_TABLE.get(table, {})
     if header in renamed:
@@ -94,11 +94,19 @@ def export_column(table: str, header: str) -> ExportColumn:
     elif re.fullmatch(r"[A-Z][A-Z0-9_]*", header) and header.lower() not in (*renamed.values(), *PROVENANCE):
         name = header.lower()
     else:
-        name = f"{re.sub('[^a-z0-9]', '_', header.lower())}_x{zlib.crc32(header.encode()):08x}"
+        name = f"{re.sub('[^a-z0-9]', '_', header.lower())}_x{header.encode().hex()}"
     sql_type = EXPORT_TYPE_EXCEPTIONS.get((table, header)) or EXPORT_TYPES.get(header, "string")
     return ExportColumn(header, name, sql_type)
 
 
+def export_header(table: str, name: str) -> str:
+    """The header name that loads into a staging column: the reverse of `export_column`."""
+    candidates = [*_STAGING_NAMES, *_STAGING_NAMES_BY_TABLE.get(table, ())]
+    if spelled := re.search(r"_x((?:[0-9a-f]{2})*)\Z", name):
+        candidates.append(bytes.fromhex(spelled[1]).decode(errors="replace"))
+    return next((header for header in candidates if export_column(table, header).name == name), name.upper())
+
+
 def _staging_columns(table: str) -> dict[str, str]:
     columns = (export_column(table, header) for header in EXPORT_HEADERS[table])
     return {column.name: column.sql_type for column in columns}

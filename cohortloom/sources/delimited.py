@@ -16,7 +16,7 @@ HEADER = "header"
 ACCEPTED = "accepted"
 REJECTIONS = ("bad_quoting", "too_many_fields", "bad_value")
 
-# For each file name, the header names whose values are wanted, in the order wanted.
+# For each kind of file, the header names whose values are wanted, in the order wanted.
 Layouts = Mapping[str, Sequence[str]]
 
 
@@ -32,6 +32,8 @@ class Dialect:
     """From a header name to the type that its values must have; null if any text will do."""
     parsers: Mapping[str, Callable[[Column], Column]]
     """For each such type, from text to the value; null if it is invalid."""
+    kind: Callable[[], Column] = lambda: F.col("file_name")
+    """What a file's layout is listed under."""
 
 
 def file_headers(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -51,7 +53,7 @@ def _reading_guides(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> Dat
             dialect.checked_type(name).alias("type"),
         ),
     )
-    layout = translate(F.col("file_name"), layouts, "array<string>")
+    layout = translate(dialect.kind(), layouts, "array<string>")
     return (
         file_headers(lines, dialect)
         .withColumns({"columns": columns, "layout": layout})
@@ -94,7 +96,7 @@ def judge_lines(lines: DataFrame, dialect: Dialect, layouts: Layouts) -> DataFra
     positions = range(max(map(len, layouts.values()), default=0))
     return rows.withColumn("verdict", F.expr(verdict)).selectExpr(
         *dialect.file_key,
-        "line_no",
+        *(name for name in ("line_no", "n_lines") if name in lines.columns),
         "verdict",
         "size(fields) < width AS is_short",
         "size(array_remove(fields, '')) - size(filter(repeats, index -> get(fields, index) != '')) AS n_values",

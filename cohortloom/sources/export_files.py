@@ -15,8 +15,17 @@ from cohortloom.functions.parsing import parse_date, parse_money, parse_timestam
 from cohortloom.functions.text import split_csv
 from cohortloom.operators.frames import empty_table
 from cohortloom.runtime.scratch import materialize
-from cohortloom.schemas import EXPORT_HEADERS, EXPORT_TYPE_EXCEPTIONS, EXPORT_TYPES, MONEY, STAGING, export_column
+from cohortloom.schemas import (
+    DELIVERY_PLACE,
+    EXPORT_HEADERS,
+    EXPORT_TYPE_EXCEPTIONS,
+    EXPORT_TYPES,
+    MONEY,
+    STAGING,
+    export_column,
+)
 from cohortloom.sources.delimited import Dialect, file_headers, is_accepted, is_rejected, judge_lines, value_column
+from cohortloom.sources.inventory import COMPRESSION
 
 FILE_KEY = ("batch_id", "file_name")
 
@@ -24,9 +33,14 @@ FILE_KEY = ("batch_id", "file_name")
 MAX_COLUMNS = 5000
 
 
+def table_of_file() -> Column:
+    """The staging table that a ``file_name`` loads into, be it that of a plain file, a compressed one or a part."""
+    return F.regexp_replace("file_name", rf"(?s)\.csv(?:{COMPRESSION}|/.*)?\z", "")
+
+
 def _checked_type(header_name: Column) -> Column:
-    exceptions = {f"{table}.csv/{name}": kind for (table, name), kind in EXPORT_TYPE_EXCEPTIONS.items()}
-    in_this_file = F.concat_ws("/", "file_name", header_name)
+    exceptions = {f"{table}/{name}": kind for (table, name), kind in EXPORT_TYPE_EXCEPTIONS.items()}
+    in_this_file = F.concat_ws("/", table_of_file(), header_name)
     return F.coalesce(translate(in_this_file, exceptions), translate(header_name, EXPORT_TYPES))
 
 
@@ -35,12 +49,14 @@ EXPORT_DIALECT = Dialect(
     split=split_csv,
     checked_type=_checked_type,
     parsers={"timestamp_ntz": parse_timestamp, "date": parse_date, MONEY: parse_money},
+    kind=table_of_file,
 )
 
 
-def table_of_file() -> Column:
-    """The staging table that a ``file_name`` loads into."""
-    return F.regexp_replace("file_name", r"\.csv\z", "")
+def _place_columns(judged: DataFrame) -> dict[str, str]:
+    """What says where a row came from. Records that know their ``n_lines`` are traced to their file as well."""
+    types = dict(judged.dtypes)
+    return {name: types[name] for name in (DELIVERY_PLACE if "n_lines" in types else ("batch_id", "line_no"))}
 
 
 def _typed_rows(judged: DataFrame, table: str, headers: Iterable[str]) -> DataFrame:
@@ -49,14 +65,13 @@ def _typed_rows(judged: DataFrame, table: str, headers: Iterable[str]) -> DataFr
         f"try_cast({value_column(position)} AS {column.sql_type}) AS `{column.name}`"
         for position, column in enumerate(columns)
     )
-    return judged.filter(is_accepted()).selectExpr("batch_id", "line_no", *values)
+    return judged.filter(is_accepted()).selectExpr(*_place_columns(judged), *values)
 
 
 def read_export_table(lines: DataFrame, table: str) -> DataFrame:
     """The accepted rows of one table over all batches: ``batch_id``, ``line_no`` and the declared columns."""
-    file_name, headers = f"{table}.csv", EXPORT_HEADERS[table]
-    judged = judge_lines(lines.filter(F.col("file_name") == file_name), EXPORT_DIALECT, {file_name: headers})
-    return _typed_rows(judged, table, headers)
+    own = lines.filter(F.col("file_name").startswith(f"{table}.csv") & (table_of_file() == table))
+    return _typed_rows(judge_lines(own, EXPORT_DIALECT, {table: EXPORT_HEADERS[table]}), table, EXPORT_HEADERS[table])
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -66,13 +81,14 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     )
 
 
-def _header_names(lines: DataFrame, max_columns: int) -> list[tuple[str, str, str]]:
-    """Each file name with its table and each name in its headers. If there are too many, names the widest files."""
-    names = file_headers(lines, EXPORT_DIALECT).select("file_name", F.explode("header").alias("name")).distinct()
-    found = names.select("file_name", table_of_file(), "name").orderBy("file_name", "name").take(max_columns + 1)
+def _header_names(lines: DataFrame, max_columns: int) -> list[tuple[str, str]]:
+    """Each table with each name in the headers of its files. If there are too many, names the widest."""
+    headers = file_headers(lines, EXPORT_DIALECT)
+    names = headers.select(table_of_file().alias("table_name"), F.explode("header").alias("name")).distinct()
+    found = names.orderBy("table_name", "name").take(max_columns + 1)
     if len(found) > max_columns:
-        widest = names.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").take(3)
-        listed = ", ".join(f"{count} in {file_name}" for file_name, count in widest)
+        widest = names.groupBy("table_name").count().orderBy(F.desc("count"), "table_name").take(3)
+        listed = ", ".join(f"{count} in {table}.csv" for table, count in widest)
         raise PreconditionError(f"The export has over {max_columns} column names ({listed}). Are headers missing?")
     return found
 
@@ -86,23 +102,20 @@ class ExportFiles:
 
     def __init__(self, lines: DataFrame, max_columns: int = MAX_COLUMNS):
         self.lines = lines
-        found = _header_names(lines, max_columns)
-        self._table_of_file = {file_name: table for file_name, table, _ in found}
         self.headers: dict[str, list[str]] = {}
         """For each table that has a file: its declared header names, then any others that its files bring."""
-        for _, table, header in found:
+        for table, header in _header_names(lines, max_columns):
             headers = self.headers.setdefault(table, list(EXPORT_HEADERS.get(table, ())))
             if header not in headers:
                 headers.append(header)
-        layouts = {file_name: self.headers[table] for file_name, table in self._table_of_file.items()}
-        self.judged = materialize(judge_lines(lines, EXPORT_DIALECT, layouts), "file_name")
+        judged = judge_lines(lines, EXPORT_DIALECT, self.headers)
+        self.judged = materialize(judged.withColumn("table_name", table_of_file()), "table_name")
 
     def table(self, name: str) -> DataFrame:
-        """A table's accepted rows over all batches, with their ``batch_id`` and ``line_no``."""
+        """A table's accepted rows over all batches, with the places that they came from."""
         if name not in self.headers:
-            return empty_table(self.judged.sparkSession, {"batch_id": "bigint", "line_no": "bigint"} | STAGING[name])
-        files = [file_name for file_name, table in self._table_of_file.items() if table == name]
-        return _typed_rows(self.judged.filter(F.col("file_name").isin(files)), name, self.headers[name])
+            return empty_table(self.judged.sparkSession, _place_columns(self.judged) | STAGING[name])
+        return _typed_rows(self.judged.filter(F.col("table_name") == name), name, self.headers[name])
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named tables. One without a file is empty, but has its declared columns."""
@@ -119,5 +132,4 @@ class ExportFiles:
 
     def rows_per_table(self) -> DataFrame:
         """The ``n_loaded`` lines of each ``table_name`` that has a file."""
-        by_table = self.judged.groupBy(table_of_file().alias("table_name"))
-        return by_table.agg(F.count_if(is_accepted()).alias("n_loaded"))
+        return self.judged.groupBy("table_name").agg(F.count_if(is_accepted()).alias("n_loaded"))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.runtime.filesystem import literal_pattern
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -44,4 +46,4 @@ def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, sche
             # An unquoted empty field is null in any case. A marker that never occurs keeps "" as empty text.
             nullValue=uuid.uuid4().hex,
         )
-    return reader.load(list(paths))
+    return reader.load(list(map(literal_pattern, paths)))

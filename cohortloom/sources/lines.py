@@ -1,82 +1,78 @@
 """Reading folders of text files as numbered lines, the form that the loaders take."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.errors import PreconditionError
-from cohortloom.operators.frames import conform, empty_table, union_all
+from cohortloom.operators.frames import conform, empty_table
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import so_far
-from cohortloom.runtime.filesystem import exists, list_folders, list_names
+from cohortloom.runtime.filesystem import literal_pattern
 from cohortloom.runtime.scratch import materialize
 from cohortloom.schemas import EXPORT_LINES, VOCABULARY_LINES
+from cohortloom.sources import inventory
+from cohortloom.sources.export_files import FILE_KEY
+from cohortloom.sources.inventory import ExportFolders, FoundFile
+from cohortloom.sources.publishing import is_published
+from cohortloom.sources.quoting import join_quoted_lines
 
+_LINES_PER_SCRATCH_FILE = 200_000
 
-def read_numbered_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """The ``file_path``, ``file_name``, ``line_no`` and ``line_text`` of the folders' ``.csv`` files.
 
-    A large file is still read in parallel splits: lines are counted per split and shifted by the splits before.
+def read_numbered_lines(spark: SparkSession, files: Sequence[FoundFile], line_end: str | None = None) -> DataFrame:
+    """The ``batch_id``, ``file_name``, ``line_no`` and ``line_text`` of the readable ``files``.
+
+    A large file is read in parallel splits: lines are counted per split and shifted by the splits before. A gzip file
+    has only one split, whose task just unpacks it into many scratch files, so that all further work is spread.
     """
+    if not (paths := [literal_pattern(file.path) for file in files if not file.reason]):
+        return empty_table(spark, EXPORT_LINES)
     lines = materialize(
-        spark.read.text(folders, pathGlobFilter="*.csv").selectExpr(
+        spark.read.text(list(dict.fromkeys(paths)), lineSep=line_end).selectExpr(
             "_metadata.file_path",
-            "_metadata.file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
             "value AS line_text",
-        )
+        ),
+        rows_per_file=_LINES_PER_SCRATCH_FILE,
     )
     splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("n"), F.max("position").alias("last"))
     lines_so_far = F.sum("n").over(so_far(Window.partitionBy("file_path").orderBy("split")))
-    shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"))
-    return lookup(lines, shifts, ["file_path", "split"]).selectExpr(
-        "file_path", "file_name", "position + shift AS line_no", "line_text"
-    )
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    shifts = splits.select("file_path", "split", (lines_so_far - F.col("last")).alias("shift"), path.alias("path"))
+    name = F.coalesce("file_name", F.raise_error(F.concat(F.lit("Read but never listed: "), "path")))
+    named = shifts.join(inventory.as_table(spark, files), "path", "left").withColumn("file_name", name)
+    placed = lookup(lines, materialize(named.select("file_path", "split", "shift", *FILE_KEY)), ["file_path", "split"])
+    return conform(placed, EXPORT_LINES, line_no=F.expr("position + shift"))
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not exists(spark, folder):
-        raise PreconditionError(f"The folder {folder} does not exist.")
+class Export:
+    """The ``files`` of one export folder, which keeps its batch numbers, or of several, and the ``records`` in them.
 
+    With ``multiline``, a quoted field may hold line breaks. By default that is so only for what this library published.
+    """
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of an export folder.
+    def __init__(self, spark: SparkSession, source: str | ExportFolders, multiline: bool | None = None):
+        folders = [source] if isinstance(source, str) else source.values() if isinstance(source, Mapping) else source
+        published = [is_published(spark, folder) for folder in folders]
+        self.files = (inventory.list_export if isinstance(source, str) else inventory.list_exports)(spark, source)
+        if any(published) if multiline is None else multiline:
+            self.records = materialize(join_quoted_lines(read_numbered_lines(spark, self.files, "\n"), FILE_KEY))
+        else:
+            self.records = read_numbered_lines(spark, self.files).withColumn("n_lines", F.lit(1))
 
-    Every subfolder whose name ends in a positive number, like ``batch_12``, is the batch of that number.
-    Files that lie in the folder itself are batch 0. Any other subfolder is an error, since its files would be lost.
-    """
-    _require_folder(spark, folder)
-    subfolders = list_folders(spark, folder)
-    batches = {name: int(match[0]) for name in subfolders if (match := re.search(r"[0-9]+$", name))}
-    nested = [f"{name}/{inner}" for name in batches for inner in list_folders(spark, f"{folder}/{name}")]
-    if stray := [name for name in subfolders if name not in batches] + nested:
-        raise PreconditionError(f"These folders in {folder} are no numbered batches: {', '.join(stray)}")
-    if len({0, *batches.values()}) <= len(batches):
-        raise PreconditionError(f"The batch folders in {folder} need distinct positive numbers.")
-    parts = [empty_table(spark, EXPORT_LINES)]
-    if any(name.endswith(".csv") for name in list_names(spark, folder)):
-        parts.append(conform(read_numbered_lines(spark, [f"{folder}/*.csv"]), EXPORT_LINES, batch_id=F.lit(0)))
-    if batches:
-        lines = read_numbered_lines(spark, [f"{folder}/{name}" for name in batches])
-        parts.append(conform(lines, EXPORT_LINES, batch_id=F.regexp_extract("file_path", r"(\d+)/[^/]+$", 1)))
-    return union_all(parts)
-
-
-def read_exports(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The lines of successive export folders of any names. Their batches are numbered from 1 in that order."""
-    parts, n_earlier = [empty_table(spark, EXPORT_LINES)], 0
-    for folder in folders:
-        lines = read_export_folder(spark, folder)
-        first, last = lines.selectExpr("coalesce(min(batch_id), 0)", "coalesce(max(batch_id), 0)").first()
-        parts.append(lines.withColumn("batch_id", F.col("batch_id") - first + n_earlier + 1))
-        n_earlier += last - first + 1
-    return union_all(parts)
+
+def read_export_folder(spark: SparkSession, folder: str, multiline: bool | None = None) -> DataFrame:
+    """The lines of the files that `inventory.list_export` finds; with ``multiline``, whole records."""
+    return Export(spark, str(folder), multiline).records.select(*EXPORT_LINES)
+
+
+def read_exports(spark: SparkSession, folders: ExportFolders, multiline: bool | None = None) -> DataFrame:
+    """`read_export_folder` for successive folders of any names. Their batches are numbered from 1 in that order."""
+    return Export(spark, folders, multiline).records.select(*EXPORT_LINES)
 
 
 def read_vocabulary_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files of one vocabulary release."""
-    _require_folder(spark, folder)
-    return conform(read_numbered_lines(spark, [folder]), VOCABULARY_LINES)
+    """The lines of the plain and compressed files of one vocabulary release."""
+    return read_numbered_lines(spark, inventory.list_release(spark, folder)).select(*VOCABULARY_LINES)

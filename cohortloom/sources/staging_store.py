@@ -3,18 +3,24 @@
 A store may hold a vocabulary and a model as well, so it remembers which of its tables are staged records.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortloom.operators.frames import stack
 from cohortloom.runtime.scratch import scratch_step
 from cohortloom.runtime.threads import run_concurrently
-from cohortloom.schemas import EXPORT_HEADERS
+from cohortloom.schemas import EXPORT_HEADERS, MONEY, PROVENANCE, export_column, patient_column
+from cohortloom.sources import inventory
 from cohortloom.sources.deliveries import receipts_for
 from cohortloom.sources.export_files import FILE_KEY, ExportFiles, rejected_lines
+from cohortloom.sources.inventory import ExportFolders, FoundFile
+from cohortloom.sources.lines import Export
 from cohortloom.sources.store import Snapshot, TableStore, Transaction
 
 LOADED_FILES = "loaded_files"
+FOUND_FILES = "found_files"
 QUARANTINE = "quarantine"
 # What a stream of export lines remembers between micro-batches.
 RECEIVED_LINES = "received_lines"
@@ -23,6 +29,13 @@ HELD_LINES = "held_lines"
 MODEL_FOLLOWS_STAGING = "model_follows_staging"
 
 _STAGED = "staged_tables"
+# What tells records of any table apart at a glance, each with its type and the header names that may hold it.
+_OUTLINE = {
+    "code": ("string", ["CODE"]),
+    "event_time": ("timestamp_ntz", ["BIRTHDATE", "START", "DATE"]),
+    "text_value": ("string", ["ADDRESS", "DESCRIPTION", "VALUE", "NAME", "NOTES"]),
+    "amount": (MONEY, ["TOTAL_CLAIM_COST", "TOTALCOST", "BASE_COST", "AMOUNT"]),
+}
 
 
 def stored_as(name: str) -> str:
@@ -48,7 +61,8 @@ def stage(draft: Transaction, tables: Mapping[str, DataFrame], file_format: str
 def clear_staging(draft: Transaction) -> None:
     """Drop the staging tables and their accounts."""
     draft.marks.pop(MODEL_FOLLOWS_STAGING, None)
-    draft.drop(*map(stored_as, draft.marks.pop(_STAGED, [])), LOADED_FILES, QUARANTINE, RECEIVED_LINES, HELD_LINES)
+    draft.drop(*map(stored_as, draft.marks.pop(_STAGED, [])))
+    draft.drop(LOADED_FILES, FOUND_FILES, QUARANTINE, RECEIVED_LINES, HELD_LINES)
 
 
 def accounts_of(files: ExportFiles, receipts: DataFrame | None = None) -> Mapping[str, DataFrame]:
@@ -70,3 +84,43 @@ def load_staging(lines: DataFrame, store: TableStore) -> DataFrame:
         clear_staging(draft)
         add_export_files(draft, ExportFiles(lines))
     return store[LOADED_FILES].select(*FILE_KEY, "n_loaded", "n_padded", "n_rejected", "n_values")
+
+
+def report_found_files(draft: Transaction, files: Sequence[FoundFile]) -> None:
+    """Store ``found_files``: every file of a load with its ``status``, and its rows or the ``reason`` to leave it."""
+    counts = draft[LOADED_FILES].select(*FILE_KEY, "n_loaded", "n_rejected")
+    found = inventory.as_table(draft.spark, files).join(counts, list(FILE_KEY), "left")
+    outcome = {
+        "status": F.expr("if(n_loaded IS NULL, 'unread', 'loaded')"),
+        "reason": F.expr("if(n_loaded IS NULL, coalesce(reason, 'no_header'), NULL)"),
+    }
+    draft.replace(FOUND_FILES, found.withColumns(outcome))
+
+
+def load_export_folders(source: str | ExportFolders, store: TableStore, multiline: bool | None = None) -> DataFrame:
+    """`load_staging` from the plain and compressed files of an `Export`. Returns the report on all ``found_files``.
+
+    Each staged row has the ``batch_id``, ``file_name``, first ``line_no`` and ``n_lines`` of its record.
+    """
+    with scratch_step(store.spark), store.transaction() as draft:
+        export = Export(store.spark, source, multiline)
+        clear_staging(draft)
+        add_export_files(draft, ExportFiles(export.records))
+        report_found_files(draft, export.files)
+    return store[FOUND_FILES]
+
+
+def outline_of_records(stored: Snapshot) -> DataFrame:
+    """All staged rows in one shape: whose each is, its code, time, text and amount, and its non-null ``n_values``."""
+
+    def outline(table: str, rows: DataFrame) -> DataFrame:
+        values = [f"{patient_column(table, rows.columns) or 'string(NULL)'} AS patient"]
+        for shared, (sql_type, headers) in _OUTLINE.items():
+            names = (export_column(table, header).name for header in headers)
+            own = next((name for name in names if name in rows.columns), "NULL")
+            values.append(f"CAST({own} AS {sql_type}) AS {shared}")
+        filled = " + ".join(f"int(`{name}` IS NOT NULL)" for name in rows.columns if name not in PROVENANCE)
+        return rows.selectExpr(*values, f"{filled} AS n_values")
+
+    outlines = stack({table: outline(table, rows) for table, rows in staged_tables(stored).items()}, "table_name")
+    return outlines.select("table_name", "patient", *_OUTLINE, "n_values")

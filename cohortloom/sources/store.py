@@ -50,7 +50,7 @@ class StoredTable:
 
 def _home(table: str) -> str:
     """A table's subfolder. Its name may come from a delivered file, and is never trusted as a path."""
-    if re.fullmatch("[a-z][a-z0-9_]*", table):
+    if re.fullmatch(r"[a-z][a-z0-9_]*|[^/:._][^/:]*\.csv", table):
         return table
     return f"{re.sub('[^a-z0-9]', '-', table.lower())}-{zlib.crc32(table.encode()):08x}"
 

@@ -71,8 +71,12 @@ def distinct_encounters(encounters: DataFrame) -> DataFrame:
 
 
 def latest_delivered(rows: DataFrame) -> DataFrame:
-    """Of the export rows with the same non-null ``id``, the one from the latest batch and line."""
-    return first_per_key(rows.filter("id IS NOT NULL"), ["id"], [-F.col("batch_id"), -F.col("line_no")])
+    """Of the export rows with the same non-null ``id``, the one from the latest batch and line.
+
+    Where a batch has several files of one table, ties between their lines are settled by the rows' content.
+    """
+    order = [-F.col("batch_id"), -F.col("line_no"), F.xxhash64(*rows.columns)]
+    return first_per_key(rows.filter("id IS NOT NULL"), ["id"], order)
 
 
 def of_known_patients(rows: DataFrame, patients: DataFrame, skew_like: DataFrame | Skew | None = None) -> DataFrame:
