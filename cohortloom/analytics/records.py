@@ -10,6 +10,7 @@ from cohortloom.functions.dates import day_of, span_end
 from cohortloom.functions.labels import translate
 from cohortloom.functions.parsing import parse_number
 from cohortloom.operators.joins import lookup
+from cohortloom.operators.membership import KeySet
 from cohortloom.staging import measured, patient_ids
 from cohortloom.vocabulary.concepts import RXNORM, SNOMED, Vocabulary
 
@@ -86,6 +87,9 @@ class ModelRecords:
         self.model = model
         self.vocabulary = Vocabulary(model)
 
+    def _matching(self, events: DataFrame, concepts: DataFrame) -> DataFrame:
+        return lookup(KeySet(concepts.select("concept_id")).skip_to(events), concepts, "concept_id").drop("concept_id")
+
     def patients(self) -> DataFrame:
         return self.model["person_map"].select("patient")
 
@@ -93,7 +97,7 @@ class ModelRecords:
         diagnoses = self.model["condition_occurrence"].selectExpr(
             "patient", "condition_start_date AS start_date", "condition_concept_id AS concept_id"
         )
-        return lookup(diagnoses, concepts, "concept_id").drop("concept_id")
+        return self._matching(diagnoses, concepts)
 
     def drugs(self, concepts: DataFrame) -> DataFrame:
         supplies = self.model["drug_exposure"].select(
@@ -103,7 +107,7 @@ class ModelRecords:
             F.isnotnull("drug_exposure_end_date").alias("has_stop"),
             F.col("drug_concept_id").alias("concept_id"),
         )
-        return lookup(supplies, concepts, "concept_id").drop("concept_id")
+        return self._matching(supplies, concepts)
 
     def measurements(self, tests: Mapping[str, int]) -> DataFrame:
         columns = ("measurement_concept_id", "patient", "measurement_date", "value_as_number")

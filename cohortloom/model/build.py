@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from cohortloom.errors import PreconditionError
 from cohortloom.model import core, costs, directory, eras, events, visits
 from cohortloom.model.core import Sources
-from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap
+from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap, open_key_maps
 from cohortloom.model.summary import records_per_concept
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import Skew
@@ -69,7 +69,7 @@ def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[Key
 
     def extend(key_map: KeyMap) -> tuple[str, DataFrame]:
         unseen = key_map.unseen(staging[key_map.source_table], draft)
-        draft.append(key_map.table, key_map.number(unseen, after=draft.row_count(key_map.table)))
+        key_map.store(draft, key_map.number(unseen, after=draft.row_count(key_map.table)))
         return key_map.source_table, unseen
 
     return ChainMap(dict(map_concurrently(draft.spark, extend, key_maps)), staging)
@@ -78,16 +78,16 @@ def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[Key
 def _append_mapped(
     draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None, tables: Sequence[str]
 ) -> None:
-    key_maps = {key_map.table: draft[key_map.table] for key_map in KEY_MAPS if key_map.table in draft}
+    key_maps = open_key_maps(draft)
     sources = Sources(staging, vocabulary, key_maps, as_of or date.today())
     event_tables = [table for table in tables if table in events.EVENT_TABLES]
 
     def append_events() -> None:
         with scratch_step(draft.spark):
-            keyed = events.with_keys(*events.mapped_events(event_tables, staging, vocabulary), key_maps)
+            numbering = events.numbered_in_last_join(*events.mapped_events(event_tables, staging, vocabulary), key_maps)
 
             def append(table: str) -> None:
-                draft.append(table, events.event_table(table, keyed, after=draft.row_count(table)))
+                draft.append(table, events.event_table(table, numbering, after=draft.row_count(table)))
 
             map_concurrently(draft.spark, append, event_tables)
 
@@ -182,19 +182,23 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
     Rows about a patient get that patient's ``person_id``.
     """
     store.require(*(key_map.table for key_map in KEY_MAPS))
-    key_maps = {key_map.table: store[key_map.table] for key_map in KEY_MAPS}
+    key_maps = open_key_maps(store)
     spans = materialize(visits.encounter_spans(staging))
     care_sites = directory.care_site(staging["organizations"])
     standard_map = maps.source_to_standard(vocabulary)
     checked_mappings = maps.check_local_mappings(local_mappings, vocabulary)
     owners = Skew(record_owners(staging, "encounters", "conditions", "medications", "procedures"), "patient")
-    devices = events.mapped_events(["device_exposure"], staging, vocabulary)
+
+    def device_exposure() -> DataFrame:
+        devices = events.mapped_events(["device_exposure"], staging, vocabulary)
+        return events.event_table("device_exposure", events.numbered_in_last_join(*devices, key_maps))
+
     builders: dict[str, Callable[[], DataFrame]] = {
         "visit_detail": lambda: visits.visit_detail(spans, key_maps),
         "cost": lambda: costs.cost(staging),
         "payer_plan_period": lambda: visits.payer_plan_period(spans),
         "concept_counts": lambda: records_per_concept(staging, vocabulary),
-        "device_exposure": lambda: events.event_table("device_exposure", events.with_keys(*devices, key_maps)),
+        "device_exposure": device_exposure,
         "provider": lambda: directory.provider(staging["providers"], care_sites, vocabulary),
         VISIT_ROLLUP: lambda: visits.merged_visits(spans),
         "drug_era": lambda: eras.drug_era(staging, vocabulary),

@@ -1,16 +1,16 @@
 """Mapping staged events to the model's event tables.
 
-All kinds of event take the same shape and go through the joins together. So each staging table is scanned once, and
-each key map is shuffled at most once, however many model tables come of them.
+All kinds of event take the same shape, and go through the same joins. Each file of an event table is sorted by concept,
+code and date, so that a question about a few of those skips nearly all of its pages.
 
 Events of unknown patients are dropped. Nothing else is: a code without a standard concept maps to 0, an unknown
 encounter leaves the visit null, and dates are carried over as written.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_of
@@ -18,15 +18,19 @@ from cohortloom.functions.parsing import parse_number
 from cohortloom.model.core import EHR_RECORD
 from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import conform, union_all
-from cohortloom.operators.joins import Keys, Skew
-from cohortloom.operators.ranking import number_stored_rows
+from cohortloom.operators.joins import Keys, Skew, lookup
+from cohortloom.operators.ranking import number_stored_rows, running_total
 from cohortloom.runtime.scratch import materialize
-from cohortloom.runtime.sizes import use_all_cores
+from cohortloom.runtime.sizes import is_tiny, shuffle_partitions, use_all_cores
 from cohortloom.schemas import MODEL
 from cohortloom.staging import EVENT_SOURCES, EventSource, Staging, is_textual
 from cohortloom.vocabulary.concepts import SNOMED, UCUM, UNMAPPED, Vocabulary, with_concept
 
 _SOURCES = EVENT_SOURCES | {"devices": EventSource("device", SNOMED, "start_time", "stop_time")}
+_PERSONS_PER_BLOCK = 100_000
+
+# From a table's name and the last id that it has to its new events, with their keys and the next ids.
+Numbering = Callable[[str, int], DataFrame]
 
 
 class EventTable(NamedTuple):
@@ -104,6 +108,40 @@ def with_keys(events: DataFrame, skew: Skew, key_maps: Mapping[str, DataFrame])
     return materialize(keyed, "table_name")
 
 
+def numbered_from_files(keyed: DataFrame) -> Numbering:
+    """Number events `with_keys` by their places in the scratch files."""
+    return lambda table, after: number_stored_rows(keyed.filter(F.col("table_name") == table), f"{table}_id", after)
+
+
+def numbered_in_last_join(events: DataFrame, skew: Skew, key_maps: Mapping[str, DataFrame]) -> Numbering:
+    """Number events in the shuffle that joins them to their persons, so that they are written only once.
+
+    A narrow pass counts each patient's events, and sets a run of ids aside for them. The join brings a run's events
+    together, where they are numbered in the order of their content. So no id depends on how tasks were cut or rerun.
+    A hot patient has many runs, chosen by content too. Content cannot spread copies of one row, so if those are hot,
+    the events are `numbered_from_files` after all.
+    """
+    run = ["patient"]
+    if not is_tiny(skew.rows) and (hot := skew.hot("patient")):
+        if skew.row_hash() is None:
+            return numbered_from_files(with_keys(events, skew, key_maps))
+        spread = F.pmod(skew.row_hash(), F.lit(4 * shuffle_partitions(events.sparkSession)))
+        events = events.withColumn("run_no", F.when(F.xxhash64("patient").isin(*hot), spread).otherwise(0))
+        run.append("run_no")
+    sizes = PERSONS.attach(events.groupBy("table_name", *run).count(), key_maps, even=True)
+    block = F.expr(f"person_id div {_PERSONS_PER_BLOCK}")
+    totals = running_total(sizes, ["table_name"], block, ["person_id", *run[1:]], F.col("count"))
+    runs = materialize(totals.selectExpr("table_name", *run, "person_id", "running_total - count AS n_before"))
+    by_content = Window.partitionBy(*run).orderBy("event_date", *events.drop("table_name", "event_date", *run).columns)
+
+    def numbered(table: str, after: int) -> DataFrame:
+        own, own_runs = (rows.filter(F.col("table_name") == table).drop("table_name") for rows in (events, runs))
+        keyed = lookup(VISITS.attach(own, key_maps, "left", skew_like=skew), own_runs, run, even=True)
+        return keyed.withColumn(f"{table}_id", F.col("n_before") + after + F.row_number().over(by_content))
+
+    return numbered
+
+
 def names_in(table: str) -> dict[str, str]:
     """What a model table calls an event's code, concept, date and, if it has one, end date."""
     prefix, dates = EVENT_TABLES[table].prefix, (name for name, kind in MODEL[table].items() if kind == "date")
@@ -111,14 +149,18 @@ def names_in(table: str) -> dict[str, str]:
     return coded | dict(zip(("event_date", "end_date"), dates))
 
 
-def event_table(table: str, keyed: DataFrame, after: int = 0, **further_columns: str) -> DataFrame:
-    """One table's part of events `with_keys`, numbered from ``after + 1``. Repeated rows stay."""
-    prefix = EVENT_TABLES[table].prefix
+def clustered(table: str, rows: DataFrame) -> DataFrame:
+    """An event table's rows in the order in which its files keep them."""
+    return rows.sortWithinPartitions(*(names_in(table)[name] for name in ("concept_id", "code", "event_date")))
+
+
+def event_table(table: str, numbering: Numbering, after: int = 0, **further_columns: str) -> DataFrame:
+    """One table's events as they are stored, numbered from ``after + 1``. Repeated rows stay."""
+    prefix, numbered = EVENT_TABLES[table].prefix, numbering(table, after)
     # Constant and repeated columns are added last, so that they are neither shuffled nor written twice.
     values = {own: shared for shared, own in names_in(table).items()} | {
         f"{prefix}_type_concept_id": F.lit(EHR_RECORD),
-        f"{prefix}_source_concept_id": "source_concept_id" if "source_concept_id" in keyed.columns else "concept_id",
+        f"{prefix}_source_concept_id": "source_concept_id" if "source_concept_id" in numbered.columns else "concept_id",
         "condition_status_concept_id": F.lit(UNMAPPED),
     }
-    numbered = number_stored_rows(keyed.filter(F.col("table_name") == table), f"{table}_id", after)
-    return conform(numbered, MODEL[table] | further_columns, **values)
+    return clustered(table, conform(numbered, MODEL[table] | further_columns, **values))

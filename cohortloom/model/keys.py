@@ -1,4 +1,7 @@
-"""Dense integer keys for the export's text ids, shared by all model tables."""
+"""Dense integer keys for the export's text ids, shared by all model tables.
+
+The maps are stored in hash buckets of their ids. However large they grow, joins then shuffle only the other side.
+"""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import Skew, lookup
 from cohortloom.operators.ranking import hash_rank
+from cohortloom.runtime.sizes import is_bucketed, is_tiny, shuffle_partitions
+from cohortloom.sources.buckets import Buckets
+from cohortloom.sources.store import Snapshot, Transaction
 
 
 class KeyMap(NamedTuple):
@@ -23,11 +29,32 @@ class KeyMap(NamedTuple):
         ids = rows.selectExpr(f"id AS {self.text_id}").filter(f"{self.text_id} IS NOT NULL").distinct()
         return hash_rank(ids, self.text_id, self.key).withColumn(self.key, F.col(self.key) + after)
 
-    def unseen(self, rows: DataFrame, maps: Mapping[str, DataFrame]) -> DataFrame:
+    def store(self, draft: Transaction, keys: DataFrame) -> None:
+        """Append ``keys`` to the map, in a bucket per shuffle partition. A tiny map makes do with fewer files.
+
+        A map that has outgrown its buckets, or has none, is written anew.
+        """
+        whole = draft[self.table].unionByName(keys) if self.table in draft else keys
+        count = shuffle_partitions(draft.spark)
+        if is_tiny(whole):
+            count = min(count, 4 * draft.spark.sparkContext.defaultParallelism)
+        before = draft.entries[self.table].buckets if self.table in draft else None
+        if before and Buckets(*before).count >= count:
+            draft.append(self.table, keys)
+        else:
+            draft.drop(self.table)
+            draft.append(self.table, whole, buckets=Buckets(self.text_id, count))
+
+    def open(self, stored: Snapshot) -> DataFrame:
+        """The stored map as joins should read it: by its buckets, unless it is going to be broadcast anyway."""
+        return stored[self.table] if is_tiny(stored[self.table]) else stored.in_buckets(self.table)
+
+    def unseen(self, rows: DataFrame, stored: Snapshot) -> DataFrame:
         """The staging ``rows`` whose id has no key yet."""
-        if self.table not in maps:
+        if self.table not in stored:
             return rows
-        return lookup(rows, maps[self.table].select(self.text_id).toDF("id"), "id", "left_anti")
+        known = self.open(stored).select(self.text_id).toDF("id")
+        return lookup(rows, known, "id", "left_anti", in_place=is_bucketed(known))
 
     def attach(
         self,
@@ -35,11 +62,17 @@ class KeyMap(NamedTuple):
         maps: Mapping[str, DataFrame],
         how: str = "inner",
         skew_like: DataFrame | Skew | None = None,
+        even: bool = False,
     ) -> DataFrame:
         """Add the key to ``rows``. An unknown id drops the row, or with ``how="left"`` gives a null key."""
-        return lookup(rows, maps[self.table], self.text_id, how, skew_like=skew_like)
+        table = maps[self.table]
+        return lookup(rows, table, self.text_id, how, skew_like=skew_like, even=even, in_place=is_bucketed(table))
 
 
 PERSONS = KeyMap("person_map", "patients", "patient", "person_id")
 VISITS = KeyMap("visit_map", "encounters", "encounter", "visit_occurrence_id")
 KEY_MAPS = (PERSONS, VISITS)
+
+
+def open_key_maps(stored: Snapshot) -> dict[str, DataFrame]:
+    return {key_map.table: key_map.open(stored) for key_map in KEY_MAPS if key_map.table in stored}

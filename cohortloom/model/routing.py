@@ -12,7 +12,7 @@ from cohortloom.functions.labels import translate
 from cohortloom.model import events
 from cohortloom.model.build import extend_key_maps
 from cohortloom.model.events import EVENT_TABLES
-from cohortloom.model.keys import KEY_MAPS
+from cohortloom.model.keys import KEY_MAPS, open_key_maps
 from cohortloom.operators.frames import stack, summarize_groups
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize, scratch_step
@@ -72,12 +72,13 @@ def route_events(
     """
     with scratch_step(store.spark), store.transaction() as draft:
         draft.drop(*EVENT_TABLES, *(key_map.table for key_map in KEY_MAPS))
-        draft.append_all({each.table: keys_from[each.table] for each in KEY_MAPS if each.table in keys_from})
+        lent = [key_map for key_map in KEY_MAPS if key_map.table in keys_from]
+        map_concurrently(store.spark, lambda key_map: key_map.store(draft, keys_from[key_map.table]), lent)
         extend_key_maps(draft, staging)
-        routed = materialize(_routed(staging, vocabulary, materialize(code_map), draft), "table_name")
+        routed = _routed(staging, vocabulary, materialize(code_map), open_key_maps(draft))
 
         def write(table: str) -> None:
-            draft.append(table, events.event_table(table, routed, source_table="string"))
+            draft.append(table, events.event_table(table, events.numbered_from_files(routed), source_table="string"))
 
         map_concurrently(store.spark, write, EVENT_TABLES)
         n_unmapped = F.count_if(F.col("concept_id") == UNMAPPED).alias("n_unmapped")

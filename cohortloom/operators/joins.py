@@ -82,12 +82,14 @@ def lookup(
     *,
     skew_like: DataFrame | Skew | None = None,
     even: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, safe against hot keys in ``rows``.
 
     ``table`` is broadcast, so that ``rows`` stay where they are, if `fits_broadcast` allows. If it does not fit, the
     hot keys are found from a sample and spread over many tasks; ``even`` says that there can be none. A table that
     dwarfs ``rows``, as stored keys do a new batch, is first cut down to the keys in use, so that it is not shuffled.
+    Nor is one that lies ``in_place``: in buckets of its one key column, with one row per key.
 
     Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for costly
     ``rows``, ``skew_like`` should name the plainer frame that they come from, or a `Skew` that several joins share.
@@ -104,10 +106,10 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     # Spark splits only joins that read two shuffles directly, which a table that is grouped by the key rules out.
-    is_split = skew.adaptive and is_scan(table) and splits_skewed_joins(rows.sparkSession)
+    is_split = skew.adaptive and not in_place and is_scan(table) and splits_skewed_joins(rows.sparkSession)
     if even or is_split or not skew.hot(keys):
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, skew)
+    return (_diverted_join if in_place else _salted_join)(rows, table, keys, how, skew)
 
 
 def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -150,22 +152,46 @@ def _stream_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str)
     return _join_on_salts(rows, F.pmod(F.xxhash64(*_comparable(rows)), n_salts), table, n_salts, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
-    """Join with the rows of each hot key spread over many salts, and its ``table`` rows copied to each.
+def _with_draw(rows: DataFrame, is_hot: Column, skew: Skew) -> tuple[DataFrame, Column]:
+    """The rows, and a number for each by which the hot ones can be spread.
 
-    A row must get the same salt when its task reruns, or rows could be lost or doubled along with an executor. So the
-    salt is never random, but comes from the row's content or, where that is not enough, from its position.
+    A row must get the same number when its task reruns, or rows could be lost or doubled along with an executor. So it
+    is never random, but comes from the row's content or, where that is not enough, from its position.
     """
+    if (draw := skew.row_hash()) is not None:
+        return rows, draw
+    if not is_scan(rows, "Generate"):
+        # Files are always read in the same order, but the output of a shuffle is not.
+        whole_row = (F.xxhash64(*_comparable(rows)), F.struct(*_comparable(rows)))
+        rows = rows.sortWithinPartitions(*(F.when(is_hot, order) for order in whole_row))
+    return rows, F.hash(F.monotonically_increasing_id())
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
+    """Join with the rows of each hot key spread over many salts, and its ``table`` rows copied to each."""
     hot, n_salts = skew.hot(keys), F.lit(max(shuffle_partitions(rows.sparkSession), _MIN_SALTS))
     is_hot = F.xxhash64(*keys).isin(*hot)
-    draw = skew.row_hash()
-    if draw is None:
-        draw = F.hash(F.monotonically_increasing_id())
-        if not is_scan(rows, "Generate"):
-            # Files are always read in the same order, but the output of a shuffle is not.
-            whole_row = (F.xxhash64(*_comparable(rows)), F.struct(*_comparable(rows)))
-            rows = rows.sortWithinPartitions(*(F.when(is_hot, order) for order in whole_row))
+    rows, draw = _with_draw(rows, is_hot, skew)
     # Equal values hash alike only if they have the same type.
     matches_hot = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys)).isin(*hot)
     salt = F.when(is_hot, F.pmod(draw, n_salts)).otherwise(0)
     return _join_on_salts(rows, salt, table, F.when(matches_hot, n_salts).otherwise(1), keys, how)
+
+
+def _diverted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, skew: Skew) -> DataFrame:
+    """Join to a table that a salt would take out of its buckets.
+
+    Rows of hot keys pass through the buckets under made-up keys, and get their match from a broadcast instead. That
+    has a row for each hot key at most.
+    """
+    (key,) = keys
+    is_hot, match = F.xxhash64(key).isin(*skew.hot(keys)), F.struct(*table.columns)
+    rows, draw = _with_draw(rows, is_hot, skew)
+    routed = rows.withColumn("_route", F.when(is_hot, draw.cast(table.schema[key].dataType)).otherwise(F.col(key)))
+    joined = routed.join(table.select(F.col(key).alias("_route"), match.alias("_cold")), "_route", "left")
+    joined = joined.join(F.broadcast(table.filter(is_hot).select(key, match.alias("_hot"))), key, "left")
+    found = F.when(is_hot, F.col("_hot")).otherwise(F.col("_cold"))
+    if how != "left":
+        joined = joined.filter(found.isNull() == (how == "left_anti"))
+    added = (found[name].alias(name) for name in table.columns if name != key and how in ("inner", "left"))
+    return joined.select(*rows.columns, *added)

@@ -69,6 +69,14 @@ def is_scan(rows: DataFrame, *further_steps: str) -> bool:
     return plan.children().isEmpty()
 
 
+def is_bucketed(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a selection from files that Spark knows to be in hash buckets."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    if source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return False
+    return source.catalogTable().get().bucketSpec().isDefined() and is_scan(rows)
+
+
 def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal out the rows of a few small files, evenly or ``by`` some columns. Large inputs are left alone.
 

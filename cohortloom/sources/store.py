@@ -27,6 +27,7 @@ from cohortloom.runtime.scratch import scratch_path
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import Columns, ddl
 from cohortloom.sources import formats, keyed
+from cohortloom.sources.buckets import Buckets, read_buckets, write_buckets
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     n_changed_rows: int = 0
+    buckets: Buckets | None = None
 
 
 def _home(table: str) -> str:
@@ -92,6 +94,13 @@ class Snapshot(Mapping[str, DataFrame]):
         """The table's rows that match one of the ``keys``, at a cost that follows the keys; see `keyed.rows_for`."""
         return keyed.rows_for(keys, *self._base_and_changes(self.entries[table]), self.entries[table].key)
 
+    def in_buckets(self, table: str) -> DataFrame:
+        """The table, such that Spark knows its buckets if it was stored in any."""
+        entry = self.entries[table]
+        if not entry.buckets or entry.changes:
+            return self[table]
+        return read_buckets(self.spark, self.paths(table), ddl(entry.columns), *entry.buckets)
+
     def get_or_empty(self, table: str, columns: Columns) -> DataFrame:
         """The table, or if nothing was ever written to it, an empty one with the given columns."""
         return self[table] if table in self else empty_table(self.spark, columns)
@@ -131,35 +140,44 @@ class Transaction(Snapshot):
         self.append(table, rows, file_format or (before.file_format if before else "parquet"))
 
     def _write(
-        self, table: str, rows: DataFrame, file_format: str, partition_by: str | None = None
+        self, table: str, rows: DataFrame, like: StoredTable, partition_by: str | None = None
     ) -> tuple[list[str], int]:
         """Write to a new folder, and return the folders that hold the rows, and their number."""
+        file_format = like.file_format
         parent = _DRAFTS if file_format == "csv" else f"{_home(table)}.{file_format}"
         folder, counter = f"{parent}/{uuid.uuid4().hex}", Observation()
         path, counted = f"{self.folder}/{folder}", rows.observe(counter, F.count("*").alias("n_rows"))
-        if partition_by:
+        written = [folder]
+        if like.buckets:
+            write_buckets(counted, path, *like.buckets)
+        elif partition_by:
             formats.writer(counted.withColumn("part", F.col(partition_by)), file_format).save(path, partitionBy="part")
             written = [f"{folder}/{name}" for name in filesystem.list_folders(self.spark, path)]
         else:
             formats.writer(counted, file_format).save(path)
-            written = [folder]
         log.info("%s: %d rows written", table, counter.get["n_rows"])
         return written, counter.get["n_rows"]
 
     def append(
-        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
-        """Add rows by column name, starting the table in ``file_format`` if need be. New columns widen it."""
-        before = self.entries.get(table, StoredTable(file_format, dict(rows.dtypes)))
+        """Add rows by column name. A new table starts in ``file_format`` and ``buckets``. New columns widen it."""
+        before = self.entries.get(table, StoredTable(file_format, dict(rows.dtypes), buckets=buckets))
         if rows.dtypes != list(before.columns.items()):
             rows = union_all([self[table].limit(0), rows])
         # All files of a CSV table share one header, and changes would hide rows that are appended after them.
         if before.changes or before.file_format == "csv" and rows.columns != list(before.columns):
             self.replace(table, union_all([self[table], rows]))
             return
-        written, n_added = self._write(table, rows, before.file_format, partition_by)
+        written, n_added = self._write(table, rows, before, partition_by)
         folders = before.folders + written if n_added or not before.folders else before.folders
-        self.entries[table] = StoredTable(before.file_format, dict(rows.dtypes), folders, before.n_rows + n_added)
+        n_rows = before.n_rows + n_added
+        self.entries[table] = replace(before, columns=dict(rows.dtypes), folders=folders, n_rows=n_rows)
 
     def append_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         map_concurrently(self.spark, lambda name: self.append(name, tables[name], file_format), tables)
@@ -186,7 +204,7 @@ class Transaction(Snapshot):
     def _with_change(self, table: str, entry: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
         typed = (F.col(f"`{name}`").cast(sql_type) for name, sql_type in entry.columns.items())
         change = rows.select(*typed, F.lit(len(entry.changes)).alias(keyed.CHANGE_NO))
-        written, n = self._write(table, change.sortWithinPartitions(*key), "parquet")
+        written, n = self._write(table, change.sortWithinPartitions(*key), entry)
         if not n:
             return entry
         return replace(entry, key=list(key), changes=entry.changes + written, n_changed_rows=entry.n_changed_rows + n)
