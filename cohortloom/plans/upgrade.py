@@ -1,11 +1,13 @@
 """Moving a stored model to a new vocabulary release, without its exports and without changing any row id."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import PreconditionError
 from cohortloom.model.build import CORE_TABLES
-from cohortloom.model.events import EVENT_TABLES
+from cohortloom.model.events import EVENT_TABLES, clustered, names_in
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.filesystem import qualified
@@ -21,7 +23,7 @@ REMAPPED_TABLES = tuple(table for table in CORE_TABLES if table in EVENT_TABLES)
 
 
 def _remapped(table: str, events: DataFrame, release: Vocabulary) -> DataFrame:
-    """Add each event's ``old_concept_id``, and the ``new_concept_id`` that the release gives its source code.
+    """The events with the concept that the release gives their source code, and beside it their ``old_concept_id``.
 
     An event keeps its concept if that is still a standard one for the code. Otherwise it gets the least such, or 0.
     """
@@ -30,37 +32,40 @@ def _remapped(table: str, events: DataFrame, release: Vocabulary) -> DataFrame:
     by_code = release.codes(mapping.vocabulary_id).groupBy(F.col("code").alias(code))
     candidates = reusable(by_code.agg(F.collect_set("concept_id").alias("candidates")))
     new = F.coalesce(F.when(F.array_contains("candidates", old), old), F.array_min("candidates"), F.lit(UNMAPPED))
-    return lookup(events, candidates, code, "left").withColumns({"old_concept_id": old, "new_concept_id": new})
+    moved = dict.fromkeys((f"{mapping.prefix}_concept_id", f"{mapping.prefix}_source_concept_id"), new)
+    remapped = lookup(events, candidates, code, "left").withColumn("old_concept_id", old).withColumns(moved)
+    return clustered(table, remapped.select(*events.columns, "old_concept_id"))
 
 
 def upgrade_model(model: TableStore, release: VocabularyFiles, upgraded: TableStore) -> DataFrame:
     """Fill ``upgraded``, in one step, with the release and a copy of the model whose events have its concepts.
 
     Only the concept and the source concept of the `REMAPPED_TABLES` change. All other tables are copied as they are,
-    so derived ones should be rebuilt. Returns the rows and persons per table, old concept and new concept.
+    so derived ones should be rebuilt. Returns the rows and persons per table, old concept and new concept, counted from
+    the written files. These keep the old concept in a further column, which is no part of the table.
     """
     spark = model.spark
     model.require(*CORE_TABLES)
     if qualified(spark, model.folder) == qualified(spark, upgraded.folder):
         raise PreconditionError("The upgraded model needs a folder of its own.")
-    remapped = {}
+    written = {}
     with upgraded.transaction() as draft:
         draft.drop(*upgraded)
         draft.marks = dict(model.marks)
         draft.append_all(release.tables())
 
         def copy(table: str) -> None:
-            rows = model[table]
+            entry = model.entries[table]
             if table in REMAPPED_TABLES:
-                remapped[table], prefix = _remapped(table, rows, Vocabulary(draft)), EVENT_TABLES[table].prefix
-                moved = dict.fromkeys((f"{prefix}_concept_id", f"{prefix}_source_concept_id"), F.col("new_concept_id"))
-                rows = remapped[table].withColumns(moved).select(*rows.columns)
-            draft.append(table, rows, model.entries[table].file_format)
+                draft.append(table, _remapped(table, model[table], Vocabulary(draft)))
+                new = F.col(names_in(table)["concept_id"]).alias("new_concept_id")
+                written[table] = draft[table].select("old_concept_id", new, "person_id")
+                draft.entries[table] = replace(draft.entries[table], columns=entry.columns)
+            else:
+                draft.append(table, model[table], entry.file_format, buckets=entry.buckets)
 
         map_concurrently(spark, copy, [table for table in model if table not in VOCABULARY])
-    pair = ("old_concept_id", "new_concept_id")
-    moves = stack({table: remapped[table].select(*pair, "person_id") for table in REMAPPED_TABLES}, "table_name")
-    return moves.groupBy("table_name", *pair).agg(
+    return stack(written, "table_name").groupBy("table_name", "old_concept_id", "new_concept_id").agg(
         F.count("*").alias("n_rows"), F.count_distinct("person_id").alias("n_persons")
     )
 
