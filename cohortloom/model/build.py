@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import PreconditionError
-from cohortloom.model import core, costs, directory, eras, events, visits
+from cohortloom.model import core, costs, directory, eras, events, tallies, visits
 from cohortloom.model.core import Sources
 from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap, open_key_maps
-from cohortloom.model.summary import records_per_concept
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import Skew
 from cohortloom.runtime.scratch import materialize, scratch_step
@@ -41,7 +40,7 @@ DERIVED_TABLES = (
     "visit_detail",
     "cost",
     "payer_plan_period",
-    "concept_counts",
+    tallies.CONCEPT_COUNTS,
     "device_exposure",
     "drug_era",
     "dose_era",
@@ -102,10 +101,13 @@ def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as
     """Map further records and append them to the core tables. ``as_of`` defaults to today.
 
     Stored rows and keys never change, and every numbering goes on without a gap. Patients and encounters that
-    the model already has are ignored; events are linked to old and new ones alike.
+    the model already has are ignored; events are linked to old and new ones alike. Of the derived tables, only the
+    concept counts are kept current.
     """
     new = extend_key_maps(draft, staging)
     _append_mapped(draft, new, vocabulary, as_of, CORE_TABLES)
+    if tallies.PERSON_BITMAPS in draft:
+        tallies.count_records(draft, new, vocabulary)
     if not draft.marks.get(MADE_FROM_FILES):
         draft.append_all({kept_as: new[table] for table, kept_as in APPENDED_RECORDS.items()})
 
@@ -139,7 +141,8 @@ def replace_tables(
 
 def clear_model(draft: Transaction) -> None:
     """Drop the key maps and every table that was made with them."""
-    draft.drop(*(key_map.table for key_map in KEY_MAPS), *CORE_TABLES, *DERIVED_TABLES, VISIT_ROLLUP)
+    draft.drop(*(key_map.table for key_map in KEY_MAPS), *CORE_TABLES)
+    draft.drop(*DERIVED_TABLES, VISIT_ROLLUP, tallies.PERSON_BITMAPS)
     # The files that were appended to the old model go with it, and may be appended again.
     draft.drop(MAPPED_FILES, UNMAPPED_LINES, *APPENDED_RECORDS.values())
     for mark in (MADE_FROM_FILES, MODEL_FOLLOWS_STAGING):
@@ -197,7 +200,6 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
         "visit_detail": lambda: visits.visit_detail(spans, key_maps),
         "cost": lambda: costs.cost(staging),
         "payer_plan_period": lambda: visits.payer_plan_period(spans),
-        "concept_counts": lambda: records_per_concept(staging, vocabulary),
         "device_exposure": device_exposure,
         "provider": lambda: directory.provider(staging["providers"], care_sites, vocabulary),
         VISIT_ROLLUP: lambda: visits.merged_visits(spans),
@@ -219,4 +221,8 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
                 rows = PERSONS.attach(rows, key_maps, skew_like=owners)
             draft.replace(table, rows)
 
-        map_concurrently(store.spark, build, builders)
+        run_concurrently(
+            store.spark,
+            lambda: map_concurrently(store.spark, build, builders),
+            lambda: tallies.recount(draft, staging, vocabulary),
+        )

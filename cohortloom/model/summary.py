@@ -64,11 +64,15 @@ def rows_and_persons(model: Mapping[str, DataFrame], tables: Iterable[str]) -> D
     return summarize_each(narrow, "table_name", n_persons.alias("n_persons"))
 
 
-def records_per_concept(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
-    """The records and exact distinct persons of every concept, 0 included, in each model table of events."""
+def events_by_concept(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
+    """Each staged event's ``table_name`` and ``patient``, once for each ``concept_id`` that it has, or else for 0."""
     table = F.when(F.col("is_textual"), "observation").otherwise(translate(F.col("event_kind"), _TABLE_OF_KIND))
     events = coded_events(staging).select(table.alias("table_name"), "patient", *CODE_KEY)
     mapped = lookup(events, standard_event_codes(vocabulary), CODE_KEY, "left")
-    mapped = mapped.withColumn("concept_id", or_unmapped("concept_id"))
-    counts = usage(mapped, staging["patients"], "table_name", "concept_id")
+    return mapped.withColumn("concept_id", or_unmapped("concept_id"))
+
+
+def records_per_concept(staging: Staging, vocabulary: Vocabulary) -> DataFrame:
+    """The records and exact distinct persons of every concept, 0 included, in each model table of events."""
+    counts = usage(events_by_concept(staging, vocabulary), staging["patients"], "table_name", "concept_id")
     return counts.withColumnsRenamed({"n_rows": "n_records", "n_patients": "n_persons"})

@@ -118,7 +118,7 @@ def append_batches(lines: DataFrame, vocabulary: Vocabulary, store: TableStore,
 
     The files that were added are recorded in the same step, so a second run adds none of them again, and their
     unreadable lines are kept. A model that was made from files gets the new rows in its staging tables too.
-    Derived tables have to be rebuilt afterwards.
+    Derived tables other than the concept counts have to be rebuilt afterwards.
     """
     store.require(*build.CORE_TABLES, *(key_map.table for key_map in KEY_MAPS))
     n_before = translate(F.col("table_name"), {name: store.row_count(name) for name in build.CORE_TABLES}, "bigint")

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from cohortloom.analytics.cohort import find_cohort
 from cohortloom.analytics.records import Records
+from cohortloom.model import tallies
+from cohortloom.model.build import extend_key_maps
+from cohortloom.model.keys import PERSONS
 from cohortloom.operators.ranking import hash_rank
 from cohortloom.runtime.scratch import materialize, reusable
 from cohortloom.sources.export_files import read_export_table
 from cohortloom.sources.store import TableStore
-from cohortloom.staging import distinct_patients, latest_delivered
+from cohortloom.staging import Staging, distinct_patients, latest_delivered
+from cohortloom.vocabulary.concepts import Vocabulary
 
 REGISTER = "person_register"
 COHORT = "disease_cohort"
+FIRST_COUNTS = "first_concept_counts"
+_COUNTED = "counted_deliveries"
 _DEMOGRAPHICS = ("birthdate", "deathdate", "gender", "race", "ethnicity")
 
 
@@ -76,3 +82,25 @@ def refresh_cohort(new_records: Records, code: str, store: TableStore) -> DataFr
         draft.upsert(COHORT, changes.select(*found.columns), "patient")
     compared = store[COHORT].join(before.selectExpr(*as_previous), "patient", "left")
     return compared.withColumn("change_kind", change_kind).drop("was_member")
+
+
+def count_delivery(name: str, staging: Staging, vocabulary: Vocabulary, store: TableStore) -> None:
+    """Add a delivery's events to the stored concept counts, unless one of that ``name`` was counted before.
+
+    Its patients join those of earlier deliveries. Counts, bitmaps and the name are published together.
+    """
+    counted = store.marks.get(_COUNTED, [])
+    if name in counted:
+        return
+    with store.transaction() as draft:
+        extend_key_maps(draft, staging, [PERSONS])
+        tallies.count_records(draft, staging, vocabulary)
+        if not counted:
+            draft.replace(FIRST_COUNTS, draft[tallies.CONCEPT_COUNTS])
+        draft.marks[_COUNTED] = [*counted, name]
+
+
+def counts_then_and_now(store: TableStore) -> DataFrame:
+    """Each concept's records and persons after the first `count_delivery`, and after all."""
+    first = store[FIRST_COUNTS].toDF(*tallies.CONCEPT, "n_records_before", "n_persons_before")
+    return first.join(store[tallies.CONCEPT_COUNTS], tallies.CONCEPT, "right").fillna(0)

@@ -6,6 +6,7 @@ Each stores its tables under ``output``, or in scratch space if that is not give
 from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cohortloom.sources.export_files import ExportFiles
 from cohortloom.sources.staging_store import outline_of_records
 from cohortloom.sources.store import TableStore
 from cohortloom.sources.vocabulary_files import VocabularyFiles
-from cohortloom.staging import patient_ids
+from cohortloom.staging import EVENT_SOURCES, patient_ids
 from cohortloom.study import DEFAULT_DEMOGRAPHICS, DEFAULT_STUDY, Demographics, Study
 from cohortloom.vocabulary.concepts import Vocabulary
 
@@ -216,3 +217,23 @@ def refresh_cohort_incrementally(
     if incremental.COHORT not in store:
         apply_exports(F.col("exported_on") < since)
     return apply_exports(F.col("exported_on") >= since)
+
+
+def refresh_concept_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    appended_from: Sequence[date] = (date(2021, 1, 1), date(2023, 1, 1)),
+) -> DataFrame:
+    """Count each concept's records and persons in the earlier exports, then update the counts from later ones alone.
+
+    Each of the ascending days in ``appended_from`` starts a further delivery. The counts are kept in
+    ``<output>/counts``, where a delivery that was counted before adds nothing.
+    """
+    data, store = Dataset(spark, data_dir), TableStore(spark, f"{output or scratch_path(spark)}/counts")
+    for start, stop in pairwise([None, *appended_from, None]):
+        is_within = F.lit(True) if start is None else F.col("exported_on") >= start
+        is_within = is_within if stop is None else is_within & (F.col("exported_on") < stop)
+        delivered = ChainMap({table: data[table].filter(is_within) for table in EVENT_SOURCES}, data)
+        incremental.count_delivery(f"{start or ''}..{stop or ''}", delivered, Vocabulary(data), store)
+    return incremental.counts_then_and_now(store)
