@@ -12,7 +12,7 @@ from cohortloom.catalog import ready_made_queries
 from cohortloom.errors import PreconditionError
 from cohortloom.model.build import CORE_TABLES, DERIVED_TABLES, build_derived, source_records
 from cohortloom.model.summary import rows_and_persons
-from cohortloom.plans import analyse, etl, extract, stages, upgrade
+from cohortloom.plans import analyse, cutting, etl, extract, stages, upgrade
 from cohortloom.plans.config import KEEP_RULES, read_settings, run_config_from, study_from
 from cohortloom.plans.inputs import open_staging, open_vocabulary
 from cohortloom.quality.integrity import integrity_report
@@ -148,6 +148,12 @@ def _characterize(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return analyse.run_characterization(spark, arguments.model, arguments.results, code)
 
 
+def _cut(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Copy a model's disease cohort, with the vocabulary that it needs, into a model of its own."""
+    vocabulary = open_vocabulary(spark, arguments.vocabulary_dir) if arguments.vocabulary_dir else None
+    return cutting.cut_model(spark, arguments.model, arguments.output, study_from(_settings(arguments)), vocabulary)
+
+
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the subfolders of an output folder that hold only earlier versions, and may be removed."""
     for path in TableStore(spark, arguments.folder).superseded_paths():
@@ -213,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         reading.add_argument("--delimiter", default="\t", help="of the vocabulary files (default: tab)")
     command(_characterize, "model", "results", options=["config", "disease_code"])
+    command(_cut, "model", "output", options=["config", "disease_code", "vocabulary_dir"])
     command(_superseded, "folder")
     command(_verify, "model")
     analysis = command(_analyse, "model", "results", options=["config", "disease_code"])

@@ -58,6 +58,8 @@ VISIT_ROLLUP = "visit_rollup"
 MAPPED_FILES = "mapped_files"
 # Marks a model that was started from export files rather than from typed tables.
 MADE_FROM_FILES = "made_from_files"
+# Marks a model that was cut out of another, whose ids it keeps.
+IS_CUT = "is_cut"
 # Where a model of typed tables keeps the records that were appended to it, and the lines that could not be read.
 APPENDED_RECORDS = {table: f"appended_{table}" for table in STAGED_TABLES}
 UNMAPPED_LINES = "appended_quarantine"
@@ -65,6 +67,8 @@ UNMAPPED_LINES = "appended_quarantine"
 
 def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[KeyMap] = KEY_MAPS) -> Staging:
     """Give new ids the next keys. Returns ``staging`` without the patients and encounters that had a key."""
+    if IS_CUT in draft.marks:
+        raise PreconditionError(f"The model in {draft.folder} is a cut, whose ids have gaps; add to its source.")
 
     def extend(key_map: KeyMap) -> tuple[str, DataFrame]:
         unseen = key_map.unseen(staging[key_map.source_table], draft)
@@ -145,7 +149,7 @@ def clear_model(draft: Transaction) -> None:
     draft.drop(*DERIVED_TABLES, VISIT_ROLLUP, tallies.PERSON_BITMAPS)
     # The files that were appended to the old model go with it, and may be appended again.
     draft.drop(MAPPED_FILES, UNMAPPED_LINES, *APPENDED_RECORDS.values())
-    for mark in (MADE_FROM_FILES, MODEL_FOLLOWS_STAGING):
+    for mark in (MADE_FROM_FILES, MODEL_FOLLOWS_STAGING, IS_CUT):
         draft.marks.pop(mark, None)
 
 

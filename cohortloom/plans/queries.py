@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortloom.analytics.records import StagedRecords
 from cohortloom.model.build import ensure_core, ensure_tables
 from cohortloom.model.summary import core_summary
-from cohortloom.plans import analyse, etl, extract, incremental, stages, upgrade
+from cohortloom.plans import analyse, cutting, etl, extract, incremental, stages, upgrade
 from cohortloom.plans.config import RunConfig
 from cohortloom.runtime.scratch import scratch_path, scratch_step
 from cohortloom.selection.quota import default_quota
@@ -107,6 +107,18 @@ def upgrade_cdm_vocabulary(spark: SparkSession, data_dir: str, output: str | Non
     return upgrade.upgrade_model(model, VocabularyFiles(data["vocab_lines"]), upgraded)
 
 
+def cut_study_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Cut a model down to the cohort and the vocabulary that it needs, and count each table before and after.
+
+    The model in ``output`` is only read, and is first built if there is none. The cut goes to ``<output>/cut``.
+    """
+    data, model = Dataset(spark, data_dir), TableStore(spark, output)
+    ensure_core(model, data, Vocabulary(data), study.as_of)
+    return cutting.cut_model(spark, model.folder, f"{model.folder}/cut", study, Vocabulary(data))
+
+
 def extract_study_from_exports(
     spark: SparkSession,
     data_dir: str,
