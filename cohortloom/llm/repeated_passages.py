@@ -29,13 +29,14 @@ from cohortloom.llm.workers import document_chunks, text_function
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize, scratch_path, scratch_step
-from cohortloom.runtime.sizes import shuffle_partitions
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # A path is crowded if it alone would fill this share of a group.
 _CROWDED_SHARE = 1 / 8
-_MARKS = "key struct<digest bigint NOT NULL, doc_id bigint>, first int, last int, is_repeat boolean"
+# Tells rows apart even where ids are null or repeated.
+_KEY = ("digest", "id")
+_MARKS = "digest bigint, id bigint, first int, last int, is_repeat boolean"
 _CLEANED = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>"
 
 
@@ -47,7 +48,13 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
         return as_lists(picked.row, len(chunk), path=picked.path, **places)
 
     picks = text_function(texts.sparkSession, pick, "array<struct<path bigint, first int, lead int, n_windows int>>")
-    return texts.select("key", F.inline(picks("text")))
+    return texts.select("digest", F.zeroifnull("given_id").alias("id"), F.inline(picks("text")))
+
+
+def _joined(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Every such join shuffles the same columns of the ``texts`` in the same way, so Spark does that only once."""
+    same_row = (F.col("digest") == F.col("its_digest")) & (F.zeroifnull("given_id") == F.col("id"))
+    return texts.join(found.withColumnRenamed("digest", "its_digest").hint("merge"), same_row, how)
 
 
 def partition_paths(paths: DataFrame, depth: int, group_size: int) -> DataFrame:
@@ -69,7 +76,7 @@ def partition_paths(paths: DataFrame, depth: int, group_size: int) -> DataFrame:
 
 
 def _grouped_suffixes(texts: DataFrame, window: int, group_size: int) -> DataFrame:
-    """Per ``key`` that has any, the ``suffixes`` that share their path, each with the ``prefix`` of its group."""
+    """Per row that has any, the ``suffixes`` that share their path, each with the ``prefix`` of its group."""
     spark = texts.sparkSession
     folder = scratch_path(spark)
     with scratch_step(spark):
@@ -78,7 +85,7 @@ def _grouped_suffixes(texts: DataFrame, window: int, group_size: int) -> DataFra
         prefixes = materialize(partition_paths(shared, suffix_trees.path_words(window), group_size))
         # A set, because identical rows share a key, and each of them will fetch the words of all these suffixes.
         listed = F.collect_set(F.struct("prefix", "first", "lead", "n_windows"))
-        grouped = lookup(suffixes, prefixes, "path").groupBy("key").agg(listed.alias("suffixes"))
+        grouped = lookup(suffixes, prefixes, "path").groupBy(*_KEY).agg(listed.alias("suffixes"))
         grouped.write.parquet(folder)
     return spark.read.schema(grouped.schema).parquet(folder)
 
@@ -93,7 +100,7 @@ def _passages(texts: DataFrame, grouped: DataFrame, window: int, crowded: bool)
     chosen = grouped.withColumn("suffixes", F.filter("suffixes", lambda suffix: suffix.prefix.isNull() == crowded))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     passages = let(words, lambda known: F.transform("suffixes", lambda suffix: with_passage(suffix, known)))
-    return texts.join(chosen.filter("size(suffixes) > 0").hint("merge"), "key").select("key", F.inline(passages))
+    return _joined(texts, chosen.filter("size(suffixes) > 0")).select(*_KEY, F.inline(passages))
 
 
 def _marks_from_subtrees(passages: DataFrame, window: int) -> DataFrame:
@@ -101,7 +108,8 @@ def _marks_from_subtrees(passages: DataFrame, window: int) -> DataFrame:
         words, _ = numbered_words(group["passage"].cast(pa.large_string()).combine_chunks())
         first, last = suffix_trees.repeated_windows(words, group["lead"].to_numpy(), window)
         places = ((group["first"].to_numpy() + each).astype(np.int32) for each in (first, last))
-        return pa.table([group["key"], *places, last >= 0], ["key", "first", "last", "is_repeat"]).filter(last >= 0)
+        columns = [*group.select(_KEY).columns, *places, last >= 0]
+        return pa.table(columns, [*_KEY, "first", "last", "is_repeat"]).filter(last >= 0)
 
     return passages.drop("n_windows").groupBy("prefix").applyInArrow(search, _MARKS)
 
@@ -111,13 +119,11 @@ def _marks_from_counts(passages: DataFrame, grouped: DataFrame, window: int) ->
     windows = passages.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
     halves = (F.xxhash64(F.lit(half), F.slice("passage", F.col("shift") + 1, window)) for half in range(2))
     nodes = windows.groupBy(*halves).agg(
-        F.count("*").alias("n_leaves"),
-        *(F.max(f"key.{name}").alias(name) for name in ("digest", "doc_id")),
-        F.expr("max(first + shift) AS first"),
+        F.count("*").alias("n_leaves"), *(F.max(name).alias(name) for name in _KEY), F.expr("max(first + shift) AS at")
     )
-    alone = nodes.filter("n_leaves = 1").selectExpr("struct(digest, doc_id)", "first", "first", "false")
-    crowded = grouped.select("key", F.inline("suffixes")).filter("prefix IS NULL")
-    return crowded.selectExpr("key", "first", "first + n_windows - 1", "true").union(alone)
+    alone = nodes.filter("n_leaves = 1").selectExpr(*_KEY, "at", "at", "false")
+    crowded = grouped.select(*_KEY, F.inline("suffixes")).filter("prefix IS NULL")
+    return crowded.selectExpr(*_KEY, "first", "first + n_windows - 1", "true").union(alone)
 
 
 def _word_starts(content: Ragged) -> Ragged:
@@ -173,18 +179,16 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, group_si
     is empty, and a very long one is searched whole. Every row is a document of its own, even if its id is null or
     repeated; so repeated rows repeat each other. An empty table gives no rows. Other columns are ignored.
     """
-    key = F.struct(F.xxhash64("text", "copy").alias("digest"), "doc_id")
-    keyed = numbered_copies(documents).select(key.alias("key"), "text")
-    grouped = _grouped_suffixes(keyed, min_words, group_size)
-
-    texts = keyed.repartition(shuffle_partitions(documents.sparkSession), "key")
+    rows = numbered_copies(documents).withColumnRenamed("doc_id", "given_id")
+    texts = rows.select(F.xxhash64("given_id", "text", "copy").alias("digest"), "given_id", "text")
+    grouped = _grouped_suffixes(texts, min_words, group_size)
     marks = _marks_from_subtrees(_passages(texts, grouped, min_words, crowded=False), min_words).union(
         _marks_from_counts(_passages(texts, grouped, min_words, crowded=True), grouped, min_words)
     )
-    by_text = marks.groupBy("key").agg(F.collect_set(F.struct("first", "last", "is_repeat")).alias("marks"))
-    marked = texts.join(by_text.hint("merge"), "key", "left")
+    by_text = marks.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "last", "is_repeat")).alias("marks"))
+    marked = _joined(texts, by_text, "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(chunk, found, min_words) for found, chunk in document_chunks(batches, beside="found"))
 
-    return marked.select("text", F.struct("key.doc_id", "marks").alias("found")).mapInArrow(cut, _CLEANED)
+    return marked.select("text", F.struct("given_id", "marks").alias("found")).mapInArrow(cut, _CLEANED)

@@ -60,4 +60,4 @@ def test_a_stage_carries_columns_of_any_type_through_its_skewed_joins(spark, wit
     extra = {"tags": F.create_map(F.lit("id"), "doc_id"), "raw.json": F.parse_json(F.lit("[1]"))}
     result = materialize(stage(spark, plain.withColumns(extra).repartition(3), ""))
     assert rows_of(result.drop(*extra)) == rows_of(stage(spark, plain, ""))
-    assert name == "packing" or result.filter("tags.id IS DISTINCT FROM doc_id OR string(`raw.json`) != '[1]'").isEmpty()
+    assert name == "packing" or result.filter("NOT tags.id <=> doc_id OR string(`raw.json`) != '[1]'").isEmpty()

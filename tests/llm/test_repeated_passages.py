@@ -15,7 +15,7 @@ from cohortloom.llm.repeated_passages import partition_paths, remove_repeated_pa
 from cohortloom.llm.suffix_trees import BITS_PER_WORD, SuffixTree
 from cohortloom.operators.frames import small_table
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows, physical_plan, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, spark_settings
 
 
 def words_of(text: str | None) -> list[str]:
@@ -74,8 +74,9 @@ def test_the_sample_with_one_shuffle_of_its_texts(spark, data_root):
     ]
     result = queries.texts_without_repeats(spark, str(data_root / "sf0.01"))
     assert_rows(result, wanted)
-    reused = re.findall(r"\) ReusedExchange.*\nOutput \[\d+\]: \[(.*)\]", physical_plan(result))
-    assert any("text#" in columns for columns in reused)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        reused = re.findall(r"\) ReusedExchange.*\nOutput \[\d+\]: \[(.*)\]", physical_plan(result.select("doc_id")))
+    assert sum("text#" in columns for columns in reused) == 2
 
 
 def test_an_empty_table(spark):
