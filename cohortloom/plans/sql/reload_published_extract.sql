@@ -1,5 +1,5 @@
 -- The drawn patients' staged and exported records, and all records that are about no patient, as a reload finds them.
--- uses: accepted_export_lines
+-- uses: export_verdicts
 WITH staged(table_name, patient, code, event_time, text_value, amount, fields) AS (
     SELECT 'patients', id, NULL, birthdate::TIMESTAMP, address, NULL::DECIMAL(18, 2),
            [id, birthdate::VARCHAR, deathdate::VARCHAR, marital, race, ethnicity, gender, address, city, state_name, zip]
@@ -30,7 +30,7 @@ WITH staged(table_name, patient, code, event_time, text_value, amount, fields) A
            coalesce(cell['ADDRESS'], cell['DESCRIPTION'], cell['VALUE'], cell['NAME'], cell['NOTES']),
            coalesce(cell['TOTAL_CLAIM_COST'], cell['TOTALCOST'], cell['BASE_COST'], cell['AMOUNT'])::DECIMAL(18, 2),
            n_values
-    FROM accepted_export_lines
+    FROM export_verdicts WHERE reason IS NULL
 ), drawn AS (
     SELECT patient FROM merged WHERE table_name = 'conditions' AND code = '69896004' AND patient IS NOT NULL
     GROUP BY patient

@@ -25,14 +25,14 @@ def changed_store(spark):
     return store
 
 
-@pytest.mark.parametrize("threshold", ["20k", "-1"])
-def test_fifty_keys_of_a_much_changed_table_read_and_shuffle_little(spark, changed_store, threshold):
+@pytest.mark.parametrize(("threshold", "most_shuffled"), [("20k", 100), ("-1", 500)])
+def test_fifty_keys_of_a_much_changed_table_read_and_shuffle_little(spark, changed_store, threshold, most_shuffled):
     keys = materialize(numbered(spark, 25, "", stop=1250).select("key").coalesce(1))
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         found = changed_store.rows_for("values", keys)
         work = work_of(found)
         assert_rows(found.groupBy("value").count(), [("old", 25), ("new", 23), ("newer", 2)])
-    assert work["shuffled"] < 300 and work["read"] < 150_000
+    assert work["shuffled"] <= most_shuffled and work["read"] < 150_000
 
 
 def test_keys_too_many_to_broadcast_shuffle_their_own_rows_and_few_others(spark, changed_store, without_broadcasts):

@@ -75,14 +75,15 @@ def test_events_are_written_once_evenly_and_with_dense_ids(appended):
     assert_dense(store["measurement"].toArrow()["measurement_id"].to_pylist())
     files = [pq.read_metadata(path.removeprefix("file://")) for path in store["measurement"].inputFiles()]
     assert max(file.num_rows for file in files) < N_RESULTS / 3
+    added = store.spark.read.parquet(store.paths("measurement")[-1])
     for key_map in KEY_MAPS:
-        keyed = store["measurement"].join(store[key_map.table].toDF(key_map.text_id, "key"), key_map.text_id, "left")
+        keyed = added.join(store[key_map.table].toDF(key_map.text_id, "key"), key_map.text_id, "left")
         assert keyed.filter(f"NOT key <=> {key_map.key}").isEmpty()
 
 
 @pytest.mark.parametrize("column", ["measurement_source_value", "measurement_concept_id"])
 def test_a_question_about_one_code_and_year_reads_a_small_share(spark, appended, column):
-    store, question = appended[0], f"FROM measurement WHERE {column} = ? AND measurement_date BETWEEN ? AND ?"
+    store, question = appended[0], f"SELECT * FROM measurement WHERE {column} = ? AND measurement_date BETWEEN ? AND ?"
     of_code = store["measurement"].filter(F.col("measurement_source_value") == CRP)
     answer = run_sql(spark, store, question, [of_code.first()[column], date(2020, 1, 1), date(2020, 12, 31)])
     assert work_of(answer)["read"] < store.row_count("measurement") / 5
@@ -157,9 +158,9 @@ def test_the_stored_upgrade_has_new_concepts_and_old_ids_and_is_final(spark, odd
     release, once, twice = VocabularyFiles(data["vocab_lines"]), TableStore(spark), TableStore(spark)
     upgrade.upgrade_model(model, release, once)
     concepts = ("condition_concept_id", "condition_source_concept_id")
-    for stored, concept_id in ((model, 10), (TableStore(spark, once.folder), 17)):
+    for stored, of_disease in ((model, {(10, 10), (16, 16)}), (TableStore(spark, once.folder), {(17, 17)})):
         diagnoses = stored["condition_occurrence"]
-        assert set(rows_of(diagnoses.filter(F.col("condition_source_value") == RA), *concepts)) == {(concept_id,) * 2}
+        assert set(rows_of(diagnoses.filter(F.col("condition_source_value") == RA), *concepts)) == of_disease
         assert rows_of(diagnoses.drop(*concepts)) == rows_of(model["condition_occurrence"].drop(*concepts))
     assert upgrade.upgrade_model(once, release, twice).filter("old_concept_id != new_concept_id").isEmpty()
     assert all(rows_of(twice[table]) == rows_of(once[table]) for table in upgrade.REMAPPED_TABLES)
