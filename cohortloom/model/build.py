@@ -79,15 +79,23 @@ def extend_key_maps(draft: Transaction, staging: Staging, key_maps: Iterable[Key
 
 
 def _append_mapped(
-    draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None, tables: Sequence[str]
-) -> None:
-    key_maps = open_key_maps(draft)
-    sources = Sources(staging, vocabulary, key_maps, as_of or date.today())
+    draft: Transaction,
+    staging: Staging,
+    vocabulary: Vocabulary,
+    as_of: date | None,
+    tables: Sequence[str],
+    give_keys: Callable[[], Staging],
+) -> Staging:
+    """Append to some core tables. ``give_keys`` extends the key maps, and says which patients and encounters to map."""
     event_tables = [table for table in tables if table in events.EVENT_TABLES]
+    to_map, mapped = run_concurrently(
+        draft.spark, give_keys, lambda: event_tables and events.mapped_events(event_tables, staging, vocabulary)
+    )
+    sources = Sources(to_map, vocabulary, open_key_maps(draft), as_of or date.today())
 
     def append_events() -> None:
         with scratch_step(draft.spark):
-            numbering = events.numbered_in_last_join(*events.mapped_events(event_tables, staging, vocabulary), key_maps)
+            numbering = events.numbered_in_last_join(*mapped, sources.key_maps)
 
             def append(table: str) -> None:
                 draft.append(table, events.event_table(table, numbering, after=draft.row_count(table)))
@@ -99,6 +107,7 @@ def _append_mapped(
         map_concurrently(draft.spark, lambda table: draft.append(table, _KEYED_TABLES[table](sources)), others)
 
     run_concurrently(draft.spark, *([append_events] if event_tables else []), append_others)
+    return to_map
 
 
 def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as_of: date | None = None) -> None:
@@ -108,8 +117,7 @@ def add_records(draft: Transaction, staging: Staging, vocabulary: Vocabulary, as
     the model already has are ignored; events are linked to old and new ones alike. Of the derived tables, only the
     concept counts are kept current.
     """
-    new = extend_key_maps(draft, staging)
-    _append_mapped(draft, new, vocabulary, as_of, CORE_TABLES)
+    new = _append_mapped(draft, staging, vocabulary, as_of, CORE_TABLES, lambda: extend_key_maps(draft, staging))
     if tallies.PERSON_BITMAPS in draft:
         tallies.count_records(draft, new, vocabulary)
     if not draft.marks.get(MADE_FROM_FILES):
@@ -136,11 +144,15 @@ def replace_tables(
     """
     if MAPPED_FILES in draft and set(tables) & set(CORE_TABLES):
         raise PreconditionError(f"The model in {draft.folder} has export batches; rebuild all of it, or none.")
-    extend_key_maps(draft, staging, [PERSONS] if set(tables) <= _PERSON_TABLES.keys() else KEY_MAPS)
-    if not draft.row_count(PERSONS.table):
-        log.warning("The model has no persons: no staged patient has an id.")
+
+    def give_keys() -> Staging:
+        extend_key_maps(draft, staging, [PERSONS] if set(tables) <= _PERSON_TABLES.keys() else KEY_MAPS)
+        if not draft.row_count(PERSONS.table):
+            log.warning("The model has no persons: no staged patient has an id.")
+        return staging
+
     draft.drop(*tables)
-    _append_mapped(draft, staging, vocabulary, as_of, tables)
+    _append_mapped(draft, staging, vocabulary, as_of, tables, give_keys)
 
 
 def clear_model(draft: Transaction) -> None:

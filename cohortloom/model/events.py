@@ -21,7 +21,7 @@ from cohortloom.operators.frames import conform, union_all
 from cohortloom.operators.joins import Keys, Skew, lookup
 from cohortloom.operators.ranking import number_stored_rows, running_total
 from cohortloom.runtime.scratch import materialize
-from cohortloom.runtime.sizes import is_tiny, shuffle_partitions, use_all_cores
+from cohortloom.runtime.sizes import is_tiny, shuffle_partitions
 from cohortloom.schemas import MODEL
 from cohortloom.staging import EVENT_SOURCES, EventSource, Staging, is_textual
 from cohortloom.vocabulary.concepts import SNOMED, UCUM, UNMAPPED, Vocabulary, with_concept
@@ -61,7 +61,7 @@ def staged_events(staged: DataFrame, source_table: str) -> DataFrame:
         table = F.when(is_textual(), "observation").otherwise("measurement")
     else:
         table = F.lit(next(name for name, each in EVENT_TABLES.items() if each.source_table == source_table))
-    return use_all_cores(staged).select(
+    return staged.select(
         table.alias("table_name"),
         F.lit(source.vocabulary_id).alias("vocabulary_id"),
         "patient",

@@ -16,6 +16,7 @@ from cohortloom.model.keys import KEY_MAPS, open_key_maps
 from cohortloom.operators.frames import stack, summarize_groups
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize, scratch_step
+from cohortloom.runtime.sizes import use_all_cores
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.sources.dataset import stored_name
 from cohortloom.sources.store import TableStore
@@ -52,7 +53,7 @@ def _targets(code_map: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _routed(staging: Staging, vocabulary: Vocabulary, code_map: DataFrame, key_maps: Mapping) -> DataFrame:
     """The events of known patients, once per target, with their keys, values and ``table_name``."""
-    sources = {stored_name(table): events.staged_events(staging[table], table) for table in EVENT_SOURCES}
+    sources = {stored_name(name): events.staged_events(use_all_cores(staging[name]), name) for name in EVENT_SOURCES}
     skew = events.skew_of(stack(sources, "source_table"), CODE_KEY, "units", "patient", "encounter")
     routed = lookup(skew.rows, materialize(_targets(code_map, vocabulary)), CODE_KEY, "left", skew_like=skew)
     routed = with_concept(routed, "units", vocabulary.unique_codes(UCUM), "unit_concept_id", skew_like=skew)

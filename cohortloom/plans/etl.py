@@ -93,7 +93,7 @@ def run_etl(
     """`load_model` from an `Export` and a folder of vocabulary files, or their lines. Returns the model's summary."""
     store = TableStore(spark, model_dir)
     with scratch_step(spark):
-        export, release = Export(spark, str(export_dir), multiline), vocabulary_dir
+        export, release = Export(spark, export_dir, multiline), vocabulary_dir
         if not isinstance(release, DataFrame):
             release = read_vocabulary_folder(spark, str(release))
         load_model(export.records, release, store, as_of, delimiter, export.files)

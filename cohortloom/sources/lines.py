@@ -1,6 +1,7 @@
 """Reading folders of text files as numbered lines, the form that the loaders take."""
 
 from collections.abc import Mapping, Sequence
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,10 +54,11 @@ class Export:
     With ``multiline``, a quoted field may hold line breaks. By default that is so only for what this library published.
     """
 
-    def __init__(self, spark: SparkSession, source: str | ExportFolders, multiline: bool | None = None):
-        folders = [source] if isinstance(source, str) else source.values() if isinstance(source, Mapping) else source
+    def __init__(self, spark: SparkSession, source: str | PathLike | ExportFolders, multiline: bool | None = None):
+        is_single = isinstance(source, str | PathLike)
+        folders = [source] if is_single else source.values() if isinstance(source, Mapping) else source
         published = [is_published(spark, folder) for folder in folders]
-        self.files = (inventory.list_export if isinstance(source, str) else inventory.list_exports)(spark, source)
+        self.files = inventory.list_export(spark, str(source)) if is_single else inventory.list_exports(spark, source)
         if any(published) if multiline is None else multiline:
             self.records = materialize(join_quoted_lines(read_numbered_lines(spark, self.files, "\n"), FILE_KEY))
         else:
@@ -65,7 +67,7 @@ class Export:
 
 def read_export_folder(spark: SparkSession, folder: str, multiline: bool | None = None) -> DataFrame:
     """The lines of the files that `inventory.list_export` finds; with ``multiline``, whole records."""
-    return Export(spark, str(folder), multiline).records.select(*EXPORT_LINES)
+    return Export(spark, folder, multiline).records.select(*EXPORT_LINES)
 
 
 def read_exports(spark: SparkSession, folders: ExportFolders, multiline: bool | None = None) -> DataFrame:

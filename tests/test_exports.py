@@ -52,7 +52,7 @@ def test_records_that_span_splits_and_blocks_equal_those_of_a_plain_reader(spark
 
 
 def test_broken_quotes_cost_only_their_own_lines_and_every_file_is_reported(spark, tmp_path):
-    lines = ["Id,NAME", '1,5" tall', '2,"two', 'lines"', '3,"never closed', "4,plain", '5,"quoted"', '6,"open', "7,last"]
+    lines = ["Id,NAME", '1,5" tall', '2,"two', 'lines"', '3,"unclosed', "4,plain", '5,"quoted"', '6,"open', "7,last"]
     first, second = tmp_path / "site a", tmp_path / "site b"
     for folder in (first, second):
         folder.mkdir()

@@ -98,7 +98,7 @@ def test_an_append_keeps_the_concept_counts_exact(appended):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_hot_ids_meet_a_bucketed_map_like_any_others(spark, appended, how, without_broadcasts):
-    owner = "CASE id % 4 WHEN 0 THEN 'p7' WHEN 1 THEN if(id % 8 = 1, NULL, 'nobody') ELSE concat('p', id) END AS patient"
+    owner = "CASE id % 4 WHEN 0 THEN 'p7' WHEN 1 THEN if(id % 8 = 1, NULL, 'none') ELSE concat('p', id) END AS patient"
     rows = materialize(spark.range(4000).selectExpr(owner, "id % 5 AS payload"))
     joined = PERSONS.attach(rows, open_key_maps(appended[0]), how)
     assert "_route" in physical_plan(joined)
