@@ -28,9 +28,14 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def by_bucket(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows with each bucket in a task of its own."""
+    return rows.repartition(count, column)
+
+
 def write_buckets(rows: DataFrame, path: str, column: str, count: int) -> None:
-    """Write one file per bucket into a new folder."""
-    spark, writer = rows.sparkSession, rows.repartition(count, column).write.bucketBy(count, column).sortBy(column)
+    """Write rows that are dealt out `by_bucket` into a new folder, one file per bucket."""
+    spark, writer = rows.sparkSession, rows.write.bucketBy(count, column).sortBy(column)
     with _passing_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=qualified(spark, path))
 

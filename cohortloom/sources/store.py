@@ -4,8 +4,7 @@ Spark writes every result to a new subfolder. A job then publishes one small JSO
 subfolders make up each table. So a job that stops half way leaves the earlier tables whole, a job may read the
 table that it replaces, and nothing is ever overwritten or deleted. A folder has one writing job at a time.
 
-CSV is for readers that know nothing of manifests. So once the manifest is out, a CSV table's files move to the fixed
-folder ``<table>/``, and those that they replace to ``_superseded/``. Opening a store finishes interrupted moves.
+CSV tables are then moved to their `fixed_paths`. Opening a store finishes interrupted moves, and changes nothing else.
 """
 
 import json
@@ -26,12 +25,12 @@ from cohortloom.runtime import filesystem
 from cohortloom.runtime.scratch import scratch_path
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import Columns, ddl
-from cohortloom.sources import formats, keyed
-from cohortloom.sources.buckets import Buckets, read_buckets, write_buckets
+from cohortloom.sources import fixed_paths, formats, keyed
+from cohortloom.sources.buckets import Buckets, by_bucket, read_buckets, write_buckets
 
 log = logging.getLogger(__name__)
 
-_DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
+_DRAFTS = "_drafts"
 # Upserted rows are kept apart until they outnumber the others. Up to then, so many folders of them become one.
 _MAX_CHANGE_FOLDERS = 32
 
@@ -144,6 +143,8 @@ class Transaction(Snapshot):
     ) -> tuple[list[str], int]:
         """Write to a new folder, and return the folders that hold the rows, and their number."""
         file_format = like.file_format
+        # Rows are counted after this shuffle, since Spark drops an empty one along with the counters before it.
+        rows = by_bucket(rows, *like.buckets) if like.buckets else rows
         parent = _DRAFTS if file_format == "csv" else f"{_home(table)}.{file_format}"
         folder, counter = f"{parent}/{uuid.uuid4().hex}", Observation()
         path, counted = f"{self.folder}/{folder}", rows.observe(counter, F.count("*").alias("n_rows"))
@@ -222,44 +223,30 @@ class TableStore(Snapshot):
             manifest = json.loads(filesystem.read_text(spark, self._manifest_path(self.version)))
             self.entries = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
             self.marks = manifest["marks"]
-            self._move_csv_files(manifest)
+            fixed_paths.finish_moves(spark, folder, manifest)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_manifests/{version:08d}.json"
 
-    def _move_csv_files(self, manifest: Mapping) -> None:
-        """Carry out a manifest's outstanding moves. It names each file to retire, so no current one can be taken."""
-        for home, names in manifest.get("retired_files", {}).items():
-            resting_place = f"{self.folder}/{manifest['retired'][home]}"
-            filesystem.move_into(self.spark, f"{self.folder}/{home}", resting_place, set(names))
-        for draft, home in manifest["drafts"].items():
-            filesystem.move_into(self.spark, f"{self.folder}/{draft}", f"{self.folder}/{home}")
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all writes and marks of the ``with`` block at once, or none of them if it fails."""
         draft = Transaction(self.spark, self.folder, self.entries, self.marks)
         yield draft
         old, new = (
-            {table: entry.folders for table, entry in each.entries.items() if entry.file_format == "csv"}
+            {_home(table): entry.folders for table, entry in each.entries.items() if entry.file_format == "csv"}
             for each in (self, draft)
         )
-        for home in (f"{self.folder}/{_home(table)}" for table in new.keys() - old.keys()):
-            if filesystem.data_files(self.spark, home):
-                raise PreconditionError(f"{home} holds files that this store did not write.")
-        outdated = [_home(table) for table in old if _home(table) not in new.get(table, ())]
-        entries = draft.entries | {table: replace(draft.entries[table], folders=[_home(table)]) for table in new}
-        manifest = {
-            "tables": {table: asdict(entries[table]) for table in draft},
-            "marks": draft.marks,
-            "retired": {home: f"{_SUPERSEDED}/{home}-{self.version}" for home in outdated},
-            "retired_files": {home: filesystem.data_files(self.spark, f"{self.folder}/{home}") for home in outdated},
-            "drafts": {folder: _home(table) for table in new for folder in new[table] if folder != _home(table)},
+        entries = {
+            table: replace(entry, folders=[_home(table)]) if entry.file_format == "csv" else entry
+            for table, entry in draft.entries.items()
         }
+        manifest = {"tables": {table: asdict(entries[table]) for table in draft}, "marks": draft.marks}
+        manifest |= fixed_paths.plan_moves(self.spark, self.folder, self.version, old, new)
         content = json.dumps(manifest, indent=1).encode()
         filesystem.publish_bytes(self.spark, self._manifest_path(self.version + 1), content)
         self.version, self.entries, self.marks = self.version + 1, entries, draft.marks
-        self._move_csv_files(manifest)
+        fixed_paths.finish_moves(self.spark, self.folder, manifest)
 
     def save_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several tables together."""

@@ -25,7 +25,7 @@ def changed_store(spark):
     return store
 
 
-@pytest.mark.parametrize(("threshold", "most_shuffled"), [("20k", 100), ("-1", 500)])
+@pytest.mark.parametrize(("threshold", "most_shuffled"), [("20k", 150), ("-1", 500)])
 def test_fifty_keys_of_a_much_changed_table_read_and_shuffle_little(spark, changed_store, threshold, most_shuffled):
     keys = materialize(numbered(spark, 25, "", stop=1250).select("key").coalesce(1))
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

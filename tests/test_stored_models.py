@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortloom import Dataset, PreconditionError, Study, TableStore, Vocabulary
-from cohortloom.model import build, tallies
+from cohortloom.model import build, events, tallies
 from cohortloom.model.keys import KEY_MAPS, PERSONS, open_key_maps
 from cohortloom.model.summary import records_per_concept
 from cohortloom.plans import analyse, cutting, incremental, upgrade
@@ -81,6 +81,32 @@ def test_events_are_written_once_evenly_and_with_dense_ids(appended):
         assert keyed.filter(f"NOT key <=> {key_map.key}").isEmpty()
 
 
+def test_ids_are_the_same_after_a_lost_shuffle_and_in_any_row_order(spark, plain_clinic, appended, without_broadcasts):
+    data = Dataset(spark, plain_clinic)
+    results = busy_clinic(data, n_results=5000)["observations"]
+
+    def numbered(rows):
+        mapped = events.mapped_events(["measurement"], {"observations": rows}, Vocabulary(data))
+        return events.event_table("measurement", events.numbered_in_last_join(*mapped, open_key_maps(appended[0])))
+
+    table = numbered(results)
+    first = rows_of(table)
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(table) == first == rows_of(numbered(materialize(results.repartition(3))))
+    assert_dense(row[0] for row in first)
+
+
+def test_a_key_map_gets_more_buckets_as_it_grows_from_nothing(spark, tmp_path, without_broadcasts):
+    store, n_folders = TableStore(spark, tmp_path / "site's model"), []
+    for n_ids, partitions in ((0, "2"), (10, "2"), (10, "2"), (30, "5")):
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": partitions}), store.transaction() as draft:
+            build.extend_key_maps(draft, {"patients": spark.range(n_ids).selectExpr("string(id) AS id")}, [PERSONS])
+        n_folders.append(len(store.paths(PERSONS.table)))
+    assert n_folders == [1, 2, 2, 1]
+    assert sorted(row.person_id for row in PERSONS.open(TableStore(spark, store.folder)).collect()) == [*range(1, 31)]
+
+
 @pytest.mark.parametrize("column", ["measurement_source_value", "measurement_concept_id"])
 def test_a_question_about_one_code_and_year_reads_a_small_share(spark, appended, column):
     store, question = appended[0], f"SELECT * FROM measurement WHERE {column} = ? AND measurement_date BETWEEN ? AND ?"
