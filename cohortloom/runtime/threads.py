@@ -18,9 +18,9 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``action`` on every item under the caller's job group and context, and raise the first failure."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action), item) for item in items]
+        # Each wrapper holds one copy of the caller's properties, in which a running query keeps its id and settings.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
