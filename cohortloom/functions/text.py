@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack for texts of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+IN_QUOTES = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{IN_QUOTES}"|[^",]*+)'
 
 
 def unquote(field: Column) -> Column:
@@ -17,7 +18,7 @@ def unquote(field: Column) -> Column:
 
 def is_well_quoted(line: Column) -> Column:
     """Whether every quote in a comma-separated record encloses a whole field, or is doubled inside such a one."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
 
 
 def split_csv(line: Column) -> Column:
@@ -25,7 +26,7 @@ def split_csv(line: Column) -> Column:
 
     Spark's CSV reader cannot do this job: it repairs broken quotes silently and hides the field count.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     plain = F.when(~line.contains('"'), F.split(line, ","))
     return plain.when(is_well_quoted(line), F.transform(quoted_fields, unquote))
 

@@ -2,8 +2,9 @@
 
 Whether a line ends inside quotes depends only on the line and on whether it starts inside them. Both outcomes are
 worked out for every line at once, and then chained by a prefix scan: along each block of lines, and across the blocks
-of a file (Ge et al., SIGMOD 2019). In a well-formed file that is the parity of the quotes so far. But a quote opens
-a field only at its start, so a stray one in the middle of a value does not upset the rest of the file.
+of a file (Ge et al., SIGMOD 2019). In a well-formed file that is the parity of the quotes so far. But a line that can
+neither go on with an open record nor close it shows that record to be broken, and is read afresh. So a stray or missing
+quote does not upset the rest of the file, and a broken record is known without gathering its lines.
 """
 
 from collections.abc import Sequence
@@ -11,20 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortloom.functions.text import is_well_quoted
+from cohortloom.functions.text import FIELD, IN_QUOTES
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import running_total, so_far
 from cohortloom.runtime.scratch import materialize
 
 LINES_PER_BLOCK = 100_000
 
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_UP_TO_AN_OPEN_FIELD = rf'(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}'
-# The lines that end inside quotes, by where they start.
-_ENDS_INSIDE = {
-    "from_outside": rf"\A{_UP_TO_AN_OPEN_FIELD}\z",
-    "from_inside": rf'\A{_IN_QUOTES}(?:"[^,]*+,{_UP_TO_AN_OPEN_FIELD})?\z',
+_UP_TO_AN_OPEN_FIELD = rf'(?:{FIELD},)*+"{IN_QUOTES}'
+# The first, a middle and the last line of a well-quoted record that has several.
+_SHAPES = {
+    "opens": rf"\A{_UP_TO_AN_OPEN_FIELD}\z",
+    "goes_on": rf'\A{IN_QUOTES}(?:",{_UP_TO_AN_OPEN_FIELD})?\z',
+    "closes": rf'\A{IN_QUOTES}"(?:,{FIELD})*+\r?\z',
 }
+# Whether a line ends inside quotes, by where it starts.
+_ENDS_INSIDE = {"from_outside": "opens", "from_inside": "goes_on OR (opens AND NOT closes)"}
 
 
 def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -40,21 +43,21 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _turning_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """The lines that leave a field open, which are ``inside``, and those that end such a record."""
+    """The lines that open a record without closing it, for which ``is_start`` holds, and those that close one."""
     block = [*file_key, "block"]
     in_block, across = Window.partitionBy(*block).orderBy("line_no"), Window.partitionBy(*file_key).orderBy("block")
     quoted = lines.filter(F.col("line_text").contains('"')).select(
         *file_key,
         F.expr(f"line_no div {LINES_PER_BLOCK} AS block"),
         "line_no",
-        *(F.col("line_text").rlike(pattern).alias(name) for name, pattern in _ENDS_INSIDE.items()),
+        *(F.col("line_text").rlike(pattern).alias(name) for name, pattern in _SHAPES.items()),
     )
-    within = _chained(quoted, in_block)
+    within = _chained(quoted.withColumns({name: F.expr(rule) for name, rule in _ENDS_INSIDE.items()}), in_block)
     blocks = within.groupBy(*block).agg(*(F.max_by(name, "line_no").alias(name) for name in _ENDS_INSIDE))
     entered = _chained(blocks, across).select(*block, F.lag("from_outside", default=False).over(across).alias("entry"))
     states = within.join(entered, block).withColumn("inside", F.expr("if(entry, from_inside, from_outside)"))
-    states = states.withColumn("was_inside", F.coalesce(F.lag("inside").over(in_block), "entry"))
-    return materialize(states.filter("inside != was_inside").select(*block, "line_no", "inside"))
+    states = states.withColumn("is_end", F.col("closes") & F.coalesce(F.lag("inside").over(in_block), "entry"))
+    return materialize(states.filter("opens OR is_end").select(*block, "line_no", F.expr("NOT is_end AS is_start")))
 
 
 def _without_return(text: Column) -> Column:
@@ -64,24 +67,19 @@ def _without_return(text: Column) -> Column:
 def join_quoted_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Turn numbered lines, split at line feeds, into records: each with its first ``line_no`` and its ``n_lines``.
 
-    A record's ``line_text`` keeps all its line breaks but the last. A quote that is never closed properly takes no
-    other line with it: lines that would make no well-quoted record stay records of their own. Only the texts of joined
-    lines are shuffled, as long as their numbers fit a broadcast.
+    A record's ``line_text`` keeps all its line breaks but the last. A line whose quote is never closed properly is a
+    record of its own, and reading goes on with the next line. Only the texts of lines that make up a well-quoted record
+    are gathered, and no others are shuffled as long as the numbers of those fit a broadcast.
     """
     turns = _turning_lines(lines, file_key)
-    numbered = running_total(turns, file_key, F.col("block"), ["line_no"], F.col("inside").cast("int"))
+    numbered = running_total(turns, file_key, F.col("block"), ["line_no"], F.col("is_start").cast("int"))
     ends = F.min("line_no").alias("start"), F.max("line_no").alias("end")
-    spans = numbered.groupBy(*file_key, "running_total").agg(*ends)
+    spans = numbered.groupBy(*file_key, "running_total").agg(*ends).filter("start < end")
     spanned = materialize(spans.select(*file_key, "start", F.explode(F.sequence("start", "end")).alias("line_no")))
     single, parts = (lookup(lines, spanned, [*file_key, "line_no"], how, even=True) for how in ("left_anti", "inner"))
 
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
-    whole = F.array_join("texts", "\n")
-    gathered = parts.groupBy(*file_key, "start").agg(texts.alias("texts"))
-    judged = gathered.withColumn("is_record", is_well_quoted(_without_return(whole)))
-    kept = F.posexplode(F.when(F.col("is_record"), F.array(whole)).otherwise(F.col("texts")))
-    joined = judged.select("*", kept.alias("place", "line_text")).selectExpr(
-        *file_key, "start + place AS line_no", "line_text", "if(is_record, size(texts), 1) AS n_lines"
-    )
+    gathered = parts.groupBy(*file_key, "start").agg(texts.alias("texts")).withColumnRenamed("start", "line_no")
+    joined = gathered.withColumns({"line_text": F.array_join("texts", "\n"), "n_lines": F.size("texts")}).drop("texts")
     records = joined.unionByName(single.withColumn("n_lines", F.lit(1)))
     return records.withColumn("line_text", _without_return(F.col("line_text")))

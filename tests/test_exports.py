@@ -5,6 +5,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -18,9 +19,10 @@ from cohortloom.schemas import DELIVERY_PLACE, EXPORT_HEADERS, export_column, ex
 from cohortloom.sources import inventory
 from cohortloom.sources.lines import Export, read_vocabulary_folder
 from cohortloom.sources.publishing import publish_export
+from cohortloom.sources.quoting import join_quoted_lines
 from cohortloom.sources.staging_store import load_export_folders, staged_tables
 from tests.clinic import CONCEPT_HEADER, release_file
-from tests.support import assert_rows, rows_of, spark_settings, write_files
+from tests.support import assert_rows, rows_of, spark_settings, work_of, write_files
 
 NOTES = ["a\r\nb", "ends in\r", "\n", "\n\n", '"', '"\n"', 'x,"y\n",z', " é😀 ", "\\", "#", 'said "so",\n' * 3000]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
@@ -51,6 +53,37 @@ def test_records_that_span_splits_and_blocks_equal_those_of_a_plain_reader(spark
     assert_rows(records.select("file_name", "line_no", "n_lines", split_csv(records.line_text)), wanted)
 
 
+def recovered(lines: list[str]) -> list[tuple]:
+    """Each record's first line, text and number of lines, found by looking ahead from one record to the next."""
+    field, records, first = r'(?:"(?:[^"]|"")*"|[^",]*)', [], 0
+    while first < len(lines):
+        texts = ("\n".join(lines[first:end]) for end in range(first + 1, len(lines) + 1))
+        text = next((text for text in texts if text.count('"') % 2 == 0), lines[first])
+        if not re.fullmatch(rf"{field}(?:,{field})*\r?", text):
+            text = lines[first]
+        records.append((first + 1, text.removesuffix("\r"), text.count("\n") + 1))
+        first += records[-1][-1]
+    return records
+
+
+def test_reading_goes_on_with_the_next_line_after_any_broken_record(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("cohortloom.sources.quoting.LINES_PER_BLOCK", 5)
+    rng = random.Random(2)
+    files = [["".join(rng.choices('aa,,""\r', k=rng.randrange(7))) for _ in range(60)] for _ in range(80)]
+    files.append(['1,"unclosed', "2,plain", '3,"two', 'lines"', '4,"unclosed', '5,"and', 'two ""more""",x'])
+    assert [n_lines for *_, n_lines in recovered(files[-1])] == [1, 1, 2, 1, 2]
+    rows = [(file, *line) for file, lines in enumerate(files) for line in enumerate(lines, 1)]
+    records = join_quoted_lines(small_table(spark, rows, "file int, line_no bigint, line_text string"), ["file"])
+    assert_rows(records, [(file, *record) for file, lines in enumerate(files) for record in recovered(lines)])
+
+
+def test_the_lines_after_an_unclosed_quote_are_never_gathered(spark):
+    text = """CASE id WHEN 2 THEN '2,"unclosed' WHEN 50000 THEN '3,"quoted"' ELSE '4,plain' END AS line_text"""
+    records = join_quoted_lines(spark.range(1, 50_001).selectExpr("1 AS file", "id AS line_no", text), ["file"])
+    assert work_of(records)["shuffled"] == 0
+    assert records.filter("n_lines = 1").count() == 50_000
+
+
 def test_broken_quotes_cost_only_their_own_lines_and_every_file_is_reported(spark, tmp_path):
     lines = ["Id,NAME", '1,5" tall', '2,"two', 'lines"', '3,"unclosed', "4,plain", '5,"quoted"', '6,"open', "7,last"]
     first, second = tmp_path / "site a", tmp_path / "site b"
