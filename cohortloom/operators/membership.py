@@ -3,11 +3,13 @@
 import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
+from itertools import pairwise
 from operator import or_
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortloom.operators.joins import lookup
 from cohortloom.runtime.scratch import materialize
@@ -17,6 +19,9 @@ from cohortloom.runtime.sizes import fits_broadcast, is_tiny
 # longer list only the least and the greatest.
 _MAX_LISTED_KEYS = 250
 _SHORT_LIST = 10
+# More keys are covered by up to so many ranges, which are put together from a grid of so many cells.
+_MAX_RANGES = 32
+_GRID_CELLS = 4096
 
 _BITS_PER_KEY = 16
 _BITS_SET = 5
@@ -57,6 +62,24 @@ class BloomFilter:
         return bits.bitwiseAND(F.bitwise_not(F.get(self._words.scalar(), word))) == 0
 
 
+def covering_ranges(values: DataFrame, max_ranges: int = _MAX_RANGES) -> list[tuple]:
+    """The ends of up to ``max_ranges`` ascending ranges that hold all non-null values of a table of one column.
+
+    Integers are parted at their widest gaps; values of other types get one range. However many values there are, only
+    the ends of a fixed number of cells are fetched.
+    """
+    values, ends = values.toDF("value").filter("value IS NOT NULL"), (F.min("value"), F.max("value"))
+    least, greatest = values.agg(*ends).first()
+    if least is None:
+        return []
+    if not isinstance(values.schema["value"].dataType, IntegralType):
+        return [(least, greatest)]
+    cell = F.expr(f"bigint(value) div {(greatest - least) // _GRID_CELLS + 1}")
+    _, lows, highs = zip(*sorted(values.groupBy(cell).agg(*ends).collect()))
+    after_widest_gaps = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: max_ranges - 1]
+    return [(lows[first], highs[end - 1]) for first, end in pairwise([0, *sorted(after_widest_gaps), len(lows)])]
+
+
 class KeySet:
     """The rows of ``keys``, which should be cheap to read again, prepared once for any number of tables."""
 
@@ -69,20 +92,23 @@ class KeySet:
         return BloomFilter(self.keys)
 
     @cached_property
-    def _listed(self) -> list | None:
-        """The values of the first column, if the keys are few."""
-        first = self.keys.select(self.keys.columns[0]).dropna().take(_MAX_LISTED_KEYS + 1)
-        return sorted({value for (value,) in first}) if len(first) <= _MAX_LISTED_KEYS else None
+    def _scan_filter(self) -> Column:
+        """A condition of bounded size on the first column that all keys meet: their values, or ranges around them."""
+        column = F.col(self.keys.columns[0])
+        present = self.keys.select(column).filter(column.isNotNull())
+        values = sorted(value for (value,) in present.distinct().take(_MAX_LISTED_KEYS + 1))
+        if len(values) > _MAX_LISTED_KEYS:
+            parts = (column.between(*ends) for ends in covering_ranges(present))
+        else:
+            parts = (column.isin(values[at : at + _SHORT_LIST]) for at in range(0, len(values), _SHORT_LIST))
+        return reduce(or_, parts, F.lit(False))
 
     def skip_to(self, stored: DataFrame) -> DataFrame:
-        """Let a scan of files that are sorted by the first key column skip the pages without any key, if keys are few.
+        """Let a scan of files that are sorted by the first key column skip pages without any key.
 
-        Rows of other keys may remain.
+        Few keys cost a page each, and many the pages of their `covering_ranges`. Rows of other keys may remain.
         """
-        if is_tiny(stored) or (values := self._listed) is None:
-            return stored
-        column, starts = F.col(self.keys.columns[0]), range(0, len(values), _SHORT_LIST)
-        return stored.filter(reduce(or_, (column.isin(values[at : at + _SHORT_LIST]) for at in starts), F.lit(False)))
+        return stored if is_tiny(stored) else stored.filter(self._scan_filter)
 
     def restrict(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Exactly the ``rows`` that have one of the keys in ``columns``, by default those of the same names.

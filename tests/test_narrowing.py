@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortloom import PreconditionError, TableStore
 from cohortloom.operators.frames import small_table
-from cohortloom.operators.membership import BloomFilter, KeySet
+from cohortloom.operators.membership import BloomFilter, KeySet, covering_ranges
 from cohortloom.runtime.scratch import materialize
 from cohortloom.selection.sampling import restrict_to_patients
 from tests.support import assert_rows, rows_of, spark_settings, work_of
@@ -42,6 +42,35 @@ def test_keys_too_many_to_broadcast_shuffle_their_own_rows_and_few_others(spark,
     assert rows_of(found) == rows_of(changed_store["values"].join(keys, "key"))
 
 
+def test_thousands_of_keys_in_a_few_clusters_read_little_more_than_their_rows(spark, without_broadcasts):
+    store = TableStore(spark)
+    for step in (1, 10):
+        with store.transaction() as draft:
+            draft.upsert("values", spark.range(0, 300_000, step).withColumn("step", F.lit(step)), "id")
+    wanted = [*range(7_000, 9_000), 123_457, *range(290_000, 296_000, 3)]
+    keys = materialize(small_table(spark, zip([*wanted, None, 10**6]), "id bigint"))
+    found = store.rows_for("values", keys)
+    assert work_of(found)["read"] - keys.count() < 20_000
+    assert_rows(found, [(key, 1 if key % 10 else 10) for key in wanted])
+
+
+@pytest.mark.parametrize("chosen", ["key LIKE 'a0%'", "key LIKE '%0000'"], ids=["neighbours", "few_but_repeated"])
+def test_many_rows_of_text_keys_skip_pages_too(spark, changed_store, without_broadcasts, chosen):
+    current = materialize(changed_store["values"].filter(chosen))
+    found = changed_store.rows_for("values", current.selectExpr("explode(array_repeat(key, 100)) AS key"))
+    assert work_of(found)["read"] < 75_000
+    assert rows_of(found) == rows_of(current)
+
+
+def test_ranges_part_at_the_widest_gaps_and_lose_no_value(spark):
+    def ranges(values: list, max_ranges: int) -> list[tuple]:
+        return covering_ranges(small_table(spark, zip(values), "id bigint"), max_ranges)
+
+    assert ranges([-9, -8, 0, 1, 1, 3, None, 50], 3) == [(-9, -8), (0, 3), (50, 50)]
+    assert ranges([-(2**63), -1, 1, 2**63 - 1], 5) == [(-(2**63), -(2**63)), (-1, 1), (2**63 - 1, 2**63 - 1)]
+    assert ranges([4, 4], 2) == [(4, 4)] and ranges([None], 2) == []
+
+
 def test_a_lookup_by_part_of_the_key_gives_all_current_rows_and_one_by_value_is_refused(spark):
     store, first = TableStore(spark), [("a", 1, "old"), ("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")]
     for rows in (first, [("a", 1, "new"), ("c", 1, "new")]):
