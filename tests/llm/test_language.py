@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortloom.llm import queries
 from cohortloom.llm.language import (
@@ -52,6 +53,18 @@ def test_with_every_text_as_a_landmark_it_is_plain_kernel_ridge_regression(model
     assert model.decision_values(pa.array(new)) == pytest.approx(plain_kernel(new, known) @ dual, abs=0.01)
 
 
+def test_with_few_landmarks_it_is_ridge_regression_on_their_low_rank_kernel(spark):
+    table, settings = documents(spark, TRAINING), KernelSettings(n_landmarks=12)
+    drawn = table.select("text", "lang").orderBy(F.xxhash64("text")).collect()
+    landmarks = [text for each in LANGUAGES for text in [text for text, lang in drawn if lang == each][:3]]
+    known, new = [text for _, text, _ in TRAINING], [prose("new", 30, lang) for lang in LANGUAGES]
+    to_known = np.linalg.solve(plain_kernel(landmarks, landmarks), plain_kernel(landmarks, known))
+    targets = np.array([[lang == each for each in LANGUAGES] for _, _, lang in TRAINING], float)
+    dual = np.linalg.solve(plain_kernel(known, landmarks) @ to_known + settings.ridge * np.eye(len(known)), targets)
+    wanted = plain_kernel(new, landmarks) @ to_known @ dual
+    assert fit_language_model(table, settings).decision_values(pa.array(new)) == pytest.approx(wanted, abs=0.01)
+
+
 def test_odd_rows(spark, model):
     predicted = identify_languages(documents(spark, odd_rows()), model).collect()
     texts = dict(odd_rows())
