@@ -2,9 +2,9 @@
 
 1. Texts are read where they lie, and the paths of their `suffix_trees.pick_suffixes` are counted. A suffix that is
    alone on its path is a leaf near the root, and goes no further.
-2. The other paths are cut into groups by prefixes of variable length: a prefix grows by a word for as long as its
-   suffixes would not fit in a task's memory (Mansour et al., VLDB 2011).
-3. Each suffix fetches the words of its windows and joins its group, whose subtree is built. Deep internal nodes give
+2. The other paths are cut up by prefixes of variable length: a prefix grows by a word for as long as its suffixes would
+   not fit in a task's memory. Whole prefixes are then packed into groups of even size (Mansour et al., VLDB 2011).
+3. Each suffix fetches the words of its windows and joins its group, whose subtrees are built. Deep internal nodes give
    the repeats, which are compared word by word.
 4. A crowded path, such as that of boilerplate, is followed down to the depth of a whole window instead. There a group
    is a single node, so its leaves are only counted, before they are shuffled.
@@ -13,6 +13,7 @@
 The texts are shuffled once, for steps 3 and 5 together.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,16 @@ from cohortloom.llm.ragged import Ragged, as_lists, numbered_words, ranges
 from cohortloom.llm.workers import document_chunks, text_function
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup
+from cohortloom.operators.ranking import running_total
 from cohortloom.runtime.scratch import materialize, scratch_path, scratch_step
+from cohortloom.runtime.sizes import shuffle_partitions
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-# A path is crowded if it alone would fill this share of a group.
-_CROWDED_SHARE = 1 / 8
+# A path is crowded if it alone has this share of the suffixes that a prefix may have.
+_CROWDED_SHARE = 1 / 4
+# Prefixes start long enough for each task to get about so many, or more.
+_PREFIXES_PER_TASK = 8
 # Tells rows apart even where ids are null or repeated.
 _KEY = ("digest", "id")
 _MARKS = "digest bigint, id bigint, first int, last int, is_repeat boolean"
@@ -57,35 +62,51 @@ def _joined(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame
     return texts.join(found.withColumnRenamed("digest", "its_digest").hint("merge"), same_row, how)
 
 
-def partition_paths(paths: DataFrame, depth: int, group_size: int) -> DataFrame:
-    """Give each ``path`` of ``depth`` words the shortest ``prefix`` under which the ``count``s fit ``group_size``.
+def partition_paths(paths: DataFrame, depth: int, max_size: int, shortest: int = 1) -> DataFrame:
+    """Give each ``path`` of ``depth`` words the shortest ``prefix`` under which the ``count``s fit ``max_size``.
 
-    The prefix of a crowded path is null.
+    No prefix has fewer than ``shortest`` words, unless the paths have. That of a crowded path is null.
     """
-    is_crowded = F.col("count") > _CROWDED_SHARE * group_size
+    is_crowded = F.col("count") > _CROWDED_SHARE * max_size
     settled, pending = [paths.filter(is_crowded)], paths.filter(~is_crowded)
-    for words_left in reversed(range(depth)):
+    for words_left in range(max(depth - shortest, 0), -1, -1):
         pending = pending.withColumn("prefix", F.shiftright("path", suffix_trees.BITS_PER_WORD * words_left))
         sizes = pending.groupBy("prefix").agg(F.sum("count").alias("size"))
-        oversized = materialize(sizes.filter(F.col("size") > group_size).select("prefix"))
+        oversized = materialize(sizes.filter(F.col("size") > max_size).select("prefix"))
         if oversized.isEmpty():
             break
         settled.append(lookup(pending, oversized, "prefix", "left_anti"))
         pending = materialize(lookup(pending, oversized, "prefix", "left_semi"))
-    return union_all([*settled, pending]).select("path", "prefix")
+    return union_all([*settled, pending]).select("path", "count", "prefix")
+
+
+def group_paths(paths: DataFrame, depth: int, group_size: int, n_tasks: int) -> DataFrame:
+    """Give each ``path`` a ``group`` of whole prefixes, whose ``count``s fit ``group_size``. A crowded one has none.
+
+    One more word splits a prefix into very many, so prefixes are laid end to end and cut into stretches of equal size,
+    numbered from 0. There is about one for each of ``n_tasks``, or more where they would not fit.
+    """
+    # A prefix belongs to the stretch in which it starts, and may reach beyond it by its own size.
+    half, shortest = max(group_size // 2, 1), math.log2(_PREFIXES_PER_TASK * n_tasks) / suffix_trees.BITS_PER_WORD
+    prefixed = materialize(partition_paths(paths, depth, half, math.ceil(shortest)))
+    sizes = prefixed.dropna(subset="prefix").groupBy("prefix").agg(F.sum("count").alias("size"))
+    laid_out = running_total(sizes, [], F.col("prefix") % n_tasks, ["prefix"], F.col("size"))
+    stretch = f"int((running_total - size) div least({half}, ceil(group_total / {n_tasks}))) AS `group`"
+    groups = materialize(laid_out.selectExpr("prefix", stretch))
+    return lookup(prefixed, groups, "prefix", "left").select("path", "group")
 
 
 def _grouped_suffixes(texts: DataFrame, window: int, group_size: int) -> DataFrame:
-    """Per row that has any, the ``suffixes`` that share their path, each with the ``prefix`` of its group."""
+    """Per row that has any, the ``suffixes`` that share their path, each with its ``group``."""
     spark = texts.sparkSession
     folder = scratch_path(spark)
     with scratch_step(spark):
         suffixes = materialize(_suffixes(texts, window))
         shared = materialize(suffixes.groupBy("path").count().filter("count > 1"))
-        prefixes = materialize(partition_paths(shared, suffix_trees.path_words(window), group_size))
+        groups = group_paths(shared, suffix_trees.path_words(window), group_size, shuffle_partitions(spark))
         # A set, because identical rows share a key, and each of them will fetch the words of all these suffixes.
-        listed = F.collect_set(F.struct("prefix", "first", "lead", "n_windows"))
-        grouped = lookup(suffixes, prefixes, "path").groupBy(*_KEY).agg(listed.alias("suffixes"))
+        listed = F.collect_set(F.struct("group", "first", "lead", "n_windows"))
+        grouped = lookup(suffixes, materialize(groups), "path").groupBy(*_KEY).agg(listed.alias("suffixes"))
         grouped.write.parquet(folder)
     return spark.read.schema(grouped.schema).parquet(folder)
 
@@ -97,7 +118,7 @@ def _passages(texts: DataFrame, grouped: DataFrame, window: int, crowded: bool)
         own = F.slice(words, suffix["first"] + 1, suffix.n_windows + window - 1)
         return suffix.withField("passage", own if crowded else F.array_join(own, " "))
 
-    chosen = grouped.withColumn("suffixes", F.filter("suffixes", lambda suffix: suffix.prefix.isNull() == crowded))
+    chosen = grouped.withColumn("suffixes", F.filter("suffixes", lambda suffix: suffix.group.isNull() == crowded))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
     passages = let(words, lambda known: F.transform("suffixes", lambda suffix: with_passage(suffix, known)))
     return _joined(texts, chosen.filter("size(suffixes) > 0")).select(*_KEY, F.inline(passages))
@@ -111,7 +132,9 @@ def _marks_from_subtrees(passages: DataFrame, window: int) -> DataFrame:
         columns = [*group.select(_KEY).columns, *places, last >= 0]
         return pa.table(columns, [*_KEY, "first", "last", "is_repeat"]).filter(last >= 0)
 
-    return passages.drop("n_windows").groupBy("prefix").applyInArrow(search, _MARKS)
+    # Groups are dealt out in turn, since hashing about as many groups as tasks would give some tasks several.
+    dealt = passages.drop("n_windows").repartitionById(shuffle_partitions(passages.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(search, _MARKS)
 
 
 def _marks_from_counts(passages: DataFrame, grouped: DataFrame, window: int) -> DataFrame:
@@ -122,7 +145,7 @@ def _marks_from_counts(passages: DataFrame, grouped: DataFrame, window: int) ->
         F.count("*").alias("n_leaves"), *(F.max(name).alias(name) for name in _KEY), F.expr("max(first + shift) AS at")
     )
     alone = nodes.filter("n_leaves = 1").selectExpr(*_KEY, "at", "at", "false")
-    crowded = grouped.select(*_KEY, F.inline("suffixes")).filter("prefix IS NULL")
+    crowded = grouped.select(*_KEY, F.inline("suffixes")).filter(F.isnull("group"))
     return crowded.selectExpr(*_KEY, "first", "first + n_windows - 1", "true").union(alone)
 
 

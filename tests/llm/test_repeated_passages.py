@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.llm import queries
-from cohortloom.llm.repeated_passages import partition_paths, remove_repeated_passages
+from cohortloom.llm.repeated_passages import group_paths, partition_paths, remove_repeated_passages
 from cohortloom.llm.suffix_trees import BITS_PER_WORD, SuffixTree
 from cohortloom.operators.frames import small_table
 from tests.llm.corpus import documents, odd_rows, prose
@@ -75,23 +75,45 @@ def test_the_sample_with_one_shuffle_of_its_texts(spark, data_root):
     result = queries.texts_without_repeats(spark, str(data_root / "sf0.01"))
     assert_rows(result, wanted)
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        reused = re.findall(r"\) ReusedExchange.*\nOutput \[\d+\]: \[(.*)\]", physical_plan(result.select("doc_id")))
-    assert sum("text#" in columns for columns in reused) == 2
+        plan = physical_plan(result.select("doc_id"))
+    assert len(re.findall(r"\) ReusedExchange.*\nOutput .*text#", plan)) == 2
+    assert len(re.findall(r"\) Exchange\nInput .*passage#", plan)) == 1
 
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
-def test_prefixes_grow_only_until_their_groups_fit(spark):
+def uneven_paths(spark):
+    """The counted paths of 20,000 suffixes, over words of which a few are very common."""
     rng = random.Random(1)
     spelled = Counter(tuple(rng.choices(range(40), [1 / rank**2 for rank in range(1, 41)], k=4)) for _ in range(20_000))
     counts = {sum(word << BITS_PER_WORD * at for at, word in enumerate([*each, 1])): n for each, n in spelled.items()}
-    paths = small_table(spark, counts.items(), "path bigint, count bigint")
-    grouped = partition_paths(paths, depth=4, group_size=400).join(paths, "path")
-    assert grouped.count() == len(counts) and grouped.filter("(prefix IS NULL) != (count > 50)").isEmpty()
+    return small_table(spark, counts.items(), "path bigint, count bigint")
+
+
+def test_prefixes_grow_only_until_their_suffixes_fit(spark):
+    paths = uneven_paths(spark)
+    grouped = partition_paths(paths, depth=4, max_size=200)
+    assert grouped.count() == paths.count() and grouped.filter("(prefix IS NULL) != (count > 50)").isEmpty()
     sizes = dict(grouped.dropna().groupBy("prefix").agg(F.sum("count")).collect())
-    assert max(sizes.values()) <= 400 and len({prefix.bit_length() for prefix in sizes}) >= 3
+    assert max(sizes.values()) <= 200 and len({prefix.bit_length() for prefix in sizes}) >= 3
+
+
+def test_small_prefixes_share_groups_that_are_neither_too_large_nor_nearly_empty(spark):
+    paths = uneven_paths(spark)
+    grouped = group_paths(paths, depth=4, group_size=400, n_tasks=3).join(paths, "path")
+    assert grouped.count() == paths.count() and grouped.filter("(`group` IS NULL) != (count > 50)").isEmpty()
+    sizes = dict(grouped.dropna().groupBy("group").agg(F.sum("count")).collect())
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= 400
+    assert len(sizes) <= sum(sizes.values()) / 200 + 1
+
+
+def test_there_is_a_group_for_each_task_even_if_fewer_would_fit(spark):
+    paths = spark.range(2**24, 2**25, 997).selectExpr("id AS path", "2L AS count")
+    grouped = group_paths(paths, depth=4, group_size=65_536, n_tasks=200)
+    sizes = [n_paths for _, n_paths in grouped.groupBy("group").count().collect()]
+    assert 195 <= len(sizes) <= 200 and max(sizes) < 1.1 * np.mean(sizes)
 
 
 def test_the_internal_nodes_of_a_tree_worked_out_by_hand():
