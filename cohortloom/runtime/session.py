@@ -10,6 +10,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A model load compiles far more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal steps share one compiled class only if neither a stage number nor a session's class loader sets them apart.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort, aggregation and broadcast first clears a whole page, by default of up to 64 MB. A task may hold 8,192.
+    "spark.buffer.pageSize": "4m",
 }
 
 # Options that suit a single JVM which runs many short jobs: a throughput collector and room for generated code.
