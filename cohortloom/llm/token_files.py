@@ -3,7 +3,8 @@
 A token folder holds two tables. Spark writes both, so a lost executor leaves no partial file behind.
 
     segments    a few megabytes of whole documents per row: their ids and lengths, and their tokens as coded by
-                `block_codec`. Parquet only frames these; it does not compress them again.
+                `block_codec`. Parquet only frames these; it does not compress them again. A row also has its least and
+                greatest document id, by whose statistics a reader skips files and row groups.
     shards      where each range of documents starts in the stream. Written last, it marks the folder as complete.
 """
 
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,10 @@ from cohortloom.llm.workers import document_chunks, prepare_workers
 from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import earlier
 
-_SEGMENTS = "shard int, shard_offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, blocks binary"
+_SEGMENTS = (
+    "shard int, shard_offset bigint, n_ids bigint, least_doc_id bigint, greatest_doc_id bigint, "
+    "doc_ids array<bigint>, lengths array<bigint>, blocks binary"
+)
 _SHARDS = "shard int, shard_start bigint, n_ids bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
@@ -65,6 +70,8 @@ def write_token_files(
                     "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
                     "shard_offset": [written],
                     "n_ids": [len(ids.values)],
+                    "least_doc_id": pa.repeat(pc.min(doc_ids), 1),
+                    "greatest_doc_id": pa.repeat(pc.max(doc_ids), 1),
                     "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                     "lengths": [ids.lengths],
                     "blocks": [block_codec.encode(ids.values, percentile)],
@@ -109,14 +116,17 @@ def _decode_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def read_token_files(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
     """Per stored document: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids`` (32-bit little-endian).
 
-    ``between`` names the least and the greatest ``doc_id`` wanted; only the blocks of those documents are decoded.
+    ``between`` names the least and the greatest ``doc_id`` wanted. Only the row groups of those documents are read,
+    and only their blocks are decoded. A segment that does not state its bounds is always looked into.
     """
     prepare_workers(spark)
-    first, last = F.lit(0), F.size("doc_ids")
+    segments, first, last = _segments(spark, folder), F.lit(0), F.size("doc_ids")
     if between:
+        overlaps = (F.col("greatest_doc_id") >= between[0]) & (F.col("least_doc_id") <= between[1])
+        segments = segments.filter(overlaps | F.col("least_doc_id").isNull())
         first = F.size(F.filter("doc_ids", lambda doc_id: doc_id.isNull() | (doc_id < between[0])))
         last -= F.size(F.filter("doc_ids", lambda doc_id: doc_id > between[1]))
-    wanted = _segments(spark, folder).withColumns({"first": first, "last": last}).filter("first < last")
+    wanted = segments.withColumns({"first": first, "last": last}).filter("first < last")
     placed = lookup(wanted, _shards(spark, folder).drop("n_ids"), "shard")
     placed = placed.withColumn("start", F.col("shard_start") + F.col("shard_offset"))
     return placed.mapInArrow(_decode_segments, _DOCUMENTS)

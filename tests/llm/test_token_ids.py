@@ -24,7 +24,7 @@ from cohortloom.llm.token_files import read_token_files, write_token_files
 from cohortloom.llm.tokenizing import ChunkEncoder, load_encoder, tokenizer_file
 from cohortloom.llm.word_memory import WordMemory
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows, rows_of, spark_settings
+from tests.support import assert_rows, rows_of, spark_settings, work_of
 
 BYTES, WORDS = queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -156,6 +156,22 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path, without_broadcasts
     assert_rows(read_token_files(spark, str(tmp_path), (4, 9)), [row for row in wanted if row[0] in range(4, 10)])
 
 
+def test_a_range_of_documents_is_read_without_the_other_segments(spark, tmp_path):
+    rows = [(None, "nameless"), *((doc_id, prose(doc_id, 20)) for doc_id in range(800))]
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, rows), f"{tmp_path}/tokens", tokenizer_file(BYTES), end_id=2)
+    segments, shards = (spark.read.parquet(f"{tmp_path}/tokens/{table}") for table in ("segments", "shards"))
+    wanted = [(doc_id, as_bytes([*ids_of(BYTES, text), 2])) for doc_id, text in rows[1:4]]
+    first_three = read_token_files(spark, f"{tmp_path}/tokens", (0, 2))
+    assert work_of(first_three)["read"] - shards.count() <= 1 < segments.count()
+    assert_rows(first_three.select("doc_id", "ids"), wanted)
+    assert read_token_files(spark, f"{tmp_path}/tokens", (50, 799)).count() == 750
+
+    segments.drop("least_doc_id", "greatest_doc_id").write.parquet(f"{tmp_path}/without_bounds/segments")
+    shards.write.parquet(f"{tmp_path}/without_bounds/shards")
+    assert_rows(read_token_files(spark, f"{tmp_path}/without_bounds", (0, 2)).select("doc_id", "ids"), wanted)
+
+
 def mostly_one_row(doc_id: int | None) -> list[tuple]:
     return [(doc_id, prose("resent", 20))] * 2000 + [(number, prose(number, 20)) for number in range(1, 1001)]
 
