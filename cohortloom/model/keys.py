@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.joins import Skew, lookup
 from cohortloom.operators.ranking import hash_rank
 from cohortloom.runtime.sizes import is_bucketed, is_tiny, shuffle_partitions
-from cohortloom.sources.buckets import Buckets
+from cohortloom.sources.buckets import Buckets, can_hold_buckets
 from cohortloom.sources.store import Snapshot, Transaction
 
 
@@ -32,18 +32,21 @@ class KeyMap(NamedTuple):
     def store(self, draft: Transaction, keys: DataFrame) -> None:
         """Append ``keys`` to the map, in a bucket per shuffle partition. A tiny map makes do with fewer files.
 
-        A map that has outgrown its buckets, or has none, is written anew.
+        A map that has outgrown its buckets, or has none, is written anew. In a folder that cannot hold buckets, the map
+        lies in plain files, and large joins shuffle it.
         """
         whole = draft[self.table].unionByName(keys) if self.table in draft else keys
         count = shuffle_partitions(draft.spark)
         if is_tiny(whole):
             count = min(count, 4 * draft.spark.sparkContext.defaultParallelism)
         before = draft.entries[self.table].buckets if self.table in draft else None
-        if before and Buckets(*before).count >= count:
+        wanted = Buckets(self.text_id, count) if can_hold_buckets(draft.spark, draft.folder) else None
+        keeps_layout = Buckets(*before).count >= count if before and wanted else before == wanted
+        if keeps_layout:
             draft.append(self.table, keys)
         else:
             draft.drop(self.table)
-            draft.append(self.table, whole, buckets=Buckets(self.text_id, count))
+            draft.append(self.table, whole, buckets=wanted)
 
     def open(self, stored: Snapshot) -> DataFrame:
         """The stored map as joins should read it: by its buckets, unless it is going to be broadcast anyway."""

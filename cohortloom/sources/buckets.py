@@ -28,6 +28,12 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def can_hold_buckets(spark: SparkSession, folder: str) -> bool:
+    """Whether the catalog would find files under ``folder``. It takes brackets, braces and stars as a pattern."""
+    location = qualified(spark, folder)
+    return literal_pattern(location) == location
+
+
 def by_bucket(rows: DataFrame, column: str, count: int) -> DataFrame:
     """The rows with each bucket in a task of its own."""
     return rows.repartition(count, column)
@@ -42,7 +48,7 @@ def write_buckets(rows: DataFrame, path: str, column: str, count: int) -> None:
 
 def read_buckets(spark: SparkSession, paths: Sequence[str], schema: str, column: str, count: int) -> DataFrame:
     """Read folders of one parent that `write_buckets` filled alike. A bucket has a file in each."""
-    parent = literal_pattern(qualified(spark, paths[0]).rpartition("/")[0])
+    parent = qualified(spark, paths[0]).rpartition("/")[0]
     location = f"{parent}/{{{','.join(path.rpartition('/')[2] for path in paths)}}}"
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     layout = f"CLUSTERED BY (`{column}`) INTO {count} BUCKETS LOCATION '{quoted}'"

@@ -26,7 +26,7 @@ from cohortloom.runtime.scratch import scratch_path
 from cohortloom.runtime.threads import map_concurrently
 from cohortloom.schemas import Columns, ddl
 from cohortloom.sources import fixed_paths, formats, keyed
-from cohortloom.sources.buckets import Buckets, by_bucket, read_buckets, write_buckets
+from cohortloom.sources.buckets import Buckets, by_bucket, can_hold_buckets, read_buckets, write_buckets
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ class Snapshot(Mapping[str, DataFrame]):
     def in_buckets(self, table: str) -> DataFrame:
         """The table, such that Spark knows its buckets if it was stored in any."""
         entry = self.entries[table]
-        if not entry.buckets or entry.changes:
+        if not entry.buckets or entry.changes or not can_hold_buckets(self.spark, self.folder):
             return self[table]
         return read_buckets(self.spark, self.paths(table), ddl(entry.columns), *entry.buckets)
 

@@ -1,6 +1,7 @@
 """How models lie on disk, and the jobs that start from a stored one. All records are made up."""
 
 import re
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -107,6 +108,23 @@ def test_a_key_map_gets_more_buckets_as_it_grows_from_nothing(spark, tmp_path, w
     assert sorted(row.person_id for row in PERSONS.open(TableStore(spark, store.folder)).collect()) == [*range(1, 31)]
 
 
+def test_key_maps_grow_in_a_folder_whose_name_reads_as_a_pattern(spark, tmp_path, without_broadcasts):
+    def extended(folder: str, n_ids: int) -> TableStore:
+        store = TableStore(spark, tmp_path / folder)
+        with store.transaction() as draft:
+            build.extend_key_maps(draft, {"patients": spark.range(n_ids).selectExpr("string(id) AS id")}, [PERSONS])
+        return store
+
+    first = set(PERSONS.open(extended("model", 10)).collect())
+    assert set(PERSONS.open(extended("model {new}", 10)).collect()) == first
+    shutil.copytree(tmp_path / "model", tmp_path / "model [copy]")
+    extended("model [copy]", 20)
+    copied = extended("model [copy]", 30)
+    keys = PERSONS.open(copied).collect()
+    assert first < set(keys) and sorted(row.person_id for row in keys) == [*range(1, 31)]
+    assert len(copied.paths(PERSONS.table)) == 2
+
+
 @pytest.mark.parametrize("column", ["measurement_source_value", "measurement_concept_id"])
 def test_a_question_about_one_code_and_year_reads_a_small_share(spark, appended, column):
     store, question = appended[0], f"SELECT * FROM measurement WHERE {column} = ? AND measurement_date BETWEEN ? AND ?"
