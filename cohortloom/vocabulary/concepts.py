@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import translate
-from cohortloom.operators.frames import small_table
 from cohortloom.operators.joins import Skew, lookup
 
 SNOMED = "SNOMED"
@@ -85,9 +84,12 @@ class Vocabulary:
 
     def descendants(self, roots: Mapping[str, int], label: str) -> DataFrame:
         """Each ``concept_id`` at or under one of the labelled roots, with the root's label."""
-        labels = small_table(self.concepts.sparkSession, roots.items(), f"{label} string, root_concept_id bigint")
-        below = self.hierarchy.filter(F.col("root_concept_id").isin(list(roots.values())))
-        return below.join(labels, "root_concept_id").drop("root_concept_id")
+        names: dict[int, list[str]] = {}
+        for name, root in roots.items():
+            names.setdefault(root, []).append(name)
+        labels = F.explode(translate(F.col("root_concept_id"), names, "array<string>"))
+        below = self.hierarchy.filter(F.col("root_concept_id").isin(list(names)))
+        return below.select("concept_id", labels.alias(label))
 
     def expand(self, roots: DataFrame) -> DataFrame:
         """Add to each row with a ``root_concept_id`` every ``concept_id`` at or under it."""

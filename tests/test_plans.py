@@ -82,3 +82,13 @@ def test_diagnoses_are_not_shuffled_once_the_hierarchy_has_multiplied_them(study
 def test_the_quality_report_shuffles_no_notes(study):
     shuffled = shuffled_columns(event_faults(study[0]))
     assert shuffled and not any({"obs_value", "description"} & columns for columns in shuffled)
+
+
+def test_descendants_get_every_label_of_their_root_without_a_join(study):
+    vocabulary = study[1].records.vocabulary
+    (root,) = vocabulary.resolve([DEFAULT_STUDY.disease_code], "SNOMED").values()
+    below = [row.concept_id for row in vocabulary.hierarchy.filter(f"root_concept_id = {root}").collect()]
+    labelled = vocabulary.descendants({"one": root, 'the "other"': root, "unknown": -1}, "name")
+    assert sorted(labelled.collect()) == sorted((concept, name) for concept in below for name in ("one", 'the "other"'))
+    assert below and "Join" not in physical_plan(labelled)
+    assert vocabulary.descendants({}, "name").isEmpty()
