@@ -13,7 +13,7 @@ from cohortloom.model.core import Sources
 from cohortloom.model.keys import KEY_MAPS, PERSONS, KeyMap, open_key_maps
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import Skew
-from cohortloom.runtime.scratch import materialize, scratch_step
+from cohortloom.runtime.scratch import scratch_step
 from cohortloom.runtime.threads import map_concurrently, run_concurrently
 from cohortloom.sources.dataset import STAGED_TABLES
 from cohortloom.sources.staging_store import MODEL_FOLLOWS_STAGING, staged_tables
@@ -202,7 +202,7 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
     """
     store.require(*(key_map.table for key_map in KEY_MAPS))
     key_maps = open_key_maps(store)
-    spans = materialize(visits.encounter_spans(staging))
+    encounters = visits.keyed_encounters(staging, key_maps)
     care_sites = directory.care_site(staging["organizations"])
     standard_map = maps.source_to_standard(vocabulary)
     checked_mappings = maps.check_local_mappings(local_mappings, vocabulary)
@@ -213,12 +213,12 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
         return events.event_table("device_exposure", events.numbered_in_last_join(*devices, key_maps))
 
     builders: dict[str, Callable[[], DataFrame]] = {
-        "visit_detail": lambda: visits.visit_detail(spans, key_maps),
-        "cost": lambda: costs.cost(staging),
-        "payer_plan_period": lambda: visits.payer_plan_period(spans),
+        "visit_detail": lambda: visits.visit_detail(encounters),
+        "cost": lambda: costs.keyed_cost(staging, encounters, key_maps),
+        "payer_plan_period": lambda: visits.keyed_plan_periods(encounters),
         "device_exposure": device_exposure,
         "provider": lambda: directory.provider(staging["providers"], care_sites, vocabulary),
-        VISIT_ROLLUP: lambda: visits.merged_visits(spans),
+        VISIT_ROLLUP: lambda: visits.keyed_visits(encounters),
         "drug_era": lambda: eras.drug_era(staging, vocabulary),
         "dose_era": lambda: eras.dose_era(staging, vocabulary),
         "condition_era": lambda: eras.condition_era(staging, vocabulary),

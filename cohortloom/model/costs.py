@@ -1,43 +1,63 @@
 """What visits, drugs and procedures were charged, and who paid."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_of
-from cohortloom.operators.frames import conform, stack
+from cohortloom.model.keys import PERSONS
+from cohortloom.operators.frames import conform
+from cohortloom.operators.gathering import KeySplit
+from cohortloom.operators.joins import lookup
 from cohortloom.operators.ranking import number_rows
+from cohortloom.runtime.scratch import reusable
 from cohortloom.schemas import MODEL, MONEY
-from cohortloom.staging import Staging, distinct_encounters, of_known_patients, record_owners
+from cohortloom.staging import Staging, distinct_encounters, of_known_patients, patient_ids, record_owners
 
 COST_DOMAINS = ("Visit", "Drug", "Procedure")
 CHARGED_TABLES = ("encounters", "medications", "procedures")
+_CHARGE_COLUMNS = dict(zip(COST_DOMAINS, ("total_claim_cost", "totalcost", "base_cost")))
+
+
+def _charges(rows: DataFrame, domain: str, *carried: str) -> DataFrame:
+    return rows.select(
+        "patient",
+        "encounter",
+        "code",
+        day_of("start_time").alias("event_date"),
+        F.col(_CHARGE_COLUMNS[domain]).alias("total_charge"),
+        F.col("payer_coverage").alias("paid_by_payer"),
+        F.lit(domain).alias("cost_domain_id"),
+        *carried,
+    )
+
+
+def _treatment_charges(staging: Staging) -> DataFrame:
+    uncovered_procedures = staging["procedures"].withColumn("payer_coverage", F.lit(None).cast(MONEY))
+    return _charges(staging["medications"], "Drug").unionByName(_charges(uncovered_procedures, "Procedure"))
 
 
 def charged_events(staging: Staging) -> DataFrame:
     """Each distinct encounter, medication row and procedure row with its charge and the payer's share."""
-    uncovered_procedures = staging["procedures"].withColumn("payer_coverage", F.lit(None).cast(MONEY))
-    charges = (
-        (distinct_encounters(staging["encounters"]), "total_claim_cost"),
-        (staging["medications"], "totalcost"),
-        (uncovered_procedures, "base_cost"),
-    )
-    events = (
-        rows.select(
-            "patient",
-            "encounter",
-            "code",
-            day_of("start_time").alias("event_date"),
-            F.col(charge).alias("total_charge"),
-            F.col("payer_coverage").alias("paid_by_payer"),
-        )
-        for rows, charge in charges
-    )
-    return stack(dict(zip(COST_DOMAINS, events)), "cost_domain_id")
+    return _charges(distinct_encounters(staging["encounters"]), "Visit").unionByName(_treatment_charges(staging))
+
+
+def _numbered(events: DataFrame, **further_columns: str) -> DataFrame:
+    share = F.expr("total_charge - paid_by_payer")
+    return conform(number_rows(events, "cost_id"), MODEL["cost"] | further_columns, paid_by_patient=share)
 
 
 def cost(staging: Staging) -> DataFrame:
     """The numbered `charged_events` of known patients. The patient's share is whatever the payer leaves."""
-    events = of_known_patients(charged_events(staging), staging["patients"], record_owners(staging, *CHARGED_TABLES))
-    return conform(
-        number_rows(events, "cost_id"), MODEL["cost"], paid_by_patient=F.expr("total_charge - paid_by_payer")
-    )
+    owners = record_owners(staging, *CHARGED_TABLES)
+    return _numbered(of_known_patients(charged_events(staging), staging["patients"], owners))
+
+
+def keyed_cost(staging: Staging, encounters: KeySplit, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    """`cost` with its persons. The charges of visits come from `keyed_encounters`, which need no further shuffle."""
+    persons = reusable(patient_ids(staging["patients"]).join(key_maps[PERSONS.table], "patient"))
+    owners = record_owners(staging, "medications", "procedures")
+    treatments = lookup(_treatment_charges(staging), persons, "patient", skew_like=owners)
+    visits = encounters.transform(lambda rows: _charges(rows, "Visit", PERSONS.key))
+    return _numbered(visits.unionByName(treatments), person_id="bigint")

@@ -1,11 +1,13 @@
 """Eras: stretches of time in which a patient has a condition, or takes a drug, without a long break."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.dates import day_of, span_end
 from cohortloom.operators.frames import conform
+from cohortloom.operators.gathering import gathered
 from cohortloom.operators.intervals import merge_spans
 from cohortloom.operators.joins import lookup
 from cohortloom.schemas import MODEL
@@ -36,7 +38,8 @@ def _eras(staging: Staging, table: str, subjects: DataFrame, keys: Sequence[str]
             span_end(source.start, source.stop).alias("end_date"),
         )
     )
-    eras = merge_spans(lookup(spans, subjects, "code"), ["patient", *keys], gap_days)
+    merge = partial(merge_spans, keys=["patient", *keys], gap_days=gap_days)
+    eras = gathered(lookup(spans, subjects, "code"), "patient", merge, skew_like=spans)
     return of_known_patients(eras, staging["patients"], skew_like=spans)
 
 

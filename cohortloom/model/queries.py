@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.model import build, costs, directory, eras, routing, summary, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.operators.frames import stack
-from cohortloom.runtime.scratch import materialize
 from cohortloom.sources.adhoc import run_sql
 from cohortloom.sources.dataset import Dataset
 from cohortloom.sources.export_files import read_export_table
@@ -134,7 +133,7 @@ def cdm_visit_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter as a detail row of the merged visit that it belongs to."""
     data = Dataset(spark, data_dir)
     key_maps = {key_map.table: key_map.number(data[key_map.source_table]) for key_map in KEY_MAPS}
-    return visits.visit_detail(materialize(visits.encounter_spans(data)), key_maps)
+    return visits.visit_detail(visits.keyed_encounters(data, key_maps))
 
 
 def cdm_payer_plan_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortloom.runtime.scratch import materialize, scratch_step
 from cohortloom.runtime.threads import run_concurrently
 from cohortloom.schemas import columns_of
 from cohortloom.sources.store import Transaction
-from cohortloom.staging import Staging
+from cohortloom.staging import EVENT_SOURCES, Staging, record_owners
 from cohortloom.vocabulary.concepts import Vocabulary
 
 CONCEPT_COUNTS = "concept_counts"
@@ -28,10 +28,9 @@ _COUNT_COLUMNS = columns_of("table_name string, concept_id bigint, n_records big
 def _bitmaps(draft: Transaction, staging: Staging, vocabulary: Vocabulary) -> DataFrame:
     """The words in which the staged records set ``bits``, with the ``n_records`` behind each."""
     events = events_by_concept(staging, vocabulary)
-    # No patient has more rows than there are concepts once the events are counted.
-    persons = PERSONS.attach(events.groupBy(*CONCEPT, "patient").count(), open_key_maps(draft), even=True)
+    persons = PERSONS.attach(events, open_key_maps(draft), skew_like=record_owners(staging, *EVENT_SOURCES))
     return persons.groupBy(*CONCEPT, F.shiftright("person_id", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(person_id & 63))) AS bits"), F.sum("count").alias("n_records")
+        F.expr("bit_or(shiftleft(1L, int(person_id & 63))) AS bits"), F.count("*").alias("n_records")
     )
 
 

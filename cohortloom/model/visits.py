@@ -1,6 +1,6 @@
 """Tables made by joining a patient's encounters over time: merged visits and periods with one payer."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,59 +9,106 @@ from cohortloom.functions.dates import day_of, span_end
 from cohortloom.model.core import EHR_RECORD
 from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import conform
-from cohortloom.operators.intervals import label_start_days, merge_spans
-from cohortloom.operators.joins import lookup
+from cohortloom.operators.gathering import KeySplit
+from cohortloom.operators.intervals import label_periods, label_start_days, merge_spans
+from cohortloom.operators.joins import Skew, lookup
+from cohortloom.operators.membership import KeySet
 from cohortloom.operators.ranking import number_rows
-from cohortloom.operators.runs import run_pieces
-from cohortloom.runtime.scratch import reusable
+from cohortloom.operators.runs import run_pieces, whole_runs
+from cohortloom.runtime.scratch import materialize, reusable
+from cohortloom.runtime.sizes import is_tiny
 from cohortloom.schemas import MODEL
-from cohortloom.staging import Staging, distinct_encounters, of_known_patients
+from cohortloom.sources.buckets import materialize_in_buckets
+from cohortloom.staging import Staging, distinct_encounters, of_known_patients, patient_ids
 
 VISIT_GAP_DAYS = 1
 _VISIT_KEY = ("patient", "encounterclass")
+_SPAN_COLUMNS = ("id", "patient", "encounterclass", "payer", "start_time", "stop_time")
+
+
+def _spans(encounters: DataFrame) -> DataFrame:
+    dates = {"start_date": day_of("start_time"), "end_date": span_end("start_time", "stop_time")}
+    return encounters.filter("start_time IS NOT NULL").withColumns(dates).drop("stop_time")
 
 
 def encounter_spans(staging: Staging) -> DataFrame:
     """Each distinct dated encounter of a known patient, with the ``start_date`` and ``end_date`` that it spans."""
-    staged = staging["encounters"].select("id", "patient", "encounterclass", "payer", "start_time", "stop_time")
-    dated = distinct_encounters(staged).filter("start_time IS NOT NULL")
-    spans = dated.withColumns({"start_date": day_of("start_time"), "end_date": span_end("start_time", "stop_time")})
-    return of_known_patients(spans.drop("stop_time"), staging["patients"], skew_like=staged)
+    staged = staging["encounters"].select(*_SPAN_COLUMNS)
+    return of_known_patients(_spans(distinct_encounters(staged)), staging["patients"], skew_like=staged)
+
+
+def keyed_encounters(staging: Staging, key_maps: Mapping[str, DataFrame]) -> KeySplit:
+    """Each distinct encounter of a known patient with its charges, its person and its visit, in scratch files.
 
+    Many encounters lie in buckets of their patients, so that no table that is made from them shuffles them again.
+    """
+    staged = staging["encounters"].select(*_SPAN_COLUMNS, "code", "total_claim_cost", "payer_coverage")
+    persons = patient_ids(staging["patients"]).join(key_maps[PERSONS.table], "patient")
+
+    def visits(rows: DataFrame) -> DataFrame:
+        return distinct_encounters(rows).join(key_maps[VISITS.table], "encounter", "left")
+
+    if is_tiny(staged):
+        return KeySplit(materialize(visits(staged).join(persons, "patient")))
+    if not (hot := Skew(staged, "patient").hot("patient")):
+        return KeySplit(materialize_in_buckets(visits(staged).join(persons, "patient"), "patient"))
+    is_hot = F.xxhash64("patient").isin(*hot)
+    # Rows of one encounter may name several patients, so all of them are merged before its patient decides.
+    maybe_hot = KeySet(materialize(staged.filter(is_hot).select("id").distinct())).restrict(staged)
+    return KeySplit(
+        materialize_in_buckets(visits(staged).filter(~is_hot).join(persons, "patient"), "patient"),
+        materialize(visits(maybe_hot).join(F.broadcast(persons.filter(is_hot)), "patient")),
+    )
 
-def _with_lead(spans: DataFrame) -> DataFrame:
+
+def _with_lead(spans: DataFrame, *carried: str) -> DataFrame:
     """A visit is led by its earliest encounter, ties going to the least id: the one with the least ``lead``."""
-    return spans.withColumn("lead", F.struct("start_time", "encounter"))
+    return spans.withColumn("lead", F.struct("start_time", "encounter", *carried))
+
 
+def merged_visits(spans: DataFrame, gap_days: int = VISIT_GAP_DAYS, carried: Sequence[str] = ()) -> DataFrame:
+    """Merge a patient's overlapping or adjacent `encounter_spans` of one class into single visits.
 
-def merged_visits(spans: DataFrame, gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
-    """Merge a patient's overlapping or adjacent `encounter_spans` of one class into single visits."""
-    return merge_spans(_with_lead(spans), _VISIT_KEY, gap_days, least=["lead"]).selectExpr(
+    ``carried`` names further columns to keep, which have one value per patient.
+    """
+    return merge_spans(_with_lead(spans), [*_VISIT_KEY, *carried], gap_days, least=["lead"]).selectExpr(
         "lead.encounter AS lead_encounter",
         *_VISIT_KEY,
         "start_date AS visit_start_date",
         "end_date AS visit_end_date",
         "n_spans AS n_encounters",
+        *carried,
     )
 
 
-def visit_detail(spans: DataFrame, key_maps: Mapping[str, DataFrame], gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
-    """One row for each of the `encounter_spans`, linked to the merged visit that it belongs to.
+def keyed_visits(encounters: KeySplit) -> DataFrame:
+    """The `merged_visits` of `keyed_encounters`, with their persons."""
+    return encounters.transform(lambda rows: merged_visits(_spans(rows), carried=[PERSONS.key]))
 
-    The spans are read twice, so they should be materialized.
-    """
-    spans = spans.drop("payer")
-    # As a struct, the key also matches on a null class.
-    day_key = F.struct(*_VISIT_KEY, "start_date")
-    lead = F.min("lead").over(Window.partitionBy(*_VISIT_KEY, "period_no"))["encounter"]
-    days = label_start_days(_with_lead(spans), _VISIT_KEY, gap_days, least=["lead"])
-    keyed_days = reusable(
-        days.select(day_key.alias("day"), "patient", lead.alias("encounter"))
-        .join(key_maps[PERSONS.table], "patient")
-        .join(key_maps[VISITS.table], "encounter")
-        .selectExpr("day", "person_id", "visit_occurrence_id", "encounter AS lead_encounter")
-    )
-    details = lookup(spans.withColumn("day", day_key), keyed_days, "day").drop("day", "encounterclass", "start_time")
+
+def _with_visit(periods: DataFrame) -> DataFrame:
+    """Give the rows of each period the key of its lead, and that as ``lead_encounter``."""
+    lead = F.min("lead").over(Window.partitionBy(*_VISIT_KEY, "period_no"))
+    links = {VISITS.key: F.col("lead")[VISITS.key], "lead_encounter": F.col("lead.encounter")}
+    return periods.withColumn("lead", lead).withColumns(links)
+
+
+def visit_detail(encounters: KeySplit, gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
+    """One row for each dated one of the `keyed_encounters`, linked to the merged visit that it belongs to."""
+    own, links = (PERSONS.key, "encounter", "patient", "start_date", "end_date"), (VISITS.key, "lead_encounter")
+
+    def link(rows: DataFrame) -> DataFrame:
+        spans = _with_lead(_spans(rows), VISITS.key)
+        return _with_visit(label_periods(spans, _VISIT_KEY, gap_days)).select(*own, *links)
+
+    def link_by_day(rows: DataFrame) -> DataFrame:
+        spans = _with_lead(_spans(rows), VISITS.key)
+        # As a struct, the key also matches on a null class.
+        day = F.struct(*_VISIT_KEY, "start_date").alias("day")
+        days = _with_visit(label_start_days(spans, _VISIT_KEY, gap_days, least=["lead"]))
+        return lookup(spans.select(day, *own), reusable(days.select(day, *links)), "day").drop("day")
+
+    details = encounters.transform(link, link_by_day).dropna(subset=VISITS.key)
     return conform(
         number_rows(details, "visit_detail_id"),
         MODEL["visit_detail"],
@@ -71,18 +118,30 @@ def visit_detail(spans: DataFrame, key_maps: Mapping[str, DataFrame], gap_days:
     )
 
 
-def payer_plan_period(spans: DataFrame) -> DataFrame:
-    """Infer coverage from runs of a patient's consecutive `encounter_spans` with the same payer.
-
-    Encounters without a payer do not break a run. Going back to an earlier payer opens a new one.
-    """
-    start, end = F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")
+def _coverage(spans: DataFrame, find_runs: Callable[..., DataFrame], **carried: str) -> DataFrame:
+    bounds = F.max("end_date").alias("end_date"), *(F.min(name).alias(name) for name in ("start_date", *carried))
     paid, count = spans.filter("payer IS NOT NULL"), F.count("*").alias("n_encounters")
-    pieces = run_pieces(paid, "patient", ["start_time", "encounter"], "payer", start, end, count)
+    pieces = find_runs(paid, "patient", ["start_time", "encounter"], "payer", *bounds, count)
     return conform(
-        pieces.groupBy("patient", "run_no", "payer").agg(start, end, F.sum("n_encounters").alias("n_encounters")),
-        MODEL["payer_plan_period"],
+        pieces.groupBy("patient", "run_no", "payer").agg(*bounds, F.sum("n_encounters").alias("n_encounters")),
+        MODEL["payer_plan_period"] | carried,
         period_no="run_no",
         payer_plan_period_start_date="start_date",
         payer_plan_period_end_date="end_date",
     )
+
+
+def payer_plan_period(spans: DataFrame) -> DataFrame:
+    """Infer coverage from runs of a patient's consecutive `encounter_spans` with the same payer.
+
+    Encounters without a payer do not break a run. Going back to an earlier payer opens a new one.
+    """
+    return _coverage(spans, run_pieces)
+
+
+def keyed_plan_periods(encounters: KeySplit) -> DataFrame:
+    """The `payer_plan_period` of `keyed_encounters`, with its persons."""
+    return encounters.transform(
+        lambda rows: _coverage(_spans(rows), whole_runs, person_id="bigint"),
+        lambda rows: _coverage(_spans(rows), run_pieces, person_id="bigint"),
+    )

@@ -1,6 +1,6 @@
 """Merging date spans that overlap or follow each other closely.
 
-Spans are rows with a ``start_date`` and an ``end_date`` that is no earlier. They are reduced to one row per
+Spans are rows with a ``start_date`` and an ``end_date`` that is no earlier. Merging reduces them to one row per
 key and start day before any window sees them, so the calendar bounds the work of even the busiest key.
 
 A row with an ``n_spans`` column counts as that many spans, so merged periods can be merged again with new rows.
@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from cohortloom.operators.ranking import earlier, so_far
 
 
+def label_periods(spans: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:
+    """Add the ``period_no`` of the merged period that each span belongs to. All spans of a key meet in one task.
+
+    A span opens a new period if it starts more than ``gap_days`` after the latest end of those that start earlier.
+    """
+    by_start = Window.partitionBy(*keys).orderBy("start_date")
+    gaps = spans.withColumn("_gap", F.datediff("start_date", F.max("end_date").over(earlier(by_start))))
+    is_new_day = ~F.col("start_date").eqNullSafe(F.lag("start_date").over(by_start))
+    opening = gaps.withColumn("_opens", F.isnull("_gap") | is_new_day & (F.col("_gap") > gap_days))
+    return opening.withColumn("period_no", F.count_if("_opens").over(so_far(by_start))).drop("_gap", "_opens")
+
+
 def label_start_days(
     spans: DataFrame, keys: Sequence[str], gap_days: int, least: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,10 +40,7 @@ def label_start_days(
         count.alias("n_spans"),
         *(F.min(name).alias(name) for name in least),
     )
-    by_start = Window.partitionBy(*keys).orderBy("start_date")
-    gaps = days.withColumn("_gap", F.datediff("start_date", F.max("end_date").over(earlier(by_start))))
-    opened = F.expr(f"count_if(_gap IS NULL OR _gap > {gap_days:d})")
-    return gaps.withColumn("period_no", opened.over(so_far(by_start))).drop("_gap")
+    return label_periods(days, keys, gap_days)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_days: int, least: Sequence[str] = ()) -> DataFrame:

@@ -119,9 +119,11 @@ def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(table.join(F.broadcast(in_use), keys, "left_semi"))
 
 
-def split_off_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    if not (hot := Skew(rows, keys).hot(keys)):
+def split_off_hot(
+    rows: DataFrame, keys: Sequence[str], skew_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys if there are any. These are sought in ``skew_like`` if given."""
+    if not (hot := Skew(rows if skew_like is None else skew_like, keys).hot(keys)):
         return rows, None
     is_hot = F.xxhash64(*keys).isin(*hot)
     return rows.filter(~is_hot), rows.filter(is_hot)

@@ -9,6 +9,17 @@ from cohortloom.operators.ranking import so_far
 from cohortloom.runtime.scratch import materialize
 
 
+def whole_runs(rows: DataFrame, key: str, order: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """`run_pieces` in one shuffle at most, where every key's rows fit a task. Each run is a single piece."""
+    in_order = Window.partitionBy(key).orderBy(*order)
+    return (
+        rows.withColumn("_changed", ~F.col(value).eqNullSafe(F.lag(value).over(in_order)))
+        .withColumn("run_no", F.count_if("_changed").over(so_far(in_order)))
+        .groupBy(key, "run_no", value)
+        .agg(*aggregates)
+    )
+
+
 def run_pieces(rows: DataFrame, key: str, order: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """Aggregate each key's runs of one non-null ``value`` along a unique ``order``, numbered from 1 in ``run_no``.
 

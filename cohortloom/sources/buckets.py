@@ -12,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.runtime.filesystem import literal_pattern, qualified
+from cohortloom.runtime.scratch import materialize, scratch_path
+from cohortloom.runtime.sizes import shuffle_partitions
+from cohortloom.schemas import ddl
 
 
 class Buckets(NamedTuple):
@@ -55,3 +58,13 @@ def read_buckets(spark: SparkSession, paths: Sequence[str], schema: str, column:
     with _passing_name(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout}")
         return spark.table(name)
+
+
+def materialize_in_buckets(rows: DataFrame, column: str) -> DataFrame:
+    """`materialize` in a bucket per shuffle partition, or in plain files if the scratch folder cannot hold buckets."""
+    spark = rows.sparkSession
+    path, count = scratch_path(spark), shuffle_partitions(spark)
+    if not can_hold_buckets(spark, path):
+        return materialize(rows)
+    write_buckets(by_bucket(rows, column, count), path, column, count)
+    return read_buckets(spark, [path], ddl(dict(rows.dtypes)), column, count)
