@@ -10,9 +10,9 @@ from cohortloom.errors import PreconditionError
 from cohortloom.functions.labels import translate
 from cohortloom.model.build import CORE_TABLES, IS_CUT
 from cohortloom.model.events import EVENT_TABLES, clustered
-from cohortloom.model.keys import PERSONS, VISITS, open_key_maps
+from cohortloom.model.keys import PERSONS, VISITS
 from cohortloom.operators.frames import summarize_each, union_all
-from cohortloom.operators.joins import Skew
+from cohortloom.operators.joins import Skew, lookup
 from cohortloom.operators.membership import KeySet
 from cohortloom.plans.analyse import open_model
 from cohortloom.runtime.filesystem import qualified
@@ -36,17 +36,21 @@ def _cut_records(model: Snapshot, cohort: DataFrame, draft: Transaction) -> None
     PERSONS.store(draft, KeySet(cohort.select("patient")).restrict(model[PERSONS.table]))
     members = KeySet(draft[PERSONS.table].select(PERSONS.key))
     draft.append_all({table: members.restrict(model[table]) for table in CORE_TABLES if table not in EVENT_TABLES})
-    VISITS.store(draft, draft["visit_occurrence"].select(VISITS.text_id, VISITS.key).distinct())
-    key_maps = open_key_maps(draft)
+    VISITS.store(draft, draft["visit_occurrence"].groupBy(VISITS.text_id).agg(F.min(VISITS.key).alias(VISITS.key)))
+    own = {table: members.restrict(model[table]) for table in CORE_TABLES if table in EVENT_TABLES}
+    # The links to drop are found from the visit ids alone. While they fit a broadcast, no event is shuffled for them.
+    named = union_all(events.select(VISITS.key) for events in own.values()).dropna().withColumn("is_lost", F.lit(True))
+    kept = draft[VISITS.table].select(VISITS.key, F.lit(False).alias("is_lost"))
+    verdicts = named.unionByName(kept).groupBy(VISITS.key).agg(F.every("is_lost").alias("is_lost"))
+    lost = materialize(verdicts.filter("is_lost"))
 
     def cut_events(table: str) -> None:
-        own = members.restrict(model[table]).withColumnRenamed(VISITS.key, "stored_visit")
-        skew = Skew(model[table], VISITS.text_id, told_apart_by=[f"{table}_id"])
-        linked = VISITS.attach(own, key_maps, "left", skew_like=skew)
-        linked = linked.withColumn(VISITS.key, F.when(F.isnotnull(VISITS.key), F.col("stored_visit")))
+        skew = Skew(model[table], VISITS.key, told_apart_by=[f"{table}_id"])
+        linked = lookup(own[table], lost, VISITS.key, "left", skew_like=skew)
+        linked = linked.withColumn(VISITS.key, F.when(F.isnull("is_lost"), F.col(VISITS.key)))
         draft.append(table, clustered(table, linked.select(*model[table].columns)))
 
-    map_concurrently(draft.spark, cut_events, [table for table in CORE_TABLES if table in EVENT_TABLES])
+    map_concurrently(draft.spark, cut_events, own)
 
 
 def _concepts_in(tables: Iterable[DataFrame]) -> DataFrame:

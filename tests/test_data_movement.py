@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from cohortloom import Dataset, TableStore, Vocabulary
 from cohortloom.model import build, costs, queries, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
+from cohortloom.plans.cutting import cut_model
 from cohortloom.study import DEFAULT_STUDY
 from tests.clinic import CRP, PLAIN, RA
 from tests.support import assert_matches_sql, rows_of, spark_settings, write_dataset
@@ -110,3 +111,12 @@ def test_tables_of_keyed_encounters_are_right_for_hot_and_ordinary_patients(spar
     ):
         assert_matches_sql(table.drop(PERSONS.key), data.folder, name, numbered)
         assert set(rows_of(table, "patient", PERSONS.key)) <= set(rows_of(key_maps[PERSONS.table]))
+
+
+def test_a_cut_shuffles_no_event_though_its_visits_fit_no_broadcast(spark, clinic, tmp_path):
+    data, model = clinic
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), shuffles_of_writes() as shuffles:
+        cut_model(spark, model.folder, tmp_path / "cut", DEFAULT_STUDY, Vocabulary(data))
+    assert shuffles and not any("measurement_id" in columns for columns in shuffles)
+    cut, is_member = TableStore(spark, tmp_path / "cut"), "patient LIKE 'extra%'"
+    assert rows_of(cut["measurement"].filter(is_member)) == rows_of(model["measurement"].filter(is_member)) != []
