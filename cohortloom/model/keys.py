@@ -17,12 +17,16 @@ from cohortloom.sources.store import Snapshot, Transaction
 
 
 class KeyMap(NamedTuple):
-    """A table that gives each distinct ``id`` of a staging table a key from 1 to N."""
+    """A table that gives each distinct ``id`` of a staging table a key from 1 to N.
+
+    ``n_joins`` is the number of jobs that may join to it side by side, and that share the limit for broadcasts.
+    """
 
     table: str
     source_table: str
     text_id: str
     key: str
+    n_joins: int = 1
 
     def number(self, rows: DataFrame, after: int = 0) -> DataFrame:
         """Number the ids in staging ``rows`` from ``after + 1``. Only the set of ids decides who gets which."""
@@ -50,7 +54,7 @@ class KeyMap(NamedTuple):
 
     def open(self, stored: Snapshot) -> DataFrame:
         """The stored map as joins should read it: by its buckets, unless it is going to be broadcast anyway."""
-        return stored[self.table] if is_tiny(stored[self.table]) else stored.in_buckets(self.table)
+        return stored[self.table] if is_tiny(stored[self.table], self.n_joins) else stored.in_buckets(self.table)
 
     def unseen(self, rows: DataFrame, stored: Snapshot) -> DataFrame:
         """The staging ``rows`` whose id has no key yet."""
@@ -69,11 +73,13 @@ class KeyMap(NamedTuple):
     ) -> DataFrame:
         """Add the key to ``rows``. An unknown id drops the row, or with ``how="left"`` gives a null key."""
         table = maps[self.table]
-        return lookup(rows, table, self.text_id, how, skew_like=skew_like, even=even, in_place=is_bucketed(table))
+        layout = {"in_place": is_bucketed(table), "n_joins": self.n_joins}
+        return lookup(rows, table, self.text_id, how, skew_like=skew_like, even=even, **layout)
 
 
 PERSONS = KeyMap("person_map", "patients", "patient", "person_id")
-VISITS = KeyMap("visit_map", "encounters", "encounter", "visit_occurrence_id")
+# Each of the five core tables of events is joined to the visits in a job of its own.
+VISITS = KeyMap("visit_map", "encounters", "encounter", "visit_occurrence_id", n_joins=5)
 KEY_MAPS = (PERSONS, VISITS)
 
 

@@ -83,6 +83,7 @@ def lookup(
     skew_like: DataFrame | Skew | None = None,
     even: bool = False,
     in_place: bool = False,
+    n_joins: int = 1,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for inner, left, semi and anti joins, safe against hot keys in ``rows``.
 
@@ -91,6 +92,8 @@ def lookup(
     dwarfs ``rows``, as stored keys do a new batch, is first cut down to the keys in use, so that it is not shuffled.
     Nor is one that lies ``in_place``: in buckets of its one key column, with one row per key.
 
+    Every job fetches its own broadcast through the driver, so a table that ``n_joins`` jobs use must fit that often.
+
     Measuring and sampling read their side once more. So a costly ``table`` should be made `reusable`, and for costly
     ``rows``, ``skew_like`` should name the plainer frame that they come from, or a `Skew` that several joins share.
     """
@@ -103,12 +106,13 @@ def lookup(
         table = _narrowed(table, rows, keys)
     if is_tiny(rows):
         return rows.join(table, keys, how)
-    if fits_broadcast(table):
+    if fits_broadcast(table, n_joins):
         return rows.join(F.broadcast(table), keys, how)
     # Spark splits only joins that read two shuffles directly, which a table that is grouped by the key rules out.
     is_split = skew.adaptive and not in_place and is_scan(table) and splits_skewed_joins(rows.sparkSession)
     if even or is_split or not skew.hot(keys):
-        return rows.join(table, keys, how)
+        # Spark goes by the size of the files, and knows nothing of the other jobs.
+        return rows.join(table.hint("merge") if n_joins > 1 and is_tiny(table) else table, keys, how)
     return (_diverted_join if in_place else _salted_join)(rows, table, keys, how, skew)
 
 

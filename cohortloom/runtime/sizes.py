@@ -56,9 +56,9 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether every input of ``rows`` is below the size up to which Spark itself would broadcast it."""
-    return not rows.isStreaming and input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
+def is_tiny(rows: DataFrame, times: int = 1) -> bool:
+    """Whether every input of ``rows``, taken so many ``times``, is below the size up to which Spark broadcasts."""
+    return not rows.isStreaming and times * input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def is_scan(rows: DataFrame, *further_steps: str) -> bool:
@@ -105,7 +105,7 @@ def _measured_bytes(table: DataFrame) -> int:
         return _measured[table]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether every executor can hold ``table``. Anything but a scan of tiny files is measured, once."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether every executor can hold ``table`` so many ``times``. All but a scan of tiny files is measured, once."""
     limit = broadcast_threshold(table.sparkSession) * _COMPRESSION_FACTOR
-    return limit > 0 and (is_scan(table) and is_tiny(table) or _measured_bytes(table) <= limit)
+    return limit > 0 and (is_scan(table) and is_tiny(table, times) or times * _measured_bytes(table) <= limit)

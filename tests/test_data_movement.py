@@ -120,3 +120,12 @@ def test_a_cut_shuffles_no_event_though_its_visits_fit_no_broadcast(spark, clini
     assert shuffles and not any("measurement_id" in columns for columns in shuffles)
     cut, is_member = TableStore(spark, tmp_path / "cut"), "patient LIKE 'extra%'"
     assert rows_of(cut["measurement"].filter(is_member)) == rows_of(model["measurement"].filter(is_member)) != []
+
+
+@pytest.mark.parametrize(("threshold", "is_broadcast"), [("32k", False), ("100k", False), ("1m", True)])
+def test_the_visit_map_is_broadcast_only_if_it_fits_once_per_event_table(spark, clinic, threshold, is_broadcast):
+    rows = spark.range(100_000).selectExpr("md5(string(id)) AS encounter")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        linked = VISITS.attach(rows, {VISITS.table: VISITS.open(clinic[1])}, "left")
+        assert bool(exchanged(linked, "BroadcastExchange")) == is_broadcast
+        assert linked.dropna().count() == N_ENCOUNTERS
