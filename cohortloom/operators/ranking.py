@@ -70,7 +70,7 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
 
     The rows are first written to scratch files, since a row's place in a file cannot change when a task reruns.
     """
-    return number_stored_rows(materialize(rows), name, after)
+    return number_stored_rows(materialize(rows, compact=True), name, after)
 
 
 def number_stored_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:

@@ -12,6 +12,9 @@ from cohortloom.errors import PreconditionError
 from cohortloom.runtime.filesystem import folder_until_exit, temporary_folder
 from cohortloom.runtime.sizes import is_tiny
 
+# Most bytes of a model are text ids. Snappy only shortens repeats, so it leaves random ids at their full length.
+COMPACT_CODEC = "zstd"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -51,14 +54,16 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame, *partition_by: str, rows_per_file: int = 0) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, rows_per_file: int = 0, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and return them as a table in scratch space, in files of ``rows_per_file`` if given.
 
-    This cuts the lineage, and later joins see the result's true size instead of an estimate.
+    This cuts the lineage, and later joins see the result's true size instead of an estimate. ``compact`` files take
+    a little longer to write, and less space.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=list(partition_by) or None)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=COMPACT_CODEC if compact else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.runtime.filesystem import literal_pattern, qualified
-from cohortloom.runtime.scratch import materialize, scratch_path
+from cohortloom.runtime.scratch import COMPACT_CODEC, materialize, scratch_path
 from cohortloom.runtime.sizes import shuffle_partitions
 from cohortloom.schemas import ddl
 
@@ -46,7 +46,7 @@ def write_buckets(rows: DataFrame, path: str, column: str, count: int) -> None:
     """Write rows that are dealt out `by_bucket` into a new folder, one file per bucket."""
     spark, writer = rows.sparkSession, rows.write.bucketBy(count, column).sortBy(column)
     with _passing_name(spark) as name:
-        writer.saveAsTable(name, "parquet", path=qualified(spark, path))
+        writer.saveAsTable(name, "parquet", path=qualified(spark, path), compression=COMPACT_CODEC)
 
 
 def read_buckets(spark: SparkSession, paths: Sequence[str], schema: str, column: str, count: int) -> DataFrame:

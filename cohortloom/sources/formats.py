@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.runtime.filesystem import literal_pattern
+from cohortloom.runtime.scratch import COMPACT_CODEC
 
 _CSV_OPTIONS = {
     "header": True,
@@ -23,8 +24,10 @@ _PARQUET_OPTIONS = {"parquet.page.row.count.limit": 1000}
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer for ``rows``. CSV has a header, RFC 4180 quoting and times like ``2020-01-31T23:30:00Z``."""
+    if file_format == "parquet":
+        return rows.write.format(file_format).options(**_PARQUET_OPTIONS, compression=COMPACT_CODEC)
     if file_format != "csv":
-        return rows.write.format(file_format).options(**_PARQUET_OPTIONS)
+        return rows.write.format(file_format)
     times = {
         name: F.expr(f"replace(CAST({name} AS string), ' ', 'T') || 'Z'")
         for name, sql_type in rows.dtypes

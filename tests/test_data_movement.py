@@ -11,6 +11,8 @@ from cohortloom import Dataset, TableStore, Vocabulary
 from cohortloom.model import build, costs, queries, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.plans.cutting import cut_model
+from cohortloom.runtime.sizes import input_bytes
+from cohortloom.sources.buckets import Buckets
 from cohortloom.study import DEFAULT_STUDY
 from tests.clinic import CRP, PLAIN, RA
 from tests.support import assert_matches_sql, rows_of, spark_settings, write_dataset
@@ -129,3 +131,11 @@ def test_the_visit_map_is_broadcast_only_if_it_fits_once_per_event_table(spark,
         linked = VISITS.attach(rows, {VISITS.table: VISITS.open(clinic[1])}, "left")
         assert bool(exchanged(linked, "BroadcastExchange")) == is_broadcast
         assert linked.dropna().count() == N_ENCOUNTERS
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2)])
+def test_random_ids_are_stored_in_under_two_thirds_of_their_length(spark, buckets):
+    store = TableStore(spark)
+    with store.transaction() as draft:
+        draft.append("ids", spark.range(50_000).selectExpr("md5(string(id)) AS id"), buckets=buckets)
+    assert input_bytes(store["ids"]) < 50_000 * 32 * 2 / 3
