@@ -22,14 +22,18 @@ EVENT_DOMAINS = {
 }
 _CONCEPT_AND_DATE = CONCEPT_AND_DATE | {"device_exposure": ("device_concept_id", "device_exposure_start_date")}
 
-_FAULTS = {
-    "n_unknown_person": "own_domain IS NOT NULL AND is_person IS NULL",
-    "n_missing_period": "own_domain IS NOT NULL AND period_end IS NULL",
+_PERSON_FAULTS = {
+    "n_unknown_person": "is_person IS NULL",
+    "n_missing_period": "period_end IS NULL",
     "n_outside_period": "day < period_start OR day > period_end",
+}
+_VISIT_FAULTS = {
     "n_missing_visit": "visit_occurrence_id IS NOT NULL AND visitor IS NULL",
     "n_foreign_visit": "visitor != person_id",
-    "n_wrong_domain": f"concept_id != {UNMAPPED} AND domain_id IS DISTINCT FROM own_domain",
 }
+_CONCEPT_FAULTS = {"n_wrong_domain": f"concept_id != {UNMAPPED} AND domain_id IS DISTINCT FROM own_domain"}
+_FAULTS = (*_PERSON_FAULTS, *_VISIT_FAULTS, *_CONCEPT_FAULTS)
+_BITS = {name: 1 << place for place, name in enumerate(_FAULTS)}
 
 
 def integrity_report(model: Mapping[str, DataFrame], vocabulary: Vocabulary) -> DataFrame:
@@ -50,8 +54,9 @@ def integrity_report(model: Mapping[str, DataFrame], vocabulary: Vocabulary) ->
                 f"{_CONCEPT_AND_DATE[table][0]} AS concept_id",
                 f"{_CONCEPT_AND_DATE[table][1]} AS day",
                 f"'{domain}' AS own_domain",
+                f"{number << len(_BITS)} AS verdict",
             )
-            for table, domain in domains.items()
+            for number, (table, domain) in enumerate(domains.items())
         },
         "table_name",
     )
@@ -61,10 +66,15 @@ def integrity_report(model: Mapping[str, DataFrame], vocabulary: Vocabulary) ->
     people = reusable(model["person"].selectExpr("person_id", "true AS is_person").join(periods, "person_id", "full"))
     visits = reusable(model["visit_occurrence"].selectExpr("visit_occurrence_id", "person_id AS visitor").distinct())
     linked, skew = events, Skew(events, "concept_id", "person_id", "visit_occurrence_id", told_apart_by=["row_id"])
-    for known in (vocabulary.standard().select("concept_id", "domain_id"), people, visits):
+    concepts = vocabulary.standard().select("concept_id", "domain_id")
+    # One integer holds a row's table and its faults so far, so no later shuffle carries the columns behind them.
+    for known, rules in ((concepts, _CONCEPT_FAULTS), (people, _PERSON_FAULTS), (visits, _VISIT_FAULTS)):
+        broken = " | ".join(f"if({fault}, {_BITS[name]}, 0)" for name, fault in rules.items())
         linked = lookup(linked, known, known.columns[0], "left", skew_like=skew)
-    counts = (F.expr(f"count_if({fault})").alias(name) for name, fault in _FAULTS.items())
-    faults = summarize_groups(linked, "table_name", domains, *counts)
+        linked = linked.withColumn("verdict", F.expr(f"verdict | {broken}"))
+    table_name = F.get(F.lit(list(domains)), F.shiftright("verdict", len(_BITS))).alias("table_name")
+    counts = (F.expr(f"count_if(verdict & {bit} != 0)").alias(name) for name, bit in _BITS.items())
+    faults = summarize_groups(linked.select(table_name, "verdict"), "table_name", domains, *counts)
 
     sizes = events.groupBy("table_name").count()
     in_range = lookup(events.select("table_name", "row_id"), sizes, "table_name").filter("row_id BETWEEN 1 AND count")

@@ -11,6 +11,7 @@ from cohortloom import Dataset, TableStore, Vocabulary
 from cohortloom.model import build, costs, queries, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.plans.cutting import cut_model
+from cohortloom.quality.integrity import integrity_report
 from cohortloom.runtime.sizes import input_bytes
 from cohortloom.sources.buckets import Buckets
 from cohortloom.study import DEFAULT_STUDY
@@ -139,3 +140,11 @@ def test_random_ids_are_stored_in_under_two_thirds_of_their_length(spark, bucket
     with store.transaction() as draft:
         draft.append("ids", spark.range(50_000).selectExpr("md5(string(id)) AS id"), buckets=buckets)
     assert input_bytes(store["ids"]) < 50_000 * 32 * 2 / 3
+
+
+def test_the_integrity_report_leaves_checked_columns_out_of_later_shuffles(clinic, without_broadcasts):
+    data, model = clinic
+    report = integrity_report(model, Vocabulary(data))
+    of_events = [columns for columns in exchanged(report) if {PERSONS.key, VISITS.key} <= columns]
+    assert of_events and not any({"domain_id", "period_end"} & columns for columns in of_events)
+    assert_matches_sql(report, data.folder, "model_integrity_report")
