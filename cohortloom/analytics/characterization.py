@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.model.keys import PERSONS
 from cohortloom.model.summary import CONCEPT_AND_DATE
 from cohortloom.operators.frames import stack
 from cohortloom.operators.joins import lookup
@@ -23,18 +24,19 @@ def characterize(model: Mapping[str, DataFrame], vocabulary: Vocabulary, cohort:
     """Per event table, time window and concept, the exact share of dated members with an event at or under it.
 
     Undated and unmapped events are left out. Events are reduced to one per member, table, window and concept before
-    they climb the hierarchy.
+    they climb the hierarchy. From there on a member is an integer key, which is far shorter than the patient's id.
     """
     members = cohort.filter("index_date IS NOT NULL")
+    persons = materialize(members.join(model[PERSONS.table], "patient").select("person_id", "index_date"))
     dated = {
-        table: model[table].select("patient", *CONCEPT_AND_DATE[table]).toDF("patient", "concept_id", "day")
+        table: model[table].select("person_id", *CONCEPT_AND_DATE[table]).toDF("person_id", "concept_id", "day")
         for table in CHARACTERIZED_TABLES
     }
     events = stack(dated, "table_name").filter(f"day IS NOT NULL AND concept_id != {UNMAPPED}")
     held = materialize(
-        lookup(events, members, "patient")
+        lookup(events, persons, "person_id")
         .withColumn("days", F.datediff("day", "index_date"))
-        .select("patient", "table_name", F.expr(_TIME_WINDOW).alias("time_window"), "concept_id")
+        .select("person_id", "table_name", F.expr(_TIME_WINDOW).alias("time_window"), "concept_id")
         .distinct()
     )
     # A concept counts for itself even where the hierarchy does not list it.
@@ -42,8 +44,8 @@ def characterize(model: Mapping[str, DataFrame], vocabulary: Vocabulary, cohort:
     hierarchy = vocabulary.hierarchy.unionByName(themselves.distinct())
     n_cohort = F.lit(members.count()).cast("bigint")
     return (
-        with_roots(held, hierarchy, "concept_id", "patient", skew_like=held)
-        .selectExpr("patient", "table_name", "time_window", "root_concept_id AS concept_id")
+        with_roots(held, hierarchy, "concept_id", "person_id", skew_like=held)
+        .selectExpr("person_id", "table_name", "time_window", "root_concept_id AS concept_id")
         .distinct()
         .groupBy("table_name", "time_window", "concept_id")
         .agg(F.count("*").alias("n_persons"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from cohortloom import Dataset, TableStore, Vocabulary
+from cohortloom.analytics.characterization import characterize
 from cohortloom.model import build, costs, queries, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.plans.cutting import cut_model
@@ -148,3 +149,12 @@ def test_the_integrity_report_leaves_checked_columns_out_of_later_shuffles(clini
     of_events = [columns for columns in exchanged(report) if {PERSONS.key, VISITS.key} <= columns]
     assert of_events and not any({"domain_id", "period_end"} & columns for columns in of_events)
     assert_matches_sql(report, data.folder, "model_integrity_report")
+
+
+def test_a_characterization_shuffles_no_event_with_its_text_id(clinic, without_broadcasts):
+    data, model = clinic
+    cohort = model[PERSONS.table].filter("patient LIKE 'extra%'").selectExpr("patient", "DATE '2020-02-01' index_date")
+    with shuffles_of_writes() as shuffles:
+        shares = characterize(model, Vocabulary(data), cohort)
+    assert not any({"patient", "concept_id"} <= columns for columns in shuffles + exchanged(shares))
+    assert set(rows_of(shares, "time_window", "n_persons", "share")) == {("first_year", N_PATIENTS, 1.0)}
