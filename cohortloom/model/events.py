@@ -103,9 +103,12 @@ def mapped_events(tables: Collection[str], staging: Staging, vocabulary: Vocabul
 
 
 def with_keys(events: DataFrame, skew: Skew, key_maps: Mapping[str, DataFrame]) -> DataFrame:
-    """The events of known patients with their person and visit, in scratch files of one ``table_name`` each."""
-    keyed = VISITS.attach(PERSONS.attach(events, key_maps, skew_like=skew), key_maps, "left", skew_like=skew)
-    return materialize(keyed, "table_name")
+    """The events of known patients with their person and visit, in scratch files of one ``table_name`` each.
+
+    Persons are joined last. If that takes a shuffle, each file gets all events of few patients, whose ids pack well.
+    """
+    keyed = PERSONS.attach(VISITS.attach(events, key_maps, "left", skew_like=skew), key_maps, skew_like=skew)
+    return materialize(keyed, "table_name", compact=True)
 
 
 def numbered_from_files(keyed: DataFrame) -> Numbering:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from cohortloom import Dataset, TableStore, Vocabulary
 from cohortloom.analytics.characterization import characterize
-from cohortloom.model import build, costs, queries, visits
+from cohortloom.model import build, costs, events, queries, visits
 from cohortloom.model.keys import KEY_MAPS, PERSONS, VISITS
 from cohortloom.plans.cutting import cut_model
 from cohortloom.quality.integrity import integrity_report
@@ -158,3 +158,11 @@ def test_a_characterization_shuffles_no_event_with_its_text_id(clinic, without_b
         shares = characterize(model, Vocabulary(data), cohort)
     assert not any({"patient", "concept_id"} <= columns for columns in shuffles + exchanged(shares))
     assert set(rows_of(shares, "time_window", "n_persons", "share")) == {("first_year", N_PATIENTS, 1.0)}
+
+
+def test_keyed_events_of_one_patient_share_a_file(spark, clinic, without_broadcasts):
+    data, model = clinic
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keyed = events.with_keys(*events.mapped_events(["measurement"], data, Vocabulary(data)), model)
+    places = rows_of(keyed.select("patient", "_metadata.file_name").distinct())
+    assert len(places) == len(dict(places)) >= N_PATIENTS and len(keyed.inputFiles()) > 1
