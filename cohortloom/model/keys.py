@@ -30,8 +30,8 @@ class KeyMap(NamedTuple):
 
     def number(self, rows: DataFrame, after: int = 0) -> DataFrame:
         """Number the ids in staging ``rows`` from ``after + 1``. Only the set of ids decides who gets which."""
-        ids = rows.selectExpr(f"id AS {self.text_id}").filter(f"{self.text_id} IS NOT NULL").distinct()
-        return hash_rank(ids, self.text_id, self.key).withColumn(self.key, F.col(self.key) + after)
+        ids = rows.selectExpr(f"id AS {self.text_id}").filter(f"{self.text_id} IS NOT NULL")
+        return hash_rank(ids, self.text_id, self.key, distinct=True).withColumn(self.key, F.col(self.key) + after)
 
     def store(self, draft: Transaction, keys: DataFrame) -> None:
         """Append ``keys`` to the map, in a bucket per shuffle partition. A tiny map makes do with fewer files.

@@ -32,7 +32,18 @@ def running_total(
     ``block`` cuts each group into a bounded number of stretches, and must never decrease along ``order``.
     Blocks are sorted independently; only their totals, one row per block, meet in one task.
     """
-    blocked = rows.withColumn("_block", F.struct(*group, block.alias("_position")))
+    blocked = _in_blocks(rows, group, block)
+    return _with_totals(blocked, blocked, group, order, weight)
+
+
+def _in_blocks(rows: DataFrame, group: Sequence[str], block: Column) -> DataFrame:
+    return rows.withColumn("_block", F.struct(*group, block.alias("_position")))
+
+
+def _with_totals(
+    blocked: DataFrame, to_sort: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """`running_total` of the rows ``to_sort``. Their blocks are weighed in ``blocked``, which holds the same rows."""
     across = Window.partitionBy(*(f"_block.{name}" for name in group))
     offsets = (
         blocked.groupBy("_block")
@@ -45,7 +56,7 @@ def running_total(
     )
     within = F.sum(weight).over(so_far(Window.partitionBy("_block").orderBy(*order)))
     return (
-        blocked.withColumn("_within", within)
+        to_sort.withColumn("_within", within)
         .join(offsets, "_block")
         .withColumn("running_total", F.expr("coalesce(_before, 0) + _within"))
         .drop("_block", "_before", "_within")
@@ -53,16 +64,22 @@ def running_total(
 
 
 def hash_rank(
-    rows: DataFrame, key: Column | str, name: str, *, seed: int = 0, group: Sequence[str] = ()
+    rows: DataFrame, key: Column | str, name: str, *, seed: int = 0, group: Sequence[str] = (), distinct: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1 in the order of ``md5("<seed>:<key>")``; ``key`` is unique text.
 
-    This is a random order that depends on nothing but the seed and the set of keys.
+    This is a random order that depends on nothing but the seed and the set of keys. With ``distinct``, rows may have
+    copies, which are dropped in the same shuffle.
     """
     digits = math.ceil(math.log(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), 16))
-    drawn = rows.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), key)))
-    ranked = running_total(drawn, group, F.substring("_draw", 1, digits), ["_draw", key], F.lit(1))
-    return ranked.withColumnRenamed("running_total", name).drop("_draw", "group_total")
+    draw = F.md5(F.concat(F.lit(f"{seed}:"), key))
+    blocked = _in_blocks(rows, group, F.substring(draw, 1, digits))
+    # The digest is as long as a key, so it is computed again after the shuffle instead of being carried through it.
+    gathered = blocked.repartition("_block")
+    if distinct:
+        blocked = gathered = gathered.distinct()
+    ranked = _with_totals(blocked, gathered, group, [draw, key], F.lit(1))
+    return ranked.withColumnRenamed("running_total", name).drop("group_total")
 
 
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortloom.runtime.sizes import input_bytes
 from cohortloom.sources.buckets import Buckets
 from cohortloom.study import DEFAULT_STUDY
 from tests.clinic import CRP, PLAIN, RA
-from tests.support import assert_matches_sql, rows_of, spark_settings, write_dataset
+from tests.support import assert_matches_sql, rows_of, spark_settings, work_of, write_dataset
 
 N_PATIENTS = 200
 N_ENCOUNTERS = 3000
@@ -166,3 +166,10 @@ def test_keyed_events_of_one_patient_share_a_file(spark, clinic, without_broadca
         keyed = events.with_keys(*events.mapped_events(["measurement"], data, Vocabulary(data)), model)
     places = rows_of(keyed.select("patient", "_metadata.file_name").distinct())
     assert len(places) == len(dict(places)) >= N_PATIENTS and len(keyed.inputFiles()) > 1
+
+
+def test_repeated_ids_get_their_keys_in_one_shuffle(spark):
+    keys = VISITS.number(spark.range(20_000).selectExpr("if(id < 19900, md5(string(id % 19000)), NULL) AS id"))
+    assert work_of(keys)["shuffled"] < 22_000
+    in_order = sorted(map(text_id, range(19_000)), key=lambda each: text_id(f"0:{each}"))
+    assert dict(rows_of(keys)) == {each: key for key, each in enumerate(in_order, 1)}
