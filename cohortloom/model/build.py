@@ -213,7 +213,7 @@ def build_derived(store: TableStore, staging: Staging, vocabulary: Vocabulary, l
         return events.event_table("device_exposure", events.numbered_in_last_join(*devices, key_maps))
 
     builders: dict[str, Callable[[], DataFrame]] = {
-        "visit_detail": lambda: visits.visit_detail(encounters),
+        "visit_detail": lambda: visits.keyed_details(encounters, key_maps),
         "cost": lambda: costs.keyed_cost(staging, encounters, key_maps),
         "payer_plan_period": lambda: visits.keyed_plan_periods(encounters),
         "device_exposure": device_exposure,

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.dates import day_of, span_end
@@ -86,29 +86,49 @@ def keyed_visits(encounters: KeySplit) -> DataFrame:
     return encounters.transform(lambda rows: merged_visits(_spans(rows), carried=[PERSONS.key]))
 
 
-def _with_visit(periods: DataFrame) -> DataFrame:
-    """Give the rows of each period the key of its lead, and that as ``lead_encounter``."""
-    lead = F.min("lead").over(Window.partitionBy(*_VISIT_KEY, "period_no"))
-    links = {VISITS.key: F.col("lead")[VISITS.key], "lead_encounter": F.col("lead.encounter")}
-    return periods.withColumn("lead", lead).withColumns(links)
+def _lead_of_visit() -> Column:
+    return F.min("lead").over(Window.partitionBy(*_VISIT_KEY, "period_no"))
 
 
-def visit_detail(encounters: KeySplit, gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
-    """One row for each dated one of the `keyed_encounters`, linked to the merged visit that it belongs to."""
-    own, links = (PERSONS.key, "encounter", "patient", "start_date", "end_date"), (VISITS.key, "lead_encounter")
+def _linked_by_day(spans: DataFrame, key_maps: Mapping[str, DataFrame], gap_days: int) -> DataFrame:
+    """The spans with their persons and merged visits. Only days are linked, so no patient's spans meet in one task."""
+    spans = spans.drop("payer")
+    # As a struct, the key also matches on a null class.
+    day_key = F.struct(*_VISIT_KEY, "start_date")
+    days = label_start_days(_with_lead(spans), _VISIT_KEY, gap_days, least=["lead"])
+    keyed_days = reusable(
+        days.select(day_key.alias("day"), "patient", _lead_of_visit()["encounter"].alias("encounter"))
+        .join(key_maps[PERSONS.table], "patient")
+        .join(key_maps[VISITS.table], "encounter")
+        .selectExpr("day", "person_id", "visit_occurrence_id", "encounter AS lead_encounter")
+    )
+    return lookup(spans.withColumn("day", day_key), keyed_days, "day").drop("day", "encounterclass", "start_time")
+
+
+def visit_detail(spans: DataFrame, key_maps: Mapping[str, DataFrame], gap_days: int = VISIT_GAP_DAYS) -> DataFrame:
+    """One row for each of the `encounter_spans`, linked to the merged visit that it belongs to.
+
+    The spans are read twice, so they should be materialized.
+    """
+    return _numbered(_linked_by_day(spans, key_maps, gap_days))
+
+
+def keyed_details(encounters: KeySplit, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    """The `visit_detail` of `keyed_encounters`. Those of ordinary patients are linked where they lie."""
+    own = ("encounter", "patient", "start_date", "end_date")
 
     def link(rows: DataFrame) -> DataFrame:
-        spans = _with_lead(_spans(rows), VISITS.key)
-        return _with_visit(label_periods(spans, _VISIT_KEY, gap_days)).select(*own, *links)
+        periods = label_periods(_with_lead(_spans(rows), VISITS.key), _VISIT_KEY, VISIT_GAP_DAYS)
+        links = (PERSONS.key, f"lead.{VISITS.key}", "lead.encounter AS lead_encounter")
+        return periods.withColumn("lead", _lead_of_visit()).selectExpr(*own, *links).dropna(subset=VISITS.key)
+
+    def link_hot(rows: DataFrame) -> DataFrame:
+        return _linked_by_day(_spans(rows).select(*own, "encounterclass", "start_time"), key_maps, VISIT_GAP_DAYS)
+
+    return _numbered(encounters.transform(link, link_hot))
 
-    def link_by_day(rows: DataFrame) -> DataFrame:
-        spans = _with_lead(_spans(rows), VISITS.key)
-        # As a struct, the key also matches on a null class.
-        day = F.struct(*_VISIT_KEY, "start_date").alias("day")
-        days = _with_visit(label_start_days(spans, _VISIT_KEY, gap_days, least=["lead"]))
-        return lookup(spans.select(day, *own), reusable(days.select(day, *links)), "day").drop("day")
 
-    details = encounters.transform(link, link_by_day).dropna(subset=VISITS.key)
+def _numbered(details: DataFrame) -> DataFrame:
     return conform(
         number_rows(details, "visit_detail_id"),
         MODEL["visit_detail"],

@@ -107,7 +107,7 @@ def test_tables_of_keyed_encounters_are_right_for_hot_and_ordinary_patients(spar
     encounters = visits.keyed_encounters(data, key_maps)
     assert set(rows_of(encounters.hot, "patient")) == {("extra5",)}
     assert set(rows_of(encounters.hot, "encounter", VISITS.key)) < set(rows_of(key_maps[VISITS.table]))
-    assert_matches_sql(visits.visit_detail(encounters), data.folder, "cdm_visit_detail", "visit_detail_id")
+    assert_matches_sql(visits.keyed_details(encounters, key_maps), data.folder, "cdm_visit_detail", "visit_detail_id")
     for name, table, numbered in (
         ("visit_rollup", visits.keyed_visits(encounters), None),
         ("cdm_payer_plan_period", visits.keyed_plan_periods(encounters), None),
